@@ -13,16 +13,13 @@ from pitlake.operators.conform import TableSpec, conform, current_rows
 from pitlake.operators.joins import enrich
 from pitlake.operators.lineage import AUDIT, LINEAGE
 from pitlake.plans.regions import default_regions
-from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, OUTCOME, RACE_KEY, RACES, SESSION_TYPES
+from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, FACT, LOOKUP, OUTCOME, RACE_KEY, RACES, SESSION_TYPES
 from pitlake.session import Jobs
 from pitlake.sources.archive import Archive
 from pitlake.storage.derived import refresh_derived
 from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 
-LOOKUP = "ref_nationality_region"
-FACT = "fact_session_results"
-
 
 def region_lookup(pairs: DataFrame) -> DataFrame:
     """Each pair of nationality and region once, so that joining it multiplies nothing."""

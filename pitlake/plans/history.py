@@ -7,14 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.operators.columns import require_columns, require_keys
+from pitlake.operators.columns import require_keys
 from pitlake.operators.conform import TableSpec, conform, standardize
 from pitlake.operators.dedup import keep_greatest
-from pitlake.operators.lineage import AUDIT, require_batch_ids, run_clock
+from pitlake.operators.lineage import require_batch_ids, run_clock
 from pitlake.operators.merge import partition_values
 from pitlake.operators.versions import changes, validity_history
 from pitlake.plans.bronze import bronze_table, load_snapshot
-from pitlake.plans.silver import rebuild_silver, silver_table
+from pitlake.plans.silver import merged_table, rebuild_silver
 from pitlake.racing import CIRCUITS, ENTRY_KEY, OUTCOME, RESULTS
 from pitlake.sources.archive import Archive
 from pitlake.sources.spec import Source
@@ -60,7 +60,7 @@ def withdraw_batch(warehouse: Warehouse, spec: TableSpec, batch_id: str, run_at:
     bring the batch back; silver still shows what is left to repair, so a stopped withdrawal can be run again.
     """
     spec = spec.keyed()
-    bronze, silver = bronze_table(warehouse, spec.source), silver_table(warehouse, spec)
+    bronze, silver = bronze_table(warehouse, spec.source), merged_table(warehouse, spec)
     from_batch = F.col("batch_id").isin(require_batch_ids(batch_id))
 
     def repair(stored: DataFrame) -> DataFrame:
@@ -72,7 +72,6 @@ def withdraw_batch(warehouse: Warehouse, spec: TableSpec, batch_id: str, run_at:
         return stored.where(~from_batch).unionByName(restored.withColumn("updated_timestamp", F.lit(run_clock(run_at))))
 
     withdrawn = silver.read().where(from_batch)
-    require_columns(withdrawn.columns, AUDIT)
     partitions = partition_values(withdrawn, silver.partition_by) if silver.partition_by else None
     if batch_id in bronze.partitions():
         bronze.drop_partitions([batch_id])

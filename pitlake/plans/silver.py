@@ -9,10 +9,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.errors import BatchIdError
+from pitlake.errors import BatchIdError, SchemaMismatch
 from pitlake.operators.columns import require_keys
 from pitlake.operators.conform import Load, TableSpec, conform
-from pitlake.operators.lineage import filter_batches, with_audit_timestamps
+from pitlake.operators.lineage import AUDIT, filter_batches, with_audit_timestamps
 from pitlake.operators.merge import merge_into, partition_values, upsert_counts
 from pitlake.plans.bronze import replay_runs
 from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, ENTRY_KEY, OUTCOME, RACES, RESULTS, SPRINTS
@@ -23,7 +23,7 @@ from pitlake.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-MERGE_COLUMNS = ("batch_id", "created_timestamp", "updated_timestamp")
+MERGE_COLUMNS = ("batch_id", *AUDIT)
 
 _RUN_LOG = (
     "run_id bigint, batch_id string, refused boolean, source_rows bigint, rejected_rows bigint, "
@@ -37,6 +37,15 @@ def silver_table(warehouse: Warehouse, spec: TableSpec) -> Table:
     return warehouse.table("silver", spec.name, spec.silver_name(spec.partition_by) if partitioned else None)
 
 
+def merged_table(warehouse: Warehouse, spec: TableSpec) -> Table:
+    """The silver table to merge into. One that was last rebuilt with repeating or null keys allowed is refused."""
+    table = silver_table(warehouse, spec.keyed())
+    stored = table.latest()
+    if stored and not set(AUDIT) <= set(stored.schema.names):
+        raise SchemaMismatch(f"{table.path} was not built for merging; rebuild it from its keyed specification first")
+    return table
+
+
 def rebuild_silver(bronze: DataFrame, warehouse: Warehouse, spec: TableSpec, run_at: datetime | None = None) -> Table:
     """Replace the silver table by the conformed rows of all batches."""
     rows = conform(bronze, spec)
@@ -75,7 +84,7 @@ def merge_batches(
     """
     spec = spec.keyed()
     batch = filter_batches(bronze, batch_ids)
-    table = silver_table(warehouse, spec)
+    table = merged_table(warehouse, spec)
     incoming = with_audit_timestamps(conform(batch, spec), run_at)
     merge_into(table, incoming, spec.key, ["batch_id"], ["created_timestamp"], touched_partitions(batch, spec))
     return table

@@ -5,15 +5,18 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.operators.columns import union_by_name
+from pitlake.operators.columns import quoted, union_by_name
 from pitlake.operators.conform import TableSpec, current_rows
 from pitlake.operators.lineage import filter_batches, with_lineage
+from pitlake.racing import LOOKUP
 from pitlake.sources.spec import Source, ddl
-from pitlake.storage.files import literal_path
+from pitlake.storage import files
+from pitlake.storage.warehouse import Warehouse
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -29,13 +32,18 @@ class Run:
 
 @dataclass(frozen=True)
 class Archive:
-    """Reads ``<root>/<table>.parquet``. Schemas are declared, so opening a table starts no Spark job."""
+    """Reads ``<root>/<table>.parquet``. Schemas are declared, so opening a table starts no Spark job.
+
+    Bronze retains every delivery too, so the root of a warehouse can stand in for an archive of its sources.
+    """
 
     spark: SparkSession
     root: str
 
     def raw(self, source: Source) -> DataFrame:
         """All of a source's records as they were delivered, each with its batch."""
+        if self._warehouse:
+            return self._warehouse.read("bronze", source.name).selectExpr(*map(quoted, source.columns))
         table = source.archive_table or f"raw_{source.name}"
         if source.batch_from is None:
             return self._table(table, ddl(source.columns))
@@ -73,6 +81,8 @@ class Archive:
 
     def nationality_regions(self) -> DataFrame:
         """The hand-kept list of nationalities and their regions, repeats included."""
+        if self._warehouse:
+            return self._warehouse.read("gold", LOOKUP)
         return self._table("nationality_regions", "nationality string, region string")
 
     def landed_files(self, *sources: Source) -> DataFrame:
@@ -82,5 +92,10 @@ class Archive:
         )
         return landed.where(F.col("dataset").isin([source.name for source in sources])) if sources else landed
 
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        warehouse = Warehouse.at(self.spark, self.root)
+        return warehouse if files.exists(self.spark, warehouse.bronze) else None
+
     def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(literal_path(f"{self.root}/{name}.parquet"))
+        return self.spark.read.schema(schema).parquet(files.literal_path(f"{self.root}/{name}.parquet"))

@@ -76,10 +76,18 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = arrow_fs.FileSystem.from_uri(uri)
+
+        def text_of(path: str, compression: str | None) -> str:
+            with file_system.open_input_stream(f"{base}/{path}", compression) as stream:
+                return stream.read().decode("utf-8-sig", "replace")
+
         for batch in batches:
             for index, path in enumerate(batch["file_path"].to_pylist()):
-                with file_system.open_input_stream(f"{base}/{path}") as stream:
-                    text = stream.read().decode("utf-8-sig", "replace")
+                try:
+                    text = text_of(path, "detect")
+                except OSError:
+                    # A file that is not compressed as its name says is left for the screening to refuse.
+                    text = text_of(path, None)
                 yield batch.slice(index, 1).append_column("content", pa.array([text]))
 
     listed = list_files(spark, root).where("folder != ''").selectExpr(

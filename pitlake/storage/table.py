@@ -131,7 +131,10 @@ class Table:
         self, rows: DataFrame, partitions: Collection[object], *, marks: Marks | None = None
     ) -> None:
         """Replace exactly the named partitions. One that gets no rows is cleared; stray rows are refused."""
-        self._commit(self._write(rows), partitions, marks)
+        written = self._write(rows)
+        if self.partition_by is None or written.folders_of(partitions) != written.folders:
+            raise PartitionError(f"rows lie outside the partitions {list(partitions)} of {self.path}")
+        self._commit(written, partitions, marks)
 
     def drop_partitions(self, partitions: Collection[object]) -> None:
         """Take the named partitions out of the table."""
@@ -191,8 +194,6 @@ class Table:
 
         Return False, publishing nothing, if the folders to replace are no longer the ``expected`` ones.
         """
-        if replacing and (written.partition_by is None or written.folders_of(replacing) != written.folders):
-            raise PartitionError(f"rows lie outside the partitions {list(replacing)} of {self.path}")
         while True:
             base = self.latest() or Version(0, written.schema, written.partition_by)
             if replacing is not None:

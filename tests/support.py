@@ -11,6 +11,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlake.sources.landing import Landing
+from tests.archives import read_table
+
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection in which each table of an archive is a view."""
@@ -80,3 +83,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def land(spark: SparkSession, parent: Path, files: dict[str, str]) -> Landing:
+    """Write texts to paths below ``parent/landing``."""
+    for relative, text in files.items():
+        path = parent / "landing" / relative
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(text.encode())
+    return Landing(spark, str(parent / "landing"))
+
+
+def current_results(data_dir: str) -> list[dict]:
+    """The raw results that count, chosen in plain Python: per complete key, the newest and then greatest."""
+    rows = read_table(data_dir, "raw_results")
+    rows.sort(key=lambda row: (row["batch_id"], [(value is not None, value) for value in row.values()]))
+    newest = {(row["season"], row["round"], row["constructorId"], row["driverId"]): row for row in rows}
+    return [row for key, row in newest.items() if None not in key]
