@@ -14,12 +14,17 @@ Query = Callable[[SparkSession, str], DataFrame]
 _PACKAGES = ("sources", "plans", "quality", "analytics", "models", "streaming")
 
 
+def _is_query(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
+
+
 def ready_made_queries() -> dict[str, Query]:
     """All such functions by name."""
     queries = {}
     for package in (importlib.import_module(f"pitlake.{name}") for name in _PACKAGES):
-        for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
-                if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    queries[name] = function
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            queries.update(inspect.getmembers(importlib.import_module(module.name), _is_query))
     return queries
