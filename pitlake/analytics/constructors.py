@@ -56,16 +56,9 @@ def reliability(results: DataFrame) -> DataFrame:
 def scoring_streaks(results: DataFrame) -> DataFrame:
     """Each constructor's longest and ongoing run of races in the points. Races it missed do not break a run."""
     races = results.groupBy("constructor_id", *RACE_KEY).agg((F.count_if(has_points()) > 0).alias("scored"))
-    runs = (
-        race_order(["constructor_id"])
-        .number_runs(races, "scored", "run")
-        .groupBy("constructor_id", "run")
-        .agg(
-            F.count("*").alias("races"), F.count_if("scored").alias("streak"), F.min(F.struct(*RACE_KEY)).alias("opening")
-        )
-    )
+    runs = race_order(["constructor_id"]).runs(races, "scored").withColumn("streak", F.expr("if(scored, length, 0)"))
     records = runs.groupBy("constructor_id").agg(
-        F.sum("races").alias("races"),
+        F.sum("length").alias("races"),
         F.sum("streak").alias("scoring_races"),
         F.max("streak").alias("longest_streak"),
         F.expr("max_by(opening, struct(streak, -run)) FILTER (WHERE streak > 0) AS opening"),

@@ -10,7 +10,7 @@ from pitlake.functions.outcomes import is_podium, is_win, total_points
 from pitlake.functions.values import parse_day
 from pitlake.operators.dedup import top_per_group
 from pitlake.operators.joins import enrich
-from pitlake.racing import DRIVERS, ENTRY_KEY, RACE_KEY, RACES, RESULTS
+from pitlake.racing import DRIVERS, RACE_KEY, RACES, RESULTS
 from pitlake.sources.archive import Archive
 
 
@@ -47,24 +47,17 @@ def summarise_careers(sessions: DataFrame) -> DataFrame:
 
 def team_stints(results: DataFrame) -> DataFrame:
     """Each driver's unbroken spells with one constructor. Missed races and season ends do not break one."""
-    in_order = race_order(["driver_id"], then=["constructor_id"])
-    numbered = in_order.number_runs(results.select(*ENTRY_KEY, "points"), "constructor_id", "stint")
-    stints = numbered.groupBy("driver_id", "stint", "constructor_id").agg(
-        F.min(F.struct(*RACE_KEY)).alias("opening"),
-        F.max(F.struct(*RACE_KEY)).alias("closing"),
-        F.count("*").alias("entries"),
-        total_points().alias("total_points"),
-    )
+    stints = race_order(["driver_id"], then=["constructor_id"]).runs(results, "constructor_id", summed=["points"])
     return stints.selectExpr(
         "driver_id",
-        "int(stint) AS stint",
+        "int(run) AS stint",
         "constructor_id",
         "opening.season AS first_season",
         "opening.round AS first_round",
         "closing.season AS last_season",
         "closing.round AS last_round",
-        "entries",
-        "total_points",
+        "length AS entries",
+        "coalesce(points, 0) AS total_points",
     )
 
 

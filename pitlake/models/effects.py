@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pitlake.operators.joins import enrich
 from pitlake.racing import RESULTS
 from pitlake.sources.archive import Archive
-from pitlake.storage.scratch import materialize
+from pitlake.storage.scratch import materialize, save_and_measure
 
 
 def fit_effects(results: DataFrame, penalty: float = 10.0, tolerance: float = 0.005, max_steps: int = 500) -> DataFrame:
@@ -32,8 +32,7 @@ def fit_effects(results: DataFrame, penalty: float = 10.0, tolerance: float = 0.
     pairings = placed.groupBy("driver_id", "constructor_id").agg(
         F.count("*").alias("entries"), F.sum("final_position").alias("places")
     )
-    pairings = materialize(pairings)
-    mean = pairings.selectExpr("sum(places) / sum(entries)").first()[0] or 0.0
+    pairings, (mean,) = save_and_measure(pairings, "coalesce(sum(places) / sum(entries), 0)")
     pairings = pairings.withColumn("excess", F.col("places") - F.col("entries") * mean)
 
     constructors = _solve_constructors(pairings, penalty, tolerance, max_steps)
@@ -74,12 +73,12 @@ def _solve_constructors(pairings: DataFrame, penalty: float, tolerance: float, m
         stepped = pairings.join(state.select("constructor_id", "step"), "constructor_id")
         responses = _unexplained(stepped, "entries * step", penalty).selectExpr("constructor_id", "rest AS response")
         stacked = state.selectExpr("*", f"{penalty}D * step AS response").unionByName(responses, True)
-        state = materialize(
-            stacked.groupBy("constructor_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in stacked.columns[1:]))
+        state, (largest, norm, curvature) = save_and_measure(
+            stacked.groupBy("constructor_id").agg(*(F.expr(f"sum({name}) AS {name}") for name in stacked.columns[1:])),
+            "max(abs(step))",
+            f"sum(step * step * {weight})",
+            "sum(step * response)",
         )
-        largest, norm, curvature = state.selectExpr(
-            "max(abs(step))", f"sum(step * step * {weight})", "sum(step * response)"
-        ).first()
         if largest is None or largest <= tolerance:
             return state
         inertia = norm / last_norm if last_norm else 0.0

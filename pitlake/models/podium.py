@@ -11,7 +11,7 @@ from pitlake.analytics.outcomes import with_recent_form
 from pitlake.functions.outcomes import is_podium
 from pitlake.racing import ENTRY_KEY, RESULTS
 from pitlake.sources.archive import Archive
-from pitlake.storage.scratch import materialize
+from pitlake.storage.scratch import save_and_measure
 
 # Every feature lies between 0 and 1. Form is the recent share of podiums; a pit-lane start has no grid place.
 _FEATURES = {
@@ -39,8 +39,8 @@ def podium_features(results: DataFrame) -> DataFrame:
 
 def fit_podium_chance(examples: DataFrame) -> Column:
     """Fit a logistic regression to rows of ``podium_features``, and return it as an expression over such rows."""
-    weighted = materialize(examples.groupBy("is_podium", *_FEATURES).agg(F.count("*").alias("weight")))
-    podiums, entries = weighted.selectExpr("sum(if(is_podium, weight, 0))", "sum(weight)").first()
+    distinct = examples.groupBy("is_podium", *_FEATURES).agg(F.count("*").alias("weight"))
+    weighted, (podiums, entries) = save_and_measure(distinct, "sum(if(is_podium, weight, 0))", "sum(weight)")
     if not entries:
         return F.lit(0.5)
     if podiums in (0, entries):
@@ -55,8 +55,7 @@ def fit_podium_chance(examples: DataFrame) -> Column:
 
 def predict_newest_season(results: DataFrame) -> DataFrame:
     """Train on all seasons but the newest, and give each entry of the newest its ``podium_probability``."""
-    examples = materialize(podium_features(results))
-    newest = F.lit(examples.agg(F.max("season")).first()[0])
+    examples, (newest,) = save_and_measure(podium_features(results), "max(season)")
     chance = fit_podium_chance(examples.where(F.col("season") < newest))
     return examples.where(F.col("season") == newest).select(*ENTRY_KEY, "is_podium", chance.alias("podium_probability"))
 

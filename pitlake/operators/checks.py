@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.columns import is_complete, nested_paths, quoted, require_keys
 from pitlake.operators.conform import Dedup, TableSpec
+from pitlake.operators.joins import probably_repeated
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,7 +32,8 @@ def repeated_keys(rows: DataFrame, key: Sequence[str], values: Sequence[str]) ->
     Null counts as a key value and equals null.
     """
     return (
-        rows.groupBy(*key)
+        probably_repeated(rows, key)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("batch_id").alias("batches"),

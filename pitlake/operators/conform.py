@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitlake.errors import SpecError
 from pitlake.functions.text import title_case
 from pitlake.operators.columns import quoted, rename_columns, require_keys
-from pitlake.operators.dedup import distinct_rows, keep_greatest
+from pitlake.operators.dedup import keep_greatest
 from pitlake.operators.lineage import LINEAGE
 from pitlake.sources.spec import Source
 
@@ -73,6 +73,13 @@ class TableSpec:
         """The business key under its silver names."""
         return [self.silver_name(name) for name in self.source.key]
 
+    @property
+    def sort_key(self) -> list[str]:
+        """The source's key, led by a column with many values. Spark compares a sort's first column much faster."""
+        key = self.source.key
+        leader = next((name for name in key if name != self.partition_by), key[0])
+        return [leader, *(name for name in key if name != leader)]
+
     @property
     def columns(self) -> list[str]:
         """The silver table's business columns."""
@@ -116,10 +123,11 @@ def survivors(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     """The bronze rows that pass key validation and deduplication, chosen on their raw values."""
     source = spec.source
     rows = require_keys(bronze, source.key) if spec.require_key else bronze
-    if spec.dedup is Dedup.ROW:
-        # A large delivered file is stored in several parts, so the part's path must not tell rows apart.
-        return distinct_rows(rows.drop(*spec.drop), ignoring=LINEAGE)
-    return keep_greatest(rows, source.key, source.precedence)
+    if spec.dedup is Dedup.KEY:
+        return keep_greatest(rows, spec.sort_key, source.precedence)
+    # A large delivered file is stored in several parts, so lineage must not tell equal rows apart.
+    compared = [*spec.sort_key, *(name for name in source.columns if name not in (*source.key, *spec.drop))]
+    return keep_greatest(rows.drop(*spec.drop), compared, [name for name in LINEAGE if name in rows.columns])
 
 
 def standardize(rows: DataFrame, spec: TableSpec) -> DataFrame:

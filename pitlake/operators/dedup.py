@@ -23,15 +23,7 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 def keep_greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by ``precedence``, nulls lowest and structs field by field.
 
-    Null counts as a key value.
+    Null counts as a key value. Without a precedence, any of a key's rows may stay.
     """
     order = [F.desc(path) for path in nested_paths(rows.schema, precedence)]
-    return top_per_group(rows, key, order, 1, "_place").drop("_place")
-
-
-def distinct_rows(rows: DataFrame, ignoring: Sequence[str] = ()) -> DataFrame:
-    """One of each set of rows that are equal in all columns but the ignored ones, where the greatest stays."""
-    ignored = [name for name in ignoring if name in rows.columns]
-    if not ignored:
-        return rows.distinct()
-    return keep_greatest(rows, [name for name in rows.columns if name not in ignored], ignored)
+    return top_per_group(rows, key, order or [F.lit(0)], 1, "_place").drop("_place")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.joins import enrich
 from pitlake.operators.pairs import tiled_join
-from pitlake.storage.scratch import Steps, materialize
+from pitlake.storage.scratch import Steps, materialize, save_and_measure
 
 
 def memberships(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -66,32 +66,33 @@ def connected_components(cliques: DataFrame) -> DataFrame:
     the neighbour with the smallest hash. The graph shrinks by a constant factor whatever its shape, so even a
     long chain needs only a logarithmic number of steps.
     """
-    links = materialize(cliques.where("head != member").selectExpr("head AS a", "member AS b").distinct())
+    links, (remaining,) = save_and_measure(
+        cliques.where("head != member").selectExpr("head AS a", "member AS b"), "count(*)"
+    )
     merges = []
-    while not links.isEmpty():
-        leaders = materialize(_choose_leaders(links, seed=len(merges)))
+    while remaining:
+        leaders = _choose_leaders(links, seed=f"step {len(merges)}")
         merges.append(leaders)
-        links = materialize(
-            links.join(leaders.toDF("a", "leader_a"), "a")
-            .join(leaders.toDF("b", "leader_b"), "b")
-            .where("leader_a != leader_b")
-            .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
-            .distinct()
-        )
+        for end in "ab":
+            links = enrich(links, leaders.toDF(end, f"leader_{end}"), end)
+        between_leaders = links.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
+        links, (remaining,) = save_and_measure(between_leaders.where("a != b").distinct(), "count(*)")
     everyone = cliques.selectExpr("member AS vertex").distinct().selectExpr("vertex", "vertex AS leader")
     # Starting from the last and smallest step keeps all joins but the final ones small.
     *earlier, labels = [everyone, *merges]
     for step in reversed(earlier):
-        labels = step.join(labels.toDF("leader", "root"), "leader", "left")
+        labels = enrich(step, labels.toDF("leader", "root"), "leader")
         labels = labels.selectExpr("vertex", "coalesce(root, leader) AS leader")
     labels = materialize(labels.toDF("member", "root"))
     components = labels.groupBy("root").agg(F.min("member").alias("component"), F.count("*").alias("component_size"))
     return enrich(labels, components, "root").drop("root")
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    candidates = links.selectExpr("explode(array(a, b)) AS vertex", f"if(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b) AS best")
-    return candidates.groupBy("vertex").agg(F.expr(f"min_by(best, xxhash64(best, {seed})) AS leader"))
+def _choose_leaders(links: DataFrame, seed: str) -> DataFrame:
+    """Each vertex's ``leader``: among itself and its neighbours, the one with the smallest hash."""
+    a, b = (f"struct(xxhash64({end}, '{seed}') AS lot, {end} AS vertex)" for end in "ab")
+    candidates = links.selectExpr("explode(array(a, b)) AS vertex", f"least({a}, {b}) AS best")
+    return candidates.groupBy("vertex").agg(F.min("best")["vertex"].alias("leader"))
 
 
 def nearest_seeds(cliques: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -105,9 +106,10 @@ def nearest_seeds(cliques: DataFrame, seeds: DataFrame) -> DataFrame:
     # Links go both ways, so a neighbour that was reached before lies in one of the last two levels.
     behind = frontier
     for hops in count(1):
-        if frontier.isEmpty():
-            return levels.all()
         entered = joined.join(frontier, "member").groupBy("clique").agg(F.min("seed").alias("seed"))
         reached = enrich(joined, entered, "clique", "inner").groupBy("member").agg(F.min("seed").alias("seed"))
-        level = levels.save(reached.join(behind, "member", "left_anti").withColumn("hops", F.lit(hops)))
+        unseen = reached.join(behind, "member", "left_anti").withColumn("hops", F.lit(hops))
+        level, (found,) = save_and_measure(unseen, "count(*)", save=levels.save)
+        if not found:
+            return levels.all()
         frontier, behind = level, level.union(frontier)

@@ -1,18 +1,30 @@
-"""Joining many rows to their one parent, whichever keys are hot."""
+"""Joins that hold up whichever keys are hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def enrich(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``parents``. Unmatched rows get nulls, or disappear if ``how`` is ``inner``.
 
     Nothing is forced into a broadcast: Spark chooses one only while the parents' size is under its threshold.
-    Beyond that, adaptive execution splits a hot key over many tasks, but only if both sides come straight out
-    of a shuffle. Parents that were just deduplicated or grouped on the join key would keep their partitioning
-    and rule that out, so they are rebalanced first.
+    Beyond that, adaptive execution splits a hot key over many tasks.
     """
-    return rows.join(parents.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    key = [on] if isinstance(on, str) else list(on)
+    # A hot key is split only if both sides come straight out of a shuffle. Parents that were just deduplicated or
+    # grouped on the key would skip theirs, so the key is recomputed, which hides their partitioning.
+    return rows.join(parents.withColumns({name: F.greatest(name, name) for name in key}), key, how)
+
+
+def probably_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and in the rare case of equal hashes a few more.
+
+    Only the keys' hashes are counted, so where most keys occur once this sets them aside cheaply.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    shared = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    return enrich(hashed, shared, "_hash", "semi").drop("_hash")

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.geo import great_circle_km, position_km
-from pitlake.storage.scratch import materialize
+from pitlake.operators.joins import probably_repeated
+from pitlake.storage.scratch import materialize, save_and_measure
 
 TILE_ROWS = 256
 
@@ -22,11 +23,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
 
     Adaptive execution judges skew by a task's input and cannot see a key whose output is huge. So the distinct
     right rows of a crowded key are salted into tiles of about ``tile_rows``, and its left rows visit each tile.
+    ``right`` is read twice, so it should be a stored table.
     """
     on = list(on)
     tiles = right.groupBy(*on).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-    crowded = materialize(tiles.where("_tiles > 1"))
-    if crowded.isEmpty():
+    crowded, (crowded_keys,) = save_and_measure(tiles.where("_tiles > 1"), "count(*)")
+    if not crowded_keys:
         return left.join(right, on)
     tile_count = F.coalesce("_tiles", F.lit(1))
     tiled = right.join(crowded, on, "left").withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tile_count))
@@ -59,7 +61,7 @@ def pairs_within_one_edit(rows: DataFrame, identity: str, text: str, block: str)
         )
     )
     neighbours = (
-        pairs_sharing(patterns, ["block", "pattern"], "text")
+        pairs_sharing(materialize(probably_repeated(patterns, ["pattern"])), ["block", "pattern"], "text")
         .selectExpr("block", "a.text", "b.text AS other_text")
         .distinct()
         .where("levenshtein(text, other_text, 1) = 1")

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitlake.storage.scratch import materialize
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -35,20 +37,32 @@ class Ordering:
         """Add the greatest ``value`` among the group's rows up to and including each one."""
         return self._running(rows, value, name, F.max, F.greatest)
 
-    def number_runs(self, rows: DataFrame, value: str, name: str) -> DataFrame:
-        """Number each group's unbroken runs of an equal ``value``, from 1."""
+    def runs(self, rows: DataFrame, value: str, summed: Sequence[str] = ()) -> DataFrame:
+        """One row for each of a group's unbroken runs of an equal ``value``.
+
+        It holds the ``run``'s number from 1, its ``length``, structs of the order columns of its ``opening`` and
+        ``closing`` row, and the totals of the ``summed`` columns.
+        """
         within, across = self._within_block(), self._across_blocks()
-        boxed = F.struct(value)
-        starts_run = ~boxed.eqNullSafe(F.lag(boxed).over(within))
-        local = self._blocked(rows).withColumn("_starts", starts_run)
-        local = local.withColumn(name, F.count_if("_starts").over(_up_to(within, 0))).drop("_starts")
-        summaries = local.groupBy(*self._block_key).agg(
-            F.min_by(boxed, name).alias("_first"), F.max_by(boxed, name).alias("_last"), F.max(name).alias("_runs")
+        boxed, position = F.struct(value), F.struct(*self.order)
+        earliest, latest = (F.max, F.min) if self.descending else (F.min, F.max)
+        totals = [F.sum(name).alias(name) for name in summed]
+        marked = self._blocked(rows).withColumn("_starts", ~boxed.eqNullSafe(F.lag(boxed).over(within)))
+        pieces = materialize(
+            marked.withColumn("run", F.count_if("_starts").over(_up_to(within, 0)))
+            .groupBy(*self._block_key, "run", value)
+            .agg(F.count("*").alias("length"), earliest(position).alias("opening"), latest(position).alias("closing"), *totals)
+        )
+        summaries = pieces.groupBy(*self._block_key).agg(
+            F.min_by(boxed, "run").alias("_first"), F.max_by(boxed, "run").alias("_last"), F.max("run").alias("_runs")
         )
         continued = F.col("_first").eqNullSafe(F.lag("_last").over(across)).cast("bigint")
         summaries = summaries.withColumn("_new_runs", F.col("_runs") - continued)
         offset = F.sum("_new_runs").over(_up_to(across, 0)) - F.col("_runs")
-        return self._carry(local, summaries, {"_offset": offset}, {name: F.col(name) + F.col("_offset")})
+        numbered = self._carry(pieces, summaries, {"_offset": offset}, {"run": F.col("run") + F.col("_offset")})
+        return numbered.groupBy(*self.group, "run", value).agg(
+            F.sum("length").alias("length"), earliest("opening").alias("opening"), latest("closing").alias("closing"), *totals
+        )
 
     def trailing(self, rows: DataFrame, value: str, length: int, recent: str, earlier: str) -> DataFrame:
         """Look back from each row, leaving the row itself out.

@@ -64,18 +64,13 @@ def session_fact(sessions: Mapping[str, DataFrame]) -> DataFrame:
 
 def widen_sessions(sessions: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:
     """Session rows with the attributes of all three dimensions. No row is lost for lack of one."""
-    attributes = (
-        (races.select(*RACE_KEY, "race_name", "race_date", "circuit_name", "country"), RACE_KEY),
-        (drivers.selectExpr("driver_id", "driver_name", "nationality_region AS driver_region"), "driver_id"),
-        (
-            constructors.selectExpr("constructor_id", "constructor_name", "nationality_region AS constructor_region"),
-            "constructor_id",
-        ),
-    )
-    wide = sessions
-    for dimension, key in attributes:
-        wide = enrich(wide, dimension, key)
-    return wide.select(*sessions.columns, *(name for name in wide.columns if name not in sessions.columns))
+    race_columns = ("race_name", "race_date", "circuit_name", "country")
+    teams = constructors.selectExpr("constructor_id", "constructor_name", "nationality_region AS constructor_region")
+    people = drivers.selectExpr("driver_id", "driver_name", "nationality_region AS driver_region")
+    # The race adds the most bytes, so it comes last.
+    wide = enrich(enrich(sessions, teams, "constructor_id"), people, "driver_id")
+    wide = enrich(wide, races.select(*RACE_KEY, *race_columns), RACE_KEY)
+    return wide.select(*sessions.columns, *race_columns, *people.columns[1:], *teams.columns[1:])
 
 
 def fact_table(warehouse: Warehouse, presorted: bool = False) -> Table:

@@ -16,8 +16,8 @@ from pitlake.operators.versions import changes, validity_history
 from pitlake.plans.bronze import bronze_table, load_snapshot
 from pitlake.plans.silver import merged_table, rebuild_silver
 from pitlake.racing import CIRCUITS, ENTRY_KEY, OUTCOME, RESULTS
+from pitlake.session import Jobs
 from pitlake.sources.archive import Archive
-from pitlake.sources.spec import Source
 from pitlake.storage.warehouse import Warehouse
 
 
@@ -27,21 +27,21 @@ def state_as_of(bronze: DataFrame, spec: TableSpec, batch_id: str) -> DataFrame:
     return conform(bronze.where(F.col("batch_id") <= batch_id), spec.keyed())
 
 
-def batch_versions(bronze: DataFrame, source: Source) -> DataFrame:
+def batch_versions(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     """The one raw row that counts for each complete key in each batch."""
-    return keep_greatest(require_keys(bronze, source.key), [*source.key, "batch_id"], source.precedence)
+    return keep_greatest(require_keys(bronze, spec.sort_key), [*spec.sort_key, "batch_id"], spec.source.precedence)
 
 
 def version_history(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     """Every conformed state of each key, with the batches between which it was valid."""
     attributes = [name for name in spec.columns if name not in spec.key]
-    return validity_history(standardize(batch_versions(bronze, spec.source), spec), spec.key, attributes)
+    return validity_history(standardize(batch_versions(bronze, spec), spec), spec.key, attributes)
 
 
 def outcome_changes(bronze: DataFrame, spec: TableSpec = RESULTS) -> DataFrame:
     """Each batch's new and corrected session results, with old and new values and the source fields that differ."""
     tracked = [name for name in spec.source.fields if spec.silver_name(name) in OUTCOME]
-    return changes(batch_versions(bronze, spec.source), spec.source.key, tracked).selectExpr(
+    return changes(batch_versions(bronze, spec), spec.sort_key, tracked).selectExpr(
         *(f"{name} AS {spec.silver_name(name)}" for name in spec.source.key),
         "batch_id",
         "if(previous IS NULL, 'insert', 'update') AS change_type",
@@ -88,12 +88,14 @@ def results_as_of_batch(spark: SparkSession, data_dir: str, batch_id: str = "202
 
 def rollback_bad_batch(spark: SparkSession, data_dir: str, batch_id: str = "2025-06") -> DataFrame:
     """Store all results, withdraw one batch, and list each silver row that was restored or deleted."""
-    warehouse, spec = Warehouse.temporary(spark), RESULTS.keyed()
-    silver = rebuild_silver(load_snapshot(Archive(spark, data_dir), warehouse, spec.source).read(), warehouse, spec)
+    archive, warehouse, spec = Archive(spark, data_dir), Warehouse.temporary(spark), RESULTS.keyed()
+    with Jobs(spark) as jobs:
+        jobs.submit(load_snapshot, archive, warehouse, spec.source)
+        jobs.submit(rebuild_silver, archive.read(spec.source), warehouse, spec)
     withdrawn = withdraw_batch(warehouse, spec, batch_id).selectExpr(
         *ENTRY_KEY, "final_position AS withdrawn_position", "points AS withdrawn_points"
     )
-    return withdrawn.join(silver.read(), list(ENTRY_KEY), "left").selectExpr(
+    return withdrawn.join(warehouse.read("silver", spec.name), list(ENTRY_KEY), "left").selectExpr(
         *ENTRY_KEY,
         "if(batch_id IS NULL, 'deleted', 'restored') AS action",
         "withdrawn_position",

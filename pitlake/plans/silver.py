@@ -8,16 +8,18 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pitlake.errors import BatchIdError, SchemaMismatch
+from pitlake.errors import SchemaMismatch
 from pitlake.operators.columns import require_keys
 from pitlake.operators.conform import Load, TableSpec, conform
-from pitlake.operators.lineage import AUDIT, filter_batches, with_audit_timestamps
+from pitlake.operators.lineage import AUDIT, filter_batches, require_batch_ids, with_audit_timestamps
 from pitlake.operators.merge import merge_into, partition_values, upsert_counts
 from pitlake.plans.bronze import replay_runs
 from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, ENTRY_KEY, OUTCOME, RACES, RESULTS, SPRINTS
+from pitlake.session import Jobs
 from pitlake.sources.archive import Archive, Run
-from pitlake.sources.literal import literal_table
+from pitlake.sources.spec import Feed
 from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 
@@ -82,43 +84,47 @@ def merge_batches(
 
     The first run creates the table. The order of runs affects nothing but the created and updated times.
     """
-    spec = spec.keyed()
+    spec, batch_ids = spec.keyed(), require_batch_ids(batch_ids)
     batch = filter_batches(bronze, batch_ids)
     table = merged_table(warehouse, spec)
     incoming = with_audit_timestamps(conform(batch, spec), run_at)
-    merge_into(table, incoming, spec.key, ["batch_id"], ["created_timestamp"], touched_partitions(batch, spec))
+    if batch_ids:
+        merge_into(table, incoming, spec.key, ["batch_id"], ["created_timestamp"], touched_partitions(batch, spec))
+    else:
+        table.create(incoming.schema)
     return table
 
 
-def run_log(warehouse: Warehouse, spec: TableSpec) -> Table:
-    """The table in which ``merge_and_log`` records its runs, created if it is missing."""
+def merge_and_log(feed: Feed, warehouse: Warehouse, spec: TableSpec, runs: Iterable[Run]) -> Table:
+    """Merge each run's batch in turn, and return the log table that records what became of its rows.
+
+    A run without a batch id is recorded as refused. Repeating a run replaces its entry.
+    """
     log = warehouse.table("silver", f"{spec.name}_runs", "run_id", presorted=True)
-    log.create(literal_table(warehouse.spark, [], _RUN_LOG).schema)
+    log.create(StructType.fromDDL(_RUN_LOG))
+    table = merge_batches(feed.read(spec.source, []), warehouse, spec, [])
+    # A scan keeps seeing the version that it opened, so each entry can be worked out while later runs merge.
+    with Jobs(warehouse.spark) as jobs:
+        for run in runs:
+            batch_ids = [run.batch_id] if run.batch_id else []
+            stored, batch = table.read(), feed.read(spec.source, batch_ids, run.run_at)
+            merge_batches(batch, warehouse, spec, batch_ids, run.run_at)
+            jobs.submit(_log_run, log, run, stored, batch, spec)
     return log
 
 
-def merge_and_log(bronze: DataFrame, warehouse: Warehouse, spec: TableSpec, run: Run) -> None:
-    """Merge a run's batch and record what became of its rows. A run without a batch id is recorded as refused."""
-    keys_only = spec.narrowed()
-    table = silver_table(warehouse, keys_only)
-    stored = table.read() if table.exists() else conform(bronze, keys_only).limit(0)
-    try:
-        batch, refused = filter_batches(bronze, run.batch_id), False
-    except BatchIdError:
-        batch, refused = bronze.limit(0), True
-    else:
-        merge_batches(bronze, warehouse, spec, run.batch_id, run.run_at)
-    outcome = upsert_counts(stored, conform(batch, keys_only), spec.key, ["batch_id"])
-    counts = outcome.unionByName(batch.agg(F.count("*").alias("source_rows")), allowMissingColumns=True)
-    entry = counts.agg(*(F.sum(name).alias(name) for name in counts.columns)).withColumns(
+def _log_run(log: Table, run: Run, stored: DataFrame, batch: DataFrame, spec: TableSpec) -> None:
+    outcome = upsert_counts(stored, conform(batch, spec.narrowed()), spec.key, ["batch_id"])
+    counts = outcome.unionByName(batch.selectExpr("count(*) AS source_rows"), allowMissingColumns=True)
+    entry = counts.selectExpr(*(f"sum({name}) AS {name}" for name in counts.columns)).withColumns(
         {
             "run_id": F.lit(run.run_id),
             "batch_id": F.lit(run.batch_id),
-            "refused": F.lit(refused),
+            "refused": F.lit(not run.batch_id),
             "rejected_rows": F.expr("source_rows - inserted - updated - skipped_older"),
         }
     )
-    run_log(warehouse, spec).replace_partitions(entry, [run.run_id])
+    log.replace_partitions(entry, [run.run_id])
 
 
 def merge_requested_runs(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -175,7 +181,5 @@ def results_upsert_guarded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the drivers merge: rows read, rejected, inserted, updated and skipped in each requested run."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    for run in archive.runs():
-        merge_and_log(archive.read(DRIVERS.source, None, run.run_at), warehouse, DRIVERS, run)
-    return run_log(warehouse, DRIVERS).read()
+    archive = Archive(spark, data_dir)
+    return merge_and_log(archive, Warehouse.temporary(spark), DRIVERS, archive.runs()).read()

@@ -63,7 +63,7 @@ def overwrite_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw races, then replace the table by its own distinct rows."""
     table = Warehouse.temporary(spark).table("bronze", RACES.name)
     table.overwrite(Archive(spark, data_dir).raw(RACES.source))
-    table.overwrite(dedup.distinct_rows(table.read()))
+    table.overwrite(table.read().distinct())
     return table.read()
 
 
@@ -175,7 +175,7 @@ def newest_raw_races(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_raw_sprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sprints without exact repeats."""
-    return dedup.distinct_rows(Archive(spark, data_dir).raw(SPRINTS.source))
+    return Archive(spark, data_dir).raw(SPRINTS.source).distinct()
 
 
 def stack_entrants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,13 @@ lineage of iterative jobs, and show the planner their true size, so it broadcast
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from pitlake.session import is_local
 from pitlake.storage import files
 
 
@@ -20,7 +22,7 @@ def _scratch_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(files.TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "pitlake").path)
     return context.getCheckpointDir()
@@ -36,6 +38,20 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return _write_and_scan(rows, scratch_folder(rows.sparkSession, "rows"), partition_by)
 
 
+def save_and_measure(
+    rows: DataFrame, *measures: str, save: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, list]:
+    """Save ``rows`` and also return some SQL aggregates over them, which cost no further job.
+
+    They are taken by the tasks that write, and Spark counts each of those once however often it is retried.
+    """
+    observation = Observation()
+    names = [f"measure_{index}" for index in range(len(measures))]
+    saved = save(rows.observe(observation, *(F.expr(measure).alias(name) for measure, name in zip(measures, names))))
+    values = observation.get
+    return saved, [values[name] for name in names]
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """As ``materialize``, but the space is freed after the block, as an application that never ends needs."""

@@ -40,8 +40,9 @@ class Replay:
     def scattered(self, source: Source) -> DataFrame:
         """A stream of a source's raw rows in no order: any two, even exact repeats, may arrive apart."""
         rows = self._archive.raw(source)
-        increment = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(self._increments))
-        staged = rows.withColumn("increment", increment).hint("rebalance", "increment")
+        lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        shuffled = rows.withColumn("lot", lot).hint("rebalance", "lot")
+        staged = shuffled.withColumn("increment", F.pmod("lot", F.lit(self._increments))).drop("lot")
         staged.write.partitionBy("increment").parquet(self._staged.folder(source))
         self._watch(source)
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")

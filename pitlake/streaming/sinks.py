@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitlake.operators.merge import merge_into
+from pitlake.session import changed_settings, is_local
 from pitlake.storage.scratch import materialized
 from pitlake.storage.table import Table
 
@@ -21,6 +22,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = threading.Lock()
 
@@ -30,20 +33,34 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Str
 
     Settings that the session has itself are respected, and the session is left as it was.
     """
+    defaults = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's default of 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _STARTING:
-        defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-        try:
-            for key, value in defaults.items():
-                spark.conf.set(key, value)
+        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        with changed_settings(spark, unset):
             return writer.option("checkpointLocation", checkpoint).start()
-        finally:
-            for key in defaults:
-                spark.conf.unset(key)
 
 
-def appending(rows: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] | None = None) -> DataStreamWriter:
-    """Append each increment, after applying ``finish``. Its number is published with it, so it is never added twice."""
-    finish = finish or (lambda increment: increment)
+def for_each_increment(rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Call ``write(increment, number)`` for each increment, in the given output mode.
+
+    Spark turns adaptive execution off for a stream with state. What follows the state can have it back, and
+    needs it to split hot keys and size its files.
+    """
+
+    def write_adaptively(increment: DataFrame, number: int) -> None:
+        with changed_settings(increment.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            write(increment, number)
+
+    return rows.writeStream.outputMode(mode).foreachBatch(write_adaptively)
+
+
+def appending(
+    rows: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataStreamWriter:
+    """Append ``finish`` of each increment. Its number is published with it, so it is never added twice."""
     table.create(finish(rows).schema)
 
     def append(increment: DataFrame, number: int) -> None:
@@ -54,13 +71,13 @@ def appending(rows: DataFrame, table: Table, finish: Callable[[DataFrame], DataF
             # The rows are stored already, but they must still be computed for the stream's state to advance.
             increment.write.format("noop").mode("append").save()
 
-    return rows.writeStream.foreachBatch(append)
+    return for_each_increment(rows, "append", append)
 
 
 def overwriting(totals: DataFrame, table: Table) -> DataStreamWriter:
     """Store the whole of an aggregate with few groups after each increment."""
     table.create(totals.schema)
-    return totals.writeStream.outputMode("complete").foreachBatch(lambda increment, _: table.overwrite(increment))
+    return for_each_increment(totals, "complete", lambda increment, _: table.overwrite(increment))
 
 
 def upserting(rows: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
@@ -71,4 +88,4 @@ def upserting(rows: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWr
         with materialized(increment) as changed:
             merge_into(table, changed, key)
 
-    return rows.writeStream.outputMode("update").foreachBatch(merge)
+    return for_each_increment(rows, "update", merge)

@@ -28,16 +28,19 @@ series = st.dictionaries(st.tuples(st.sampled_from("ab"), st.integers(-20, 20)),
 def test_blocked_windows_equal_plain_ones(spark, values, block_size):
     rows = literal_table(spark, [(*key, value) for key, value in values.items()], "who string, day int, value int")
     ordering = Ordering(["who"], ["day"], [f"day DIV {block_size}"])
-    expected = defaultdict(list)
+    expected, runs = defaultdict(list), defaultdict(list)
     for (who, day), value in values.items():
         so_far = [values[key] for key in sorted(values) if key[0] == who and key[1] <= day]
         expected["sum"].append((who, day, value, sum(so_far)))
         expected["max"].append((who, day, value, max(so_far)))
-        expected["runs"].append((who, day, value, len(list(itertools.groupby(so_far)))))
+        runs[who, len(list(itertools.groupby(so_far))), value].append(day)
         expected["trailing"].append((who, day, value, len(so_far) - 1, so_far[:-1][::-1][:3]))
     assert_rows(ordering.running_sum(rows, "value", "total"), expected["sum"])
     assert_rows(ordering.running_max(rows, "value", "best"), expected["max"])
-    assert_rows(ordering.number_runs(rows, "value", "run"), expected["runs"])
+    assert_rows(
+        ordering.runs(rows, "value", summed=["day"]),
+        [(*run, len(days), {"day": min(days)}, {"day": max(days)}, sum(days)) for run, days in runs.items()],
+    )
     assert_rows(ordering.trailing(rows, "value", 3, "recent", "earlier"), expected["trailing"])
 
 
