@@ -42,11 +42,13 @@ def rank_drivers(sessions: DataFrame, drivers: DataFrame) -> DataFrame:
 def rank_constructors(sessions: DataFrame, constructors: DataFrame) -> DataFrame:
     """Each season's constructors, with their one-two finishes and their share of the season's points."""
     team = ["season", "constructor_id"]
-    podium_steps = sessions.withColumn("place", F.expr("if(session_type = 'RACE', final_position, NULL)"))
+    placed = sessions.withColumn("place", F.expr("if(session_type = 'RACE', final_position, NULL)"))
+    placed = placed.withColumn("top_round", F.expr("if(place IN (1, 2), round, NULL)"))
     # One pass gives a row for each of a team's drivers and for each of its races with a car in the top two.
-    podium_steps = podium_steps.withColumn("top_round", F.expr("if(place IN (1, 2), round, NULL)"))
-    parts = podium_steps.groupingSets([[*team, "driver_id"], [*team, "top_round"]], *team, "driver_id", "top_round").agg(
-        F.sum("points").alias("points"), F.expr("count_if(place = 1) AS firsts"), F.expr("count_if(place = 2) AS seconds")
+    parts = placed.groupingSets([[*team, "driver_id"], [*team, "top_round"]], *team, "driver_id", "top_round").agg(
+        F.expr("sum(points) AS points"),
+        F.expr("count_if(place = 1) AS firsts"),
+        F.expr("count_if(place = 2) AS seconds"),
     )
     totals = parts.groupBy(*team).agg(
         total_points("if(driver_id IS NULL, NULL, points)").alias("total_points"),
@@ -86,9 +88,8 @@ def rescore(results: DataFrame, scale: Sequence[tuple[int, int]]) -> DataFrame:
     for system in ("awarded", "rescored"):
         ranks = rank_by_score(totals, ["season"], [f"{system}_points"], f"{system}_standing")
         ranked = ranked.join(ranks, ["season", f"{system}_points"], "left")
-    return ranked.selectExpr(
-        *totals.columns, "awarded_standing", "rescored_standing", "awarded_standing - rescored_standing AS places_gained"
-    )
+    gained = "awarded_standing - rescored_standing AS places_gained"
+    return ranked.selectExpr(*totals.columns, "awarded_standing", "rescored_standing", gained)
 
 
 def driver_standings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,18 +27,21 @@ def compare_teammates(results: DataFrame) -> DataFrame:
 
     Any place beats no place. A start from the pit lane, grid 0, counts for neither.
     """
-    sides = (("a", "b"), ("b", "a"))
-    finished = "{0}.final_position < {1}.final_position OR {0}.final_position IS NOT NULL AND {1}.final_position IS NULL"
-    started = "{0}.grid_position > 0 AND {0}.grid_position < {1}.grid_position"
-    return (
-        teammate_pairs(results, "grid_position", "final_position", "points")
-        .groupBy("season", "constructor_id", F.expr("a.driver_id AS driver_id_a"), F.expr("b.driver_id AS driver_id_b"))
-        .agg(
-            F.count("*").alias("races"),
-            *(F.expr(f"count_if({finished.format(own, other)}) AS {own}_finished_ahead") for own, other in sides),
-            *(F.expr(f"count_if({started.format(own, other)}) AS {own}_started_ahead") for own, other in sides),
-            *(total_points(f"{own}.points").alias(f"{own}_points") for own, _ in sides),
-        )
+    entries = results.selectExpr(
+        *ENTRY_KEY,
+        "points",
+        "coalesce(final_position, double('Infinity')) AS finish",
+        "if(grid_position > 0, grid_position, NULL) AS start",
+    )
+    pair = (F.expr("a.driver_id AS driver_id_a"), F.expr("b.driver_id AS driver_id_b"))
+    return teammate_pairs(entries, "finish", "start", "points").groupBy("season", "constructor_id", *pair).agg(
+        F.expr("count(*) AS races"),
+        F.expr("count_if(a.finish < b.finish) AS a_finished_ahead"),
+        F.expr("count_if(b.finish < a.finish) AS b_finished_ahead"),
+        F.expr("count_if(a.start < b.start) AS a_started_ahead"),
+        F.expr("count_if(b.start < a.start) AS b_started_ahead"),
+        total_points("a.points").alias("a_points"),
+        total_points("b.points").alias("b_points"),
     )
 
 

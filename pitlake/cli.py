@@ -76,7 +76,8 @@ def _withdraw(spark: SparkSession, options: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Append a source's files to bronze as they land."""
     source = _KEYED[options.source].source
-    job = sinks.appending(Landing(spark, options.landing).stream(source), bronze_table(_warehouse(spark, options), source))
+    table = bronze_table(_warehouse(spark, options), source)
+    job = sinks.appending(Landing(spark, options.landing).stream(source), table)
     job = job.trigger(processingTime=options.every) if options.every else job.trigger(availableNow=True)
     sinks.start(spark, job, options.checkpoint).awaitTermination()
 

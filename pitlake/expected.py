@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pathlib import Path
 
 _FUNCTIONS = {
-    "title_case": r"array_to_string(list_transform(string_split(lower(\1), ' '), lambda w: upper(w[1:1]) || w[2:]), ' ')",
+    "title_case": r"array_to_string([upper(w[1:1]) || w[2:] FOR w IN string_split(lower(\1), ' ')], ' ')",
     "real_day": r"if(\1 SIMILAR TO '[0-9]{4}-[0-9]{2}-[0-9]{2}' AND \1 >= '0001', try_cast(\1 AS DATE), NULL)",
 }
 

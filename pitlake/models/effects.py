@@ -46,7 +46,8 @@ def fit_effects(results: DataFrame, penalty: float = 10.0, tolerance: float = 0.
 def _driver_effects(pairings: DataFrame, amount: str, penalty: float) -> DataFrame:
     """The drivers' effects that best explain ``amount``, a number of places for each pairing."""
     return pairings.groupBy("driver_id").agg(
-        F.expr("sum(entries) AS driver_entries"), F.expr(f"sum({amount}) / (sum(entries) + {penalty}D) AS driver_effect")
+        F.expr("sum(entries) AS driver_entries"),
+        F.expr(f"sum({amount}) / (sum(entries) + {penalty}D) AS driver_effect"),
     )
 
 

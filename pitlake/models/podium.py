@@ -45,9 +45,8 @@ def fit_podium_chance(examples: DataFrame) -> Column:
         return F.lit(0.5)
     if podiums in (0, entries):
         return F.lit(podiums / entries)
-    training = weighted.select(
-        array_to_vector(F.array(*_FEATURES)).alias("features"), F.col("is_podium").cast("double").alias("label"), "weight"
-    )
+    features = array_to_vector(F.array(*_FEATURES)).alias("features")
+    training = weighted.select(features, F.expr("double(is_podium) AS label"), "weight")
     model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4, maxIter=50).fit(training)
     log_odds = sum((F.col(name) * float(slope) for name, slope in zip(_FEATURES, model.coefficients)), model.intercept)
     return 1 / (1 + F.exp(-log_odds))

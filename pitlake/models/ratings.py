@@ -17,10 +17,10 @@ _RATINGS = "season int, driver_id string, duels bigint, rating_before double, ra
 
 def season_duels(results: DataFrame) -> DataFrame:
     """Per season and two teammates ``a`` and ``b``: the ``duels`` in which both were placed, and the ``score`` of a."""
-    score = "CASE WHEN a.final_position < b.final_position THEN 1D WHEN a.final_position = b.final_position THEN 0.5D END"
+    score = "(1 + sign(double(b.final_position) - a.final_position)) / 2 AS score"
     return (
         teammate_pairs(results.where("final_position IS NOT NULL"), "final_position")
-        .selectExpr("season", "a.driver_id AS a", "b.driver_id AS b", f"coalesce({score}, 0D) AS score")
+        .selectExpr("season", "a.driver_id AS a", "b.driver_id AS b", score)
         .groupBy("season", "a", "b")
         .agg(F.count("*").alias("duels"), F.sum("score").alias("score"))
     )

@@ -24,6 +24,7 @@ def memberships(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame
     ``head`` is each clique's smallest member.
     """
     members = rows.select(F.struct(*group).alias("group"), F.col(member).alias("member"))
+    # The numbers are given by the tasks that write, so a retry cannot change any that has been read.
     cliques = materialize(
         rows.select(*group, member)
         .distinct()

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.errors import BatchIdError
 
-LINEAGE = ("ingestion_timestamp", "source_file")
+LINEAGE = {"ingestion_timestamp": "timestamp", "source_file": "string"}
 AUDIT = ("created_timestamp", "updated_timestamp")
 
 
@@ -44,6 +44,11 @@ def with_lineage(scan: DataFrame, run_at: datetime | None = None) -> DataFrame:
     return scan.withColumns({"ingestion_timestamp": loaded_at, "source_file": F.col("_metadata.file_path")})
 
 
+def row_origin() -> Column:
+    """In a scan of Parquet files, a row's file and place in it. This tells copies apart and survives task retries."""
+    return F.struct("_metadata.file_path", "_metadata.row_index")
+
+
 def with_audit_timestamps(rows: DataFrame, run_at: datetime | None = None) -> DataFrame:
     """Add created and updated times, both the run's."""
     return rows.withColumns(dict.fromkeys(AUDIT, F.lit(run_clock(run_at))))

@@ -51,7 +51,7 @@ def pairs_within_one_edit(rows: DataFrame, identity: str, text: str, block: str)
     have a wildcard in place of a character or between two. Two texts share a pattern only if they are at most
     one edit apart, so even a block that holds most rows produces no false candidates.
     """
-    named = materialize(rows.select(F.col(identity).alias("id"), F.col(block).alias("block"), F.col(text).alias("text")))
+    named = materialize(rows.select(identity, block, text).toDF("id", "block", "text"))
     patterns = (
         named.select("block", "text")
         .distinct()

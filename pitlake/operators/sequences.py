@@ -46,12 +46,14 @@ class Ordering:
         within, across = self._within_block(), self._across_blocks()
         boxed, position = F.struct(value), F.struct(*self.order)
         earliest, latest = (F.max, F.min) if self.descending else (F.min, F.max)
-        totals = [F.sum(name).alias(name) for name in summed]
+        totals = [F.sum("length").alias("length"), earliest("opening").alias("opening")]
+        totals += [latest("closing").alias("closing"), *(F.sum(name).alias(name) for name in summed)]
         marked = self._blocked(rows).withColumn("_starts", ~boxed.eqNullSafe(F.lag(boxed).over(within)))
         pieces = materialize(
             marked.withColumn("run", F.count_if("_starts").over(_up_to(within, 0)))
+            .withColumns({"length": F.lit(1), "opening": position, "closing": position})
             .groupBy(*self._block_key, "run", value)
-            .agg(F.count("*").alias("length"), earliest(position).alias("opening"), latest(position).alias("closing"), *totals)
+            .agg(*totals)
         )
         summaries = pieces.groupBy(*self._block_key).agg(
             F.min_by(boxed, "run").alias("_first"), F.max_by(boxed, "run").alias("_last"), F.max("run").alias("_runs")
@@ -60,9 +62,7 @@ class Ordering:
         summaries = summaries.withColumn("_new_runs", F.col("_runs") - continued)
         offset = F.sum("_new_runs").over(_up_to(across, 0)) - F.col("_runs")
         numbered = self._carry(pieces, summaries, {"_offset": offset}, {"run": F.col("run") + F.col("_offset")})
-        return numbered.groupBy(*self.group, "run", value).agg(
-            F.sum("length").alias("length"), earliest("opening").alias("opening"), latest("closing").alias("closing"), *totals
-        )
+        return numbered.groupBy(*self.group, "run", value).agg(*totals)
 
     def trailing(self, rows: DataFrame, value: str, length: int, recent: str, earlier: str) -> DataFrame:
         """Look back from each row, leaving the row itself out.

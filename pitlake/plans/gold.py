@@ -59,7 +59,8 @@ def session_fact(sessions: Mapping[str, DataFrame]) -> DataFrame:
     """Stack the conformed rows of each session type and flag their outcomes. Their columns must agree."""
     bookkeeping = ("batch_id", "file_name", *LINEAGE, *AUDIT)
     stacked = union_tagged({kind: rows.drop(*bookkeeping) for kind, rows in sessions.items()}, "session_type")
-    return with_outcome_flags(stacked.select("round", "season", "constructor_id", "driver_id", *OUTCOME, "session_type"))
+    columns = ("round", "season", "constructor_id", "driver_id", *OUTCOME, "session_type")
+    return with_outcome_flags(stacked.select(*columns))
 
 
 def widen_sessions(sessions: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def load_and_merge(
     """Replace batches of one source in bronze, and merge the stored batches into silver."""
     batch_ids, run_at = require_batch_ids(batch_ids), run_clock(run_at)
     bronze = load_batches(feed, warehouse, spec.source, batch_ids, run_at)
-    return merge_batches(bronze.read(partitions=batch_ids), warehouse, spec, batch_ids, run_at)
+    with_rows = sorted(bronze.partitions().intersection(batch_ids))
+    return merge_batches(bronze.read(partitions=with_rows), warehouse, spec, with_rows, run_at)
 
 
 def run_batches(
@@ -101,12 +102,10 @@ def refresh_seasons(bronze: Mapping[str, DataFrame], fact: Table, batch_ids: str
 
 def season_totals(warehouse: Warehouse, spec: TableSpec, batch_ids: Iterable[str]) -> DataFrame:
     """Per season, what bronze, silver and the fact hold, and how many silver rows come from the given batches."""
-    layers = (
-        warehouse.read("bronze", spec.name).selectExpr("season", "'bronze' AS layer"),
-        warehouse.read("silver", spec.name).selectExpr("season", "'silver' AS layer", "batch_id"),
-        fact_table(warehouse).read().selectExpr("season", "'gold' AS layer", "points", "is_win"),
-    )
-    stacked = layers[0].unionByName(layers[1], True).unionByName(layers[2], True)
+    bronze = warehouse.read("bronze", spec.name).selectExpr("season", "'bronze' AS layer")
+    silver = warehouse.read("silver", spec.name).selectExpr("season", "'silver' AS layer", "batch_id")
+    fact = fact_table(warehouse).read().selectExpr("season", "'gold' AS layer", "points", "is_win")
+    stacked = bronze.unionByName(silver, allowMissingColumns=True).unionByName(fact, allowMissingColumns=True)
     return stacked.groupBy("season").agg(
         F.expr("count_if(layer = 'bronze') AS bronze_rows"),
         F.expr("count_if(layer = 'silver') AS silver_rows"),

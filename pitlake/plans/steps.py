@@ -149,7 +149,9 @@ def sprints_with_complete_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.require_keys(Archive(spark, data_dir).raw(SPRINTS.source), SPRINTS.source.key)
 
 
-def results_matching(spark: SparkSession, data_dir: str, predicate: str = "points > 0 AND grid > position") -> DataFrame:
+def results_matching(
+    spark: SparkSession, data_dir: str, predicate: str = "points > 0 AND grid > position"
+) -> DataFrame:
     """The raw results that satisfy a SQL predicate; by default, cars that gained places and scored."""
     return Archive(spark, data_dir).raw(RESULTS.source).where(predicate)
 

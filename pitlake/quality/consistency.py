@@ -90,7 +90,8 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def race_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races whose results contradict the calendar or themselves."""
     archive = Archive(spark, data_dir)
-    return broken_race_rules(archive.current(RESULTS, "race_date", "final_position"), archive.current(RACES, "race_date"))
+    results = archive.current(RESULTS, "race_date", "final_position")
+    return broken_race_rules(results, archive.current(RACES, "race_date"))
 
 
 def unmapped_nationalities(spark: SparkSession, data_dir: str) -> DataFrame:

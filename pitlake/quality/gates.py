@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitlake.operators.columns import is_complete, quoted, require_keys
 from pitlake.operators.conform import Load, TableSpec, standardize, survivors
 from pitlake.operators.joins import enrich
-from pitlake.operators.lineage import filter_batches, with_audit_timestamps
+from pitlake.operators.lineage import filter_batches, row_origin, with_audit_timestamps
 from pitlake.plans.silver import merge_batches, silver_table
 from pitlake.racing import DRIVERS, RESULTS, SPRINTS
 from pitlake.session import Jobs
@@ -28,7 +28,7 @@ def rebuild_with_quarantine(bronze: DataFrame, warehouse: Warehouse, spec: Table
     place in its file is what tells identical copies apart.
     """
     source = spec.source
-    placed = bronze.withColumn("_origin", F.struct("_metadata.file_path", "_metadata.row_index"))
+    placed = bronze.withColumn("_origin", row_origin())
     kept = materialize(survivors(placed, spec.keyed()))
     compared = F.struct(*(quoted(name) for name in source.fields if name not in (*source.key, *spec.drop)))
     winners = kept.select(*source.key, F.struct("_origin", "batch_id", compared.alias("values")).alias("_winner"))

@@ -60,7 +60,8 @@ def orphan_report(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 def used_before_delivery(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The ids that child rows used in a batch before the parent's first, or whose parent never came."""
-    events = union_tagged({"used": children.select(key, "batch_id"), "delivered": parents.select(key, "batch_id")}, "event")
+    sides = {"used": children.select(key, "batch_id"), "delivered": parents.select(key, "batch_id")}
+    events = union_tagged(sides, "event")
     per_batch = events.where(F.isnotnull(key)).groupBy(F.col(key).alias("parent_id"), "batch_id", "event").count()
     # An id now has at most two rows per batch, however many rows use it.
     delivery = "min(if(event = 'delivered', batch_id, NULL)) OVER (PARTITION BY parent_id) AS first_delivered_batch"
@@ -73,24 +74,23 @@ def used_before_delivery(children: DataFrame, parents: DataFrame, key: str) -> D
     )
 
 
-def _for_each_table(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, TableSpec], DataFrame]) -> DataFrame:
-    archive = Archive(spark, data_dir)
+def _for_each_table(archive: Archive, check: Callable[[DataFrame, TableSpec], DataFrame]) -> DataFrame:
     return union_tagged({spec.name: check(archive.raw(spec.source), spec) for spec in TABLES}, "table_name")
 
 
 def rejected_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each source, the rows that conforming loses to null keys and to repeats."""
-    return _for_each_table(spark, data_dir, conformance_losses)
+    return _for_each_table(Archive(spark, data_dir), conformance_losses)
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column of every source."""
-    return _for_each_table(spark, data_dir, null_report)
+    return _for_each_table(Archive(spark, data_dir), null_report)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeated business keys of every source."""
-    return _for_each_table(spark, data_dir, repeated_key_report)
+    return _for_each_table(Archive(spark, data_dir), repeated_key_report)
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ def profile_columns(rows: DataFrame, group: str, columns: Sequence[str]) -> Data
             F.hll_sketch_estimate(_distinct_sketch(column)).alias("distinct_estimate"),
         )
 
-    return rows.groupBy(group).agg(F.array(*map(profile, columns)).alias("profiles")).select(group, F.inline("profiles"))
+    profiles = rows.groupBy(group).agg(F.array(*map(profile, columns)).alias("profiles"))
+    return profiles.select(group, F.inline("profiles"))
 
 
 def summarise_drivers(sessions: DataFrame, warehouse: Warehouse, batch_ids: str | Iterable[str] | None = None) -> Table:

@@ -147,6 +147,10 @@ SOURCES = tuple(spec.source for spec in TABLES)
 
 SESSION_TYPES = {"RACE": RESULTS, "SPRINT": SPRINTS}
 
+# The part of each session source that decides places and points.
+RACE_SCORES = RESULTS.narrowed("points", "final_position")
+SPRINT_SCORES = SPRINTS.narrowed("points", "final_position")
+
 LOOKUP = "ref_nationality_region"
 FACT = "fact_session_results"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -9,21 +10,38 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs the next stage a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+logger = logging.getLogger(__name__)
+
+# Settings that cannot change once a session exists.
+_STARTUP_SETTINGS = {
     # Recording a Python call site costs several calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Merges and iterative jobs repeat the same few plans, whose compiled code should stay cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even where that costs the next stage a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task writes only a few partitions, so it need not sort its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run in any other session."""
-    builder = SparkSession.builder.appName("pitlake").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("pitlake").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in not_yet_set(spark, _DEFAULT_SETTINGS).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def not_yet_set(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -50,7 +68,7 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 class Jobs:
     """Submits Spark jobs from several threads, so that small tables do not queue behind large ones.
 
-    Leaving the ``with`` block waits for every job and then raises the first failure.
+    Leaving the ``with`` block waits for every job and then raises the first failure; any others are logged.
     """
 
     def __init__(self, spark: SparkSession, threads: int = 12) -> None:
@@ -76,6 +94,10 @@ class Jobs:
 
     def __exit__(self, error_type: type | None, *_: object) -> None:
         self._pool.shutdown(cancel_futures=error_type is not None)
-        if error_type is None:
-            for future in self._futures:
-                future.result()
+        failures = [future.exception() for future in self._futures if not future.cancelled()]
+        failures = [failure for failure in dict.fromkeys(failures) if failure is not None]
+        raised = failures.pop(0) if failures and error_type is None else None
+        for failure in failures:
+            logger.error("another job failed too: %s", failure)
+        if raised is not None:
+            raise raised

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.columns import quoted
 from pitlake.operators.joins import enrich
+from pitlake.operators.lineage import row_origin
 from pitlake.session import Jobs
 from pitlake.sources.archive import Archive
 from pitlake.sources.landing import Landing
@@ -38,7 +39,7 @@ def write_json_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) ->
 def write_json_documents(
     rows: DataFrame, path: str, folders: Sequence[str] = (), records_per_document: int = RECORDS_PER_DOCUMENT
 ) -> None:
-    """One JSON array per file, spread over several lines.
+    """A scan of Parquet files as one JSON array per file, spread over several lines.
 
     A document is built and read by one task, so a folder with many rows gets as many documents of about
     ``records_per_document`` rows as it needs.
@@ -46,9 +47,7 @@ def write_json_documents(
     fields = [quoted(name) for name in rows.columns if name not in folders]
     folder = F.xxhash64(F.lit(0), *folders).alias("folder")
     sizes = rows.groupBy(folder).agg(F.ceil(F.count("*") / records_per_document).alias("documents"))
-    records = rows.select(
-        *folders, folder, F.struct(*fields).alias("record"), F.xxhash64(F.monotonically_increasing_id()).alias("lot")
-    )
+    records = rows.select(*folders, folder, F.struct(*fields).alias("record"), F.xxhash64(row_origin()).alias("lot"))
     documents = (
         enrich(records, sizes, "folder")
         .groupBy(*folders, F.pmod("lot", "documents"))
@@ -67,7 +66,7 @@ _WRITERS = {Format.CSV: write_csv, Format.JSON_LINES: write_json_lines, Format.J
 
 
 def deliver(rows: DataFrame, source: Source, landing: Landing) -> None:
-    """Write raw rows, unchanged, in the source's format to its landing folder, which must not exist yet."""
+    """Write stored raw rows, unchanged, in the source's format to its landing folder, which must not exist yet."""
     _WRITERS[source.format](rows.selectExpr(*map(quoted, source.columns)), landing.folder(source), source.folders)
 
 

@@ -6,6 +6,7 @@ show every file, so here the executors list folders and place files themselves,
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -20,6 +21,8 @@ from pitlake.sources.archive import Archive
 from pitlake.storage import files
 from pitlake.storage.scratch import materialize, scratch_folder
 
+logger = logging.getLogger(__name__)
+
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified_seconds bigint"
 
 
@@ -105,8 +108,9 @@ def place_files(landed: DataFrame, root: str) -> None:
 
     Each file gets back its ``modified_at`` on a mounted file system. Other stores stamp files themselves.
     """
-    spark = landed.sparkSession
-    uri = _arrow_uri(spark, root)
+    uri = _arrow_uri(landed.sparkSession, root)
+    if not uri.startswith("file:"):
+        logger.warning("files placed below %s will carry the time of this run, not their own", root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = arrow_fs.FileSystem.from_uri(uri)

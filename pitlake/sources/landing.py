@@ -1,10 +1,10 @@
 """The landing root, where sources drop their files.
 
-A source's files may lie in any of these places, where ``<source>`` is a folder or one file with its extension::
+A source's files may lie in any of these places. A final ``<source>`` is a folder, or one file with its extension::
 
     <root>/<source>                                       a snapshot; batch_id, if any, is an ordinary field
-    <root>/<source>/batch_id=<id>/[file_name=<name>/]     batches as Spark exports them
-    <root>/<id>/<source>                                  batches as people drop them
+    <root>/<id>/<source>                                  a batch, as people drop it
+    <root>/<source>/batch_id=<id>/[file_name=<name>/]     a batch, as Spark exports it
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.functions.text import percent_decoded
 from pitlake.operators.columns import quoted, union_by_name
 from pitlake.operators.lineage import LINEAGE, require_batch_ids, run_clock, with_batch_id, with_lineage
-from pitlake.sources import readers
 from pitlake.sources.literal import empty_table
+from pitlake.sources.readers import read_csv_by_header, read_declared
 from pitlake.sources.spec import Format, Source, ddl
 from pitlake.storage import files
 
@@ -39,10 +39,17 @@ class Landing:
 
     def read(self, source: Source, batch_ids: Sequence[str] | None = None, run_at: datetime | None = None) -> DataFrame:
         """The records of the given batches, opening no other folder, or all records; with their lineage."""
-        scans = self._scan_all(source) if batch_ids is None else self._scan_batches(source, batch_ids)
-        if not scans:
-            columns = {**source.columns, "ingestion_timestamp": "timestamp", "source_file": "string"}
-            return empty_table(self.spark, StructType.fromDDL(ddl(columns)))
+        if batch_ids is None:
+            candidates = [name for name in files.list_names(self.spark, self.root) if name != source.name]
+            scans = self._scan_own(source) + self._scan_dropped(source, candidates)
+            if not scans:
+                raise FileNotFoundError(f"{source.name} has no files below {self.root}")
+        else:
+            batch_ids = require_batch_ids(batch_ids)
+            exported = self._exported(source, batch_ids)
+            scans = self._scan_exported(source, exported) + self._scan_dropped(source, batch_ids)
+            if not scans:
+                return empty_table(self.spark, StructType.fromDDL(ddl({**source.columns, **LINEAGE})))
         run_at = run_clock(run_at)
         return union_by_name(_as_bronze(scan, source, run_at) for scan in scans)
 
@@ -55,90 +62,60 @@ class Landing:
         ]
 
     def stream(self, source: Source, files_per_increment: int | None = None) -> DataFrame:
-        """Watch the source's own folder, reading each new file once; with lineage."""
-        reader = self.spark.readStream
+        """Watch the source's own folder, laid out by the source's ``folders``, and read each new file once."""
+        # By default a stream skips files whose time is a week older than the newest, as a late copy's can be.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_increment:
             reader = reader.option("maxFilesPerTrigger", files_per_increment)
-        # By default a stream skips files whose time is a week older than the newest, as a late copy's can be.
-        reader = reader.option("maxFileAge", "36500d")
-        path = files.literal_path(self.folder(source))
-        if source.format is Format.JSON_DOCUMENT:
-            texts = reader.schema(ddl(dict.fromkeys(["value", *source.folders], "string"))).text(path, wholetext=True)
-            scan = readers.documents_to_rows(texts, _fields_in_files(source))
-        elif source.format is Format.CSV:
-            scan = reader.schema(ddl(source.columns)).options(**readers.CSV_OPTIONS).csv(path)
-        else:
-            scan = reader.schema(ddl(source.columns)).options(**readers.JSON_OPTIONS).json(path)
+        fields = {name: kind for name, kind in source.columns.items() if name not in source.folders}
+        scan = read_declared(reader, source.format, files.literal_path(self.folder(source)), fields, source.folders)
         return _as_bronze(scan, source, None)
 
-    def _scan_all(self, source: Source) -> list[DataFrame]:
-        scans = [self._scan_own(source, [path]) for path in self._places(self.root, source)]
-        others = [name for name in files.list_names(self.spark, self.root) if name != source.name]
-        dropped = self._dropped(source, others)
-        if dropped:
-            scans.append(self._scan_dropped(source, dropped).withColumn("batch_id", self._top_folder()))
-        if not scans:
-            raise FileNotFoundError(f"{source.name} has no files below {self.root}")
-        return scans
-
-    def _scan_batches(self, source: Source, batch_ids: Sequence[str]) -> list[DataFrame]:
-        batch_ids = require_batch_ids(batch_ids)
-        exported, dropped = self._exported(source, batch_ids), self._dropped(source, batch_ids)
-        scans = [self._scan_own(source, exported, basePath=self.folder(source))] if exported else []
-        if dropped and len(batch_ids) == 1:
-            scans.append(with_batch_id(self._scan_dropped(source, dropped), batch_ids[0]))
-        elif dropped:
-            scans.append(self._scan_dropped(source, dropped).withColumn("batch_id", self._top_folder()))
-        return scans
-
-    def _places(self, parent: str, source: Source) -> list[str]:
-        candidates = (f"{parent}/{source.name}", f"{parent}/{source.name}.{source.format.extension}")
-        return [path for path in candidates if files.exists(self.spark, path)]
+    def _existing(self, paths: Sequence[str]) -> list[str]:
+        return [files.literal_path(path) for path in paths if files.exists(self.spark, path)]
+
+    def _named_after(self, source: Source, parent: str) -> list[str]:
+        return self._existing([f"{parent}/{source.name}", f"{parent}/{source.name}.{source.format.extension}"])
 
     def _exported(self, source: Source, batch_ids: Sequence[str]) -> list[str]:
-        candidates = (f"{self.folder(source)}/{files.partition_folder('batch_id', name)}" for name in batch_ids)
-        return [path for path in candidates if files.exists(self.spark, path)]
+        names = (files.partition_folder("batch_id", batch_id) for batch_id in batch_ids)
+        return self._existing([f"{self.folder(source)}/{name}" for name in names])
 
     def _dropped(self, source: Source, batch_ids: Sequence[str]) -> list[str]:
         # An id that is not a plain folder name could lead out of the landing root.
-        folders = (name for name in batch_ids if "/" not in name and name not in (".", ".."))
-        return [path for name in folders for path in self._places(f"{self.root}/{name}", source)]
-
-    def _scan_own(self, source: Source, paths: list[str], **options: str) -> DataFrame:
-        """Scan the source's own folder, or with ``basePath`` some of the batch folders in it."""
-        patterns = [files.literal_path(path) for path in paths]
-        bookkeeping = {name: kind for name, kind in source.columns.items() if name not in source.fields}
-        if source.format is Format.JSON_LINES:
-            return readers.read_json_lines(self.spark, patterns, ddl(source.columns), **options)
-        if source.format is Format.JSON_DOCUMENT:
-            folders = list(bookkeeping) if options else source.folders
-            fields = {name: kind for name, kind in source.columns.items() if name not in folders}
-            return readers.read_json_documents(self.spark, patterns, fields, folders, **options)
-        if options:
-            return readers.read_csv(self.spark, patterns, ddl(source.columns), **options)
-        return readers.read_csv_by_header(self.spark, patterns, source.fields, bookkeeping)
-
-    def _scan_dropped(self, source: Source, paths: list[str]) -> DataFrame:
-        patterns = [files.literal_path(path) for path in paths]
-        if source.format is Format.JSON_DOCUMENT:
-            return readers.read_json_documents(self.spark, patterns, source.fields, recursiveFileLookup="true")
-        read = readers.read_csv if source.format is Format.CSV else readers.read_json_lines
-        return read(self.spark, patterns, ddl(source.fields), recursiveFileLookup="true")
-
-    def _top_folder(self) -> Column:
-        """The name of the folder directly below the root in which a row's file lies."""
-        depth = files.qualified(self.spark, self.root).rstrip("/").count("/")
-        path = F.replace(F.col("_metadata.file_path"), F.lit(":///"), F.lit(":/"))
-        return percent_decoded(F.split_part(path, F.lit("/"), F.lit(depth + 2)))
-
-
-def _fields_in_files(source: Source) -> dict[str, str]:
-    return {name: kind for name, kind in source.columns.items() if name not in source.folders}
+        names = (batch_id for batch_id in batch_ids if "/" not in batch_id and batch_id not in (".", ".."))
+        return [path for name in names for path in self._named_after(source, f"{self.root}/{name}")]
+
+    def _scan_own(self, source: Source) -> list[DataFrame]:
+        """Scans of everything in the source's own folder or file: all exported batches, or the snapshot."""
+        own_folder = files.literal_path(self.folder(source))
+        if files.any_match(self.spark, f"{own_folder}/batch_id=*"):
+            return self._scan_exported(source, [own_folder])
+        paths = self._named_after(source, self.root)
+        if source.format is Format.CSV:
+            return [read_csv_by_header(self.spark, path, source.fields, source.bookkeeping) for path in paths]
+        return [read_declared(self.spark.read, source.format, path, source.columns) for path in paths]
+
+    def _scan_exported(self, source: Source, paths: list[str]) -> list[DataFrame]:
+        reader = self.spark.read.option("basePath", self.folder(source))
+        return [read_declared(reader, source.format, paths, source.fields, source.bookkeeping)] if paths else []
+
+    def _scan_dropped(self, source: Source, batch_ids: Sequence[str]) -> list[DataFrame]:
+        paths = self._dropped(source, batch_ids)
+        if not paths:
+            return []
+        scan = read_declared(self.spark.read.option("recursiveFileLookup", "true"), source.format, paths, source.fields)
+        if len(batch_ids) == 1:
+            return [with_batch_id(scan, batch_ids[0])]
+        # A row's batch is the part of its file's path that follows the root's own parts.
+        root_parts = len(files.qualified(self.spark, self.root).rstrip("/").split("/"))
+        folder = F.expr(f"split_part(replace(_metadata.file_path, ':///', ':/'), '/', {root_parts + 1})")
+        return [scan.withColumn("batch_id", percent_decoded(folder))]
 
 
 def _as_bronze(scan: DataFrame, source: Source, run_at: datetime | None) -> DataFrame:
     rows = with_lineage(scan, run_at)
     if source.tracks_files:
-        own_name = percent_decoded(F.col("_metadata.file_name"))
-        rows = rows.withColumn("file_name", F.coalesce("file_name", own_name) if "file_name" in scan.columns else own_name)
+        stated = ["file_name"] if "file_name" in scan.columns else []
+        rows = rows.withColumn("file_name", F.coalesce(*stated, percent_decoded(F.col("_metadata.file_name"))))
     return rows.selectExpr(*map(quoted, [*source.columns, *LINEAGE]))

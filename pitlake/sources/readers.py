@@ -8,77 +8,48 @@ from __future__ import annotations
 import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from pitlake.errors import SchemaMismatch
 from pitlake.functions.records import STRICT_JSON, document_fits, parse_document, record_values
 from pitlake.functions.text import is_filled
-from pitlake.sources.spec import ddl
+from pitlake.sources.spec import Format, ddl
 
 # RFC 4180: quotes inside a field are doubled, and a quoted field may hold line breaks.
 CSV_DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
-CSV_OPTIONS = {**CSV_DIALECT, "enforceSchema": "false", "mode": "FAILFAST"}
-JSON_OPTIONS = {**STRICT_JSON, "dateFormat": "yyyy-MM-dd", "mode": "FAILFAST"}
 
 Paths = str | list[str]
 
 
-def read_csv_inferred(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Headered CSV with types guessed in an extra pass. For exploring: the guess can differ between batches."""
-    return spark.read.options(**CSV_DIALECT).csv(paths, inferSchema=True)
-
-
-def read_csv(spark: SparkSession, paths: Paths, schema: StructType | str, **options: str) -> DataFrame:
-    """Headered CSV with a declared schema. A header that names other columns, or another order, fails the job."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS, **options).csv(paths)
-
-
-def read_csv_by_header(
-    spark: SparkSession, paths: Paths, fields: Mapping[str, str], optional: Mapping[str, str]
+def read_declared(
+    reader: DataFrameReader | DataStreamReader,
+    file_format: Format,
+    paths: Paths,
+    fields: Mapping[str, str],
+    folders: Sequence[str] = (),
 ) -> DataFrame:
-    """Headered CSV whose columns may come in any order, the same in all files, and get their declared types.
+    """Scan or stream files with the declared ``fields``, and with text columns from ``column=value`` ``folders``.
 
-    The header must name all ``fields``. The ``optional`` ones, in the header or in folder names, are null if
-    they are absent. Any other column is read as text.
+    A CSV header must name the fields in their order. In JSON, missing fields are null and undeclared ones ignored.
     """
-    lines = spark.read.text(paths)
-    first = lines.where(is_filled(F.col("value"))).first()
-    header = next(csv.reader([first.value])) if first else list(fields)
-    declared = {**fields, **optional}
-    spelling = {name.lower(): name for name in declared}
-    names = [spelling.get(name.lower(), name) for name in [*header, *lines.columns[1:]]]
-    missing = [name for name in fields if name not in names]
-    if missing:
-        raise SchemaMismatch(f"the CSV header lacks the columns {', '.join(missing)}")
-    rows = read_csv(spark, paths, ddl({name: declared.get(name, "string") for name in names}))
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in names})
-
+    from_folders = dict.fromkeys(folders, "string")
+    if file_format is Format.JSON_DOCUMENT:
+        texts = reader.schema(ddl({"value": "string", **from_folders})).text(paths, wholetext=True)
+        return _objects_in(texts, fields, folders)
+    reader = reader.schema(ddl({**fields, **from_folders})).option("mode", "FAILFAST")
+    if file_format is Format.CSV:
+        return reader.options(**CSV_DIALECT).csv(paths, enforceSchema=False)
+    return reader.options(**STRICT_JSON).json(paths, dateFormat="yyyy-MM-dd")
 
-def read_json_lines(spark: SparkSession, paths: Paths, schema: StructType | str, **options: str) -> DataFrame:
-    """JSON lines with a declared schema, flat or nested. Missing fields are null and undeclared ones ignored."""
-    return spark.read.schema(schema).options(**JSON_OPTIONS, **options).json(paths)
 
+def _objects_in(texts: DataFrame, fields: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
+    """One row per object of each whole-file JSON document.
 
-def read_json_documents(
-    spark: SparkSession, paths: Paths, fields: Mapping[str, str], folders: Sequence[str] = (), **options: str
-) -> DataFrame:
-    """Files that each hold one JSON object or one array of objects, as one row per object.
-
-    Spark's ``multiLine`` reader stops after a file's first value and silently drops the rest, so the files are
-    read as text and checked whole. ``folders`` are text columns taken from folder names, or null without them.
+    Spark's ``multiLine`` reader stops after a file's first value and silently drops the rest, so it is not used.
     """
-    reader = spark.read.options(**options)
-    present = [name for name in folders if name in reader.text(paths).columns]
-    texts = reader.schema(ddl(dict.fromkeys(["value", *present], "string"))).text(paths, wholetext=True)
-    rows = documents_to_rows(texts, fields)
-    return rows.withColumns({name: F.lit(None).cast("string") for name in folders if name not in present})
-
-
-def documents_to_rows(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Turn a scan of whole files into one row per object, keeping the scan's folder and metadata columns."""
-    carried = [*texts.columns[1:], "_metadata"]
+    carried = [*folders, "_metadata"]
     document = F.col("document")
     refusal = F.raise_error(F.concat(F.lit("malformed or mistyped JSON document: "), F.col("_metadata.file_path")))
     records = F.when(document_fits(document, fields), document["records"]).otherwise(refusal)
@@ -87,3 +58,25 @@ def documents_to_rows(texts: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         .select(F.explode(records).alias("record"), *carried)
         .select(*record_values(F.col("record"), fields), *carried)
     )
+
+
+def read_csv_by_header(
+    spark: SparkSession, paths: Paths, fields: Mapping[str, str], optional: Sequence[str] = ()
+) -> DataFrame:
+    """Headered CSV whose columns may come in any order, the same in all files, and get their declared types.
+
+    The header must name all ``fields``. Any other column is read as text, and an ``optional`` one is null if absent.
+    """
+    first = spark.read.text(paths).where(is_filled(F.col("value")) & F.expr("_metadata.file_block_start = 0")).first()
+    spelling = {name.lower(): name for name in (*fields, *optional)}
+    header = [spelling.get(name.lower(), name) for name in (next(csv.reader([first.value])) if first else fields)]
+    missing = [name for name in fields if name not in header]
+    if missing:
+        raise SchemaMismatch(f"the CSV header lacks the columns {', '.join(missing)}")
+    rows = read_declared(spark.read, Format.CSV, paths, {name: fields.get(name, "string") for name in header})
+    return rows.withColumns({name: F.lit(None).cast("string") for name in optional if name not in header})
+
+
+def read_csv_inferred(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Headered CSV with types guessed in an extra pass. For exploring: the guess can differ between batches."""
+    return spark.read.options(**CSV_DIALECT).csv(paths, inferSchema=True)

@@ -11,6 +11,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,40 +45,72 @@ def screen_files(landed: DataFrame, source: Source) -> Screened:
     A CSV file needs the declared header, in any case; after that, a value that does not fit its type is null.
     A JSON file needs every record to be one well-formed object whose declared fields have their types.
     """
-    parsed, fields = F.col("parsed"), source.fields
-    record = F.col("record")
-    if source.format is Format.CSV:
-        parse = F.transform(filled_lines_of("content"), records.csv_fields)
-        header = F.transform(F.get(parsed, 0), lambda name: F.lower(name))
-        declared = F.array(*(F.lit(name.lower()) for name in fields))
-        reason = F.when(F.size(parsed) == 0, "no header").when(header != declared, "the header is not the declared one")
-        rows = F.slice(parsed, 2, F.size(parsed))
-        values = [parse_value(F.get(record, at), kind).alias(name) for at, (name, kind) in enumerate(fields.items())]
-    elif source.format is Format.JSON_LINES:
-        parse = F.transform(filled_lines_of("content"), lambda line: records.parse_record(line, fields))
-        all_fit = F.forall(parsed, lambda line: records.record_fits(line, fields))
-        reason = F.when(~all_fit, "a line is malformed or mistyped")
-        rows, values = parsed, records.record_values(record, fields)
-    else:
-        parse = records.parse_document(F.col("content"), fields)
-        reason = F.when(~records.document_fits(parsed, fields), "the document is malformed or mistyped")
-        rows, values = parsed["records"], records.record_values(record, fields)
-    judged = landed.select("file_path", "batch_id", parse.alias("parsed")).withColumn("reason", reason)
+    reading = _READINGS[source.format](source.fields)
+    judged = landed.select("file_path", "batch_id", reading.parse.alias("parsed")).withColumn("reason", reading.reason)
     # A refused file leaves one row without a record, so that a single parse serves both results.
-    outcomes = judged.withColumn("record", F.explode_outer(F.when(F.isnull("reason"), rows)))
-    outcomes = materialize(outcomes.select("file_path", "batch_id", "reason", record.isNotNull().alias("found"), *values))
+    outcomes = judged.withColumn("record", F.explode_outer(F.when(F.isnull("reason"), reading.records)))
+    outcomes = outcomes.select("file_path", "batch_id", "reason", F.isnotnull("record").alias("found"), *reading.values)
+    outcomes = materialize(outcomes)
     return Screened(
         records=outcomes.where("found").drop("reason", "found"),
         refused=outcomes.where("reason IS NOT NULL").select("file_path", "batch_id", "reason"),
     )
 
 
+class _Reading(NamedTuple):
+    """The steps from a file's ``content`` to ``parsed``, to a reason for refusal or to each ``record``, to values."""
+
+    parse: Column
+    reason: Column
+    records: Column
+    values: list[Column]
+
+
+def _csv_reading(fields: Mapping[str, str]) -> _Reading:
+    lines = F.col("parsed")
+    header = F.transform(F.get(lines, 0), lambda name: F.lower(name))
+    declared = F.array(*(F.lit(name.lower()) for name in fields))
+    return _Reading(
+        parse=F.transform(filled_lines_of("content"), records.csv_fields),
+        reason=F.when(F.size(lines) == 0, "no header").when(header != declared, "the header is not the declared one"),
+        records=F.slice(lines, 2, F.size(lines)),
+        values=[parse_value(F.get("record", at), kind).alias(name) for at, (name, kind) in enumerate(fields.items())],
+    )
+
+
+def _json_lines_reading(fields: Mapping[str, str]) -> _Reading:
+    all_fit = F.forall("parsed", lambda line: records.record_fits(line, fields))
+    return _Reading(
+        parse=F.transform(filled_lines_of("content"), lambda line: records.parse_record(line, fields)),
+        reason=F.when(~all_fit, "a line is malformed or mistyped"),
+        records=F.col("parsed"),
+        values=records.record_values(F.col("record"), fields),
+    )
+
+
+def _json_document_reading(fields: Mapping[str, str]) -> _Reading:
+    return _Reading(
+        parse=records.parse_document(F.col("content"), fields),
+        reason=F.when(~records.document_fits(F.col("parsed"), fields), "the document is malformed or mistyped"),
+        records=F.col("parsed.records"),
+        values=records.record_values(F.col("record"), fields),
+    )
+
+
+_READINGS = {
+    Format.CSV: _csv_reading,
+    Format.JSON_LINES: _json_lines_reading,
+    Format.JSON_DOCUMENT: _json_document_reading,
+}
+
+
 def report_refused(refused: DataFrame, warehouse: Warehouse, source: Source) -> Table:
     """Store the list of refused files beside the source's bronze table, and log where it is."""
     table = warehouse.table("bronze", f"{source.name}_refused_files")
     table.overwrite(refused)
     count = table.read().count()
-    logger.log(logging.WARNING if count else logging.INFO, "%d %s files refused; see %s", count, source.name, table.path)
+    if count:
+        logger.warning("%d %s files refused; see %s", count, source.name, table.path)
     return table
 
 
@@ -111,7 +144,7 @@ def classify_lines(landed: DataFrame, fields: Mapping[str, str]) -> DataFrame:
 
 
 def _store_lines(lines: DataFrame, columns: list[str], table: Table, run_at: datetime) -> None:
-    lineage: list[Column] = [F.lit(run_at).alias("ingestion_timestamp"), F.col("file_path").alias("source_file")]
+    lineage = [F.lit(run_at).alias("ingestion_timestamp"), F.col("file_path").alias("source_file")]
     table.overwrite(lines.select(*columns, "batch_id", *lineage, "line_number"))
 
 
@@ -124,22 +157,18 @@ def load_whole_files(
 ) -> DataFrame:
     """Store in ``<source>_landed`` the JSON-lines files that have no bad record, and report on every file."""
     lines = materialize(classify_lines(landed, source.fields).drop("raw_line"))
-    bad = F.col("outcome") != "loaded"
-    table = _screened_table(warehouse, f"{source.name}_landed")
-    spoiled = lines.where(bad).select("file_path").distinct().hint("rebalance")
-    _store_lines(lines.join(spoiled, "file_path", "left_anti"), list(source.fields), table, run_clock(run_at))
-    evidence = (
-        landed.select("file_path")
-        .unionByName(lines.select("file_path", "line_number", "outcome"), allowMissingColumns=True)
-        .unionByName(table.read().selectExpr("source_file AS file_path", "true AS stored"), allowMissingColumns=True)
-    )
-    return evidence.groupBy("file_path").agg(
-        F.count("line_number").alias("records"),
-        F.count_if(bad).alias("bad_records"),
-        F.min(F.when(bad, F.col("line_number"))).alias("first_bad_line"),
-        (F.count_if(bad) == 0).alias("accepted"),
-        F.count("stored").alias("loaded_rows"),
+    # A file without lines must be reported too, so every file adds one row without a line.
+    verdicts = lines.unionByName(landed.select("file_path"), allowMissingColumns=True).groupBy("file_path").agg(
+        F.expr("count(line_number) AS records"),
+        F.expr("count_if(outcome != 'loaded') AS bad_records"),
+        F.expr("min(line_number) FILTER (WHERE outcome != 'loaded') AS first_bad_line"),
     )
+    verdicts = materialize(verdicts.withColumn("accepted", F.col("bad_records") == 0))
+    table = _screened_table(warehouse, f"{source.name}_landed")
+    sound = lines.join(verdicts.where("NOT accepted"), "file_path", "left_anti")
+    _store_lines(sound, list(source.fields), table, run_clock(run_at))
+    stored = table.read().groupBy(F.expr("source_file AS file_path")).agg(F.count("*").alias("loaded_rows"))
+    return verdicts.join(stored, "file_path", "left").fillna({"loaded_rows": 0})
 
 
 def load_good_lines(
@@ -197,7 +226,7 @@ def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the good lines of the landed results files, set the rest aside, and list what became of each line."""
     landed = Archive(spark, data_dir).landed_files(RESULTS.source)
     loaded, quarantine = load_good_lines(landed, Warehouse.temporary(spark), RESULTS.source)
-    lines = loaded.read().withColumn("outcome", F.lit("loaded")).unionByName(quarantine.read(), True)
-    return lines.selectExpr(
-        "source_file AS file_path", "line_number", "outcome", "season", "round", "driverId AS driver_id", "points", "raw_line"
+    lines = loaded.read().selectExpr("*", "'loaded' AS outcome", "driverId AS driver_id")
+    return lines.unionByName(quarantine.read(), allowMissingColumns=True).selectExpr(
+        "source_file AS file_path", "line_number", "outcome", "season", "round", "driver_id", "points", "raw_line"
     )

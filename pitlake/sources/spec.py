@@ -66,10 +66,15 @@ class Source:
         """Whether each row carries the name of the file in which it was delivered."""
         return "file_name" in self.folders
 
+    @property
+    def bookkeeping(self) -> list[str]:
+        """The text columns that say in which delivery a row came."""
+        return ["batch_id", "file_name"] if self.tracks_files else ["batch_id"]
+
     @property
     def columns(self) -> dict[str, str]:
         """The fields and bookkeeping columns of a raw row, with their types."""
-        return {**self.fields, "batch_id": "string", **dict.fromkeys(self.folders, "string")}
+        return {**self.fields, **dict.fromkeys(self.bookkeeping, "string")}
 
     @property
     def precedence(self) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from contextlib import closing
+from contextlib import closing, suppress
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path with wildcards."""
+    file_system, location = _resolve(spark, pattern)
+    return bool(file_system.globStatus(location))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _resolve(spark, path)
@@ -93,11 +99,9 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool
             stream.write(text.encode())
         if target.toUri().getScheme() == "file":
             # A POSIX rename silently replaces its target, whereas a hard link refuses to.
-            try:
+            with suppress(OSError):
                 os.link(draft.toUri().getPath(), target.toUri().getPath())
                 return True
-            except OSError:
-                pass
         return not file_system.exists(target) and file_system.rename(draft, target)
     finally:
         file_system.delete(draft, False)

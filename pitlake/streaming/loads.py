@@ -13,7 +13,7 @@ from pitlake.operators.merge import merge_into
 from pitlake.plans.bronze import bronze_table
 from pitlake.plans.gold import region_lookup, with_outcome_flags, with_region
 from pitlake.plans.silver import silver_table, touched_partitions
-from pitlake.racing import CONSTRUCTORS, ENTRY_KEY, OUTCOME, RESULTS
+from pitlake.racing import CONSTRUCTORS, ENTRY_KEY, OUTCOME, RACE_SCORES, RESULTS
 from pitlake.sources.archive import Archive
 from pitlake.sources.literal import empty_table
 from pitlake.storage.scratch import materialize
@@ -76,5 +76,5 @@ def stream_fact_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     constructors = archive.current(CONSTRUCTORS, "constructor_name", "nationality")
     constructors = materialize(with_region(constructors, region_lookup(archive.nationality_regions())))
     replay, table = Replay(archive), Warehouse.temporary(spark).table("gold", "live_race_outcomes")
-    replay.run(feed_outcomes(replay.scattered(RESULTS.narrowed("points", "final_position").source), constructors, table))
+    replay.run(feed_outcomes(replay.scattered(RACE_SCORES.source), constructors, table))
     return table.read()

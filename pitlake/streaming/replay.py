@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pitlake.operators.lineage import row_origin
 from pitlake.sources.archive import Archive
 from pitlake.sources.delivery import deliver
 from pitlake.sources.landing import Landing
@@ -40,8 +41,7 @@ class Replay:
     def scattered(self, source: Source) -> DataFrame:
         """A stream of a source's raw rows in no order: any two, even exact repeats, may arrive apart."""
         rows = self._archive.raw(source)
-        lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-        shuffled = rows.withColumn("lot", lot).hint("rebalance", "lot")
+        shuffled = rows.withColumn("lot", F.xxhash64(row_origin())).hint("rebalance", "lot")
         staged = shuffled.withColumn("increment", F.pmod("lot", F.lit(self._increments))).drop("lot")
         staged.write.partitionBy("increment").parquet(self._staged.folder(source))
         self._watch(source)
@@ -60,8 +60,9 @@ class Replay:
 
     def _arrive(self, increment: int) -> None:
         for source, names in self._waiting:
+            staged, watched = self._staged.folder(source), self._watched.folder(source)
             for name in names[increment :: self._increments]:
-                files.move(self._spark, f"{self._staged.folder(source)}/{name}", f"{self._watched.folder(source)}/{name}")
+                files.move(self._spark, f"{staged}/{name}", f"{watched}/{name}")
 
     def _run_until_drained(self, job: DataStreamWriter, increments: Iterable[int]) -> None:
         query = None

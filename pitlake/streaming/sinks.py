@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitlake.operators.merge import merge_into
-from pitlake.session import changed_settings, is_local
+from pitlake.session import changed_settings, is_local, not_yet_set
 from pitlake.storage.scratch import materialized
 from pitlake.storage.table import Table
 
@@ -37,10 +37,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> Str
     if is_local(spark):
         # State partitions are never coalesced, and Spark's default of 200 would swamp one machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _STARTING:
-        unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-        with changed_settings(spark, unset):
-            return writer.option("checkpointLocation", checkpoint).start()
+    with _STARTING, changed_settings(spark, not_yet_set(spark, defaults)):
+        return writer.option("checkpointLocation", checkpoint).start()
 
 
 def for_each_increment(rows: DataFrame, mode: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pitlake.functions.outcomes import is_podium, is_win, points_or_zero, total_points
 from pitlake.operators.columns import is_complete, require_keys
 from pitlake.operators.conform import TableSpec
-from pitlake.racing import ENTRY_KEY, RESULTS, SPRINTS
+from pitlake.racing import ENTRY_KEY, RACE_SCORES, RESULTS, SPRINT_SCORES
 from pitlake.sources.archive import Archive
 from pitlake.sources.literal import empty_table
 from pitlake.storage.derived import refresh_derived
@@ -21,9 +21,6 @@ from pitlake.streaming.loads import merge_increment
 from pitlake.streaming.replay import Replay
 from pitlake.streaming.sinks import overwriting, upserting
 
-RACE_SCORES = RESULTS.narrowed("points", "final_position")
-SPRINT_SCORES = SPRINTS.narrowed("points", "final_position")
-
 
 def track_constructor_points(results: DataFrame, counted: Table, totals: Table) -> DataStreamWriter:
     """A job that keeps season ``totals`` per constructor, and in ``counted`` the one result that counts per key.
@@ -71,7 +68,8 @@ def pair_weekends(sprints: DataFrame, results: DataFrame, table: Table) -> DataS
         source = spec.source
         return require_keys(rows, source.key).select(*source.key, F.struct(*source.precedence)).toDF(*spec.key, name)
 
-    stacked = side(sprints, SPRINT_SCORES, "sprint").unionByName(side(results, RACE_SCORES, "race"), True)
+    sprint_side, race_side = side(sprints, SPRINT_SCORES, "sprint"), side(results, RACE_SCORES, "race")
+    stacked = sprint_side.unionByName(race_side, allowMissingColumns=True)
     weekends = stacked.groupBy(*ENTRY_KEY).agg(F.max("sprint").alias("sprint"), F.max("race").alias("race"))
     pairs = weekends.where("sprint IS NOT NULL AND race IS NOT NULL").select(
         *ENTRY_KEY,

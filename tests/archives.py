@@ -71,11 +71,13 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     batches = ["01", "1", "2025-06", "2025-08", "_a [b]{c}*", "é 100%41+x=y:z"]
     texts = ["", " ", " pad ", "O'NEIL-gp  x", 'a,"b"\\', "two\nlines", "cr\r\nlf", "ÉTÉ łódź", "𝒳 😀", "～", "#1", "007"]
+    links = texts[:2]
     circuits, teams = ["c1", "C1", " c1", "", "c2", "c3", "c4", "c5"], ["hot", "hot", "hot", "t1", "T1", "", "t2"]
     drivers = ["", "～", "𝒳", "D1", "d1 ", *(f"d{number}" for number in range(14))]
     seasons, rounds = [2023, 2024, 2025], [-5000, -1, 0, 1, 2, 3, 4095, 4096, 4097, 9000, 2**40]
     days = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), date(1999, 6, 6)]
-    day_texts = ["2000-02-29", "2000-02-29", "1990-01-05", "1999-02-29", "05/01/1990", "1990-1-5", "1990-01-05\n", "", "TBC"]
+    day_texts = ["2000-02-29", "2000-02-29", "1990-01-05"]
+    day_texts += ["1999-02-29", "05/01/1990", "1990-1-5", "1990-01-05\n", "", "TBC"]
     nations = ["avrenian", "AVRENIAN", " avrenian", "north  avrenian", "ÉBRUNIAN-x", "martian", ""]
 
     def rows(count: int, **choices: list) -> list[dict]:
@@ -94,7 +96,8 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
         "raceName": texts[:5], "round": rounds, "season": seasons, "url": ["u1", "u2"],
         "constructorId": [*teams, "nobody"], "driverId": [*drivers, "nobody"], "grid": [-1, 0, 1, 2, 9],
         "laps": [0, 50], "number": [7], "points": [0.0, 0.0, 0.5, 25.0, -1.0], "position": [1, 1, 2, 3, 4, 0],
-        "positionText": ["1", "R", "D"], "status": ["Finished", " FINISHED ", "+1 Lap", "Engine", "engine ", *texts[:7]],
+        "positionText": ["1", "R", "D"],
+        "status": ["Finished", " FINISHED ", "+1 Lap", "Engine", "engine ", *texts[:7]],
         "batch_id": batches, "file_name": ["a.json", "_b 1+%20#.json"],
     }
     names = [
@@ -106,22 +109,24 @@ def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
     runs = ["1", "2025-08", "01", "", "2025-06", "../..", "it's absent", "1", *batches[4:]]
     return {
         "raw_circuits": rows(
-            50, circuitId=circuits, url=texts[:2], circuitName=texts, lat=[0.0, 0.01, 89.999, 90.0, 90.5],
+            50, circuitId=circuits, url=links, circuitName=texts, lat=[0.0, 0.01, 89.999, 90.0, 90.5],
             long=[179.999, -180.0, 0.1 + 0.2], locality=texts, country=texts, batch_id=batches,
         ),
         "raw_races": rows(
-            60, season=seasons, round=[*rounds, 77], url=texts[:2], raceName=texts, date=days,
+            60, season=seasons, round=[*rounds, 77], url=links, raceName=texts, date=days,
             circuitId=[*circuits, "nowhere"], batch_id=batches,
         ),
-        "raw_constructors": rows(24, constructorId=teams, url=texts[:2], name=texts, nationality=nations, batch_id=batches),
+        "raw_constructors": rows(24, constructorId=teams, url=links, name=texts, nationality=nations, batch_id=batches),
         "raw_drivers": rows(
-            80, driverId=drivers, name=names, url=texts[:2], dateOfBirth=day_texts, nationality=nations, batch_id=batches
+            80, driverId=drivers, name=names, url=links, dateOfBirth=day_texts, nationality=nations, batch_id=batches
         ),
         "raw_results": rows(700, date=days, **session) + [result(driver, "2025-07") for driver in drivers],
         "raw_sprints": rows(400, date=day_texts, **{**session, "batch_id": batches[1:]}),
         "landing_files": _awkward_files(),
         "nationality_regions": [{"nationality": name, "region": region} for name, region in regions],
-        "batch_runs": [{"run_id": run, "batch_id": batch, "run_at": at(run * 7 % 10)} for run, batch in enumerate(runs)][::-1],
+        "batch_runs": [
+            {"run_id": run, "batch_id": runs[run], "run_at": at(run * 7 % 10)} for run in reversed(range(len(runs)))
+        ],
         "events": rows(
             60, event_id=[1, 2, 3], ts=[datetime(2024, 1, day, hour) for day in (1, 2, 10) for hour in (0, 23)],
             user_id=list(range(12)), event_type=texts, value=[0.5, -2.0], props=["{}"],
@@ -160,7 +165,8 @@ def _awkward_files() -> list[dict]:
         "circuits": [
             f'{header}\na,u,"X ""Old"", Y",1.5,-2e1, pad ,é\nb,,"",n/a,NaN\nc,u,n,1d, 1,l,c,surplus\n,,,,,,\n',
             f"\r\n  \r\n{header.upper()}\r\na,u,n,.5,+7.,l,c\r\n\r\na,u,n,.5,+7.,l,c", header, f"{header},more\na\n",
-            header.replace("lat,long", "long,lat") + "\na,u,n,1,2,l,c", header.replace("url", '"url"') + "\nq", "", "\n",
+            header.replace("lat,long", "long,lat") + "\na,u,n,1,2,l,c",
+            header.replace("url", '"url"') + "\nq", "", "\n",
         ],
         "races": [
             'int,big,huge,mixed,day,flag,none,"a,""b""",,int\n1,1,1,1,2026-03-01,TRUE,,x\n'

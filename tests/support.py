@@ -48,7 +48,7 @@ def assert_rows(got: DataFrame | Iterable[Sequence], expected: DataFrame | Itera
         for rows in (got, expected)
     )
     for got_row, expected_row in zip(got, expected):
-        equal = got_row == expected_row or (len(got_row) == len(expected_row) and all(map(_same, got_row, expected_row)))
+        equal = len(got_row) == len(expected_row) and all(map(_same, got_row, expected_row))
         assert equal, f"got {got_row}, expected {expected_row}; {len(got)} rows against {len(expected)}"
     assert len(got) == len(expected), f"{len(got)} rows against {len(expected)}"
 
@@ -57,8 +57,8 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives for ``sql`` over the archive."""
     got, expected = rows.toArrow(), pa.table(duck(data_dir).sql(sql))
     assert got.column_names == expected.column_names, f"{got.column_names} against {expected.column_names}"
-    for field, expected_field in zip(got.schema, expected.schema):
-        assert pa.types.is_timestamp(field.type) or field.type == expected_field.type, f"{field} against {expected_field}"
+    for field, wanted in zip(got.schema, expected.schema):
+        assert pa.types.is_timestamp(field.type) or field.type == wanted.type, f"{field} against {wanted}"
     assert_rows(tuples(got), tuples(expected))
 
 

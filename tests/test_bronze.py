@@ -14,6 +14,7 @@ from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, RACES, RESULTS, SPRI
 from pitlake.sources import delivery, readers
 from pitlake.sources.landing import Landing
 from pitlake.sources.spec import Format
+from pitlake.storage.scratch import materialize
 from pitlake.streaming.loads import stream_bronze_results
 from tests.archives import at, read_table
 from tests.support import assert_rows, land, tuples
@@ -29,7 +30,8 @@ def delivered_rows(data_dir, source):
 
 
 def assert_source_files_exist(stored):
-    assert all(Path(unquote(urlparse(uri).path)).is_file() for (uri,) in tuples(stored.select("source_file").distinct()))
+    for (uri,) in tuples(stored.select("source_file").distinct()):
+        assert Path(unquote(urlparse(uri).path)).is_file()
 
 
 @pytest.mark.parametrize(
@@ -73,7 +75,8 @@ def test_a_rerun_replaces_only_its_own_batch(spark, warehouse, tmp_path):
         table = bronze.load_batches(landing, warehouse, CIRCUITS.source, batch_id, at(day))
         return table.read().select("circuitId", "batch_id", "ingestion_timestamp")
 
-    landing = land(spark, tmp_path, {"01/circuits.csv": HEADER + "a,,,,,,\na,,,,,,", "1/circuits/x.csv": HEADER + "b,,,,,,"})
+    files = {"01/circuits.csv": HEADER + "a,,,,,,\na,,,,,,", "1/circuits/x.csv": HEADER + "b,,,,,,"}
+    landing = land(spark, tmp_path, files)
     load("01", 1)
     assert_rows(load("1", 2), [("a", "01", at(1)), ("a", "01", at(1)), ("b", "1", at(2))])
     land(spark, tmp_path, {"01/circuits.csv": HEADER + "c,,,,,,"})
@@ -154,7 +157,7 @@ def test_csv_types_can_be_inferred(spark, tmp_path):
 
 
 def test_a_hot_file_of_identical_rows_is_split_into_bounded_documents(spark, tmp_path):
-    rows = spark.range(1000).selectExpr("1 AS grid", "'b1' AS batch_id")
+    rows = materialize(spark.range(1000).selectExpr("1 AS grid", "'b1' AS batch_id"))
     delivery.write_json_documents(rows, str(tmp_path / "out"), ["batch_id"], records_per_document=100)
     sizes = [path.read_text().count("grid") for path in (tmp_path / "out").glob("*/part-*")]
     assert sum(sizes) == 1000 and max(sizes) <= 150

@@ -27,13 +27,14 @@ def applied(spark, function, cases):
 
 
 def test_title_case_capitalises_after_spaces_only(spark):
-    cases = {"ARGENTINE-ITALIAN": "Argentine-italian", "o'neil gp": "O'neil Gp", " é  ŁB ": " É  Łb ", "": "", None: None}
+    cases = {"ARGENTINE-ITALIAN": "Argentine-italian", "o'neil gp": "O'neil Gp", " é  ŁB ": " É  Łb "}
+    cases |= {"": "", None: None}
     assert applied(spark, title_case, cases) == cases
 
 
 def test_only_an_exactly_written_real_day_is_a_date(spark):
-    wrong = ["2023-02-29", "2024-2-9", " 2024-02-29", "2024-02-29\n", "2024-02-29T00:00", "2024", "0000-01-01", "", None]
-    cases = {"2024-02-29": date(2024, 2, 29), **dict.fromkeys(wrong)}
+    wrong = ["2023-02-29", "2024-2-9", " 2024-02-29", "2024-02-29\n", "2024-02-29T00:00", "2024", "0000-01-01", ""]
+    cases = {"2024-02-29": date(2024, 2, 29), None: None, **dict.fromkeys(wrong)}
     assert applied(spark, parse_day, cases) == cases
 
 
@@ -90,7 +91,9 @@ def test_the_fact_keeps_conflicting_results_but_one_sprint_per_key(spark, tmp_pa
 
     data_dir = write_archive(
         tmp_path / "archive",
-        raw_results=rows(("d1", 1, 25), ("d1", 1, 25), ("d2", 3, 15), ("d3", 4, 0.5), ("d4", None, 0), ("d4", 12, None), (None, 2, 18)),
+        raw_results=rows(
+            ("d1", 1, 25), ("d1", 1, 25), ("d2", 3, 15), ("d3", 4, 0.5), ("d4", None, 0), ("d4", 12, None), (None, 2, 8)
+        ),
         raw_sprints=rows(("d1", 2, 7), ("d1", 2, 6), (None, 1, 8)),
     )
     fact = gold.fact_session_results(spark, data_dir)
@@ -130,7 +133,8 @@ def test_silver_keeps_lineage_and_only_some_tables_replace_their_schema(spark, s
 
 def test_the_built_in_regions_match_title_cased_nationalities(spark):
     regions = default_regions(spark)
-    assert regions.where(title_case("nationality") == F.col("nationality")).select("nationality").distinct().count() == 45
+    matchable = regions.where(title_case("nationality") == F.col("nationality"))
+    assert matchable.select("nationality").distinct().count() == 45
     people = spark.createDataFrame([("ARGENTINE-ITALIAN",), ("new zealander",), ("martian",)], "nationality string")
     found = gold.with_region(people.withColumn("nationality", title_case("nationality")), regions)
     assert_rows(found, [("Argentine-italian", "Europe"), ("New Zealander", "Oceania"), ("Martian", None)])

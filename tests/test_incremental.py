@@ -86,7 +86,8 @@ def test_batches_are_not_merged_into_a_table_whose_keys_may_repeat(spark, tmp_pa
 
 
 def test_untouched_seasons_are_not_rewritten(spark, tmp_path, warehouse):
-    rows = [result("a", "b1", season=2023), result("a", "b1"), result("a", "b2", points=1), result(None, "b2", season=2023)]
+    rows = [result("a", "b1", season=2023), result("a", "b1")]
+    rows += [result("a", "b2", points=1), result(None, "b2", season=2023)]
     archive = results_archive(spark, tmp_path / "archive", rows)
 
     def files_of(season):
@@ -136,7 +137,8 @@ def test_readers_see_only_whole_batches_during_a_backfill(spark, small_dir, ware
             return
         stored = tuples(table.read(version).select("batch_id", *RESULTS.key))
         merged = {row[0] for row in stored}
-        assert_rows([row[1:] for row in stored], {key for batch_id, key in keys if batch_id in merged and None not in key})
+        all_their_keys = {key for batch_id, key in keys if batch_id in merged and None not in key}
+        assert_rows([row[1:] for row in stored], all_their_keys)
 
     with ThreadPoolExecutor(1) as pool:
         loading = pool.submit(backfill, archive, warehouse, RESULTS, list(sizes), 3)

@@ -43,21 +43,24 @@ def test_no_single_effect_can_be_improved(spark, data_dir):
         entities = ("driver", row["driverId"]), ("constructor", row["constructorId"])
         for entity in entities:
             residuals[entity].append(row["position"] - mean - sum(fitted[each][1] for each in entities))
-    assert {entity: entries for entity, (entries, _) in fitted.items()} == {key: len(own) for key, own in residuals.items()}
+    assert fitted.keys() == residuals.keys()
     for entity, (entries, effect) in fitted.items():
+        assert entries == len(residuals[entity])
         assert effect == pytest.approx((sum(residuals[entity]) + entries * effect) / (entries + 10), abs=0.01)
 
 
 def test_effects_converge_to_the_exact_ridge_solution(spark):
     rng = np.random.default_rng(2)
-    entries = [(int(driver), int(driver + rng.integers(2)) // 3, int(rng.integers(1, 20))) for driver in rng.integers(12, size=300)]
+    draws = rng.integers([0, 0, 1], [12, 2, 20], size=(300, 3)).tolist()
+    entries = [(driver, (driver + moved) // 3, place) for driver, moved, place in draws]
     design = np.zeros((len(entries), 17))
     for index, (driver, team, _) in enumerate(entries):
         design[index, [driver, 12 + team]] = 1
     places = np.array([place for *_, place in entries])
     exact = np.linalg.solve(design.T @ design + 10 * np.eye(17), design.T @ (places - places.mean()))
     rows = literal_table(spark, entries, "driver_id int, constructor_id int, final_position int")
-    fitted = {name + 12 * (kind == "constructor"): effect for kind, name, _, effect in tuples(effects.fit_effects(rows, tolerance=1e-9))}
+    solution = tuples(effects.fit_effects(rows, tolerance=1e-9))
+    fitted = {name + 12 * (kind == "constructor"): effect for kind, name, _, effect in solution}
     assert [fitted[index] for index in range(17)] == pytest.approx(exact, abs=1e-7)
 
 
@@ -107,10 +110,11 @@ def test_every_entry_of_the_newest_season_gets_a_chance(spark, awkward_dir, empt
 def test_segments_explain_most_of_the_spread_between_careers(spark, medium_dir):
     outcomes = defaultdict(list)
     for row in current_results(medium_dir):
-        outcomes[row["driverId"]].append((row["position"] in (1, 2, 3), (row["points"] or 0) > 0, row["position"] is None))
+        place = row["position"]
+        outcomes[row["driverId"]].append((place in (1, 2, 3), (row["points"] or 0) > 0, place is None))
     found = tuples(segments.driver_segments(spark, medium_dir))
-    expected = [(driver, len(own), *np.mean(own, axis=0).tolist()) for driver, own in outcomes.items() if len(own) >= 10]
-    assert_rows([row[:-1] for row in found], expected)
+    expected = [(driver, len(own), *np.mean(own, axis=0).tolist()) for driver, own in outcomes.items()]
+    assert_rows([row[:-1] for row in found], [career for career in expected if career[1] >= 10])
     points, labels = np.array([row[2:5] for row in found]), np.array([row[-1] for row in found])
     assert set(labels) == set(range(5))
     within = sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in range(5))

@@ -7,7 +7,6 @@ import math
 import random
 from collections import Counter, defaultdict
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -44,8 +43,11 @@ def test_blocked_windows_equal_plain_ones(spark, values, block_size):
     assert_rows(ordering.trailing(rows, "value", 3, "recent", "earlier"), expected["trailing"])
 
 
+points = st.sampled_from([-1.5, -0.25, -0.0, 0.0, 0.25, 0.5, 1.5, 9.0])
+
+
 @few_examples
-@given(st.lists(st.tuples(st.sampled_from([-1.5, -0.25, -0.0, 0.0, 0.25, 0.5, 1.5, 9.0]), st.integers(0, 1)), min_size=6))
+@given(st.lists(st.tuples(points, st.integers(0, 1)), min_size=6))
 def test_ranks_count_the_better_rows(spark, scores):
     rows = literal_table(spark, [(2024, *score) for score in scores], "season int, points double, wins int")
     ranked = rows.join(rank_by_score(rows, ["season"], ["points", "wins"], "rank"), rows.columns)
@@ -144,7 +146,8 @@ def test_components_and_degrees_of_chains_hubs_and_overlapping_crowds(spark):
     rng = random.Random(8)
     listed = [(f"link{number}", f"c{number + step:03d}") for number in range(150) for step in (0, 1)]
     listed += [(f"spoke{number}", member) for number in range(60) for member in ("hub", f"s{number}")]
-    listed += [("crowd", f"m{number}") for number in range(400)] + [("throng", f"m{number}") for number in range(390, 700)]
+    listed += [("crowd", f"m{number}") for number in range(400)]
+    listed += [("throng", f"m{number}") for number in range(390, 700)]
     listed += [(f"g{rng.randrange(40)}", f"r{rng.randrange(70)}") for _ in range(90)] + [("solo", "alone")] * 2
     neighbours = neighbours_in(listed)
     components = {}
@@ -169,7 +172,9 @@ def test_the_nearest_seed_is_the_smallest_among_ties(spark):
 
 def test_separation_from_stars_matches_a_plain_search(spark, data_dir):
     results = current_results(data_dir)
-    neighbours = neighbours_in(((row["season"], row["round"], row["constructorId"]), row["driverId"]) for row in results)
+    line_ups = (((row["season"], row["round"], row["constructorId"]), row["driverId"]) for row in results)
+    neighbours = neighbours_in(line_ups)
     wins = Counter(row["driverId"] for row in results if row["position"] == 1)
     best = nearest([driver for driver, count in wins.items() if count >= 10], neighbours)
-    assert_rows(teammate_separation(spark, data_dir), [(driver, *best.get(driver, (None, None))) for driver in neighbours])
+    expected = [(driver, *best.get(driver, (None, None))) for driver in neighbours]
+    assert_rows(teammate_separation(spark, data_dir), expected)

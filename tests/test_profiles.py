@@ -92,8 +92,11 @@ def test_frequent_constructors(spark, data_dir):
 
 
 def test_frequent_values_among_far_more_values_than_counters(spark):
-    value = "CASE WHEN id % 3 = 0 AND id % 100 > 1 THEN 'hot' WHEN id % 100 = 0 THEN 'just in' ELSE string(id) END"
-    rows = spark.range(300_000, numPartitions=6).selectExpr(f"if(id % 100 = 1 AND id < 237000, 'just out', {value}) AS team")
+    team = """CASE WHEN id % 100 = 0 THEN 'just in'
+                   WHEN id % 100 = 1 AND id < 237000 THEN 'just out'
+                   WHEN id % 3 = 0 THEN 'hot'
+                   ELSE string(id) END AS team"""
+    rows = spark.range(300_000, numPartitions=6).selectExpr(team)
     found = tuples(profiles.frequent_values(rows, "team"))
     assert {value for value, *_ in found} == {"hot", "just in"}
     assert_frequent(found, Counter(team for (team,) in tuples(rows)))

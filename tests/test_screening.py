@@ -145,9 +145,10 @@ def test_a_nested_name_must_be_an_object(spark, data_dir):
         records = [parse(line) for _, line in numbered_lines(file)]
         if all(isinstance(record, dict) and isinstance(record.get("name"), dict | None) for record in records):
             for record in records:
-                flat = {**record, **{part: (record.get("name") or {}).get(part) for part in ("givenName", "familyName")}}
-                names = ("driverId", "givenName", "familyName", "dateOfBirth", "nationality")
-                expected.append((file["file_path"], *(as_text(flat.get(name)) for name in names)))
+                name = record.get("name") or {}
+                values = [record.get("driverId"), name.get("givenName"), name.get("familyName")]
+                values += [record.get("dateOfBirth"), record.get("nationality")]
+                expected.append((file["file_path"], *map(as_text, values)))
     assert_rows(screening.json_scan_nested(spark, data_dir), expected)
 
 
@@ -170,7 +171,8 @@ def test_drifting_field_names_are_counted(spark, data_dir):
     affected = defaultdict(list)
     for source in (CONSTRUCTORS.source, DRIVERS.source, RESULTS.source):
         for file in landed(data_dir, source.name):
-            for record in filter(lambda value: isinstance(value, dict), (parse(line) for _, line in numbered_lines(file))):
+            values = (parse(line) for _, line in numbered_lines(file))
+            for record in (value for value in values if isinstance(value, dict)):
                 found = set(findings(record, source.fields))
                 if source is DRIVERS.source and isinstance(record.get("name"), dict):
                     found |= set(findings(record["name"], ["givenName", "familyName"], "name."))
@@ -196,7 +198,7 @@ def test_placed_files_read_back_unchanged(spark, awkward_dir, tmp_path):
 
 
 def test_no_file_is_placed_outside_the_root(spark, tmp_path):
-    escaping = spark.createDataFrame([("../escaped", "x", at(0))], "file_path string, content string, modified_at timestamp")
+    escaping = spark.createDataFrame([("../escaped", "x", at(0))], ["file_path", "content", "modified_at"])
     with pytest.raises(Exception, match="leads out of the landing root"):
         inventory.place_files(escaping, str(tmp_path / "landing"))
     assert not (tmp_path / "escaped").exists()

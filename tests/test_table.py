@@ -36,7 +36,12 @@ def test_a_missing_table_is_an_error(table):
 def test_a_failed_write_changes_nothing(table, rows):
     table.overwrite(rows(("a", 9)))
     failing = rows(("a", 1), ("a", 2), ("a", 3)).selectExpr("part", FAILING)
-    writes = (table.overwrite, table.append, lambda new: table.replace_partitions(new, ["a"]), lambda new: table.rewrite(new.union))
+    writes = (
+        table.overwrite,
+        table.append,
+        lambda new: table.replace_partitions(new, ["a"]),
+        lambda new: table.rewrite(new.union),
+    )
     for write in writes:
         with pytest.raises(Exception, match="disk on fire"):
             write(failing)
@@ -71,7 +76,7 @@ def test_a_partial_write_must_use_the_stored_layout(spark, table, rows):
 def test_columns_align_by_name_and_numbers_widen(spark, table):
     table.overwrite(spark.sql("SELECT 'a' part, 1L n, named_struct('x', 1, 'y', 2) pair, 'note' remark"))
     table.append(spark.sql("SELECT named_struct('Y', 4, 'X', int(NULL)) PAIR, 3 N, 'b' Part"))
-    assert table.read().dtypes == [("part", "string"), ("n", "bigint"), ("pair", "struct<x:int,y:int>"), ("remark", "string")]
+    assert table.read().schema.simpleString() == "struct<part:string,n:bigint,pair:struct<x:int,y:int>,remark:string>"
     assert_rows(table.read(), [("a", 1, {"x": 1, "y": 2}, "note"), ("b", 3, {"x": None, "y": 4}, None)])
 
 
