@@ -58,9 +58,10 @@ class TableSpec:
             raise SpecError(f"{self.name}: a key column can only be renamed")
         if len({name.lower() for name in self.columns}) < len(self.columns):
             raise SpecError(f"{self.name}: renaming gives two columns the same name")
-        if self.partition_by not in (None, *self.source.key):
-            raise SpecError(f"{self.name}: the partition column {self.partition_by} is not part of the key")
-        if self.load is Load.MERGE and not (self.require_key and self.dedup is Dedup.KEY):
+        partitionable = [name for name in self.source.key if self.source.fields[name] in ("int", "bigint", "date")]
+        if self.partition_by not in (None, *partitionable):
+            raise SpecError(f"{self.name}: {self.partition_by} is not an integer or date column of the key")
+        if self.load is Load.MERGE and not self.has_unique_keys:
             raise SpecError(f"{self.name}: a merge needs one row per complete key")
 
     @property
@@ -73,6 +74,11 @@ class TableSpec:
         """The business key under its silver names."""
         return [self.silver_name(name) for name in self.source.key]
 
+    @property
+    def has_unique_keys(self) -> bool:
+        """Whether silver holds exactly one row per complete key, and no others."""
+        return self.require_key and self.dedup is Dedup.KEY
+
     @property
     def sort_key(self) -> list[str]:
         """The source's key, led by a column with many values. Spark compares a sort's first column much faster."""
@@ -80,6 +86,14 @@ class TableSpec:
         leader = next((name for name in key if name != self.partition_by), key[0])
         return [leader, *(name for name in key if name != leader)]
 
+    @property
+    def precedence(self) -> list[str]:
+        """The source's precedence up to the last column that silver keeps; later ones cannot change a silver row."""
+        ranked = self.source.precedence
+        while ranked[-1] in self.drop:
+            ranked.pop()
+        return ranked
+
     @property
     def columns(self) -> list[str]:
         """The silver table's business columns."""
@@ -123,11 +137,12 @@ def survivors(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     """The bronze rows that pass key validation and deduplication, chosen on their raw values."""
     source = spec.source
     rows = require_keys(bronze, source.key) if spec.require_key else bronze
+    lineage = [name for name in LINEAGE if name in rows.columns]
     if spec.dedup is Dedup.KEY:
-        return keep_greatest(rows, spec.sort_key, source.precedence)
+        return keep_greatest(rows, spec.sort_key, [*spec.precedence, *lineage])
     # A large delivered file is stored in several parts, so lineage must not tell equal rows apart.
     compared = [*spec.sort_key, *(name for name in source.columns if name not in (*source.key, *spec.drop))]
-    return keep_greatest(rows.drop(*spec.drop), compared, [name for name in LINEAGE if name in rows.columns])
+    return keep_greatest(rows.drop(*spec.drop), compared, lineage)
 
 
 def standardize(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Going back in time from retained bronze: past states, change feeds, and withdrawing a bad batch."""
+"""Going back in time: past states, change feeds, and withdrawing a bad batch."""
 
 from __future__ import annotations
 
@@ -7,17 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.operators.columns import require_keys
+from pitlake.operators.columns import require_keys, union_by_name
 from pitlake.operators.conform import TableSpec, conform, standardize
 from pitlake.operators.dedup import keep_greatest
-from pitlake.operators.lineage import require_batch_ids, run_clock
+from pitlake.operators.lineage import AUDIT, LINEAGE, require_batch_ids, run_clock
 from pitlake.operators.merge import partition_values
 from pitlake.operators.versions import changes, validity_history
 from pitlake.plans.bronze import bronze_table, load_snapshot
-from pitlake.plans.silver import merged_table, rebuild_silver
-from pitlake.racing import CIRCUITS, ENTRY_KEY, OUTCOME, RESULTS
+from pitlake.plans.silver import merge_batches, merged_table, rebuild_silver
+from pitlake.racing import CIRCUITS, ENTRY_KEY, OUTCOME, RESULTS, SPRINTS
 from pitlake.session import Jobs
 from pitlake.sources.archive import Archive
+from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 
 
@@ -29,7 +30,7 @@ def state_as_of(bronze: DataFrame, spec: TableSpec, batch_id: str) -> DataFrame:
 
 def batch_versions(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     """The one raw row that counts for each complete key in each batch."""
-    return keep_greatest(require_keys(bronze, spec.sort_key), [*spec.sort_key, "batch_id"], spec.source.precedence)
+    return keep_greatest(require_keys(bronze, spec.sort_key), [*spec.sort_key, "batch_id"], spec.precedence)
 
 
 def version_history(bronze: DataFrame, spec: TableSpec) -> DataFrame:
@@ -53,6 +54,20 @@ def outcome_changes(bronze: DataFrame, spec: TableSpec = RESULTS) -> DataFrame:
     )
 
 
+def version_difference(table: Table, earlier: int, later: int | None = None) -> DataFrame:
+    """The rows in which two versions of a table differ, apart from lineage and audit times.
+
+    ``change`` is the number of copies gained, or lost if negative. Partitions that both versions share are not read.
+    """
+    before, after = table.version(earlier), table.version(later)
+    changed = after.partitions_changed_since(before)
+    signed = union_by_name(
+        table.read(version.number, changed).drop(*LINEAGE, *AUDIT).withColumn("change", F.lit(sign))
+        for version, sign in ((after, 1), (before, -1))
+    )
+    return signed.groupBy(*signed.columns[:-1]).agg(F.sum("change").alias("change")).where("change != 0")
+
+
 def withdraw_batch(warehouse: Warehouse, spec: TableSpec, batch_id: str, run_at: datetime | None = None) -> DataFrame:
     """Make bronze and a merged silver table look as if a batch had never arrived. Return the withdrawn silver rows.
 
@@ -106,6 +121,15 @@ def rollback_bad_batch(spark: SparkSession, data_dir: str, batch_id: str = "2025
     )
 
 
+def sprints_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the newest batch of sprints onto the older ones, and compare the table with its previous version."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
+    bronze, batch_ids = archive.read(SPRINTS.source), archive.batch_ids([SPRINTS.source])
+    earlier = merge_batches(bronze, warehouse, SPRINTS, batch_ids[:-1]).version().number
+    difference = version_difference(merge_batches(bronze, warehouse, SPRINTS, batch_ids[-1:]), earlier)
+    return difference.select(*ENTRY_KEY, *OUTCOME, "batch_id", "change")
+
+
 def results_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feed of new and corrected results, partitioned so that a consumer can read one batch."""
     table = Warehouse.temporary(spark).table("silver", "results_changes", "batch_id")

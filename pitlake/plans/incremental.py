@@ -21,6 +21,7 @@ from pitlake.plans.silver import merge_batches
 from pitlake.racing import KEYED_TABLES, RESULTS, SESSION_TYPES, SOURCES
 from pitlake.session import Jobs
 from pitlake.sources.archive import Archive
+from pitlake.sources.screening import ScreenedFeed
 from pitlake.sources.spec import Feed
 from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
@@ -126,6 +127,14 @@ def incremental_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(warehouse.row_counts().withColumnRenamed("row_count", "rows_after"), ["layer", "table_name"])
 
 
+def screened_batch_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the files that await loading through to gold, leaving out those that screening refuses; count each table."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
+    feed = ScreenedFeed(archive.landed_files(), warehouse)
+    run_batches(feed, warehouse, partition_values(feed.landed, "batch_id"), regions=archive.nationality_regions())
+    return warehouse.row_counts()
+
+
 def concurrent_batch_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill all batches of results at once; count each batch's rows in bronze and its current rows in silver."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)

@@ -7,11 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlake.errors import SpecError
 from pitlake.operators.columns import is_complete, quoted, require_keys
-from pitlake.operators.conform import Load, TableSpec, standardize, survivors
-from pitlake.operators.joins import enrich
-from pitlake.operators.lineage import filter_batches, row_origin, with_audit_timestamps
-from pitlake.plans.silver import merge_batches, silver_table
+from pitlake.operators.conform import TableSpec
+from pitlake.operators.dedup import keep_greatest
+from pitlake.operators.joins import enrich, probably_repeated
+from pitlake.operators.lineage import filter_batches, row_origin
+from pitlake.plans.silver import merge_batches, rebuild_silver
 from pitlake.racing import DRIVERS, RESULTS, SPRINTS
 from pitlake.session import Jobs
 from pitlake.sources.archive import Archive
@@ -20,33 +22,38 @@ from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 
 
-def rebuild_with_quarantine(bronze: DataFrame, warehouse: Warehouse, spec: TableSpec) -> Table:
-    """Rebuild silver with one row per complete key, and return a table of all other rows with their ``reason``.
+def rejected_rows(bronze: DataFrame, spec: TableSpec) -> DataFrame:
+    """All rows but the one that survives for each complete key, each with a ``reason``.
 
     The reasons are ``null_key``; ``repeat`` for a row that agrees with its key's survivor; ``superseded`` for one
     from an older batch; and otherwise ``conflict``. ``bronze`` must be a scan of Parquet files, because a row's
     place in its file is what tells identical copies apart.
     """
     source = spec.source
-    placed = bronze.withColumn("_origin", row_origin())
-    kept = materialize(survivors(placed, spec.keyed()))
-    compared = F.struct(*(quoted(name) for name in source.fields if name not in (*source.key, *spec.drop)))
-    winners = kept.select(*source.key, F.struct("_origin", "batch_id", compared.alias("values")).alias("_winner"))
+    placed = require_keys(bronze.withColumn("_origin", row_origin()), source.key)
+    contested = materialize(probably_repeated(placed, source.key))
+    values = F.struct(*(quoted(name) for name in source.fields if name not in spec.drop))
+    winners = keep_greatest(contested, spec.sort_key, [*source.precedence, "_origin"]).select(
+        *source.key, F.struct("_origin", "batch_id", values.alias("values")).alias("_winner")
+    )
     reason = (
-        F.when(compared == F.col("_winner.values"), "repeat")
+        F.when(values == F.col("_winner.values"), "repeat")
         .when(F.col("batch_id") < F.col("_winner.batch_id"), "superseded")
         .otherwise("conflict")
     )
-    outranked = enrich(placed, winners, source.key, "inner").where("_origin != _winner._origin")
+    outranked = enrich(contested, winners, source.key, "inner").where("_origin != _winner._origin")
     keyless = bronze.where(~is_complete(source.key)).withColumn("reason", F.lit("null_key"))
-    rejected = keyless.unionByName(outranked.withColumn("reason", reason).drop("_origin", "_winner"))
+    return keyless.unionByName(outranked.withColumn("reason", reason).drop("_origin", "_winner"))
 
-    conformed = standardize(kept.drop("_origin"), spec)
+
+def rebuild_with_quarantine(bronze: DataFrame, warehouse: Warehouse, spec: TableSpec) -> Table:
+    """Rebuild a silver table, and return the table ``<name>_rejected`` of all bronze rows that it left out."""
+    if not spec.has_unique_keys:
+        raise SpecError(f"{spec.name}: a quarantine needs one row per complete key")
     quarantine = warehouse.table("silver", f"{spec.name}_rejected")
     with Jobs(warehouse.spark) as jobs:
-        jobs.submit(quarantine.overwrite, rejected)
-        silver_rows = with_audit_timestamps(conformed) if spec.load is Load.MERGE else conformed
-        jobs.submit(silver_table(warehouse, spec).overwrite, silver_rows)
+        jobs.submit(rebuild_silver, bronze, warehouse, spec)
+        jobs.submit(lambda: quarantine.overwrite(rejected_rows(bronze, spec)))
     return quarantine
 
 

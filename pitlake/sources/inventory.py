@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.operators.joins import enrich
+from pitlake.operators.lineage import filter_batches
 from pitlake.sources.archive import Archive
 from pitlake.storage import files
 from pitlake.storage.scratch import materialize, scratch_folder
@@ -73,8 +74,8 @@ def list_files(spark: SparkSession, root: str, fan_out_depth: int = 2) -> DataFr
     )
 
 
-def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files at ``<root>/<batch>/<dataset>/...`` as rows with their whole text, ready for screening."""
+def read_landed_files(spark: SparkSession, root: str, batch_ids: Iterable[str] | None = None) -> DataFrame:
+    """The files at ``<root>/<batch>/<dataset>``, of the given batches or of all, as rows with their whole text."""
     uri = _arrow_uri(spark, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,6 +100,8 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
         "substring_index(split_part(file_path, '/', 2), '.', 1) AS dataset",
         "modified_at",
     )
+    if batch_ids is not None:
+        listed = filter_batches(listed, batch_ids)
     spread = listed.repartition(spark.sparkContext.defaultParallelism, "file_path")
     return spread.mapInArrow(read, f"{listed.schema.toNullable().toDDL()}, content string")
 

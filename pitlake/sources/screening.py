@@ -8,7 +8,7 @@ are never shuffled.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pitlake.functions import records
 from pitlake.functions.text import filled_lines_of, is_filled, lines_of
 from pitlake.functions.values import parse_value
-from pitlake.operators.lineage import run_clock
+from pitlake.operators.lineage import filter_batches, run_clock
+from pitlake.operators.merge import partition_values
 from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, RESULTS, SPRINTS
 from pitlake.session import Jobs
 from pitlake.sources.archive import Archive
@@ -104,16 +105,44 @@ _READINGS = {
 }
 
 
-def report_refused(refused: DataFrame, warehouse: Warehouse, source: Source) -> Table:
-    """Store the list of refused files beside the source's bronze table, and log where it is."""
-    table = warehouse.table("bronze", f"{source.name}_refused_files")
-    table.overwrite(refused)
-    count = table.read().count()
+def report_refused(
+    refused: DataFrame, warehouse: Warehouse, source: Source, batch_ids: Sequence[str] | None = None
+) -> Table:
+    """Store the refused files of the given batches, or of all, beside the source's bronze table, and log where."""
+    table = _screened_table(warehouse, f"{source.name}_refused_files")
+    if batch_ids is None:
+        table.overwrite(refused)
+    else:
+        table.replace_partitions(refused, batch_ids)
+    count = table.read(partitions=batch_ids).count()
     if count:
         logger.warning("%d %s files refused; see %s", count, source.name, table.path)
     return table
 
 
+@dataclass(frozen=True)
+class ScreenedFeed:
+    """A feed of the ``landed`` files that screening accepts. The others are reported in the ``warehouse``."""
+
+    landed: DataFrame
+    warehouse: Warehouse
+
+    def read(self, source: Source, batch_ids: Sequence[str] | None = None, run_at: datetime | None = None) -> DataFrame:
+        """The accepted records of the given batches, or of all, with their lineage."""
+        screened = screen_files(self._files(source, batch_ids), source)
+        report_refused(screened.refused, self.warehouse, source, batch_ids)
+        named = screened.records.withColumn("file_name", F.substring_index("file_path", "/", -1))
+        return named.select(*source.columns, *_lineage(run_at))
+
+    def delivered(self, source: Source, batch_ids: Sequence[str]) -> list[str]:
+        """Those of the batches for which the source has files, accepted or not."""
+        return partition_values(self._files(source, batch_ids), "batch_id")
+
+    def _files(self, source: Source, batch_ids: Sequence[str] | None) -> DataFrame:
+        own = self.landed.where(F.col("dataset") == source.name)
+        return own if batch_ids is None else filter_batches(own, batch_ids)
+
+
 def classify_lines(landed: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """One row per non-blank line of JSON-lines files, with its ``line_number`` and its ``outcome``.
 
@@ -143,9 +172,12 @@ def classify_lines(landed: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     )
 
 
-def _store_lines(lines: DataFrame, columns: list[str], table: Table, run_at: datetime) -> None:
-    lineage = [F.lit(run_at).alias("ingestion_timestamp"), F.col("file_path").alias("source_file")]
-    table.overwrite(lines.select(*columns, "batch_id", *lineage, "line_number"))
+def _lineage(run_at: datetime | None) -> list[Column]:
+    return [F.lit(run_clock(run_at)).alias("ingestion_timestamp"), F.col("file_path").alias("source_file")]
+
+
+def _store_lines(lines: DataFrame, columns: list[str], table: Table, run_at: datetime | None) -> None:
+    table.overwrite(lines.select(*columns, "batch_id", *_lineage(run_at), "line_number"))
 
 
 def _screened_table(warehouse: Warehouse, name: str) -> Table:
@@ -166,7 +198,7 @@ def load_whole_files(
     verdicts = materialize(verdicts.withColumn("accepted", F.col("bad_records") == 0))
     table = _screened_table(warehouse, f"{source.name}_landed")
     sound = lines.join(verdicts.where("NOT accepted"), "file_path", "left_anti")
-    _store_lines(sound, list(source.fields), table, run_clock(run_at))
+    _store_lines(sound, list(source.fields), table, run_at)
     stored = table.read().groupBy(F.expr("source_file AS file_path")).agg(F.count("*").alias("loaded_rows"))
     return verdicts.join(stored, "file_path", "left").fillna({"loaded_rows": 0})
 

@@ -32,7 +32,7 @@ class Source:
 
     ``fields`` maps each declared field to its SQL type. ``folders`` lists the bookkeeping columns that a
     delivery expresses as folders: ``batch_id``, and ``file_name`` for a source that tracks its files. Among
-    the rows of one key the newest batch wins, then the greatest ``tie_break`` values, by default those of all
+    the rows of one key the newest batch wins, then the greatest ``tie_break`` values, then those of the other
     fields in order.
 
     In an archive the source is the table ``archive_table``, by default ``raw_<name>``. If that table has no
@@ -44,14 +44,14 @@ class Source:
     fields: Mapping[str, str]
     key: Sequence[str]
     folders: Sequence[str] = ()
-    tie_break: Sequence[str] | None = None
+    tie_break: Sequence[str] = ()
     archive_table: str | None = None
     batch_from: str | None = None
 
     def __post_init__(self) -> None:
         if not self.key:
             raise SpecError(f"{self.name}: a source needs a business key")
-        self.require_fields([*self.key, *(self.tie_break or ())])
+        self.require_fields([*self.key, *self.tie_break])
         if tuple(self.folders) not in ((), ("batch_id",), ("batch_id", "file_name")):
             raise SpecError(f"{self.name}: folders can be batch_id, or batch_id and file_name")
 
@@ -79,16 +79,15 @@ class Source:
     @property
     def precedence(self) -> list[str]:
         """The columns that decide, greatest first, which row of a key is the current one."""
-        if self.tie_break is not None:
-            return ["batch_id", *self.tie_break]
-        return ["batch_id", *(name for name in self.columns if name not in (*self.key, "batch_id"))]
+        ranked = dict.fromkeys(["batch_id", *self.tie_break, *self.columns])
+        return [name for name in ranked if name not in self.key]
 
     def deciding(self, wanted: Collection[str]) -> Source:
         """The part of this source that is needed to know the current values of the ``wanted`` fields."""
         tie_break = self.precedence[1:]
         while tie_break and tie_break[-1] not in wanted:
             tie_break.pop()
-        fields = {name: kind for name, kind in self.fields.items() if name in (*self.key, *wanted, *tie_break)}
+        fields = {name: kind for name, kind in self.fields.items() if name in (*self.key, *tie_break)}
         return replace(self, fields=fields, tie_break=tie_break, folders=self.folders[:1])
 
 

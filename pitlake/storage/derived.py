@@ -6,7 +6,6 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
-from pitlake.storage.files import partition_value
 from pitlake.storage.table import Table, Version
 
 
@@ -37,10 +36,9 @@ def _stale_partitions(target: Table, inputs: Mapping[str, Table], versions: Mapp
         return None
     stale = set()
     for name, table in inputs.items():
-        then, now = table.version(built.marks[table.path]), versions[name]
-        changed = set(then.folders) ^ set(now.folders)
-        layouts = {then.partition_by, now.partition_by, built.partition_by}
-        if changed and (target.partition_by is None or layouts != {target.partition_by}):
+        now = versions[name]
+        changed = now.partitions_changed_since(table.version(built.marks[table.path]))
+        if changed is None or (changed and not now.partition_by == built.partition_by == target.partition_by):
             return None
-        stale |= {partition_value(folder) for folder in changed}
+        stale |= changed
     return stale

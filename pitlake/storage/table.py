@@ -52,9 +52,16 @@ class Version:
         """The folders that hold the given partition values, or all folders for None."""
         if partitions is None:
             return self.folders
-        names = {files.partition_folder(self.partition_by, value) for value in partitions}
+        names = {files.partition_folder(self.partition_by, value) for value in partitions if self.partition_by}
         return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
 
+    def partitions_changed_since(self, earlier: Version) -> set[str | None] | None:
+        """The partitions whose files differ from an earlier version's, or None if any row may differ."""
+        changed = set(self.folders) ^ set(earlier.folders)
+        if changed and (self.partition_by is None or self.partition_by != earlier.partition_by):
+            return None
+        return {files.partition_value(folder) for folder in changed}
+
 
 class Table:
     """A stored table. ``partition_by`` is the layout that writes use; reads take it from what is stored.
@@ -102,10 +109,10 @@ class Table:
         """Whether anything has been published."""
         return self.latest() is not None
 
-    def read(self, version: int | None = None, partitions: Iterable[object] | None = None) -> DataFrame:
+    def read(self, version: int | None = None, partitions: Collection[object] | None = None) -> DataFrame:
         """Scan the table, or some of its partitions. Later writes do not change what the scan returns."""
         state = self.version(version)
-        if partitions is not None and state.partition_by is None:
+        if partitions and state.partition_by is None:
             raise PartitionError(f"{self.path} is not partitioned")
         return self._scan(state, state.folders_of(partitions))
 
@@ -131,10 +138,7 @@ class Table:
         self, rows: DataFrame, partitions: Collection[object], *, marks: Marks | None = None
     ) -> None:
         """Replace exactly the named partitions. One that gets no rows is cleared; stray rows are refused."""
-        written = self._write(rows)
-        if self.partition_by is None or written.folders_of(partitions) != written.folders:
-            raise PartitionError(f"rows lie outside the partitions {list(partitions)} of {self.path}")
-        self._commit(written, partitions, marks)
+        self._commit(_confined(self._write(rows), partitions), partitions, marks)
 
     def drop_partitions(self, partitions: Collection[object]) -> None:
         """Take the named partitions out of the table."""
@@ -151,7 +155,8 @@ class Table:
                 base = self.version()
                 scope = partitions if base.partition_by == self.partition_by else None
                 folders = base.folders_of(scope)
-                if self._commit(self._write(change(self._scan(base, folders))), scope, None, expected=folders):
+                written = _confined(self._write(change(self._scan(base, folders))), scope)
+                if self._commit(written, scope, None, expected=folders):
                     return
         raise RuntimeError(f"{self.path} kept changing during {_REWRITE_ATTEMPTS} attempts to rewrite it")
 
@@ -219,6 +224,13 @@ def _version_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
+def _confined(written: Version, partitions: Collection[object] | None) -> Version:
+    """Pass on a write only if all its rows lie in the partitions that it is to replace."""
+    if written.folders_of(partitions) != written.folders:
+        raise PartitionError(f"some rows lie outside the partitions {list(partitions)}")
+    return written
+
+
 def _require_same_layout(stored: Version, written: Version) -> None:
     if stored.partition_by != written.partition_by:
         raise PartitionError(f"the table is partitioned by {stored.partition_by}, not by {written.partition_by}")

@@ -1,0 +1,41 @@
+"""Housekeeping for tables that have been written many times."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pitlake.storage import files
+from pitlake.storage.table import Table
+
+
+def compact(table: Table) -> None:
+    """Rewrite each partition that appends have spread over several folders. The rows stay the same."""
+    stored = table.version()
+    pieces = Counter(files.partition_value(folder) if stored.partition_by else None for folder in stored.folders)
+    scattered = [value for value, count in pieces.items() if count > 1]
+    rewritten = Table(table.spark, table.path, stored.partition_by)
+    if scattered and stored.partition_by:
+        rewritten.rewrite(lambda rows: rows, scattered)
+    elif scattered:
+        rewritten.rewrite(lambda rows: rows.hint("rebalance"))
+
+
+def unused_folders(table: Table, keep_versions: int = 1) -> list[str]:
+    """The data folders that none of the newest ``keep_versions`` versions needs.
+
+    A write that is still running is among them, so act on this list only while the table has no writer.
+    """
+    if keep_versions < 1:
+        raise ValueError("the newest version must be kept")
+    newest = table.version().number
+    kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
+    needed = {folder for number in kept for folder in table.version(number).folders}
+    needed_writes = {folder.partition("/")[0] for folder in needed}
+    unused = []
+    for write in files.list_names(table.spark, f"{table.path}/data"):
+        if write not in needed_writes:
+            unused.append(write)
+        elif write not in needed:
+            partitions = (f"{write}/{name}" for name in files.list_names(table.spark, f"{table.path}/data/{write}"))
+            unused += [folder for folder in partitions if folder not in needed]
+    return [f"{table.path}/data/{folder}" for folder in unused]

@@ -30,9 +30,8 @@ def merge_increment(rows: DataFrame, table: Table, spec: TableSpec) -> None:
     precedence does. The table therefore also keeps, as ``raw_<field>``, the values that conforming alters or drops.
     """
     spec = spec.keyed()
-    precedence = spec.source.precedence
-    raw = {f"raw_{name}": F.col(quoted(name)) for name in precedence if name in spec.altered}
-    guard = [f"raw_{name}" if name in spec.altered else spec.silver_name(name) for name in precedence]
+    raw = {f"raw_{name}": F.col(quoted(name)) for name in spec.precedence if name in spec.altered}
+    guard = [f"raw_{name}" if name in spec.altered else spec.silver_name(name) for name in spec.precedence]
     incoming = standardize(survivors(rows, spec).withColumns(raw), spec)
     merge_into(table, incoming, spec.key, guard, partitions=touched_partitions(rows, spec))
 

@@ -9,7 +9,7 @@ from pitlake.cli import main
 from pitlake.expected import expected_sql
 from pitlake.plans.gold import sql_season_slice
 from tests.archives import read_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows, land
 
 
 @pytest.fixture
@@ -44,6 +44,18 @@ def test_a_backfilled_batch_can_be_withdrawn(run, small_dir, tmp_path):
     assert run("sql", "SELECT * FROM gold_fact_session_results", *places).isEmpty()
 
 
+def test_a_screened_batch_can_be_inspected_and_undone(spark, run, tmp_path):
+    # The second file is cut off on purpose, for the test.
+    files = {"b1/drivers/a.json": '{"driverId":"a"}', "b1/drivers/b.json": "{", "b2/drivers.json": '{"driverId":"c"}'}
+    root, place = land(spark, tmp_path, files).root, ["--warehouse", str(tmp_path / "warehouse")]
+    for batch_id in ("b1", "b2"):
+        run("run-batch", batch_id, "--screen", root, *place)
+    assert_rows(run("sql", "SELECT file_path FROM bronze_drivers_refused_files", *place), [("b1/drivers/b.json",)])
+    assert_rows(run("diff", "gold", "dim_drivers", *place).select("driver_id", "change"), [("c", 1)])
+    assert main(["restore", "gold", "dim_drivers", "1", *place]) == 0
+    assert_rows(run("sql", "SELECT driver_id FROM gold_dim_drivers", *place), [("a",)])
+
+
 def test_a_refusal_is_a_message_and_an_exit_status(spark, small_dir, tmp_path, capsys):
     assert main(["run-batch", "", "--archive", small_dir, "--warehouse", str(tmp_path)]) == 2
     assert "batch id" in capsys.readouterr().err

@@ -12,11 +12,12 @@ from pitlake.errors import SchemaMismatch, SpecError
 from pitlake.functions.text import title_case
 from pitlake.functions.values import parse_day
 from pitlake.operators.columns import rename_columns, union_by_name
-from pitlake.operators.conform import Dedup, conform, current_rows
+from pitlake.operators.conform import Dedup, TableSpec, conform, current_rows
 from pitlake.plans import gold, silver
 from pitlake.plans.regions import default_regions
 from pitlake.racing import CIRCUITS, DRIVERS, RESULTS, SPRINTS, TABLES
 from pitlake.sources.archive import Archive
+from pitlake.sources.spec import Format, Source
 from tests.archives import result, write_archive
 from tests.support import assert_rows, tuples
 
@@ -85,6 +86,12 @@ def test_reading_fewer_columns_chooses_the_same_values(spark, awkward_dir, spec)
         assert_rows(current_rows(raw, spec, column), whole.select(*spec.key, column))
 
 
+def test_a_stated_tie_break_also_decides_columns_that_it_does_not_name(spark):
+    source = Source("stops", Format.CSV, {"id": "int", "crew": "string", "lap": "int"}, key=["id"], tie_break=["lap"])
+    rows = spark.createDataFrame([(1, "z", 1, "b1"), (1, "a", 2, "b1"), (1, "b", 2, "b1")], list(source.columns))
+    assert_rows(current_rows(rows, TableSpec(source), "crew"), [(1, "b")])
+
+
 def test_the_fact_keeps_conflicting_results_but_one_sprint_per_key(spark, tmp_path, warehouse):
     def rows(*entries):
         return [result(driver, position=position, points=points) for driver, position, points in entries]

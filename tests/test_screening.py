@@ -10,6 +10,7 @@ from datetime import date
 
 import pytest
 
+from pitlake.plans.incremental import screened_batch_run
 from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, RESULTS, SPRINTS
 from pitlake.sources import drift, inventory, screening
 from pitlake.sources.archive import Archive
@@ -189,6 +190,18 @@ def test_refused_files_are_stored_with_their_reason(spark, awkward_dir, warehous
     assert "4 circuits files refused" in caplog.text
 
 
+def test_a_screened_run_loads_exactly_the_sound_files(spark, data_dir):
+    files = [[line for _, line in numbered_lines(file)] for file in landed(data_dir, "results")]
+    sound = [lines for lines in files if all(outcome(line) == "loaded" for line in lines)]
+    keys = [tuple(parse(line).get(name) for name in RESULTS.source.key) for lines in sound for line in lines]
+    counts = {row[:2]: row[2] for row in tuples(screened_batch_run(spark, data_dir))}
+    assert len(counts) == 17 + 6
+    assert counts["bronze", "results_refused_files"] == len(files) - len(sound)
+    assert counts["bronze", "results"] == len(keys)
+    assert counts["silver", "results"] == len({key for key in keys if None not in key})
+    assert counts["gold", "fact_session_results"] == counts["silver", "results"] + counts["silver", "sprints"]
+
+
 def test_placed_files_read_back_unchanged(spark, awkward_dir, tmp_path):
     archived = Archive(spark, awkward_dir).landed_files().where("file_path != 'top.json'")
     root = str(tmp_path / "landing [é] 100%")

@@ -8,10 +8,12 @@ from pathlib import Path
 import pytest
 
 from pitlake.errors import PartitionError, SchemaMismatch
+from pitlake.plans.history import version_difference
 from pitlake.storage import files
 from pitlake.storage.derived import refresh_derived
 from pitlake.storage.scratch import materialize, materialized
 from pitlake.storage.table import Table
+from pitlake.storage.upkeep import compact, unused_folders
 from tests.support import assert_rows
 
 FAILING = "if(n = 2, int(raise_error('disk on fire')), n) AS n"
@@ -150,6 +152,27 @@ def test_a_derived_table_recomputes_only_what_changed(spark, table, rows, tmp_pa
     assert_rows(totals.read(), [("a", 11), ("b", 2)])
 
 
+@pytest.mark.parametrize(("partition_by", "folders"), [("part", 2), (None, 1)])
+def test_compaction_keeps_rows_and_progress(spark, tmp_path, rows, partition_by, folders):
+    table, values = Table(spark, str(tmp_path), partition_by), [("a", 1), ("a", 1), ("b", 2)]
+    for number, value in enumerate(values):
+        table.append(rows(value), marks={"stream": number})
+    compact(table)
+    assert_rows(table.read(), values)
+    assert (len(table.version().folders), table.version().marks) == (folders, {"stream": 2})
+    assert version_difference(table, 3).isEmpty()
+    assert_rows(version_difference(table, 3, 1), [("a", 1, -1), ("b", 2, -1)])
+
+
+def test_only_folders_that_no_kept_version_needs_are_unused(table, rows):
+    table.overwrite(rows(("a", 0)))
+    table.overwrite(rows(("a", 1), ("b", 2)))
+    table.replace_partitions(rows(("a", 3)), ["a"])
+    first, second = (f"{table.path}/data/{table.version(number).folders[0]}" for number in (1, 2))
+    assert unused_folders(table, keep_versions=5) == []
+    assert set(unused_folders(table)) == {first.removesuffix("/part=a"), second}
+
+
 def test_intermediates_lie_in_the_shared_checkpoint_folder(spark, rows):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     kept = materialize(rows(("a", 1)))
