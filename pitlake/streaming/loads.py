@@ -13,7 +13,7 @@ from pitlake.operators.merge import merge_into
 from pitlake.plans.bronze import bronze_table
 from pitlake.plans.gold import region_lookup, with_outcome_flags, with_region
 from pitlake.plans.silver import silver_table, touched_partitions
-from pitlake.racing import CONSTRUCTORS, ENTRY_KEY, OUTCOME, RACE_SCORES, RESULTS
+from pitlake.racing import CONSTRUCTORS, ENTRY_KEY, OUTCOME, RESULTS
 from pitlake.sources.archive import Archive
 from pitlake.sources.literal import empty_table
 from pitlake.storage.scratch import materialize
@@ -22,6 +22,8 @@ from pitlake.storage.warehouse import Warehouse
 from pitlake.streaming.replay import Replay
 from pitlake.streaming.sinks import appending
 
+_FED_FIELDS = (*RESULTS.source.key, "position", "points")
+
 
 def merge_increment(rows: DataFrame, table: Table, spec: TableSpec) -> None:
     """Merge any raw rows into a table of current rows. Neither their order nor applying them twice matters.
@@ -42,17 +44,25 @@ def keep_current(rows: DataFrame, table: Table, spec: TableSpec) -> DataStreamWr
     return rows.writeStream.foreachBatch(lambda increment, _: merge_increment(increment, table, spec))
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once, in the increment that first brings it. Needs the ``update`` output mode.
+
+    In a stream, ``dropDuplicates`` sends every copy of a row to one task. An aggregate combines them first.
+    """
+    sightings = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
+    return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def feed_outcomes(results: DataFrame, constructors: DataFrame, table: Table) -> DataStreamWriter:
     """A job that appends each new outcome of raw ``results`` once, with flags and its constructor's attributes."""
-    outcomes = require_keys(results, RESULTS.source.key).select(*RESULTS.source.key, "position", "points")
-    outcomes = outcomes.toDF(*ENTRY_KEY, "final_position", "points")
+    outcomes = require_keys(results.select(*_FED_FIELDS).toDF(*map(RESULTS.silver_name, _FED_FIELDS)), ENTRY_KEY)
     attributes = constructors.select("constructor_id", "constructor_name", "nationality_region")
 
     def finish(new: DataFrame) -> DataFrame:
         flagged = with_outcome_flags(new)
         return enrich(flagged, attributes, "constructor_id").select(*flagged.columns, *attributes.columns[1:])
 
-    return appending(outcomes.dropDuplicates(), table, finish)
+    return appending(first_sightings(outcomes), table, "update", finish)
 
 
 def stream_bronze_results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +85,5 @@ def stream_fact_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     constructors = archive.current(CONSTRUCTORS, "constructor_name", "nationality")
     constructors = materialize(with_region(constructors, region_lookup(archive.nationality_regions())))
     replay, table = Replay(archive), Warehouse.temporary(spark).table("gold", "live_race_outcomes")
-    replay.run(feed_outcomes(replay.scattered(RACE_SCORES.source), constructors, table))
+    replay.run(feed_outcomes(replay.scattered(RESULTS.source, _FED_FIELDS), constructors, table))
     return table.read()

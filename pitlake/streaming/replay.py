@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +38,9 @@ class Replay:
         self._watch(source)
         return self._watched.stream(source)
 
-    def scattered(self, source: Source) -> DataFrame:
+    def scattered(self, source: Source, columns: Sequence[str] = ("*",)) -> DataFrame:
         """A stream of a source's raw rows in no order: any two, even exact repeats, may arrive apart."""
-        rows = self._archive.raw(source)
+        rows = self._archive.raw(source).select(*columns)
         shuffled = rows.withColumn("lot", F.xxhash64(row_origin())).hint("rebalance", "lot")
         staged = shuffled.withColumn("increment", F.pmod("lot", F.lit(self._increments))).drop("lot")
         staged.write.partitionBy("increment").parquet(self._staged.folder(source))

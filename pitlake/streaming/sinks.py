@@ -17,11 +17,11 @@ from pitlake.storage.scratch import materialized
 from pitlake.storage.table import Table
 
 # State without a watermark grows with the data, so it is kept on the executors' disks rather than their heaps.
+# Changelog checkpointing stays off: with it, Spark 4.1 can fail to reload the state of a task that was interrupted.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting state rows costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -56,7 +56,7 @@ def for_each_increment(rows: DataFrame, mode: str, write: Callable[[DataFrame, i
 
 
 def appending(
-    rows: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rows: DataFrame, table: Table, mode: str = "append", finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataStreamWriter:
     """Append ``finish`` of each increment. Its number is published with it, so it is never added twice."""
     table.create(finish(rows).schema)
@@ -69,7 +69,7 @@ def appending(
             # The rows are stored already, but they must still be computed for the stream's state to advance.
             increment.write.format("noop").mode("append").save()
 
-    return for_each_increment(rows, "append", append)
+    return for_each_increment(rows, mode, append)
 
 
 def overwriting(totals: DataFrame, table: Table) -> DataStreamWriter:

@@ -92,7 +92,7 @@ def stream_constructor_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the results stream by race week."""
     replay, table = Replay(Archive(spark, data_dir)), Warehouse.temporary(spark).table("gold", "live_feed_quality")
-    replay.run(monitor_weeks(replay.scattered(RESULTS.narrowed("race_date").source), table))
+    replay.run(monitor_weeks(replay.scattered(RESULTS.source, [*RESULTS.source.key, "date", "batch_id"]), table))
     return table.read()
 
 
