@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pitlake.functions.values import parse_day
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# As Spark writes it, with "NaN" and "Infinity" for the floats that JSON cannot spell.
+EXPORTED_JSON = {**STRICT_JSON, "allowNonNumericNumbers": "true"}
 
 _UNPARSED = "_unparsed"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
@@ -39,9 +41,9 @@ def is_one_json_value(text: Column) -> Column:
     return elements(",0]").eqNullSafe(2) & (~text.contains("]") | elements("]").eqNullSafe(1))
 
 
-def _parse_object(text: Column, fields: Mapping[str, str]) -> Column:
+def _parse_object(text: Column, fields: Mapping[str, str], dialect: Mapping[str, str] = STRICT_JSON) -> Column:
     schema = ", ".join(f"`{name}` {data_type}" for name, data_type in {**fields, _UNPARSED: "string"}.items())
-    return F.from_json(text, schema, {**STRICT_JSON, "columnNameOfCorruptRecord": _UNPARSED})
+    return F.from_json(text, schema, {**dialect, "columnNameOfCorruptRecord": _UNPARSED})
 
 
 def _dates_as_text(fields: Mapping[str, str]) -> dict[str, str]:
@@ -79,12 +81,12 @@ def record_values(parsed: Column, fields: Mapping[str, str]) -> list[Column]:
     ]
 
 
-def parse_document(text: Column, fields: Mapping[str, str]) -> Column:
+def parse_document(text: Column, fields: Mapping[str, str], dialect: Mapping[str, str] = STRICT_JSON) -> Column:
     """Parse one JSON object or one array of objects into a struct whose ``records`` are those objects."""
     listed = F.when(text.rlike(r"\A\s*+\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     element = ", ".join(f"`{name}`: {data_type}" for name, data_type in _dates_as_text(fields).items())
     wrapped = F.concat(F.lit('{"records":'), listed, F.lit("}"))
-    return F.when(is_one_json_value(text), _parse_object(wrapped, {"records": f"array<struct<{element}>>"}))
+    return F.when(is_one_json_value(text), _parse_object(wrapped, {"records": f"array<struct<{element}>>"}, dialect))
 
 
 def document_fits(parsed: Column, fields: Mapping[str, str]) -> Column:

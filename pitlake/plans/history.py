@@ -71,12 +71,14 @@ def version_difference(table: Table, earlier: int, later: int | None = None) ->
 def withdraw_batch(warehouse: Warehouse, spec: TableSpec, batch_id: str, run_at: datetime | None = None) -> DataFrame:
     """Make bronze and a merged silver table look as if a batch had never arrived. Return the withdrawn silver rows.
 
-    Each of their keys falls back to its newest other batch, or is deleted. Bronze goes first, so that no merge can
-    bring the batch back; silver still shows what is left to repair, so a stopped withdrawal can be run again.
+    Each of their keys falls back to its newest other batch, or is deleted. Silver is repaired first, so a failed
+    write changes neither table, and a withdrawal that stopped in between can be run again.
     """
     spec = spec.keyed()
     bronze, silver = bronze_table(warehouse, spec.source), merged_table(warehouse, spec)
     from_batch = F.col("batch_id").isin(require_batch_ids(batch_id))
+    withdrawn = silver.read().where(from_batch)
+    partitions = partition_values(withdrawn, silver.partition_by) if silver.partition_by else None
 
     def repair(stored: DataFrame) -> DataFrame:
         remaining = bronze.read().where(~from_batch)
@@ -86,12 +88,10 @@ def withdraw_batch(warehouse: Warehouse, spec: TableSpec, batch_id: str, run_at:
         restored = conform(remaining, spec).join(affected, spec.key)
         return stored.where(~from_batch).unionByName(restored.withColumn("updated_timestamp", F.lit(run_clock(run_at))))
 
-    withdrawn = silver.read().where(from_batch)
-    partitions = partition_values(withdrawn, silver.partition_by) if silver.partition_by else None
-    if batch_id in bronze.partitions():
-        bronze.drop_partitions([batch_id])
     if partitions or (partitions is None and not withdrawn.isEmpty()):
         silver.rewrite(repair, partitions)
+    if batch_id in bronze.partitions():
+        bronze.drop_partitions([batch_id])
     return withdrawn
 
 

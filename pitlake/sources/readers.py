@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pitlake.errors import SchemaMismatch
-from pitlake.functions.records import STRICT_JSON, document_fits, parse_document, record_values
+from pitlake.functions.records import EXPORTED_JSON, document_fits, parse_document, record_values
 from pitlake.functions.text import is_filled
 from pitlake.sources.spec import Format, ddl
 
@@ -41,7 +41,7 @@ def read_declared(
     reader = reader.schema(ddl({**fields, **from_folders})).option("mode", "FAILFAST")
     if file_format is Format.CSV:
         return reader.options(**CSV_DIALECT).csv(paths, enforceSchema=False)
-    return reader.options(**STRICT_JSON).json(paths, dateFormat="yyyy-MM-dd")
+    return reader.options(**EXPORTED_JSON).json(paths, dateFormat="yyyy-MM-dd")
 
 
 def _objects_in(texts: DataFrame, fields: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
@@ -54,7 +54,7 @@ def _objects_in(texts: DataFrame, fields: Mapping[str, str], folders: Sequence[s
     refusal = F.raise_error(F.concat(F.lit("malformed or mistyped JSON document: "), F.col("_metadata.file_path")))
     records = F.when(document_fits(document, fields), document["records"]).otherwise(refusal)
     return (
-        texts.select(parse_document(F.col("value"), fields).alias("document"), *carried)
+        texts.select(parse_document(F.col("value"), fields, EXPORTED_JSON).alias("document"), *carried)
         .select(F.explode(records).alias("record"), *carried)
         .select(*record_values(F.col("record"), fields), *carried)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import posixpath
 import re
 import uuid
 from contextlib import closing, suppress
@@ -90,10 +91,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
     """Make a small file appear whole. Return False, changing nothing, if the name is taken."""
-    file_system, target = _resolve(spark, f"{folder}/{name}")
-    draft = _resolve(spark, f"{folder}/_draft-{uuid.uuid4().hex}")[1]
+    file_system, target = _resolve(spark, path)
+    draft = _resolve(spark, f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}")[1]
     try:
         with closing(file_system.create(draft, False)) as stream:
             stream.write(text.encode())
@@ -102,7 +103,11 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool
             with suppress(OSError):
                 os.link(draft.toUri().getPath(), target.toUri().getPath())
                 return True
-        return not file_system.exists(target) and file_system.rename(draft, target)
+        if not file_system.exists(target) and file_system.rename(draft, target):
+            return True
+        if not file_system.exists(target):
+            raise OSError(f"could not publish {path}")
+        return False
     finally:
         file_system.delete(draft, False)
 

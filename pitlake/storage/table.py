@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitlake.errors import PartitionError, SchemaMismatch
-from pitlake.sources.literal import empty_table
 from pitlake.storage import files
 from pitlake.storage.schema import fit_to_schema
 
@@ -82,14 +81,15 @@ class Table:
     def latest(self) -> Version | None:
         """The newest published version, or None if the table does not exist."""
         known = self._newest
-        if known is None:
-            names = files.list_names(self.spark, f"{self.path}/versions")
-            if not names:
-                return None
-            known = self.version(int(names[-1].removesuffix(".json")))
-        while files.exists(self.spark, f"{self.path}/versions/{_version_name(known.number + 1)}"):
-            known = self.version(known.number + 1)
-        self._newest = known
+        # Numbers have no gaps, so a few probes find the last one without listing a long history.
+        number, stride = known.number if known else 0, 1
+        while stride:
+            if files.exists(self.spark, self._version_path(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number and (known is None or number > known.number):
+            known = self._newest = self.version(number)
         return known
 
     def version(self, number: int | None = None) -> Version:
@@ -99,7 +99,7 @@ class Table:
             if latest is None:
                 raise FileNotFoundError(f"there is no table at {self.path}")
             return latest
-        path = f"{self.path}/versions/{_version_name(number)}"
+        path = self._version_path(number)
         if not files.exists(self.spark, path):
             raise FileNotFoundError(f"{self.path} has no version {number}")
         stored = json.loads(files.read_text(self.spark, path))
@@ -165,9 +165,13 @@ class Table:
         earlier = self.version(version)
         self._commit(earlier, None, earlier.marks)
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010d}.json"
+
     def _scan(self, state: Version, folders: list[str]) -> DataFrame:
         if not folders:
-            return empty_table(self.spark, state.schema)
+            # Still a file scan, with its metadata columns, but one that the optimizer knows to be empty.
+            return self.spark.read.schema(state.schema).parquet(files.literal_path(self._version_path(1))).limit(0)
         reader = self.spark.read.schema(StructType(list(state.schema)).add(_WRITE_ID, "string"))
         paths = [files.literal_path(f"{self.path}/data/{folder}") for folder in folders]
         rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
@@ -214,16 +218,12 @@ class Table:
 
     def _publish(self, version: Version) -> bool:
         text = json.dumps({**vars(version), "schema": version.schema.jsonValue()})
-        published = files.publish_text(self.spark, f"{self.path}/versions", _version_name(version.number), text)
+        published = files.publish_text(self.spark, self._version_path(version.number), text)
         if published:
             self._newest = version
         return published
 
 
-def _version_name(number: int) -> str:
-    return f"{number:010d}.json"
-
-
 def _confined(written: Version, partitions: Collection[object] | None) -> Version:
     """Pass on a write only if all its rows lie in the partitions that it is to replace."""
     if written.folders_of(partitions) != written.folders:

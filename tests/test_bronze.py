@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlparse
@@ -16,7 +17,7 @@ from pitlake.sources.landing import Landing
 from pitlake.sources.spec import Format
 from pitlake.storage.scratch import materialize
 from pitlake.streaming.loads import stream_bronze_results
-from tests.archives import at, read_table
+from tests.archives import at, read_table, result, write_archive
 from tests.support import assert_rows, land, tuples
 
 HEADER = "circuitId,url,circuitName,lat,long,locality,country\n"
@@ -54,6 +55,17 @@ def test_a_snapshot_survives_the_round_trip(spark, data_dir, query, source):
     assert_source_files_exist(stored)
 
 
+def test_extreme_values_survive_the_round_trip(spark, tmp_path):
+    extremes = [result("\x00\u2028", points=points, round=-(2**63)) for points in (math.nan, -math.inf, 1e-45, 0.1)]
+    dated = [{**row, "date": day} for row, day in zip(extremes, (date.min, date(1582, 10, 10), date.max, None))]
+    races = [{"raceName": "\r" + "x" * 50_000, "date": row["date"], "batch_id": "\n"} for row in dated]
+    data_dir = write_archive(tmp_path, raw_results=dated, raw_sprints=extremes, raw_races=races)
+    queries = {bronze.bronze_results: RESULTS, bronze.bronze_sprints: SPRINTS, bronze.bronze_races: RACES}
+    for query, spec in queries.items():
+        expected = [row.values() for row in delivered_rows(data_dir, spec.source)]
+        assert_rows(query(spark, data_dir).select(*spec.source.columns), expected)
+
+
 def test_streamed_files_survive_the_round_trip_and_a_restart(spark, data_dir):
     stored, expected = stream_bronze_results(spark, data_dir), delivered_rows(data_dir, RESULTS.source)
     assert_rows(stored.select(*RESULTS.source.columns), [row.values() for row in expected])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +13,7 @@ from pitlake.errors import PartitionError, SchemaMismatch
 from pitlake.plans.history import version_difference
 from pitlake.storage import files
 from pitlake.storage.derived import refresh_derived
-from pitlake.storage.scratch import materialize, materialized
+from pitlake.storage.scratch import materialize, materialized, scratch_folder
 from pitlake.storage.table import Table
 from pitlake.storage.upkeep import compact, unused_folders
 from tests.support import assert_rows
@@ -130,7 +132,7 @@ def test_a_rewrite_is_redone_if_another_writer_got_in_between(spark, table, rows
 
 def test_only_one_of_many_publishers_gets_a_name(spark, tmp_path):
     with ThreadPoolExecutor(8) as pool:
-        won = list(pool.map(lambda n: files.publish_text(spark, str(tmp_path), "name", str(n)), range(16)))
+        won = list(pool.map(lambda n: files.publish_text(spark, str(tmp_path / "name"), str(n)), range(16)))
     assert won.count(True) == 1
     assert [path.read_text() for path in tmp_path.iterdir()] == [str(won.index(True))]
 
@@ -174,10 +176,19 @@ def test_only_folders_that_no_kept_version_needs_are_unused(table, rows):
 
 
 def test_intermediates_lie_in_the_shared_checkpoint_folder(spark, rows):
-    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    def location(scan):
+        return Path(urlparse(scan.inputFiles()[0]).path)
+
     kept = materialize(rows(("a", 1)))
-    assert all(uri.startswith(shared.as_uri()) for uri in kept.inputFiles())
-    before = set(shared.iterdir())
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert location(kept).is_relative_to(urlparse(shared).path)
     with materialized(kept) as copy:
         assert_rows(copy, [("a", 1)])
-    assert set(shared.iterdir()) == before
+    assert location(kept).exists() and not location(copy).exists()
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "rows")
