@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import inspect
+import re
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.catalog import ready_made_queries
@@ -195,20 +198,31 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a subcommand and return its exit status: 2 if it refused its input."""
-    options = _parser().parse_args(arguments)
+def _causes(failure: Exception) -> list[str]:
+    """The messages in a Spark error, which name the file or column at fault, without its stack traces."""
+    return list(dict.fromkeys(re.findall(r"\[[A-Z_.]{5,}\] .*", str(failure)))) or str(failure).splitlines()[:2]
+
+
+def _run(options: Namespace) -> None:
     if options.subcommand == "queries":
         for name, query in ready_made_queries().items():
             print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
-        return 0
-    try:
-        result = options.command(SparkSession.getActiveSession() or build_session(), options)
-    except (Refusal, FileNotFoundError) as refusal:
-        print(f"refused: {refusal}", file=sys.stderr)
-        return 2
+        return
+    result = options.command(SparkSession.getActiveSession() or build_session(), options)
     if result is not None and options.output:
         result.write.parquet(options.output)
     elif result is not None:
         result.show(options.rows, truncate=60)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a subcommand and return its exit status: 1 if a Spark job failed, 2 if the input was refused."""
+    try:
+        _run(_parser().parse_args(arguments))
+    except (Refusal, FileNotFoundError) as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 2
+    except (PySparkException, Py4JJavaError) as failure:
+        print("failed:", *_causes(failure), sep="\n  ", file=sys.stderr)
+        return 1
     return 0

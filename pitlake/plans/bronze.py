@@ -39,7 +39,10 @@ def load_batches(
 
     An empty delivery clears its batch, whereas a batch that was not delivered at all is left as it is.
     """
-    delivered = feed.delivered(source, require_batch_ids(batch_ids))
+    batch_ids = require_batch_ids(batch_ids)
+    delivered = feed.delivered(source, batch_ids)
+    for batch_id in sorted(set(batch_ids) - set(delivered)):
+        logger.warning("%s has no delivery for batch %s", source.name, batch_id)
     return replace_batches(feed.read(source, delivered, run_at), warehouse, source, delivered)
 
 

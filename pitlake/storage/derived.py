@@ -17,28 +17,30 @@ def refresh_derived(
     ``build`` must compute each partition from the same partition of its inputs. The target records which
     versions it was built from, so a refresh that an earlier run never reached is made up for by the next.
     """
-    versions = {name: table.version() for name, table in inputs.items()}
-    marks = {inputs[name].path: version.number for name, version in versions.items()}
-    stale = _stale_partitions(target, inputs, versions)
+    built = target.latest()
+    versions = {table: table.version() for table in inputs.values()}
+    stale = _stale_partitions(built, versions, target.partition_by)
     if stale is not None and not stale:
         return
-    rows = build({name: table.read(versions[name].number, stale) for name, table in inputs.items()})
+    rows = build({name: table.read(versions[table].number, stale) for name, table in inputs.items()})
+    marks = {table.path: version.number for table, version in versions.items()}
     if stale is None:
         target.overwrite(rows, marks=marks)
     else:
         target.replace_partitions(rows, stale, marks=marks)
+    # Another application published meanwhile, perhaps from newer inputs than these, which must not be lost.
+    if target.version().number > (built.number if built else 0) + 1:
+        refresh_derived(target, inputs, build)
 
 
-def _stale_partitions(target: Table, inputs: Mapping[str, Table], versions: Mapping[str, Version]) -> set | None:
+def _stale_partitions(built: Version | None, inputs: Mapping[Table, Version], partition_by: str | None) -> set | None:
     """The partitions to recompute, or None if the whole table has to be."""
-    built = target.latest()
-    if built is None or set(built.marks) != {table.path for table in inputs.values()}:
+    if built is None or built.partition_by != partition_by or set(built.marks) != {table.path for table in inputs}:
         return None
     stale = set()
-    for name, table in inputs.items():
-        now = versions[name]
+    for table, now in inputs.items():
         changed = now.partitions_changed_since(table.version(built.marks[table.path]))
-        if changed is None or (changed and not now.partition_by == built.partition_by == target.partition_by):
+        if changed is None or (changed and now.partition_by != partition_by):
             return None
         stale |= changed
     return stale

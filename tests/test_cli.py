@@ -61,6 +61,14 @@ def test_a_refusal_is_a_message_and_an_exit_status(spark, small_dir, tmp_path, c
     assert "batch id" in capsys.readouterr().err
 
 
+def test_a_failed_load_names_the_file_at_fault(spark, tmp_path, capsys, caplog):
+    # Mistyped on purpose, for the test.
+    landing = land(spark, tmp_path, {"b1/results/culprit.json": '{"grid":"pole"}'})
+    assert main(["run-batch", "b1", "--landing", landing.root, "--warehouse", str(tmp_path / "warehouse")]) == 1
+    assert "culprit.json" in capsys.readouterr().err.rpartition("failed:\n")[2]
+    assert "sprints has no delivery for batch b1" in caplog.text
+
+
 def test_queries_are_listed_with_their_purpose(capsys):
     assert main(["queries"]) == 0
     assert "The ten youngest race winners" in capsys.readouterr().out

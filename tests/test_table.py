@@ -154,6 +154,21 @@ def test_a_derived_table_recomputes_only_what_changed(spark, table, rows, tmp_pa
     assert_rows(totals.read(), [("a", 11), ("b", 2)])
 
 
+def test_a_slow_refresh_does_not_undo_a_newer_one(spark, table, rows, tmp_path):
+    def refresh(build):
+        refresh_derived(Table(spark, str(tmp_path / "copy"), "part"), {"numbers": table}, build)
+
+    def overtaken(inputs):
+        if table.version().number == 1:
+            table.overwrite(rows(("a", 2)))
+            refresh(lambda newer: newer["numbers"])
+        return inputs["numbers"]
+
+    table.overwrite(rows(("a", 1)))
+    refresh(overtaken)
+    assert_rows(Table(spark, str(tmp_path / "copy")).read(), [("a", 2)])
+
+
 @pytest.mark.parametrize(("partition_by", "folders"), [("part", 2), (None, 1)])
 def test_compaction_keeps_rows_and_progress(spark, tmp_path, rows, partition_by, folders):
     table, values = Table(spark, str(tmp_path), partition_by), [("a", 1), ("a", 1), ("b", 2)]
