@@ -91,7 +91,7 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     """Append a source's files to bronze as they land."""
     source = _KEYED[options.source].source
     table = bronze_table(_warehouse(spark, options), source)
-    job = sinks.appending(Landing(spark, options.landing).stream(source), table)
+    job = sinks.appending(Landing(spark, options.landing).stream(source, options.files_per_increment), table)
     job = job.trigger(processingTime=options.every) if options.every else job.trigger(availableNow=True)
     sinks.start(spark, job, options.checkpoint).awaitTermination()
 
@@ -180,6 +180,7 @@ def _parser() -> ArgumentParser:
     stream = add("stream", _stream, one_source, stored)
     stream.add_argument("--landing", required=True)
     stream.add_argument("--checkpoint", required=True, help="where progress is saved")
+    stream.add_argument("--files-per-increment", type=int, help="work through a backlog in steps of this size")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; else stop when drained')
     add("sql", _sql, stored, shown).add_argument("statement")
     add("tables", _tables, stored, shown)

@@ -21,7 +21,7 @@ TILE_ROWS = 256
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner join in which a key may have many rows on both sides.
 
-    Adaptive execution judges skew by a task's input and cannot see a key whose output is huge. So the distinct
+    Adaptive execution measures skew by a task's input and cannot see a key whose output is huge. So the distinct
     right rows of a crowded key are salted into tiles of about ``tile_rows``, and its left rows visit each tile.
     ``right`` is read twice, so it should be a stored table.
     """

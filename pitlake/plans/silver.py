@@ -54,7 +54,10 @@ def rebuild_silver(bronze: DataFrame, warehouse: Warehouse, spec: TableSpec, run
     if spec.load is Load.MERGE:
         rows = with_audit_timestamps(rows, run_at)
     table = silver_table(warehouse, spec)
-    table.overwrite(rows, replace_schema=spec.load is Load.REPLACE_SCHEMA)
+    stored = table.latest()
+    # Moving between a merged and a replaced table adds or removes the audit times and nothing else.
+    changes_mode = stored is not None and set(stored.schema.names) ^ set(rows.columns) == set(AUDIT)
+    table.overwrite(rows, replace_schema=changes_mode or spec.load is Load.REPLACE_SCHEMA)
     return table
 
 

@@ -1,7 +1,7 @@
 """Screening landed files before they are loaded, so that one bad file or line does not stop the rest.
 
 The functions take landed files as rows with ``file_path``, ``batch_id`` and the whole text in ``content``; see
-``pitlake.sources.inventory.read_landed_files``. Each file is judged by the task that reads it, so file contents
+``pitlake.sources.inventory.read_landed_files``. Each file is checked by the task that reads it, so file contents
 are never shuffled.
 """
 
@@ -47,9 +47,9 @@ def screen_files(landed: DataFrame, source: Source) -> Screened:
     A JSON file needs every record to be one well-formed object whose declared fields have their types.
     """
     reading = _READINGS[source.format](source.fields)
-    judged = landed.select("file_path", "batch_id", reading.parse.alias("parsed")).withColumn("reason", reading.reason)
+    parsed = landed.select("file_path", "batch_id", reading.parse.alias("parsed")).withColumn("reason", reading.reason)
     # A refused file leaves one row without a record, so that a single parse serves both results.
-    outcomes = judged.withColumn("record", F.explode_outer(F.when(F.isnull("reason"), reading.records)))
+    outcomes = parsed.withColumn("record", F.explode_outer(F.when(F.isnull("reason"), reading.records)))
     outcomes = outcomes.select("file_path", "batch_id", "reason", F.isnotnull("record").alias("found"), *reading.values)
     outcomes = materialize(outcomes)
     return Screened(

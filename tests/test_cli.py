@@ -31,8 +31,9 @@ def test_from_landing_files_to_sql_and_reports(run, small_dir, tmp_path):
     assert_matches_sql(run("query", "driver_standings", root), expected_sql(driver_standings), small_dir)
 
     live = ["--warehouse", str(tmp_path / "live")]
+    watched = ["--landing", landing, "--checkpoint", str(tmp_path / "progress"), "--files-per-increment", "15"]
     for _ in range(2):
-        assert main(["stream", "results", "--landing", landing, "--checkpoint", str(tmp_path / "progress"), *live]) == 0
+        assert main(["stream", "results", *watched, *live]) == 0
     assert run("tables", *live).first().row_count == len(read_table(small_dir, "raw_results"))
 
 

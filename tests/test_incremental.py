@@ -12,7 +12,14 @@ from pitlake.operators.lineage import AUDIT, LINEAGE
 from pitlake.plans.bronze import load_batches
 from pitlake.plans.gold import fact_table, refresh_gold
 from pitlake.plans.history import state_as_of, withdraw_batch
-from pitlake.plans.incremental import backfill, current_fact, load_and_merge, refresh_seasons, run_batches
+from pitlake.plans.incremental import (
+    backfill,
+    current_fact,
+    load_and_merge,
+    refresh_seasons,
+    run_batches,
+    season_totals,
+)
 from pitlake.plans.refresh import refresh_everything
 from pitlake.plans.silver import merge_batches
 from pitlake.quality.gates import publish_passing_batches
@@ -83,6 +90,9 @@ def test_batches_are_not_merged_into_a_table_whose_keys_may_repeat(spark, tmp_pa
     with pytest.raises(SchemaMismatch, match="keyed"):
         run_batches(archive, warehouse, "b2", [RESULTS])
     assert warehouse.read("silver", "results").count() == 2
+    refresh_everything(archive, warehouse, [KEYED_RESULTS])
+    run_batches(archive, warehouse, "b2", [KEYED_RESULTS])
+    assert_rows(season_totals(warehouse, RESULTS, ["b2"]), [(2024, 2, 1, 1, 1, 0.0, 0)])
 
 
 def test_untouched_seasons_are_not_rewritten(spark, tmp_path, warehouse):
