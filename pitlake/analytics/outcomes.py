@@ -75,10 +75,10 @@ def with_recent_form(entries: DataFrame, measure: Callable[[], Column] = total_p
     """Add, for the driver and for the constructor, the number of earlier races and the form in the last ``races``.
 
     Form is the mean of ``measure``, an aggregate over one's rows in a race. Nothing of the entry's own race or of a
-    later one goes into it, so it is safe as a feature for prediction.
+    later one goes into it, so it is safe as a feature for prediction. ``entries`` is read three times, so it should
+    be a stored table.
     """
-    result = entries = materialize(entries)
-    added = []
+    result, added = entries, []
     for entity in ("driver", "constructor"):
         identity, prior, form = f"{entity}_id", f"{entity}_prior_races", f"{entity}_form"
         per_race = entries.groupBy(identity, *RACE_KEY).agg(measure().alias("measure"))
@@ -110,4 +110,4 @@ def region_points_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pre_race_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every race entry with the mean points of its driver and its constructor over their last five races."""
-    return with_recent_form(Archive(spark, data_dir).current(RESULTS, "points")).drop("points")
+    return with_recent_form(materialize(Archive(spark, data_dir).current(RESULTS, "points"))).drop("points")

@@ -11,7 +11,7 @@ from pitlake.analytics.outcomes import with_recent_form
 from pitlake.functions.outcomes import is_podium
 from pitlake.racing import ENTRY_KEY, RESULTS
 from pitlake.sources.archive import Archive
-from pitlake.storage.scratch import save_and_measure
+from pitlake.storage.scratch import materialize, save_and_measure
 
 # Every feature lies between 0 and 1. Form is the recent share of podiums; a pit-lane start has no grid place.
 _FEATURES = {
@@ -26,27 +26,25 @@ _FEATURES = {
 }
 
 
-def podium_features(results: DataFrame) -> DataFrame:
-    """Each entry's key, its label ``is_podium``, and features from its grid place and from earlier races only.
+def podium_features(entries: DataFrame) -> DataFrame:
+    """Each entry's key and ``is_podium``, with features from its grid place and from earlier races only.
 
     Features have two decimals, so any number of entries collapses into a bounded number of distinct examples.
     """
-    labelled = results.select(*ENTRY_KEY, "grid_position", F.coalesce(is_podium(), F.lit(False)).alias("is_podium"))
-    with_form = with_recent_form(labelled, lambda: F.expr("avg(int(is_podium))"))
+    with_form = with_recent_form(entries, lambda: F.expr("avg(int(is_podium))"))
     features = (f"rint(100 * ({value})) / 100 AS {name}" for name, value in _FEATURES.items())
     return with_form.selectExpr(*ENTRY_KEY, "is_podium", *features)
 
 
 def fit_podium_chance(examples: DataFrame) -> Column:
-    """Fit a logistic regression to rows of ``podium_features``, and return it as an expression over such rows."""
-    distinct = examples.groupBy("is_podium", *_FEATURES).agg(F.count("*").alias("weight"))
-    weighted, (podiums, entries) = save_and_measure(distinct, "sum(if(is_podium, weight, 0))", "sum(weight)")
+    """Fit a logistic regression to ``podium_features`` with a ``weight``, and return it as an expression over them."""
+    podiums, entries = examples.selectExpr("sum(if(is_podium, weight, 0))", "sum(weight)").first()
     if not entries:
         return F.lit(0.5)
     if podiums in (0, entries):
         return F.lit(podiums / entries)
     features = array_to_vector(F.array(*_FEATURES)).alias("features")
-    training = weighted.select(features, F.expr("double(is_podium) AS label"), "weight")
+    training = examples.select(features, F.expr("double(is_podium) AS label"), "weight")
     model = LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-4, maxIter=50).fit(training)
     log_odds = sum((F.col(name) * float(slope) for name, slope in zip(_FEATURES, model.coefficients)), model.intercept)
     return 1 / (1 + F.exp(-log_odds))
@@ -54,9 +52,14 @@ def fit_podium_chance(examples: DataFrame) -> Column:
 
 def predict_newest_season(results: DataFrame) -> DataFrame:
     """Train on all seasons but the newest, and give each entry of the newest its ``podium_probability``."""
-    examples, (newest,) = save_and_measure(podium_features(results), "max(season)")
-    chance = fit_podium_chance(examples.where(F.col("season") < newest))
-    return examples.where(F.col("season") == newest).select(*ENTRY_KEY, "is_podium", chance.alias("podium_probability"))
+    labelled = results.select(*ENTRY_KEY, "grid_position", F.coalesce(is_podium(), F.lit(False)).alias("is_podium"))
+    entries, (newest,) = save_and_measure(labelled, "max(season)")
+    # Only the entries to be scored keep their key, so the others are counted rather than stored.
+    scored_key = (F.when(F.col("season") == newest, F.col(name)).alias(name) for name in ENTRY_KEY)
+    examples = podium_features(entries).groupBy(*scored_key, "is_podium", *_FEATURES).agg(F.count("*").alias("weight"))
+    examples = materialize(examples)
+    chance = fit_podium_chance(examples.where("season IS NULL"))
+    return examples.where("season IS NOT NULL").select(*ENTRY_KEY, "is_podium", chance.alias("podium_probability"))
 
 
 def podium_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
