@@ -1,3 +1,10 @@
 """A bronze, silver and gold warehouse for motor-racing data, built from plain PySpark jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Tasks carry the library code that they run, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

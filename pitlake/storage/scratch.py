@@ -8,12 +8,12 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.session import is_local
+from pitlake.session import changed_settings, is_local
 from pitlake.storage import files
 
 
@@ -65,6 +65,21 @@ def _write_and_scan(rows: DataFrame, folder: str, partition_by: str | None) -> D
     return rows.sparkSession.read.schema(rows.schema).parquet(files.literal_path(f"{folder}/data"))
 
 
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like ``materialize`` whose results are all freed after the block."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(materialized(rows))
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark drops a query's shuffle files when it ends, rather than at some later garbage collection.
+
+    Use it around steps whose results are saved, so that a job needs the disk of its largest step and not of all.
+    """
+    return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 class Steps:
     """The successive results of an iterative job, all with the same columns."""
 
