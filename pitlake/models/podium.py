@@ -27,12 +27,9 @@ _FEATURES = {
 
 
 def podium_features(entries: DataFrame) -> DataFrame:
-    """Each entry's key and ``is_podium``, with features from its grid place and from earlier races only.
-
-    Features have two decimals, so any number of entries collapses into a bounded number of distinct examples.
-    """
+    """Each entry's key and ``is_podium``, with features from its grid place and from earlier races only."""
     with_form = with_recent_form(entries, lambda: F.expr("avg(int(is_podium))"))
-    features = (f"rint(100 * ({value})) / 100 AS {name}" for name, value in _FEATURES.items())
+    features = (f"double({value}) AS {name}" for name, value in _FEATURES.items())
     return with_form.selectExpr(*ENTRY_KEY, "is_podium", *features)
 
 
