@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, DataType, NumericType, StringType, StructField, StructType
 
 from pitlake.functions.values import parse_day
 
@@ -15,6 +17,10 @@ EXPORTED_JSON = {**STRICT_JSON, "allowNonNumericNumbers": "true"}
 
 _UNPARSED = "_unparsed"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Marks a number while it is parsed as a string. U+FDD0 is a noncharacter, which Unicode reserves for internal use.
+_NUMBER_MARK = "﷐number﷐"
 
 
 def csv_fields(line: Column) -> Column:
@@ -29,7 +35,7 @@ def csv_fields(line: Column) -> Column:
 
 
 def is_one_json_value(text: Column) -> Column:
-    """Whether the text holds one JSON value and nothing after it.
+    """Whether the text is valid UTF-8 and holds one JSON value and nothing after it.
 
     Spark's JSON functions stop at the end of the first value and ignore the rest. Inside brackets the rest
     has to be read too; the second test catches a text that closes those brackets itself.
@@ -38,7 +44,7 @@ def is_one_json_value(text: Column) -> Column:
     def elements(closing: str) -> Column:
         return F.json_array_length(F.concat(F.lit("["), text, F.lit(closing)))
 
-    return elements(",0]").eqNullSafe(2) & (~text.contains("]") | elements("]").eqNullSafe(1))
+    return F.is_valid_utf8(text) & elements(",0]").eqNullSafe(2) & (~text.contains("]") | elements("]").eqNullSafe(1))
 
 
 def _parse_object(text: Column, fields: Mapping[str, str], dialect: Mapping[str, str] = STRICT_JSON) -> Column:
@@ -46,6 +52,39 @@ def _parse_object(text: Column, fields: Mapping[str, str], dialect: Mapping[str,
     return F.from_json(text, schema, {**dialect, "columnNameOfCorruptRecord": _UNPARSED})
 
 
+def _schema(fields: Mapping[str, str]) -> StructType:
+    return StructType.fromDDL(", ".join(f"`{name}` {data_type}" for name, data_type in fields.items()))
+
+
+def _leaves(schema: StructType) -> Iterator[StructField]:
+    for field in schema:
+        yield from _leaves(field.dataType) if isinstance(field.dataType, StructType) else [field]
+
+
+def _protect_numbers(text: Column, fields: Mapping[str, str]) -> Column:
+    """Turn each fraction that no numeric field takes into a marked string, for ``_restore_numbers``.
+
+    Spark passes a number in a text field through a double, so ``1.10`` would become ``1.1``.
+    """
+    leaves = list(_leaves(_schema(fields)))
+    if not all(isinstance(leaf.dataType, AtomicType) for leaf in leaves):
+        return text
+    numeric = (leaf.name for leaf in leaves if isinstance(leaf.dataType, NumericType))
+    taken = rf'"(?:{"|".join(["(?!)", *map(re.escape, numeric)])})"\s*+:\s*+{_JSON_NUMBER}'
+    skipped = rf'[^"\d-]++|{taken}|{_JSON_STRING}|(?!-0)-?\d++(?![.eE])'
+    return F.regexp_replace(text, rf"\G((?:{skipped})*+)({_JSON_NUMBER})(?=\s*+[,\]}}])", f'$1"{_NUMBER_MARK}$2"')
+
+
+def _restore_numbers(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        inner = (_restore_numbers(value[field.name], field.dataType).alias(field.name) for field in data_type)
+        return F.when(value.isNotNull(), F.struct(*inner))
+    if isinstance(data_type, StringType):
+        restored = F.regexp_replace(value, f'"?{_NUMBER_MARK}({_JSON_NUMBER})"?', "$1")
+        return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
+    return value
+
+
 def _dates_as_text(fields: Mapping[str, str]) -> dict[str, str]:
     return {name: "string" if data_type == "date" else data_type for name, data_type in fields.items()}
 
@@ -63,9 +102,10 @@ def is_json_object(text: Column) -> Column:
     return is_one_json_value(text) & _parse_object(text, {})[_UNPARSED].isNull()
 
 
-def parse_record(text: Column, fields: Mapping[str, str]) -> Column:
+def parse_record(text: Column, fields: Mapping[str, str], dialect: Mapping[str, str] = STRICT_JSON) -> Column:
     """Parse a JSON object with the declared ``fields``, for ``record_fits`` and ``record_values``."""
-    return F.when(is_one_json_value(text), _parse_object(text, _dates_as_text(fields)))
+    parsed = _parse_object(_protect_numbers(text, fields), _dates_as_text(fields), dialect)
+    return F.when(is_one_json_value(text), parsed)
 
 
 def record_fits(parsed: Column, fields: Mapping[str, str]) -> Column:
@@ -74,10 +114,10 @@ def record_fits(parsed: Column, fields: Mapping[str, str]) -> Column:
 
 
 def record_values(parsed: Column, fields: Mapping[str, str]) -> list[Column]:
-    """The declared fields of a parsed record as typed columns."""
+    """The declared fields of a parsed record as typed columns. A number in a text field is kept as it was written."""
     return [
-        (parse_day(parsed[name]) if data_type == "date" else parsed[name]).alias(name)
-        for name, data_type in fields.items()
+        (parse_day(parsed[name]) if kind == "date" else _restore_numbers(parsed[name], field.dataType)).alias(name)
+        for (name, kind), field in zip(fields.items(), _schema(fields))
     ]
 
 
@@ -85,7 +125,7 @@ def parse_document(text: Column, fields: Mapping[str, str], dialect: Mapping[str
     """Parse one JSON object or one array of objects into a struct whose ``records`` are those objects."""
     listed = F.when(text.rlike(r"\A\s*+\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
     element = ", ".join(f"`{name}`: {data_type}" for name, data_type in _dates_as_text(fields).items())
-    wrapped = F.concat(F.lit('{"records":'), listed, F.lit("}"))
+    wrapped = F.concat(F.lit('{"records":'), _protect_numbers(listed, fields), F.lit("}"))
     return F.when(is_one_json_value(text), _parse_object(wrapped, {"records": f"array<struct<{element}>>"}, dialect))
 
 

@@ -37,7 +37,11 @@ def write_json_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) ->
 
 
 def write_json_documents(
-    rows: DataFrame, path: str, folders: Sequence[str] = (), records_per_document: int = RECORDS_PER_DOCUMENT
+    rows: DataFrame,
+    path: str,
+    folders: Sequence[str] = (),
+    records_per_document: int = RECORDS_PER_DOCUMENT,
+    byte_order_mark: bool = False,
 ) -> None:
     """A scan of Parquet files as one JSON array per file, spread over several lines.
 
@@ -48,11 +52,12 @@ def write_json_documents(
     folder = F.xxhash64(F.lit(0), *folders).alias("folder")
     sizes = rows.groupBy(folder).agg(F.ceil(F.count("*") / records_per_document).alias("documents"))
     records = rows.select(*folders, folder, F.struct(*fields).alias("record"), F.xxhash64(row_origin()).alias("lot"))
+    opening = "\N{BYTE ORDER MARK}" * byte_order_mark + "[\n  "
     documents = (
         enrich(records, sizes, "folder")
         .groupBy(*folders, F.pmod("lot", "documents"))
         .agg(F.concat_ws(",\n  ", F.collect_list(F.to_json("record"))).alias("elements"))
-        .select(*folders, F.concat(F.lit("[\n  "), "elements", F.lit("\n]")))
+        .select(*folders, F.concat(F.lit(opening), "elements", F.lit("\n]")))
     )
     documents.write.partitionBy(*folders).option("maxRecordsPerFile", 1).text(path)
 

@@ -8,12 +8,12 @@ from __future__ import annotations
 import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from pitlake.errors import SchemaMismatch
-from pitlake.functions.records import EXPORTED_JSON, document_fits, parse_document, record_values
+from pitlake.functions import records
 from pitlake.functions.text import is_filled
 from pitlake.sources.spec import Format, ddl
 
@@ -35,31 +35,54 @@ def read_declared(
     A CSV header must name the fields in their order. In JSON, missing fields are null and undeclared ones ignored.
     """
     from_folders = dict.fromkeys(folders, "string")
-    if file_format is Format.JSON_DOCUMENT:
-        texts = reader.schema(ddl({"value": "string", **from_folders})).text(paths, wholetext=True)
-        return _objects_in(texts, fields, folders)
-    reader = reader.schema(ddl({**fields, **from_folders})).option("mode", "FAILFAST")
     if file_format is Format.CSV:
-        return reader.options(**CSV_DIALECT).csv(paths, enforceSchema=False)
-    return reader.options(**EXPORTED_JSON).json(paths, dateFormat="yyyy-MM-dd")
+        reader = reader.schema(ddl({**fields, **from_folders})).options(**CSV_DIALECT, mode="FAILFAST")
+        rows = reader.csv(paths, enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR")
+        return _refusing_open_quotes(rows.select("*", "_metadata"), paths, list(fields)[-1])
+    whole_files = file_format is Format.JSON_DOCUMENT
+    texts = reader.schema(ddl({"value": "string", **from_folders})).text(paths, wholetext=whole_files)
+    carried = [*folders, "_metadata"]
+    objects = (_objects_of_documents if whole_files else _objects_of_lines)(texts, fields, carried)
+    return objects.select(*records.record_values(F.col("record"), fields), *carried)
 
 
-def _objects_in(texts: DataFrame, fields: Mapping[str, str], folders: Sequence[str]) -> DataFrame:
-    """One row per object of each whole-file JSON document.
+def _failure(problem: str, path: str = "_metadata.file_path") -> Column:
+    return F.raise_error(F.concat(F.lit(f"malformed or mistyped {problem}: "), F.col(path)))
 
-    Spark's ``multiLine`` reader stops after a file's first value and silently drops the rest, so it is not used.
-    """
-    carried = [*folders, "_metadata"]
-    document = F.col("document")
-    refusal = F.raise_error(F.concat(F.lit("malformed or mistyped JSON document: "), F.col("_metadata.file_path")))
-    records = F.when(document_fits(document, fields), document["records"]).otherwise(refusal)
+
+def _objects_of_lines(lines: DataFrame, fields: Mapping[str, str], carried: Sequence[str]) -> DataFrame:
+    """One ``record`` per line. Spark's JSON reader is not used, because it drops all after a line's first value."""
+    parsed, line = F.col("parsed"), F.col("value")
     return (
-        texts.select(parse_document(F.col("value"), fields, EXPORTED_JSON).alias("document"), *carried)
-        .select(F.explode(records).alias("record"), *carried)
-        .select(*record_values(F.col("record"), fields), *carried)
+        lines.where(is_filled(line))
+        .select(records.parse_record(line, fields, records.EXPORTED_JSON).alias("parsed"), *carried)
+        .withColumn("record", F.when(records.record_fits(parsed, fields), parsed).otherwise(_failure("JSON line")))
     )
 
 
+def _objects_of_documents(texts: DataFrame, fields: Mapping[str, str], carried: Sequence[str]) -> DataFrame:
+    """One ``record`` per object of each file. Spark's ``multiLine`` reader would drop all after a file's first value."""
+    document, text = F.col("document"), F.col("value")
+    text = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
+    objects = F.when(records.document_fits(document, fields), document["records"]).otherwise(_failure("JSON document"))
+    documents = texts.select(records.parse_document(text, fields, records.EXPORTED_JSON).alias("document"), *carried)
+    return documents.select(F.explode(objects).alias("record"), *carried)
+
+
+def _refusing_open_quotes(rows: DataFrame, paths: Paths, last_field: str) -> DataFrame:
+    """Fail on a CSV file that ends inside quotes, whose remaining rows Spark would take for one last field.
+
+    Such a file has an odd number of quotes. A stream cannot count by file, so it refuses a line break in that field.
+    """
+    if rows.isStreaming:
+        swallows = F.col(f"`{last_field}`").cast("string").rlike(r"[\r\n]")
+        return rows.where(F.when(swallows, _failure("CSV quoting")).otherwise(True))
+    lines = rows.sparkSession.read.text(paths, recursiveFileLookup=True).where(F.col("value").contains('"'))
+    files = lines.groupBy("_metadata.file_path").agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("quotes"))
+    none = files.where(F.when(F.col("quotes") % 2 == 1, _failure("CSV quoting", "file_path")).otherwise(False))
+    return rows.union(none.select(*(F.lit(None).cast(field.dataType) for field in rows.schema)))
+
+
 def read_csv_by_header(
     spark: SparkSession, paths: Paths, fields: Mapping[str, str], optional: Sequence[str] = ()
 ) -> DataFrame:
@@ -75,8 +98,3 @@ def read_csv_by_header(
         raise SchemaMismatch(f"the CSV header lacks the columns {', '.join(missing)}")
     rows = read_declared(spark.read, Format.CSV, paths, {name: fields.get(name, "string") for name in header})
     return rows.withColumns({name: F.lit(None).cast("string") for name in optional if name not in header})
-
-
-def read_csv_inferred(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Headered CSV with types guessed in an extra pass. For exploring: the guess can differ between batches."""
-    return spark.read.options(**CSV_DIALECT).csv(paths, inferSchema=True)

@@ -41,6 +41,9 @@ SCHEMAS = {
     },
 }
 
+# Lines that are corrupted on purpose, for the tests: each starts like JSON but is not exactly one object.
+NOT_ONE_OBJECT = ('{"grid":1}{"grid":2}', '{"grid":1} garbage', '{"grid":1}{"grid":', "[]", '[{"grid":1},{"grid":2}]')
+
 
 def write_archive(folder: Path, **tables: list[dict]) -> str:
     """Write an archive in which tables that are not given are empty and fields that are not given are null."""

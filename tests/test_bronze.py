@@ -12,12 +12,12 @@ import pytest
 from pitlake.errors import BatchIdError, SchemaMismatch
 from pitlake.plans import bronze, steps
 from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, RACES, RESULTS, SPRINTS
-from pitlake.sources import delivery, readers
+from pitlake.sources import delivery
 from pitlake.sources.landing import Landing
 from pitlake.sources.spec import Format
 from pitlake.storage.scratch import materialize
 from pitlake.streaming.loads import stream_bronze_results
-from tests.archives import at, read_table, result, write_archive
+from tests.archives import NOT_ONE_OBJECT, at, read_table, result, write_archive
 from tests.support import assert_rows, land, tuples
 
 HEADER = "circuitId,url,circuitName,lat,long,locality,country\n"
@@ -139,6 +139,10 @@ def test_plain_snapshots_load_without_a_batch(spark, warehouse, tmp_path):
         (RESULTS.source, "results/a.json", '{"grid":1}', '{"grid":1}\n{"grid":"2"}'),
         (RESULTS.source, "results/a.json", '{"grid":1}', '{"grid":1}\n{"grid":'),
         (RESULTS.source, "results/a.json", '{"grid":1}', '{"date":"2026-02-30"}'),
+        *((RESULTS.source, "results/a.json", '{"grid":1}', line) for line in NOT_ONE_OBJECT),
+        (CONSTRUCTORS.source, "constructors.json", "{}", '{"constructorId":"a"}{"constructorId":"b"}'),
+        (CIRCUITS.source, "b1/circuits.csv", HEADER + "a,,,,,,", HEADER + 'a,,,,,,"open\nb,,,,,,\nc,,,,,,\n'),
+        (CIRCUITS.source, "b1/circuits.csv", HEADER + "a,,,,,,", HEADER + 'a,,,,,,"open\nb,,,,,,"again\nc,,,,,,\n'),
         (DRIVERS.source, "drivers.json", "{}", '{"name":"flat"}'),
         (SPRINTS.source, "sprints/a.json", "[{}]", '{"grid":1}\n{"grid":2}'),
         (SPRINTS.source, "sprints/a.json", "[{}]", '[{"laps":1.5}]'),
@@ -162,10 +166,10 @@ def test_a_missing_source_or_column_is_an_error_not_an_empty_table(spark, tmp_pa
         landing.read(DRIVERS.source)
 
 
-def test_csv_types_can_be_inferred(spark, tmp_path):
-    landing = land(spark, tmp_path, {"races.csv": 'season,date,name\n2024,2024-03-01,"a\nb"'})
-    rows = readers.read_csv_inferred(spark, f"{landing.root}/races.csv")
-    assert rows.dtypes == [("season", "int"), ("date", "date"), ("name", "string")]
+@pytest.mark.parametrize("source", [RESULTS.source, SPRINTS.source], ids=lambda source: source.name)
+def test_a_byte_order_mark_is_not_data(spark, tmp_path, source):
+    landing = land(spark, tmp_path, {f"{source.name}/a.json": '\N{BYTE ORDER MARK}{"grid":1,"status":1.10}'})
+    assert_rows(landing.read(source).select("grid", "status"), [(1, "1.10")])
 
 
 def test_a_hot_file_of_identical_rows_is_split_into_bounded_documents(spark, tmp_path):
