@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pitlake.operators.joins import enrich
 from pitlake.racing import RESULTS
 from pitlake.sources.archive import Archive
-from pitlake.storage.scratch import materialize, save_and_measure
+from pitlake.storage.scratch import Latest, save_and_measure
 
 
 def fit_effects(results: DataFrame, penalty: float = 10.0, tolerance: float = 0.005, max_steps: int = 500) -> DataFrame:
@@ -68,7 +68,8 @@ def _solve_constructors(pairings: DataFrame, penalty: float, tolerance: float, m
             "constructor_id", "entries", "0D AS effect", f"rest / {weight} AS step", "0D AS direction", "0D AS image"
         )
     )
-    state = materialize(state)
+    latest = Latest()
+    state = latest.save(state)
     last_norm = last_length = None
     for _ in range(max_steps):
         stepped = pairings.join(state.select("constructor_id", "step"), "constructor_id")
@@ -79,6 +80,7 @@ def _solve_constructors(pairings: DataFrame, penalty: float, tolerance: float, m
             "max(abs(step))",
             f"sum(step * step * {weight})",
             "sum(step * response)",
+            save=latest.save,
         )
         if largest is None or largest <= tolerance:
             return state

@@ -1,58 +1,65 @@
-"""The guarded upsert: insert new keys, update known ones unless the update is older, delete nothing."""
+"""The guarded upsert: insert new keys, update known ones unless the update is older, delete nothing.
+
+Stored rows are only ever filtered by the incoming keys. While Spark can broadcast those, no row that stays is
+shuffled, so the shuffle follows the batch and not the table. Beyond that, a row that stays is shuffled once.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pitlake.operators.columns import nested_paths, quoted
 from pitlake.storage.schema import fit_to_schema
+from pitlake.storage.scratch import intermediates, save_and_measure
 from pitlake.storage.table import Table
 
 
-def _match(stored: DataFrame, incoming: DataFrame, key: Sequence[str], guard: Sequence[str]) -> DataFrame:
-    """Line both sides up by key, as ``stored`` and ``incoming``, and name what happens in ``_action``."""
-    paths = nested_paths(incoming.schema, guard)
-    incoming_rank, stored_rank = (", ".join(f"{side}.{path}" for path in paths) for side in ("incoming", "stored"))
-    not_older = f"struct({incoming_rank}) >= struct({stored_rank})" if guard else "true"
-    matched = (
-        stored.selectExpr("*", "true AS _is_stored")
-        .alias("stored")
-        .join(incoming.selectExpr("*", "true AS _is_incoming").alias("incoming"), list(key), "full")
-    )
-    return matched.selectExpr(
-        "*",
-        f"""CASE WHEN _is_stored IS NULL THEN 'inserted'
-                 WHEN _is_incoming IS NULL THEN 'untouched'
-                 WHEN {not_older} THEN 'updated'
-                 ELSE 'skipped_older' END AS _action""",
-    )
+@dataclass
+class Tally:
+    """What became of the incoming rows of a merge."""
+
+    inserted: int = 0
+    updated: int = 0
+    skipped_older: int = 0
 
 
 def upsert(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], guard: Sequence[str] = (), keep: Sequence[str] = ()
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    guard: Sequence[str] = (),
+    keep: Sequence[str] = (),
+    claims: DataFrame | None = None,
+    settle: Callable[[DataFrame], DataFrame] = lambda decided: decided,
 ) -> DataFrame:
     """The stored rows after merging ``incoming``, which must hold one row per complete key.
 
     A stored row takes all incoming values, nulls included, unless its own ``guard`` columns compare greater.
     Columns in ``keep`` are set on insert and never updated.
+
+    ``claims`` may give the incoming keys and guards more cheaply than ``incoming`` does, along with any smaller guards
+    of those keys. ``settle`` is applied to the incoming rows once their ``_action`` is decided.
     """
+    paths = nested_paths(incoming.schema, guard)
+    incoming_rank, stored_rank = (", ".join(f"{side}.{path}" for path in paths) for side in ("incoming", "stored"))
+    not_older = f"struct({incoming_rank}) >= struct({stored_rank})" if guard else "true"
+    same_key = " AND ".join(f"incoming.{name} = stored.{name}" for name in map(quoted, key))
+    stored, claims = stored.alias("stored"), (incoming if claims is None else claims).alias("incoming")
 
     def merged(name: str) -> str:
         column = quoted(name)
-        if name in key:
-            return column
-        taken_when = "'inserted'" if name in keep else "'inserted', 'updated'"
-        return f"if(_action IN ({taken_when}), incoming.{column}, stored.{column}) AS {column}"
-
-    return _match(stored, incoming, key, guard).selectExpr(*map(merged, stored.columns))
-
+        return f"if(_is_stored, stored.{column}, incoming.{column}) AS {column}" if name in keep else f"incoming.{column}"
 
-def upsert_counts(stored: DataFrame, incoming: DataFrame, key: Sequence[str], guard: Sequence[str] = ()) -> DataFrame:
-    """What ``upsert`` would do, as one row: ``inserted``, ``updated``, ``skipped_older`` and ``rows_after``."""
-    counts = (f"count_if(_action = '{action}') AS {action}" for action in ("inserted", "updated", "skipped_older"))
-    return _match(stored, incoming, key, guard).selectExpr(*counts, "count(*) AS rows_after")
+    staying = stored.join(claims, F.expr(f"{same_key} AND {not_older}"), "anti")
+    contested = stored.join(claims, F.expr(same_key), "semi").selectExpr("*", "true AS _is_stored").alias("stored")
+    action = f"CASE WHEN _is_stored IS NULL THEN 'inserted' WHEN {not_older} THEN 'updated' ELSE 'skipped_older' END"
+    matched = incoming.alias("incoming").join(contested, F.expr(same_key), "left")
+    decided = settle(matched.selectExpr(*map(merged, stored.columns), f"{action} AS _action"))
+    return staying.union(decided.where("_action != 'skipped_older'").drop("_action"))
 
 
 def partition_values(rows: DataFrame, column: str) -> list:
@@ -66,18 +73,30 @@ def merge_into(
     key: Sequence[str],
     guard: Sequence[str] = (),
     keep: Sequence[str] = (),
-    partitions: Collection[object] | None = None,
+    claims: DataFrame | None = None,
+    tally: Tally | None = None,
 ) -> None:
-    """Upsert into a stored table, creating it on the first run.
+    """Upsert into a stored table. The first run joins nothing, and the table appears only with its rows.
 
     If the table is partitioned by a key column, only the partitions that get rows are read and rewritten.
-    Pass these as ``partitions`` where there is a cheaper way to know them than computing ``incoming``.
+    A ``tally`` is filled in from the same join that decides the rows.
     """
-    table.create(incoming.schema)
-    incoming = fit_to_schema(incoming, table.version().schema)
-    if table.partition_by not in key:
-        partitions = None
-    elif partitions is None:
-        partitions = partition_values(incoming, table.partition_by)
-    if partitions is None or partitions:
-        table.rewrite(lambda stored: upsert(stored, incoming, key, guard, keep), partitions)
+    if table.create_from(incoming):
+        if tally:
+            tally.inserted = table.read(state=table.version(1)).count()
+        return
+    incoming, partitions = fit_to_schema(incoming, table.version().schema), None
+    if table.partition_by in key:
+        partitions = partition_values(incoming if claims is None else claims, table.partition_by)
+        if not partitions:
+            return
+    with intermediates(table.spark) as save:
+
+        def settle(decided: DataFrame) -> DataFrame:
+            if tally:
+                measures = (f"count_if(_action = '{action}')" for action in vars(tally))
+                decided, counts = save_and_measure(decided, *measures, save=save)
+                tally.inserted, tally.updated, tally.skipped_older = counts
+            return table.gathered(decided)
+
+        table.rewrite(lambda stored: upsert(stored, incoming, key, guard, keep, claims, settle), partitions)

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from pitlake.operators.columns import require_keys, union_by_name
 from pitlake.operators.conform import TableSpec, conform, standardize
 from pitlake.operators.dedup import keep_greatest
-from pitlake.operators.lineage import AUDIT, LINEAGE, require_batch_ids, run_clock
+from pitlake.operators.joins import enrich
+from pitlake.operators.lineage import filter_batches, require_batch_ids, run_clock
 from pitlake.operators.merge import partition_values
 from pitlake.operators.versions import changes, validity_history
 from pitlake.plans.bronze import bronze_table, load_snapshot
-from pitlake.plans.silver import merge_batches, merged_table, rebuild_silver
+from pitlake.plans.silver import merged_table, rebuild_silver
 from pitlake.racing import CIRCUITS, ENTRY_KEY, OUTCOME, RESULTS, SPRINTS
 from pitlake.session import Jobs
 from pitlake.sources.archive import Archive
-from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 
 
@@ -54,18 +54,20 @@ def outcome_changes(bronze: DataFrame, spec: TableSpec = RESULTS) -> DataFrame:
     )
 
 
-def version_difference(table: Table, earlier: int, later: int | None = None) -> DataFrame:
-    """The rows in which two versions of a table differ, apart from lineage and audit times.
+def batch_difference(bronze: DataFrame, spec: TableSpec, batch_id: str) -> DataFrame:
+    """The current rows that a batch brought, with ``change`` 1, and those that they replaced, with -1."""
+    brought = conform(filter_batches(bronze, batch_id), spec.keyed())
+    replaced = conform(_with_keys_of(bronze.where(F.col("batch_id") < batch_id), brought, spec), spec.keyed())
+    return union_by_name(rows.withColumn("change", F.expr(sign)) for rows, sign in ((brought, "1L"), (replaced, "-1L")))
 
-    ``change`` is the number of copies gained, or lost if negative. Partitions that both versions share are not read.
-    """
-    before, after = table.version(earlier), table.version(later)
-    changed = after.partitions_changed_since(before)
-    signed = union_by_name(
-        table.read(version.number, changed).drop(*LINEAGE, *AUDIT).withColumn("change", F.lit(sign))
-        for version, sign in ((after, 1), (before, -1))
-    )
-    return signed.groupBy(*signed.columns[:-1]).agg(F.sum("change").alias("change")).where("change != 0")
+
+def _with_keys_of(bronze: DataFrame, conformed: DataFrame, spec: TableSpec) -> DataFrame:
+    return enrich(bronze, conformed.select(*spec.key).toDF(*spec.source.key), spec.source.key, "semi")
+
+
+def restored_rows(bronze: DataFrame, affected: DataFrame, spec: TableSpec) -> DataFrame:
+    """The current row of each ``affected`` key, with that key's other columns. No other key's rows are sorted."""
+    return conform(_with_keys_of(bronze, affected, spec), spec).join(affected, spec.key)
 
 
 def withdraw_batch(warehouse: Warehouse, spec: TableSpec, batch_id: str, run_at: datetime | None = None) -> DataFrame:
@@ -85,8 +87,8 @@ def withdraw_batch(warehouse: Warehouse, spec: TableSpec, batch_id: str, run_at:
         if partitions is not None:
             remaining = remaining.where(F.col(spec.partition_by).isin(partitions))
         affected = stored.where(from_batch).select(*spec.key, "created_timestamp")
-        restored = conform(remaining, spec).join(affected, spec.key)
-        return stored.where(~from_batch).unionByName(restored.withColumn("updated_timestamp", F.lit(run_clock(run_at))))
+        restored = restored_rows(remaining, affected, spec).withColumn("updated_timestamp", F.lit(run_clock(run_at)))
+        return stored.where(~from_batch).unionByName(silver.gathered(restored))
 
     if partitions or (partitions is None and not withdrawn.isEmpty()):
         silver.rewrite(repair, partitions)
@@ -122,11 +124,10 @@ def rollback_bad_batch(spark: SparkSession, data_dir: str, batch_id: str = "2025
 
 
 def sprints_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the newest batch of sprints onto the older ones, and compare the table with its previous version."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    bronze, batch_ids = archive.read(SPRINTS.source), archive.batch_ids([SPRINTS.source])
-    earlier = merge_batches(bronze, warehouse, SPRINTS, batch_ids[:-1]).version().number
-    difference = version_difference(merge_batches(bronze, warehouse, SPRINTS, batch_ids[-1:]), earlier)
+    """The sprint rows that the newest batch added to the current state, and the older versions that it replaced."""
+    archive = Archive(spark, data_dir)
+    newest = max(archive.batch_ids([SPRINTS.source]), default="none")
+    difference = batch_difference(archive.raw(SPRINTS.source), SPRINTS.narrowed(*OUTCOME), newest)
     return difference.select(*ENTRY_KEY, *OUTCOME, "batch_id", "change")
 
 

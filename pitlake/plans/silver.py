@@ -14,7 +14,7 @@ from pitlake.errors import SchemaMismatch
 from pitlake.operators.columns import require_keys
 from pitlake.operators.conform import Load, TableSpec, conform
 from pitlake.operators.lineage import AUDIT, filter_batches, require_batch_ids, with_audit_timestamps
-from pitlake.operators.merge import merge_into, partition_values, upsert_counts
+from pitlake.operators.merge import Tally, merge_into
 from pitlake.plans.bronze import replay_runs
 from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, ENTRY_KEY, OUTCOME, RACES, RESULTS, SPRINTS
 from pitlake.session import Jobs
@@ -69,19 +69,13 @@ def report_lost_rows(bronze: DataFrame, silver: Table) -> int:
     return lost
 
 
-def touched_partitions(bronze: DataFrame, spec: TableSpec) -> list | None:
-    """The silver partitions that these bronze rows reach, found from their key columns alone."""
-    if spec.partition_by is None:
-        return None
-    return partition_values(require_keys(bronze, spec.source.key), spec.partition_by)
-
-
 def merge_batches(
     bronze: DataFrame,
     warehouse: Warehouse,
     spec: TableSpec,
     batch_ids: str | Iterable[str],
     run_at: datetime | None = None,
+    tally: Tally | None = None,
 ) -> Table:
     """Conform one batch or several and upsert them, so that an older batch never overwrites a newer one.
 
@@ -92,7 +86,8 @@ def merge_batches(
     table = merged_table(warehouse, spec)
     incoming = with_audit_timestamps(conform(batch, spec), run_at)
     if batch_ids:
-        merge_into(table, incoming, spec.key, ["batch_id"], ["created_timestamp"], touched_partitions(batch, spec))
+        claims = require_keys(batch, spec.source.key).select(*spec.source.key, "batch_id").toDF(*spec.key, "batch_id")
+        merge_into(table, incoming, spec.key, ["batch_id"], ["created_timestamp"], claims.distinct(), tally)
     else:
         table.create(incoming.schema)
     return table
@@ -105,27 +100,23 @@ def merge_and_log(feed: Feed, warehouse: Warehouse, spec: TableSpec, runs: Itera
     """
     log = warehouse.table("silver", f"{spec.name}_runs", "run_id", presorted=True)
     log.create(StructType.fromDDL(_RUN_LOG))
-    table = merge_batches(feed.read(spec.source, []), warehouse, spec, [])
-    # A scan keeps seeing the version that it opened, so each entry can be worked out while later runs merge.
+    stored_rows = merge_batches(feed.read(spec.source, []), warehouse, spec, []).read().count()
     with Jobs(warehouse.spark) as jobs:
         for run in runs:
-            batch_ids = [run.batch_id] if run.batch_id else []
-            stored, batch = table.read(), feed.read(spec.source, batch_ids, run.run_at)
-            merge_batches(batch, warehouse, spec, batch_ids, run.run_at)
-            jobs.submit(_log_run, log, run, stored, batch, spec)
+            batch_ids, tally = [run.batch_id] if run.batch_id else [], Tally()
+            batch = feed.read(spec.source, batch_ids, run.run_at)
+            merge_batches(batch, warehouse, spec, batch_ids, run.run_at, tally)
+            stored_rows += tally.inserted
+            jobs.submit(_log_run, log, run, batch, tally, stored_rows)
     return log
 
 
-def _log_run(log: Table, run: Run, stored: DataFrame, batch: DataFrame, spec: TableSpec) -> None:
-    outcome = upsert_counts(stored, conform(batch, spec.narrowed()), spec.key, ["batch_id"])
-    counts = outcome.unionByName(batch.selectExpr("count(*) AS source_rows"), allowMissingColumns=True)
-    entry = counts.selectExpr(*(f"sum({name}) AS {name}" for name in counts.columns)).withColumns(
-        {
-            "run_id": F.lit(run.run_id),
-            "batch_id": F.lit(run.batch_id),
-            "refused": F.lit(not run.batch_id),
-            "rejected_rows": F.expr("source_rows - inserted - updated - skipped_older"),
-        }
+def _log_run(log: Table, run: Run, batch: DataFrame, tally: Tally, stored_rows: int) -> None:
+    known = {"run_id": run.run_id, "batch_id": run.batch_id, "refused": not run.batch_id, "rows_after": stored_rows}
+    entry = batch.agg(
+        F.count("*").alias("source_rows"),
+        (F.count("*") - sum(vars(tally).values())).alias("rejected_rows"),
+        *(F.lit(value).alias(name) for name, value in (known | vars(tally)).items()),
     )
     log.replace_partitions(entry, [run.run_id])
 

@@ -22,7 +22,7 @@ def refresh_derived(
     stale = _stale_partitions(built, versions, target.partition_by)
     if stale is not None and not stale:
         return
-    rows = build({name: table.read(versions[table].number, stale) for name, table in inputs.items()})
+    rows = build({name: table.read(stale, versions[table]) for name, table in inputs.items()})
     marks = {table.path: version.number for table, version in versions.items()}
     if stale is None:
         target.overwrite(rows, marks=marks)

@@ -13,7 +13,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # How Spark spells null, and the characters that it percent-encodes, in a partition folder's name.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
@@ -47,25 +47,38 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder in ``parent``.
+class OwnFolder:
+    """A folder in ``parent`` under a new, unique name. Only such folders can be removed through this module."""
 
-    That folder, and nothing else, is removed at the end of a ``with`` block, or else when Spark exits.
-    """
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = prefix + uuid.uuid4().hex
+        self._file_system, self._location = _resolve(spark, f"{parent}/{self.name}")
+        self.path: str = self._location.toString()
+
+    def remove(self) -> None:
+        """Remove the folder and what was written to it."""
+        self._file_system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new, empty folder that is removed at the end of a ``with`` block, or else when Spark exits."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        self._file_system, self._location = _resolve(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, f"{label}-")
         if not self._file_system.mkdirs(self._location):
             raise OSError(f"could not create a folder in {parent}")
         self._file_system.deleteOnExit(self._location)
-        self.path: str = self._location.toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        super().remove()
+        self._file_system.cancelDeleteOnExit(self._location)
 
     def __enter__(self) -> str:
         return self.path
 
     def __exit__(self, *_: object) -> None:
-        self._file_system.delete(self._location, True)
-        self._file_system.cancelDeleteOnExit(self._location)
+        self.remove()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
@@ -119,11 +132,11 @@ def literal_path(path: str) -> str:
 
 def partition_folder(column: str, value: object) -> str:
     """The folder name under which Spark writes one value of a partition column."""
-    text = _NULL_PARTITION if value is None or value == "" else str(value)
+    text = NULL_PARTITION if value is None or value == "" else str(value)
     return column + "=" + _ENCODED_IN_PARTITIONS.sub(lambda match: f"%{ord(match[0]):02X}", text)
 
 
 def partition_value(folder: str) -> str | None:
     """The value, as text, that the last part of a partition folder's path stands for."""
     text = folder.rpartition("=")[2]
-    return None if text == _NULL_PARTITION else unquote(text)
+    return None if text == NULL_PARTITION else unquote(text)

@@ -80,6 +80,22 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return changed_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
+class Latest:
+    """The state of an iterative job. Saving one frees the one before, so a long job needs the space of two."""
+
+    def __init__(self) -> None:
+        self._folder: files.TemporaryFolder | None = None
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute the next state and return a scan of it. Scans of earlier states can no longer be used."""
+        folder = files.TemporaryFolder(rows.sparkSession, _scratch_root(rows.sparkSession), "state")
+        saved = _write_and_scan(rows, folder.path, None)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return saved
+
+
 class Steps:
     """The successive results of an iterative job, all with the same columns."""
 

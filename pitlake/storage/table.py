@@ -8,7 +8,7 @@ up the table::
     <table>/versions/0000000007.json
 
 Readers see only what the newest such file names, so they never meet a partial or failed write. Nothing is
-ever changed in place or deleted.
+changed in place, and a writer removes only folders that it wrote itself.
 """
 
 from __future__ import annotations
@@ -17,12 +17,13 @@ import json
 import threading
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitlake.errors import PartitionError, SchemaMismatch
+from pitlake.operators.columns import quoted
 from pitlake.storage import files
 from pitlake.storage.schema import fit_to_schema
 
@@ -67,16 +68,25 @@ class Table:
 
     Partitioned writes first gather each partition's rows into tasks of even size, which avoids small files
     and splits a hot partition. ``presorted`` skips that shuffle for rows that arrive grouped by partition.
+    ``on_publish`` is called with the table after each successful write.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, *, presorted: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        *,
+        presorted: bool = False,
+        on_publish: Callable[[Table], None] | None = None,
     ) -> None:
         self.spark = spark
         self.path = files.qualified(spark, path)
         self.partition_by = partition_by
         self._presorted = presorted
+        self._on_publish = on_publish
         self._newest: Version | None = None
+        self._own_folders: dict[str, files.OwnFolder] = {}
 
     def latest(self) -> Version | None:
         """The newest published version, or None if the table does not exist."""
@@ -109,9 +119,9 @@ class Table:
         """Whether anything has been published."""
         return self.latest() is not None
 
-    def read(self, version: int | None = None, partitions: Collection[object] | None = None) -> DataFrame:
-        """Scan the table, or some of its partitions. Later writes do not change what the scan returns."""
-        state = self.version(version)
+    def read(self, partitions: Collection[object] | None = None, state: Version | None = None) -> DataFrame:
+        """Scan the table or some of its partitions, as they are now or in the ``state`` that a job began with."""
+        state = state or self.version()
         if partitions and state.partition_by is None:
             raise PartitionError(f"{self.path} is not partitioned")
         return self._scan(state, state.folders_of(partitions))
@@ -126,6 +136,14 @@ class Table:
         if not self.exists():
             self._publish(Version(1, schema.toNullable(), self.partition_by))
 
+    def create_from(self, rows: DataFrame) -> bool:
+        """Publish ``rows`` as the table's first state. Return False, changing nothing, if it has one."""
+        return not self.exists() and self._publish(replace(self._write(rows), number=1))
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows in the tasks that should write them."""
+        return rows if self._presorted or self.partition_by is None else rows.hint("rebalance", self.partition_by)
+
     def overwrite(self, rows: DataFrame, *, replace_schema: bool = False, marks: Marks | None = None) -> None:
         """Replace all rows. Rows that do not fit the stored schema are refused unless ``replace_schema``."""
         self._commit(self._write(rows, fit=not replace_schema), None, marks)
@@ -147,7 +165,8 @@ class Table:
     def rewrite(self, change: Callable[[DataFrame], DataFrame], partitions: Collection[object] | None = None) -> None:
         """Replace the stored rows of some partitions, or all, by ``change(those rows)``.
 
-        Threads take turns. If another application changes the same partitions meanwhile, the change is
+        The result is not shuffled, so rows that stay are written by the task that reads them; pass new ones through
+        ``gathered``. Threads take turns. If another application changes the same partitions meanwhile, the change is
         applied again to its result, so that neither update is lost.
         """
         with _REWRITE_LOCKS.setdefault(self.path, threading.Lock()):
@@ -155,15 +174,22 @@ class Table:
                 base = self.version()
                 scope = partitions if base.partition_by == self.partition_by else None
                 folders = base.folders_of(scope)
-                written = _confined(self._write(change(self._scan(base, folders))), scope)
+                written = _confined(self._write(change(self._scan(base, folders)), gather=False), scope)
                 if self._commit(written, scope, None, expected=folders):
                     return
         raise RuntimeError(f"{self.path} kept changing during {_REWRITE_ATTEMPTS} attempts to rewrite it")
 
-    def restore(self, version: int) -> None:
-        """Publish an earlier version again as the newest."""
-        earlier = self.version(version)
-        self._commit(earlier, None, earlier.marks)
+    def free_superseded(self, spared_states: int = 3) -> None:
+        """Remove the writes of this object that none of the newest states uses. Call it between writes.
+
+        A stream would otherwise leave a copy behind for every increment. A scan stays valid while it is less than
+        ``spared_states`` behind.
+        """
+        newest = self.version().number
+        spared = map(self.version, range(max(newest - spared_states, 0) + 1, newest + 1))
+        in_use = {folder.partition("/")[0] for state in spared for folder in state.folders}
+        for name in self._own_folders.keys() - in_use:
+            self._own_folders.pop(name).remove()
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
@@ -172,24 +198,25 @@ class Table:
         if not folders:
             # Still a file scan, with its metadata columns, but one that the optimizer knows to be empty.
             return self.spark.read.schema(state.schema).parquet(files.literal_path(self._version_path(1))).limit(0)
-        reader = self.spark.read.schema(StructType(list(state.schema)).add(_WRITE_ID, "string"))
         paths = [files.literal_path(f"{self.path}/data/{folder}") for folder in folders]
+        if state.partition_by is None:
+            return self.spark.read.schema(state.schema).parquet(*paths)
+        reader = self.spark.read.schema(StructType(list(state.schema)).add(_WRITE_ID, "string"))
         rows = reader.option("basePath", f"{self.path}/data").parquet(*paths)
-        return rows.selectExpr(*(f"`{name}`" for name in state.schema.names))
+        return rows.selectExpr(*map(quoted, state.schema.names))
 
-    def _write(self, rows: DataFrame, fit: bool = True) -> Version:
+    def _write(self, rows: DataFrame, fit: bool = True, gather: bool = True) -> Version:
         """Write rows to a new folder and describe it as a version that has no number yet."""
         stored = self.latest()
         if stored and fit:
             rows = fit_to_schema(rows, stored.schema)
-        folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        path = f"{self.path}/data/{folder}"
+        folder = files.OwnFolder(self.spark, f"{self.path}/data", f"{_WRITE_ID}=")
+        self._own_folders[folder.name] = folder
         if self.partition_by is None:
-            rows.write.parquet(path)
-            return Version(0, rows.schema.toNullable(), None, [folder])
-        gathered = rows if self._presorted else rows.hint("rebalance", self.partition_by)
-        gathered.write.partitionBy(self.partition_by).parquet(path)
-        folders = [f"{folder}/{name}" for name in files.list_names(self.spark, path)]
+            rows.write.parquet(folder.path)
+            return Version(0, rows.schema.toNullable(), None, [folder.name])
+        (self.gathered(rows) if gather else rows).write.partitionBy(self.partition_by).parquet(folder.path)
+        folders = [f"{folder.name}/{name}" for name in files.list_names(self.spark, folder.path)]
         return Version(0, rows.schema.toNullable(), self.partition_by, folders)
 
     def _commit(
@@ -221,6 +248,8 @@ class Table:
         published = files.publish_text(self.spark, self._version_path(version.number), text)
         if published:
             self._newest = version
+            if self._on_publish:
+                self._on_publish(self)
         return published
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
+import re
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.sources.literal import literal_table
-from pitlake.storage import files
+from pitlake.storage import files, views
 from pitlake.storage.scratch import scratch_folder
 from pitlake.storage.table import Table
 
@@ -18,12 +20,13 @@ LAYERS = ("bronze", "silver", "gold")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder for each layer. The layers may lie on different file systems."""
+    """A folder for each layer, and optionally a schema in Spark's catalog. Layers may lie on different file systems."""
 
     spark: SparkSession
     bronze: str
     silver: str
     gold: str
+    schemas: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str) -> Warehouse:
@@ -35,6 +38,18 @@ class Warehouse:
         """A new, empty warehouse in shared scratch space that lasts as long as the application."""
         return cls.at(spark, scratch_folder(spark, "warehouse"))
 
+    def in_catalog(self, bronze: str = "bronze", silver: str = "silver", gold: str = "gold") -> Warehouse:
+        """The same warehouse, whose tables any Spark code can open as ``<schema>.<table>``.
+
+        Missing schemas are created and stored tables are named now; each later write brings its name up to date.
+        """
+        named = replace(self, schemas=dict(zip(LAYERS, (bronze, silver, gold))))
+        for layer, schema in named.schemas.items():
+            views.create_schema(self.spark, schema, f"{self._folder(layer)}/_catalog")
+        for layer, name in self.names():
+            views.publish_view(named.schemas[layer], name, self.table(layer, name))
+        return named
+
     def create_layers(self) -> None:
         """Create the layers that are missing."""
         for layer in LAYERS:
@@ -42,7 +57,9 @@ class Warehouse:
 
     def table(self, layer: str, name: str, partition_by: str | None = None, *, presorted: bool = False) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, f"{self._folder(layer)}/{name}", partition_by, presorted=presorted)
+        path = f"{self._folder(layer)}/{name}"
+        on_publish = partial(views.publish_view, self.schemas[layer], name) if self.schemas else None
+        return Table(self.spark, path, partition_by, presorted=presorted, on_publish=on_publish)
 
     def read(self, layer: str, name: str) -> DataFrame:
         """Scan a stored table."""
@@ -58,10 +75,17 @@ class Warehouse:
         ]
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
-        """Run SQL in which each stored table is named ``<layer>_<table>``, and ``:name`` is a parameter."""
-        for layer, name in self.names():
-            self.read(layer, name).createOrReplaceTempView(f"`{layer}_{name}`")
-        return self.spark.sql(query, args=parameters or None)
+        """Run a query in which each stored table is named ``<layer>_<table>``, and ``:name`` is a parameter.
+
+        Only the tables that it mentions are opened, and their names hold for this query alone.
+        """
+        mentioned = sorted(set(re.findall(rf"\b({'|'.join(LAYERS)})_(\w+)", query.lower())))
+        tables = {f"{layer}_{name}": self.table(layer, name) for layer, name in mentioned}
+        scans = {name: table.read() for name, table in tables.items() if table.exists()}
+        if scans:
+            body = query.rstrip("; \n").replace("{", "{{").replace("}", "}}")
+            query = "WITH " + ", ".join(f"`{name}` AS (SELECT * FROM {{{name}}})" for name in scans) + f" ({body}\n)"
+        return self.spark.sql(query, args=parameters or None, **scans)
 
     def row_counts(self) -> DataFrame:
         """``layer``, ``table_name`` and ``row_count`` of every stored table as it stands now."""

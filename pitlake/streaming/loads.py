@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,11 +15,11 @@ from pitlake.operators.joins import enrich
 from pitlake.operators.merge import merge_into
 from pitlake.plans.bronze import bronze_table
 from pitlake.plans.gold import region_lookup, with_outcome_flags, with_region
-from pitlake.plans.silver import silver_table, touched_partitions
+from pitlake.plans.silver import silver_table
 from pitlake.racing import CONSTRUCTORS, ENTRY_KEY, OUTCOME, RESULTS
 from pitlake.sources.archive import Archive
 from pitlake.sources.literal import empty_table
-from pitlake.storage.scratch import materialize
+from pitlake.storage.scratch import materialize, materialized
 from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 from pitlake.streaming.replay import Replay
@@ -34,8 +37,9 @@ def merge_increment(rows: DataFrame, table: Table, spec: TableSpec) -> None:
     spec = spec.keyed()
     raw = {f"raw_{name}": F.col(quoted(name)) for name in spec.precedence if name in spec.altered}
     guard = [f"raw_{name}" if name in spec.altered else spec.silver_name(name) for name in spec.precedence]
-    incoming = standardize(survivors(rows, spec).withColumns(raw), spec)
-    merge_into(table, incoming, spec.key, guard, partitions=touched_partitions(rows, spec))
+    with materialized(standardize(survivors(rows, spec).withColumns(raw), spec)) as incoming:
+        merge_into(table, incoming, spec.key, guard)
+    table.free_superseded()
 
 
 def keep_current(rows: DataFrame, table: Table, spec: TableSpec) -> DataStreamWriter:
@@ -45,12 +49,19 @@ def keep_current(rows: DataFrame, table: Table, spec: TableSpec) -> DataStreamWr
 
 
 def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, once, in the increment that first brings it. Needs the ``update`` output mode.
+    """Each distinct row of a stream of flat rows, once, in the increment that first brings it.
 
-    In a stream, ``dropDuplicates`` sends every copy of a row to one task. An aggregate combines them first.
+    In a stream, ``dropDuplicates`` sends every copy of a row to one task, so each task first combines its own.
     """
-    sightings = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
-    return sightings.agg((F.min("_seen") == F.max("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    # The stream's state compares bytes, in which the two zeros, and NaNs of different origin, would differ.
+    floats = {name: kind for name, kind in rows.dtypes if kind in ("float", "double")}
+    canonical = {name: F.expr(f"nanvl({quoted(name)} + {kind}(0), {kind}('NaN'))") for name, kind in floats.items()}
+    return rows.withColumns(canonical).mapInArrow(combine, rows.schema.toNullable()).dropDuplicates()
 
 
 def feed_outcomes(results: DataFrame, constructors: DataFrame, table: Table) -> DataStreamWriter:
@@ -62,7 +73,7 @@ def feed_outcomes(results: DataFrame, constructors: DataFrame, table: Table) ->
         flagged = with_outcome_flags(new)
         return enrich(flagged, attributes, "constructor_id").select(*flagged.columns, *attributes.columns[1:])
 
-    return appending(first_sightings(outcomes), table, "update", finish)
+    return appending(first_sightings(outcomes), table, finish)
 
 
 def stream_bronze_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def for_each_increment(rows: DataFrame, mode: str, write: Callable[[DataFrame, i
 
 
 def appending(
-    rows: DataFrame, table: Table, mode: str = "append", finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rows: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> DataStreamWriter:
     """Append ``finish`` of each increment. Its number is published with it, so it is never added twice."""
     table.create(finish(rows).schema)
@@ -69,13 +69,18 @@ def appending(
             # The rows are stored already, but they must still be computed for the stream's state to advance.
             increment.write.format("noop").mode("append").save()
 
-    return for_each_increment(rows, mode, append)
+    return for_each_increment(rows, "append", append)
 
 
 def overwriting(totals: DataFrame, table: Table) -> DataStreamWriter:
     """Store the whole of an aggregate with few groups after each increment."""
     table.create(totals.schema)
-    return for_each_increment(totals, "complete", lambda increment, _: table.overwrite(increment))
+
+    def overwrite(increment: DataFrame, _: int) -> None:
+        table.overwrite(increment)
+        table.free_superseded()
+
+    return for_each_increment(totals, "complete", overwrite)
 
 
 def upserting(rows: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWriter:
@@ -85,5 +90,6 @@ def upserting(rows: DataFrame, table: Table, key: Sequence[str]) -> DataStreamWr
     def merge(increment: DataFrame, _: int) -> None:
         with materialized(increment) as changed:
             merge_into(table, changed, key)
+        table.free_superseded()
 
     return for_each_increment(rows, "update", merge)

@@ -40,6 +40,7 @@ def track_constructor_points(results: DataFrame, counted: Table, totals: Table)
     def update(increment: DataFrame, _: int | None = None) -> None:
         merge_increment(increment.select(*RACE_SCORES.source.columns), counted, RACE_SCORES)
         refresh_derived(totals, {"counted": counted}, add_up)
+        totals.free_superseded()
 
     update(empty_table(totals.spark, results.schema))
     return results.writeStream.foreachBatch(update)

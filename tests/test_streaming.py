@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 import os
+from pathlib import Path
 
 import pytest
 
 from pitlake.racing import CIRCUITS, RESULTS, SPRINTS
 from pitlake.sources.literal import literal_table
 from pitlake.streaming import loads, sinks, totals
-from tests.archives import result
+from tests.archives import NOT_ONE_OBJECT, result
 from tests.support import assert_rows, land
 
 
@@ -105,11 +106,28 @@ def test_a_file_with_an_old_time_is_still_taken_in(rig, warehouse):
     assert_rows(table.read().select("circuitId", "batch_id"), [("new", "b1"), ("old", "01")])
 
 
-def test_a_mistyped_record_stops_the_stream_and_stores_nothing(spark, rig, warehouse):
-    table = warehouse.table("bronze", "results", "batch_id")
-    # The second record is mistyped on purpose, for the test.
-    rig.deliver(RESULTS.source, '{"grid":1}\n{"grid":"pole"}')
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        rig.drain(sinks.appending(rig.landing.stream(RESULTS.source), table))
+# All these files are corrupted on purpose, for the test.
+@pytest.mark.parametrize(
+    ("source", "text"),
+    [
+        *((RESULTS.source, text) for text in ('{"grid":1}\n{"grid":"pole"}', *NOT_ONE_OBJECT)),
+        (CIRCUITS.source, ",".join(CIRCUITS.source.fields) + '\na,,,,,,"open\nb,,,,,,\n'),
+    ],
+)
+def test_a_bad_record_stops_the_stream_and_stores_nothing(spark, rig, warehouse, source, text):
+    table = warehouse.table("bronze", source.name, "batch_id")
+    rig.deliver(source, text)
+    with pytest.raises(Exception, match="malformed or mistyped"):
+        rig.drain(sinks.appending(rig.landing.stream(source), table))
     assert table.read().isEmpty()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_long_stream_does_not_keep_a_copy_for_each_increment(rig, warehouse):
+    table = warehouse.table("silver", "results", "season")
+    for laps in range(20):
+        rig.deliver_result(RESULTS.source, "b1", laps=laps)
+    rig.drain(loads.keep_current(rig.landing.stream(RESULTS.source, files_per_increment=1), table, RESULTS))
+    assert_rows(table.read().select("completed_laps"), [(19,)])
+    assert table.version().number == 21
+    assert len(list(Path(warehouse.silver, "results", "data").iterdir())) == 3

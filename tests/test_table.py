@@ -10,12 +10,11 @@ from urllib.parse import urlparse
 import pytest
 
 from pitlake.errors import PartitionError, SchemaMismatch
-from pitlake.plans.history import version_difference
 from pitlake.storage import files
 from pitlake.storage.derived import refresh_derived
-from pitlake.storage.scratch import materialize, materialized, scratch_folder
+from pitlake.storage.scratch import Latest, materialize, materialized, scratch_folder
 from pitlake.storage.table import Table
-from pitlake.storage.upkeep import compact, unused_folders
+from pitlake.storage.warehouse import Warehouse
 from tests.support import assert_rows
 
 FAILING = "if(n = 2, int(raise_error('disk on fire')), n) AS n"
@@ -101,15 +100,12 @@ def test_a_misfit_is_refused_by_name(spark, table, columns, message):
     assert table.version().number == 1
 
 
-def test_old_versions_stay_readable_and_can_be_restored(spark, table, rows):
+def test_an_open_scan_is_not_disturbed_by_a_write(spark, table, rows):
     table.overwrite(rows(("a", 1)))
     opened_before = table.read()
     table.overwrite(spark.sql("SELECT 'b' part, 'text' n"), replace_schema=True)
     assert_rows(table.read(), [("b", "text")])
     assert_rows(opened_before, [("a", 1)])
-    assert_rows(table.read(version=1), [("a", 1)])
-    table.restore(1)
-    assert_rows(Table(spark, table.path).read(), [("a", 1)])
 
 
 def test_concurrent_writers_lose_nothing(spark, table, rows):
@@ -169,25 +165,44 @@ def test_a_slow_refresh_does_not_undo_a_newer_one(spark, table, rows, tmp_path):
     assert_rows(Table(spark, str(tmp_path / "copy")).read(), [("a", 2)])
 
 
-@pytest.mark.parametrize(("partition_by", "folders"), [("part", 2), (None, 1)])
-def test_compaction_keeps_rows_and_progress(spark, tmp_path, rows, partition_by, folders):
-    table, values = Table(spark, str(tmp_path), partition_by), [("a", 1), ("a", 1), ("b", 2)]
-    for number, value in enumerate(values):
-        table.append(rows(value), marks={"stream": number})
-    compact(table)
-    assert_rows(table.read(), values)
-    assert (len(table.version().folders), table.version().marks) == (folders, {"stream": 2})
-    assert version_difference(table, 3).isEmpty()
-    assert_rows(version_difference(table, 3, 1), [("a", 1, -1), ("b", 2, -1)])
-
-
-def test_only_folders_that_no_kept_version_needs_are_unused(table, rows):
-    table.overwrite(rows(("a", 0)))
+def test_a_writer_frees_only_its_own_superseded_writes(spark, table, rows):
+    Table(spark, table.path, "part").overwrite(rows(("a", 0)))
     table.overwrite(rows(("a", 1), ("b", 2)))
-    table.replace_partitions(rows(("a", 3)), ["a"])
-    first, second = (f"{table.path}/data/{table.version(number).folders[0]}" for number in (1, 2))
-    assert unused_folders(table, keep_versions=5) == []
-    assert set(unused_folders(table)) == {first.removesuffix("/part=a"), second}
+    for n in (3, 4):
+        table.replace_partitions(rows(("a", n)), ["a"])
+    writes = [table.version(number).folders[-1].partition("/")[0] for number in (1, 2, 3, 4)]
+    table.free_superseded(spared_states=1)
+    assert files.list_names(spark, f"{table.path}/data") == sorted(set(writes) - {writes[2]})
+    assert_rows(table.read(), [("a", 4), ("b", 2)])
+
+
+def test_a_catalog_name_shows_another_session_only_the_current_rows(spark, tmp_path, rows):
+    warehouse = Warehouse.at(spark, str(tmp_path / "it's [here]")).in_catalog("raw", "clean", "gold")
+    table, reader = warehouse.table("gold", "numbers", "part"), spark.newSession()
+    awkward = [("01", 1), ("1", 2), (None, 3), ("x/y %2F*+,}='é", 4)]
+    table.create(rows().schema)
+    assert reader.table("gold.numbers").isEmpty()
+    table.overwrite(rows(*awkward))
+    assert_rows(reader.table("gold.numbers"), awkward)
+    table.replace_partitions(rows(("01", 5)), ["01", "1"])
+    with pytest.raises(Exception, match="disk on fire"):
+        table.overwrite(rows(("a", 1), ("a", 2)).selectExpr("part", FAILING))
+    assert_rows(reader.sql("SELECT * FROM gold.numbers"), [("01", 5), *awkward[2:]])
+    warehouse.table("gold", "numbers").overwrite(spark.sql("SELECT 'text' AS `a b`"), replace_schema=True)
+    assert_rows(reader.sql("SELECT `a b` FROM gold.numbers"), [("text",)])
+
+
+def test_two_warehouses_do_not_share_names(spark, tmp_path, rows):
+    first, second = (Warehouse.at(spark, str(tmp_path / name)) for name in "ab")
+    for n, warehouse in enumerate((first, second)):
+        warehouse.table("gold", "numbers").overwrite(rows(("a", n), ("{b}", n)))
+    query = "WITH own AS (SELECT * FROM GOLD_numbers) SELECT n FROM own WHERE part IN (:part, '{c}') ORDER BY n;"
+    results = [warehouse.sql(query, part="{b}") for warehouse in (first, second)]
+    assert [result.collect() for result in results] == [[(0,)], [(1,)]]
+    assert not spark.catalog.tableExists("gold_numbers")
+    first.in_catalog("a_bronze", "a_silver", "a_gold")
+    second.in_catalog("b_bronze", "b_silver", "b_gold")
+    assert_rows(spark.sql("SELECT max(n) FROM a_gold.numbers UNION ALL SELECT min(n) FROM b_gold.numbers"), [(0,), (1,)])
 
 
 def test_intermediates_lie_in_the_shared_checkpoint_folder(spark, rows):
@@ -200,6 +215,9 @@ def test_intermediates_lie_in_the_shared_checkpoint_folder(spark, rows):
     with materialized(kept) as copy:
         assert_rows(copy, [("a", 1)])
     assert location(kept).exists() and not location(copy).exists()
+    state = Latest()
+    earlier = state.save(kept)
+    assert location(state.save(earlier)).exists() and not location(earlier).exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
