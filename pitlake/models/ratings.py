@@ -1,58 +1,100 @@
-"""Elo ratings from duels between teammates, who drive the same car."""
+"""Elo ratings from duels between teammates, who drive the same car.
+
+The duels of an ordinary line-up are listed. Those of a crowded one never are: a driver's score there follows from how
+many took each place, and the expected score from how many have each rating.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.analytics.teammates import teammate_pairs
+from pitlake.analytics.teammates import LINE_UP
+from pitlake.operators.graph import SMALL_CLIQUE
+from pitlake.operators.joins import enrich
 from pitlake.operators.merge import partition_values
-from pitlake.racing import RESULTS
+from pitlake.operators.pairs import tiled_join
+from pitlake.operators.sequences import Ordering
+from pitlake.racing import ENTRY_KEY, RESULTS
 from pitlake.sources.archive import Archive
 from pitlake.sources.literal import literal_table
-from pitlake.storage.scratch import Steps, materialize
+from pitlake.storage.scratch import Steps, intermediates, materialize, save_and_measure
 
 _RATINGS = "season int, driver_id string, duels bigint, rating_before double, rating_after double"
 
 
-def season_duels(results: DataFrame) -> DataFrame:
-    """Per season and two teammates ``a`` and ``b``: the ``duels`` in which both were placed, and the ``score`` of a."""
-    score = "(1 + sign(double(b.final_position) - a.final_position)) / 2 AS score"
-    return (
-        teammate_pairs(results.where("final_position IS NOT NULL"), "final_position")
-        .selectExpr("season", "a.driver_id AS a", "b.driver_id AS b", score)
-        .groupBy("season", "a", "b")
-        .agg(F.count("*").alias("duels"), F.sum("score").alias("score"))
-    )
+def season_duels(entries: DataFrame) -> DataFrame:
+    """Per season and two teammates ``a`` and ``b`` among placed ``entries``: their ``duels``, and the ``score`` of a."""
+    a, b = (entries.selectExpr(*LINE_UP, f"driver_id AS {side}", f"final_position AS place_{side}") for side in "ab")
+    score = F.expr("sum((1 + sign(double(place_b) - place_a)) / 2) AS score")
+    return a.join(b, list(LINE_UP)).where("a < b").groupBy("season", "a", "b").agg(F.count("*").alias("duels"), score)
+
+
+def crowd_scores(entries: DataFrame) -> DataFrame:
+    """Placed ``entries`` that have their line-up's ``size``, each with its ``score`` against the rest of it."""
+    places = entries.groupBy(*LINE_UP, "final_position").agg(F.count("*").alias("tied"))
+    ranks = Ordering(LINE_UP, ["final_position"], ["final_position DIV 4096"]).running_sum(places, "tied", "up_to")
+    ranked = enrich(entries, ranks, [*LINE_UP, "final_position"])
+    return ranked.selectExpr(*ENTRY_KEY, "size", "size - up_to + (tied - 1) / 2 AS score")
 
 
-def rate_drivers(results: DataFrame, start: float = 1500.0, k_factor: float = 16.0) -> DataFrame:
+def rate_drivers(
+    results: DataFrame, start: float = 1500.0, k_factor: float = 16.0, small_line_up: int = SMALL_CLIQUE
+) -> DataFrame:
     """Each driver's rating before and after every season in which they had a duel.
 
     All duels of a season use the ratings at its start, so a season is one distributed step.
     """
-    spark = results.sparkSession
-    duels = materialize(season_duels(results), partition_by="season")
-    ratings = literal_table(spark, [], _RATINGS)
-    seasons, steps = sorted(partition_values(duels, "season")), Steps(spark)
-    for season in seasons:
-        ratings = steps.save(_play_season(ratings, duels.where(F.col("season") == season), season, start, k_factor))
+    spark, placed = results.sparkSession, results.where("final_position IS NOT NULL")
+    ratings, steps = literal_table(spark, [], _RATINGS), Steps(spark)
+    with intermediates(spark) as save:
+        entries = save(placed.select(*ENTRY_KEY, "final_position"))
+        crowds = entries.groupBy(*LINE_UP).agg(F.count("*").alias("size")).where(F.col("size") > small_line_up)
+        crowds, (crowded_seasons,) = save_and_measure(crowds, "collect_set(season)", save=save)
+        duels = materialize(season_duels(entries.join(crowds, list(LINE_UP), "anti")), partition_by="season")
+        crowded = save(crowd_scores(entries.join(crowds, list(LINE_UP)))) if crowded_seasons else None
+        seasons = sorted({*partition_values(duels, "season"), *crowded_seasons})
+        for season in seasons:
+            now = F.col("season") == season
+            surprises = _duel_surprises(duels.where(now), ratings, start)
+            if season in crowded_seasons:
+                rated = save(_rated(crowded.where(now), ratings, "driver_id", "rating", start))
+                levels = save(rated.groupBy(*LINE_UP, "rating").agg(F.count("*").alias("drivers")))
+                surprises = surprises.union(_crowd_surprises(rated, levels))
+            ratings = steps.save(_next_ratings(ratings, surprises, season, k_factor))
     return steps.all().where("duels > 0") if seasons else ratings
 
 
-def _play_season(ratings: DataFrame, duels: DataFrame, season: int, start: float, k_factor: float) -> DataFrame:
-    """Everyone's rating after one more season. Idle drivers stay, with no duels."""
-    rated = duels
+def _rated(rows: DataFrame, ratings: DataFrame, driver: str, rating: str, start: float) -> DataFrame:
+    current = ratings.selectExpr(f"driver_id AS {driver}", f"rating_after AS {rating}")
+    return rows.join(current, driver, "left").fillna(start, [rating])
+
+
+def _duel_surprises(duels: DataFrame, ratings: DataFrame, start: float) -> DataFrame:
+    """For both sides of each pair: the driver, their rating, their score above expectation, and the duels."""
     for side in "ab":
-        rated = rated.join(ratings.selectExpr(f"driver_id AS {side}", f"rating_after AS rating_{side}"), side, "left")
-    surprises = rated.fillna(start, ["rating_a", "rating_b"]).selectExpr(
-        "*", "score - duels / (1 + pow(10, (rating_b - rating_a) / 400)) AS surprise"
-    )
-    sides = surprises.selectExpr(
+        duels = _rated(duels, ratings, side, f"rating_{side}", start)
+    surprises = duels.selectExpr("*", "score - duels / (1 + pow(10, (rating_b - rating_a) / 400)) AS surprise")
+    return surprises.selectExpr(
         "stack(2, a, rating_a, surprise, b, rating_b, -surprise) AS (driver_id, rating, surprise)", "duels"
     )
+
+
+def _crowd_surprises(rated: DataFrame, levels: DataFrame) -> DataFrame:
+    """The same for crowded line-ups. The half point that a driver expects against themselves is taken off."""
+    others = levels.withColumnRenamed("rating", "other")
+    expected = (
+        tiled_join(levels.drop("drivers"), others, LINE_UP)
+        .groupBy(*LINE_UP, "rating")
+        .agg(F.expr("sum(drivers / (1 + pow(10, (other - rating) / 400))) - 0.5 AS expected"))
+    )
+    return enrich(rated, expected, [*LINE_UP, "rating"]).selectExpr("driver_id", "rating", "score - expected", "size - 1")
+
+
+def _next_ratings(ratings: DataFrame, surprises: DataFrame, season: int, k_factor: float) -> DataFrame:
+    """Everyone's rating after one more season. Idle drivers stay, with no duels."""
     totals = (
-        sides.union(ratings.selectExpr("driver_id", "rating_after", "0D", "0L"))
+        surprises.union(ratings.selectExpr("driver_id", "rating_after", "0D", "0L"))
         .groupBy("driver_id")
         .agg(*map(F.expr, ("sum(duels) AS duels", "max(rating) AS rating_before", "sum(surprise) AS surprise")))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.columns import is_complete, nested_paths, quoted, require_keys
 from pitlake.operators.conform import Dedup, TableSpec
-from pitlake.operators.joins import probably_repeated
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -29,15 +28,17 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def repeated_keys(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Keys with several rows: their ``row_count``, distinct ``batches`` and distinct ``versions`` of ``values``.
 
-    Null counts as a key value and equals null.
+    Null counts as a key value and equals null. Rows are read once, and only their first shuffle carries the values.
     """
+    versions = rows.groupBy(*key, *values).agg(F.count("*").alias("_rows"), F.collect_set("batch_id").alias("_batches"))
     return (
-        probably_repeated(rows, key)
+        versions.select(*key, "_rows", F.posexplode_outer("_batches").alias("_place", "batch_id"))
+        .withColumn("_first", F.expr("coalesce(_place, 0) = 0"))
         .groupBy(*key)
         .agg(
-            F.count("*").alias("row_count"),
+            F.expr("sum(if(_first, _rows, 0)) AS row_count"),
             F.count_distinct("batch_id").alias("batches"),
-            F.count_distinct(F.struct(*values)).alias("versions"),
+            F.count_if("_first").alias("versions"),
         )
         .where("row_count > 1")
     )

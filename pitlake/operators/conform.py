@@ -140,6 +140,8 @@ def survivors(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     lineage = [name for name in LINEAGE if name in rows.columns]
     if spec.dedup is Dedup.KEY:
         return keep_greatest(rows, spec.sort_key, [*spec.precedence, *lineage])
+    if not lineage:
+        return rows.drop(*spec.drop).distinct()
     # A large delivered file is stored in several parts, so lineage must not tell equal rows apart.
     compared = [*spec.sort_key, *(name for name in source.columns if name not in (*source.key, *spec.drop))]
     return keep_greatest(rows.drop(*spec.drop), compared, lineage)

@@ -12,9 +12,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.operators.components import component_roots
 from pitlake.operators.joins import enrich
 from pitlake.operators.pairs import tiled_join
-from pitlake.storage.scratch import Steps, materialize, save_and_measure
+from pitlake.storage.scratch import Latest, Steps, materialize, save_and_measure
+
+SMALL_CLIQUE = 16
+MEMBERS_PER_SALT = 1024
+_HOPS_BETWEEN_PRUNINGS = 4
 
 
 def memberships(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
@@ -40,77 +45,83 @@ def memberships(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame
     return materialize(small.select(*columns).union(large.select(*columns).distinct()))
 
 
-def neighbour_counts(cliques: DataFrame) -> DataFrame:
+def crowd_classes(cliques: DataFrame, small_clique: int = SMALL_CLIQUE) -> tuple[DataFrame, DataFrame]:
+    """Group the members of large cliques into classes that belong to exactly the same ones.
+
+    Returns each such ``member`` with its ``class``; and each ``class`` with every ``other_class`` that it shares a
+    large clique with, itself included, and that one's number of ``members``.
+    """
+    large = cliques.where(F.col("size") > small_clique)
+    digest = F.struct(*(F.bit_xor(F.xxhash64("clique", F.lit(half))).alias(half) for half in ("high", "low")))
+    classed = materialize(large.groupBy("member").agg(digest.alias("class")))
+    classes = classed.groupBy("class").agg(F.min("member").alias("member"), F.count("*").alias("members"))
+    seats = materialize(enrich(large, classes, "member", "inner").select("clique", "class", "members"))
+    meetings = tiled_join(seats.drop("members"), seats.withColumnRenamed("class", "other_class"), ["clique"])
+    return classed, meetings.drop("clique").distinct()
+
+
+def neighbour_counts(cliques: DataFrame, small_clique: int = SMALL_CLIQUE) -> DataFrame:
     """Each ``member`` and its number of distinct ``neighbours``.
 
-    A member's largest clique is counted by its size. Only the people it meets elsewhere are listed, so one huge
-    clique costs no more than its number of members.
+    Only the pairs of small cliques are listed. Those met in large ones are counted once for each distinct set of
+    large cliques, so crowds cost no more than their members however often they meet.
     """
-    homes = cliques.groupBy("member").agg(F.max_by("clique", "size").alias("home"), F.max("size").alias("home_size"))
-    homes = materialize(homes)
-    visits = cliques.join(homes, "member").where("clique != home").select("clique", "member", "home")
-    met_elsewhere = (
-        tiled_join(visits, cliques.selectExpr("clique", "member AS other"), ["clique"])
-        .where("member != other")
-        .select("member", "home", "other")
-        .distinct()
-        .join(cliques.selectExpr("clique AS home", "member AS other"), ["home", "other"], "left_anti")
-    )
-    counts = homes.selectExpr("member", "home_size - 1 AS met").union(met_elsewhere.selectExpr("member", "1"))
-    return counts.groupBy("member").agg(F.sum("met").alias("neighbours"))
+    small = cliques.where(F.col("size") <= small_clique).select("clique", "member")
+    # Everyone also meets themselves, which is taken off at the end.
+    pairs = small.join(small.toDF("clique", "other"), "clique").select("member", "other").distinct()
+    if cliques.where(F.col("size") > small_clique).isEmpty():
+        met = pairs.selectExpr("member", "1L AS met")
+    else:
+        classed, meetings = crowd_classes(cliques, small_clique)
+        meetings = materialize(meetings)
+        pairs = enrich(enrich(pairs, classed, "member"), classed.toDF("other", "other_class"), "other")
+        elsewhere = enrich(pairs, meetings, ["class", "other_class"], "anti").selectExpr("member", "1L AS met")
+        reach = meetings.groupBy("class").agg(F.sum("members").alias("met"))
+        met = elsewhere.union(enrich(classed, reach, "class").select("member", "met"))
+    return met.groupBy("member").agg((F.sum("met") - 1).alias("neighbours"))
 
 
 def connected_components(cliques: DataFrame) -> DataFrame:
-    """Each ``member`` with its ``component``, named after its smallest member, and the ``component_size``.
+    """Each ``member`` with its ``component``, named after its smallest member, and the ``component_size``."""
+    roots = component_roots(cliques.select("head", "member")).toDF("member", "root")
+    labels = cliques.select("member").distinct().join(roots, "member", "left")
+    labels = materialize(labels.withColumn("root", F.coalesce("root", "member")))
+    components = labels.groupBy("root").agg(F.min("member").alias("component"), F.count("*").alias("component_size"))
+    return enrich(labels, materialize(components), "root").drop("root")
 
-    This is randomised contraction (Boegeholz, Brand and Todor, ICDE 2020). In each step every vertex merges into
-    the neighbour with the smallest hash. The graph shrinks by a constant factor whatever its shape, so even a
-    long chain needs only a logarithmic number of steps.
-    """
-    links, (remaining,) = save_and_measure(
-        cliques.where("head != member").selectExpr("head AS a", "member AS b"), "count(*)"
+
+def salted(cliques: DataFrame, members_per_salt: int = MEMBERS_PER_SALT) -> DataFrame:
+    """The memberships that link anyone, each with its clique's number of ``salts`` and its own ``salt``."""
+    return (
+        cliques.where("size > 1")
+        .select("clique", "member", F.ceil(F.col("size") / members_per_salt).alias("salts"))
+        .withColumn("salt", F.pmod(F.xxhash64("member"), "salts"))
     )
-    merges = []
-    while remaining:
-        leaders = _choose_leaders(links, seed=f"step {len(merges)}")
-        merges.append(leaders)
-        for end in "ab":
-            links = enrich(links, leaders.toDF(end, f"leader_{end}"), end)
-        between_leaders = links.selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
-        links, (remaining,) = save_and_measure(between_leaders.where("a != b").distinct(), "count(*)")
-    everyone = cliques.selectExpr("member AS vertex").distinct().selectExpr("vertex", "vertex AS leader")
-    # Starting from the last and smallest step keeps all joins but the final ones small.
-    *earlier, labels = [everyone, *merges]
-    for step in reversed(earlier):
-        labels = enrich(step, labels.toDF("leader", "root"), "leader")
-        labels = labels.selectExpr("vertex", "coalesce(root, leader) AS leader")
-    labels = materialize(labels.toDF("member", "root"))
-    components = labels.groupBy("root").agg(F.min("member").alias("component"), F.count("*").alias("component_size"))
-    return enrich(labels, components, "root").drop("root")
 
 
-def _choose_leaders(links: DataFrame, seed: str) -> DataFrame:
-    """Each vertex's ``leader``: among itself and its neighbours, the one with the smallest hash."""
-    a, b = (f"struct(xxhash64({end}, '{seed}') AS lot, {end} AS vertex)" for end in "ab")
-    candidates = links.selectExpr("explode(array(a, b)) AS vertex", f"least({a}, {b}) AS best")
-    return candidates.groupBy("vertex").agg(F.min("best")["vertex"].alias("leader"))
+def visits(seats: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The ``salted`` memberships of each clique that the ``frontier`` enters, with the smallest ``seed`` that does."""
+    entered = seats.join(frontier, "member").groupBy("clique", "salts").agg(F.min("seed").alias("seed"))
+    return seats.join(entered.selectExpr("clique", "seed", "explode(sequence(0L, salts - 1)) AS salt"), ["clique", "salt"])
 
 
 def nearest_seeds(cliques: DataFrame, seeds: DataFrame) -> DataFrame:
     """Each ``member`` that can be reached from the one-column ``seeds``, its ``hops`` and its nearest ``seed``.
 
     A breadth-first search from all seeds at once, until nobody new is reached. Ties go to the smallest seed.
+    Every few hops the memberships of those whose cliques have all been entered are dropped.
     """
-    joined = cliques.where("size > 1").select("clique", "member")
-    levels = Steps(cliques.sparkSession)
+    seats, unspent, levels = salted(cliques), Latest(), Steps(cliques.sparkSession)
     frontier = levels.save(seeds.toDF("member").distinct().selectExpr("member", "member AS seed", "0 AS hops"))
     # Links go both ways, so a neighbour that was reached before lies in one of the last two levels.
     behind = frontier
     for hops in count(1):
-        entered = joined.join(frontier, "member").groupBy("clique").agg(F.min("seed").alias("seed"))
-        reached = enrich(joined, entered, "clique", "inner").groupBy("member").agg(F.min("seed").alias("seed"))
+        spent = levels.all() if hops % _HOPS_BETWEEN_PRUNINGS == 0 else None
+        reached = visits(seats, frontier).groupBy("member").agg(F.min("seed").alias("seed"))
         unseen = reached.join(behind, "member", "left_anti").withColumn("hops", F.lit(hops))
         level, (found,) = save_and_measure(unseen, "count(*)", save=levels.save)
         if not found:
             return levels.all()
+        if spent is not None:
+            seats = unspent.save(seats.join(spent, "member", "left_anti"))
         frontier, behind = level, level.union(frontier)

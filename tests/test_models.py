@@ -16,7 +16,7 @@ from tests.support import assert_rows, current_results, tuples
 RATES = "driver_id string, podium_rate double, scoring_rate double, unclassified_rate double"
 
 
-def test_elo_ratings_match_playing_every_duel(spark, data_dir):
+def ratings_from_every_duel(data_dir):
     line_ups = defaultdict(lambda: defaultdict(list))
     for row in current_results(data_dir):
         if row["position"] is not None:
@@ -31,7 +31,23 @@ def test_elo_ratings_match_playing_every_duel(spark, data_dir):
         for driver, values in surprises.items():
             expected.append((season, driver, len(values), rating[driver], rating[driver] + 16 * sum(values)))
             rating[driver] = expected[-1][-1]
-    assert_rows(ratings.driver_elo_ratings(spark, data_dir), expected)
+    return expected
+
+
+def test_elo_ratings_match_playing_every_duel(spark, data_dir):
+    assert_rows(ratings.driver_elo_ratings(spark, data_dir), ratings_from_every_duel(data_dir))
+
+
+def test_elo_ratings_of_crowded_line_ups_match_playing_every_duel(spark, tmp_path):
+    rng = np.random.default_rng(6)
+    rows = [
+        result(f"d{driver}", season=season, round=race, position=int(rng.choice([-5000, 1, 2, 3, 9000])))
+        for season in (2023, 2024)
+        for race, size in enumerate((60, 40, 2, 3, 1))
+        for driver in rng.choice(80, size, replace=False)
+    ]
+    data_dir = write_archive(tmp_path, raw_results=rows)
+    assert_rows(ratings.driver_elo_ratings(spark, data_dir), ratings_from_every_duel(data_dir))
 
 
 def test_no_single_effect_can_be_improved(spark, data_dir):

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from pitlake.analytics.teammates import teammate_separation
 from pitlake.operators import graph, pairs
+from pitlake.operators.components import component_roots
 from pitlake.operators.merge import upsert
 from pitlake.operators.sequences import Ordering, rank_by_score
 from pitlake.sources.literal import literal_table
-from tests.support import assert_rows, current_results
+from tests.support import assert_rows, current_results, tuples
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 series = st.dictionaries(st.tuples(st.sampled_from("ab"), st.integers(-20, 20)), st.integers(-2, 2), min_size=5)
@@ -148,6 +149,7 @@ def test_components_and_degrees_of_chains_hubs_and_overlapping_crowds(spark):
     listed += [(f"spoke{number}", member) for number in range(60) for member in ("hub", f"s{number}")]
     listed += [("crowd", f"m{number}") for number in range(400)]
     listed += [("throng", f"m{number}") for number in range(390, 700)]
+    listed += [("inside", "m1"), ("inside", "m2"), ("across", "m3"), ("across", "m600"), ("across", "hub")]
     listed += [(f"g{rng.randrange(40)}", f"r{rng.randrange(70)}") for _ in range(90)] + [("solo", "alone")] * 2
     neighbours = neighbours_in(listed)
     components = {}
@@ -160,6 +162,19 @@ def test_components_and_degrees_of_chains_hubs_and_overlapping_crowds(spark):
     assert_rows(graph.neighbour_counts(cliques), [(member, len(others)) for member, others in neighbours.items()])
 
 
+def test_contraction_gives_the_same_components_as_one_task(spark):
+    rng = random.Random(4)
+    links = [(number, number + 1) for number in range(200)] + [(300, 300), (301, None)]
+    links += [(rng.randrange(400, 900), rng.randrange(400, 900)) for _ in range(220)] + [(-1, -n) for n in range(2, 150)]
+    neighbours = neighbours_in((link, end) for link in links for end in link if None not in link and link[0] != link[1])
+    expected = {frozenset(distances_from(vertex, neighbours)) for vertex in neighbours}
+    for links_per_task in (100, 1000):
+        groups = defaultdict(set)
+        for vertex, root in tuples(component_roots(literal_table(spark, links, "a int, b int"), links_per_task)):
+            groups[root].add(vertex)
+        assert set(map(frozenset, groups.values())) == expected
+
+
 def test_the_nearest_seed_is_the_smallest_among_ties(spark):
     listed = [(f"link{number}", f"c{number + step:02d}") for number in range(18) for step in (0, 1)]
     listed += [("trio", "c03"), ("trio", "x"), ("trio", "y"), ("far", "z")]

@@ -8,18 +8,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlake.analytics import constructors, outcomes, standings
+from pitlake.models import ratings
+from pitlake.operators import graph
 from pitlake.operators.dedup import keep_greatest
 from pitlake.operators.joins import enrich, probably_repeated
 from pitlake.operators.lineage import filter_batches
+from pitlake.operators.merge import upsert
 from pitlake.operators.pairs import pairs_sharing
 from pitlake.plans import gold
 from pitlake.plans.bronze import load_snapshot
-from pitlake.plans.silver import rebuild_silver
+from pitlake.plans.history import restored_rows
+from pitlake.plans.silver import merge_batches, rebuild_silver
+from pitlake.quality.keys import check_unique
 from pitlake.racing import RESULTS, SESSION_TYPES
 from pitlake.session import changed_settings
 from pitlake.sources.archive import Archive
 from pitlake.sources.screening import classify_lines
-from tests.support import final_plan, tuples
+from pitlake.storage.scratch import materialize
+from pitlake.storage.table import Table
+from tests.support import assert_rows, final_plan, tuples
 
 # Thresholds scaled down so that a few thousand rows behave like tables too large to broadcast.
 LIKE_A_CLUSTER = {
@@ -120,3 +127,91 @@ def test_the_lookup_is_broadcast_only_while_it_is_small(spark, small_dir):
 def test_reports_force_no_broadcast_single_task_cross_join_or_python(spark, small_dir, query):
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert not re.search("Broadcast|SinglePartition|Cartesian|Python", final_plan(query(spark, small_dir)))
+
+
+def shuffles_above(plan, scan):
+    """The number of shuffles between each line of a plan that matches ``scan`` and the plan's root."""
+    counts, above = [], []
+    for line in plan.splitlines():
+        depth = re.match(r"[ :+|-]*", line).end()
+        above = [(level, node) for level, node in above if level < depth] + [(depth, line)]
+        if re.search(scan, line):
+            counts.append(sum(bool(re.search(r"\bExchange ", node)) for _, node in above))
+    return counts
+
+
+@pytest.mark.parametrize(("threshold", "shuffles"), [("20k", 0), ("-1", 1)])
+def test_stored_rows_that_stay_are_shuffled_only_for_a_large_batch(spark, threshold, shuffles):
+    stored = materialize(spark.range(60_000).selectExpr("id", "'b1' AS batch", "md5(string(id)) AS payload"))
+    incoming = materialize(spark.range(59_990, 60_010, 1, 1).selectExpr("id", "'b2' AS batch"))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = final_plan(upsert(stored, incoming.selectExpr("*", "'new' AS payload"), ["id"], ["batch"]))
+    assert shuffles_above(plan, r"FileScan parquet \[[^]]*payload") == [shuffles]
+
+
+def test_a_first_merge_joins_nothing_and_a_later_one_leaves_stored_rows_in_place(spark, small_dir, warehouse, monkeypatch):
+    plans, write = [], Table._write
+
+    def recording(table, rows, **options):
+        plans.append(final_plan(rows))
+        return write(table, rows, **options)
+
+    monkeypatch.setattr(Table, "_write", recording)
+    for batch_id in ("2025-02", "2025-04"):
+        merge_batches(Archive(spark, small_dir).read(RESULTS.source), warehouse, RESULTS, batch_id)
+    assert "Join" not in plans[0]
+    assert shuffles_above(plans[1], r"FileScan parquet \[[^]]*race_name") == [0]
+
+
+def test_the_uniqueness_check_scans_each_table_once(spark, small_dir):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(check_unique(spark, small_dir))
+    assert plan.count("FileScan") == 6 and not re.search("Join|Expand", plan)
+
+
+def test_a_rollback_picks_its_keys_before_it_sorts(spark, small_dir):
+    bronze, spec = Archive(spark, small_dir).raw(RESULTS.source), RESULTS.keyed()
+    affected = materialize(bronze.select(*spec.source.key).toDF(*spec.key).dropna().distinct().limit(20))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(restored_rows(bronze, affected, spec))
+    assert plan.rindex("WindowGroupLimit") < plan.index("LeftSemi")
+
+
+@pytest.fixture
+def crowd(skewed):
+    """The same 20,000 drivers in two line-ups."""
+    return skewed.where("value < 40000").selectExpr(
+        "2024 AS season",
+        "value % 2 AS round",
+        "'team' AS constructor_id",
+        "string(value DIV 2) AS driver_id",
+        "int(value DIV 2) AS final_position",
+    )
+
+
+def test_a_crowd_that_meets_twice_is_counted_as_one_class(crowd):
+    cliques = graph.memberships(crowd, ["round"], "driver_id")
+    assert [rows.count() for rows in graph.crowd_classes(cliques)] == [20_000, 1]
+    neighbours = graph.neighbour_counts(cliques)
+    assert_rows(neighbours.groupBy("neighbours").count(), [(19_999, 20_000)])
+    assert busiest_share(neighbours) < 0.1
+
+
+def test_a_crowd_is_searched_by_many_tasks(spark, crowd):
+    seats = graph.salted(graph.memberships(crowd, ["round"], "driver_id"))
+    visits = graph.visits(seats, spark.sql("SELECT '7' AS member, '7' AS seed"))
+    with changed_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        assert visits.count() == 40_000 and busiest_share(visits) < 0.2
+
+
+def test_a_crowd_is_rated_without_listing_its_duels(crowd, monkeypatch):
+    sizes, join = [], ratings.tiled_join
+
+    def counting(*arguments):
+        sizes.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(ratings, "tiled_join", counting)
+    rated = ratings.rate_drivers(crowd)
+    assert sizes == [2] and rated.count() == 20_000
+    assert_rows(rated.where("driver_id = '0'"), [(2024, "0", 39_998, 1500.0, 1500.0 + 16 * 19_999)])
