@@ -6,9 +6,10 @@ show every file, so here the executors list folders and place files themselves,
 
 from __future__ import annotations
 
-import logging
+import io
 import os
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -16,13 +17,16 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlake.errors import Refusal
 from pitlake.operators.joins import enrich
 from pitlake.operators.lineage import filter_batches
 from pitlake.sources.archive import Archive
+from pitlake.sources.spec import Format, Source
 from pitlake.storage import files
-from pitlake.storage.scratch import materialize, scratch_folder
+from pitlake.storage.scratch import Steps, materialize, save_and_measure, scratch_folder
 
-logger = logging.getLogger(__name__)
+PIECE_CHARACTERS = 4 << 20
+ENTRIES_PER_BATCH = 10_000
 
 _ENTRY = "file_path string, is_folder boolean, size_bytes bigint, modified_seconds bigint"
 
@@ -33,38 +37,43 @@ def _arrow_uri(spark: SparkSession, root: str) -> str:
     return prefix + quote(rest, safe="/:@")
 
 
-def list_files(spark: SparkSession, root: str, fan_out_depth: int = 2) -> DataFrame:
+def _entries_of(file_system: arrow_fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int, int]]:
+    """The name, kind, size and time of what a folder holds. A mounted folder is read without holding its listing."""
+    if file_system.type_name == "local":
+        with os.scandir(folder) as found:
+            for item in found:
+                if item.is_file() or item.is_dir():
+                    yield item.name, item.is_dir(), item.stat().st_size, item.stat().st_mtime_ns // 10**9
+    else:
+        for item in file_system.get_file_info(arrow_fs.FileSelector(folder)):
+            yield item.base_name, not item.is_file, item.size or 0, (item.mtime_ns or 0) // 10**9
+
+
+def list_files(spark: SparkSession, root: str, entries_per_batch: int = ENTRIES_PER_BATCH) -> DataFrame:
     """Every file below ``root`` with its relative path, size and time, without opening any.
 
-    The folders of the first ``fan_out_depth`` levels are spread over tasks, which then list all that is below.
+    The tree is listed level by level, and the folders of each level are spread over tasks.
     """
     uri = _arrow_uri(spark, root)
 
-    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-        def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, base = arrow_fs.FileSystem.from_uri(uri)
-            base = base.rstrip("/") + "/"
-            for batch in batches:
-                is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-                yield batch.filter(~is_folder)
-                for folder in batch["file_path"].filter(is_folder).to_pylist():
-                    found = file_system.get_file_info(arrow_fs.FileSelector(base + folder, recursive=recursive))
-                    rows = [
-                        (item.path[len(base) :], not item.is_file, item.size, (item.mtime_ns or 0) // 10**9)
-                        for item in found
-                        if item.is_file or (item.type == arrow_fs.FileType.Directory and not recursive)
-                    ]
-                    if rows:
-                        yield pa.record_batch(list(zip(*rows)), schema=batch.schema)
-
-        return entries.mapInArrow(expand, _ENTRY)
-
-    entries = spark.range(1, numPartitions=1).selectExpr(
-        "'' AS file_path", "true AS is_folder", "bigint(NULL) AS size_bytes", "bigint(NULL) AS modified_seconds"
-    )
-    for _ in range(fan_out_depth):
-        entries = open_folders(entries, recursive=False).repartition(spark.sparkContext.defaultParallelism, "file_path")
-    listed = open_folders(entries, recursive=True).withColumn("file_name", F.substring_index("file_path", "/", -1))
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = arrow_fs.FileSystem.from_uri(uri)
+        entries = (
+            (prefix + name, *details)
+            for batch in batches
+            for prefix in batch["prefix"].to_pylist()
+            for name, *details in _entries_of(file_system, f"{base.rstrip('/')}/{prefix}")
+        )
+        while some := list(islice(entries, entries_per_batch)):
+            yield pa.record_batch(list(zip(*some)), names=["file_path", "is_folder", "size_bytes", "modified_seconds"])
+
+    levels, folders, count = Steps(spark), spark.range(1, numPartitions=1).selectExpr("'' AS prefix"), 1
+    while count:
+        level = folders.mapInArrow(open_folders, _ENTRY)
+        level, (count,) = save_and_measure(level, "count_if(is_folder)", save=levels.save)
+        folders = level.where("is_folder").selectExpr("file_path || '/' AS prefix")
+        folders = folders.repartition(min(count + 1, spark.sparkContext.defaultParallelism), "prefix")
+    listed = levels.all().where("NOT is_folder").withColumn("file_name", F.substring_index("file_path", "/", -1))
     return listed.selectExpr(
         "file_path",
         "left(file_path, length(file_path) - length(file_name) - 1) AS folder",
@@ -74,26 +83,68 @@ def list_files(spark: SparkSession, root: str, fan_out_depth: int = 2) -> DataFr
     )
 
 
-def read_landed_files(spark: SparkSession, root: str, batch_ids: Iterable[str] | None = None) -> DataFrame:
-    """The files at ``<root>/<batch>/<dataset>``, of the given batches or of all, as rows with their whole text."""
+def _pieces(stream: pa.NativeFile, format_name: str | None, piece_characters: int) -> Iterator[str]:
+    """A file's text. Lines come in pieces that can each be read like a file, so each CSV piece has the header."""
+    text = io.TextIOWrapper(stream, "utf-8-sig", newline="\n")
+    if format_name not in (Format.CSV.name, Format.JSON_LINES.name):
+        yield text.read()
+        return
+    header, lines = "", text.readlines(piece_characters) or [""]
+    while lines:
+        yield header + "".join(lines)
+        if format_name == Format.CSV.name and not header:
+            header = next((line for line in lines if line.strip(" \r\n")), "")
+        lines = text.readlines(piece_characters)
+
+
+def read_files(listed: DataFrame, root: str, piece_characters: int = PIECE_CHARACTERS) -> DataFrame:
+    """Add the ``content`` of each ``file_path`` below ``root``, in place of the column ``format``.
+
+    A file whose format is CSV or JSON lines gives a row for each piece of whole lines, so it may be of any size. One
+    that turns out not to be UTF-8 text gives a row with null content.
+    """
+    spark, kept = listed.sparkSession, listed.drop("format").schema.toNullable()
     uri = _arrow_uri(spark, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = arrow_fs.FileSystem.from_uri(uri)
 
-        def text_of(path: str, compression: str | None) -> str:
+        def contents(path: str, format_name: str | None, compression: str | None = "detect") -> Iterator[str | None]:
+            begun = False
             with file_system.open_input_stream(f"{base}/{path}", compression) as stream:
-                return stream.read().decode("utf-8-sig", "replace")
-
-        for batch in batches:
-            for index, path in enumerate(batch["file_path"].to_pylist()):
                 try:
-                    text = text_of(path, "detect")
+                    for piece in _pieces(stream, format_name, piece_characters):
+                        begun = True
+                        yield piece
+                except UnicodeDecodeError:
+                    yield None
                 except OSError:
-                    # A file that is not compressed as its name says is left for the screening to refuse.
-                    text = text_of(path, None)
-                yield batch.slice(index, 1).append_column("content", pa.array([text]))
+                    if begun or compression is None:
+                        raise
+                    # A file that is not compressed as its name says is taken as it is.
+                    yield from contents(path, format_name, None)
+
+        for batch in batches:
+            for index, file in enumerate(batch.select(["file_path", "format"]).to_pylist()):
+                row = batch.slice(index, 1).drop_columns("format")
+                for content in contents(*file.values()):
+                    yield row.append_column("content", pa.array([content], pa.string()))
+
+    spread = listed.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return spread.mapInArrow(read, f"{kept.toDDL()}, content string")
 
+
+def read_landed_files(
+    spark: SparkSession,
+    root: str,
+    batch_ids: Iterable[str] | None = None,
+    in_pieces: Iterable[Source] = (),
+    piece_characters: int = PIECE_CHARACTERS,
+) -> DataFrame:
+    """The files at ``<root>/<batch>/<dataset>``, of the given batches or of all, as rows with their text.
+
+    Files are read whole, except those of the sources ``in_pieces``; see ``read_files``.
+    """
     listed = list_files(spark, root).where("folder != ''").selectExpr(
         "file_path",
         "split_part(file_path, '/', 1) AS batch_id",
@@ -102,18 +153,18 @@ def read_landed_files(spark: SparkSession, root: str, batch_ids: Iterable[str] |
     )
     if batch_ids is not None:
         listed = filter_batches(listed, batch_ids)
-    spread = listed.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return spread.mapInArrow(read, f"{listed.schema.toNullable().toDDL()}, content string")
+    formats = (F.when(F.col("dataset") == source.name, source.format.name) for source in in_pieces)
+    return read_files(listed.withColumn("format", F.coalesce(*formats, F.expr("string(NULL)"))), root, piece_characters)
 
 
-def place_files(landed: DataFrame, root: str) -> None:
+def place_files(landed: DataFrame, root: str, keep_times: bool = True) -> None:
     """Restore archived files below ``root``. A repeated task writes the same files again, so retries are safe.
 
-    Each file gets back its ``modified_at`` on a mounted file system. Other stores stamp files themselves.
+    Only a mounted file system lets tasks give files back their ``modified_at``; any other refuses ``keep_times``.
     """
     uri = _arrow_uri(landed.sparkSession, root)
-    if not uri.startswith("file:"):
-        logger.warning("files placed below %s will carry the time of this run, not their own", root)
+    if keep_times and not uri.startswith("file:"):
+        raise Refusal(f"files placed below {root} cannot keep their modification times; use a mounted folder")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = arrow_fs.FileSystem.from_uri(uri)
@@ -125,7 +176,7 @@ def place_files(landed: DataFrame, root: str) -> None:
                 file_system.create_dir(path.rpartition("/")[0])
                 with file_system.open_output_stream(path, compression=None) as stream:
                     stream.write(content.as_buffer())
-                if file_system.type_name == "local":
+                if keep_times:
                     os.utime(path, ns=(micros * 1000, micros * 1000))
             yield batch.select(["file_path"])
 

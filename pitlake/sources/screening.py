@@ -2,30 +2,32 @@
 
 The functions take landed files as rows with ``file_path``, ``batch_id`` and the whole text in ``content``; see
 ``pitlake.sources.inventory.read_landed_files``. Each file is checked by the task that reads it, so file contents
-are never shuffled.
+are never shuffled. ``screen_files`` also takes a large file as several rows, each a piece of whole lines.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlake.errors import Refusal
 from pitlake.functions import records
 from pitlake.functions.text import filled_lines_of, is_filled, lines_of
 from pitlake.functions.values import parse_value
+from pitlake.operators.joins import enrich
 from pitlake.operators.lineage import filter_batches, run_clock
 from pitlake.operators.merge import partition_values
 from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, RESULTS, SPRINTS
 from pitlake.session import Jobs
 from pitlake.sources.archive import Archive
 from pitlake.sources.spec import Format, Source
-from pitlake.storage.scratch import materialize
+from pitlake.storage.scratch import materialize, save_and_measure
 from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 
@@ -34,9 +36,10 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Screened:
-    """The typed ``records`` of the accepted files, and the ``refused`` files, each with a ``reason``."""
+    """The ``accepted`` files and their typed ``records``, and the ``refused`` files, each with a ``reason``."""
 
     records: DataFrame
+    accepted: DataFrame
     refused: DataFrame
 
 
@@ -45,17 +48,21 @@ def screen_files(landed: DataFrame, source: Source) -> Screened:
 
     A CSV file needs the declared header, in any case; after that, a value that does not fit its type is null.
     A JSON file needs every record to be one well-formed object whose declared fields have their types.
+    Null content stands for a file that is not UTF-8 text.
     """
     reading = _READINGS[source.format](source.fields)
-    parsed = landed.select("file_path", "batch_id", reading.parse.alias("parsed")).withColumn("reason", reading.reason)
+    parsed = landed.select("file_path", "batch_id", F.isnull("content").alias("binary"), reading.parse.alias("parsed"))
+    parsed = parsed.withColumn("reason", F.when(F.col("binary"), "the file is not UTF-8 text").otherwise(reading.reason))
     # A refused file leaves one row without a record, so that a single parse serves both results.
     outcomes = parsed.withColumn("record", F.explode_outer(F.when(F.isnull("reason"), reading.records)))
     outcomes = outcomes.select("file_path", "batch_id", "reason", F.isnotnull("record").alias("found"), *reading.values)
-    outcomes = materialize(outcomes)
-    return Screened(
-        records=outcomes.where("found").drop("reason", "found"),
-        refused=outcomes.where("reason IS NOT NULL").select("file_path", "batch_id", "reason"),
-    )
+    outcomes, (refusals,) = save_and_measure(outcomes, "count(reason)")
+    refused = outcomes.where("reason IS NOT NULL").groupBy("file_path", "batch_id").agg(F.min("reason").alias("reason"))
+    if refusals:
+        refused = materialize(refused)
+        outcomes = enrich(outcomes, refused.select("file_path"), "file_path", "anti")
+    accepted = outcomes.select("file_path", "batch_id").distinct()
+    return Screened(outcomes.where("found").drop("reason", "found"), accepted, refused)
 
 
 class _Reading(NamedTuple):
@@ -126,21 +133,31 @@ class ScreenedFeed:
 
     landed: DataFrame
     warehouse: Warehouse
+    _screened: dict[tuple, Screened] = field(default_factory=dict)
 
     def read(self, source: Source, batch_ids: Sequence[str] | None = None, run_at: datetime | None = None) -> DataFrame:
         """The accepted records of the given batches, or of all, with their lineage."""
-        screened = screen_files(self._files(source, batch_ids), source)
-        report_refused(screened.refused, self.warehouse, source, batch_ids)
+        if batch_ids is None:
+            screened = self._screen(source, None)
+            if screened.accepted.isEmpty() and not screened.refused.isEmpty():
+                raise Refusal(f"every file of {source.name} was refused")
+        else:
+            screened = self._screened.pop((source.name, *batch_ids), None) or self._screen(source, batch_ids)
         named = screened.records.withColumn("file_name", F.substring_index("file_path", "/", -1))
         return named.select(*source.columns, *_lineage(run_at))
 
     def delivered(self, source: Source, batch_ids: Sequence[str]) -> list[str]:
-        """Those of the batches for which the source has files, accepted or not."""
-        return partition_values(self._files(source, batch_ids), "batch_id")
+        """Those of the batches for which the source has an accepted file. A wholly refused one must clear nothing."""
+        screened = self._screen(source, batch_ids)
+        delivered = partition_values(screened.accepted, "batch_id")
+        self._screened[(source.name, *delivered)] = screened
+        return delivered
 
-    def _files(self, source: Source, batch_ids: Sequence[str] | None) -> DataFrame:
+    def _screen(self, source: Source, batch_ids: Sequence[str] | None) -> Screened:
         own = self.landed.where(F.col("dataset") == source.name)
-        return own if batch_ids is None else filter_batches(own, batch_ids)
+        screened = screen_files(own if batch_ids is None else filter_batches(own, batch_ids), source)
+        report_refused(screened.refused, self.warehouse, source, batch_ids)
+        return screened
 
 
 def classify_lines(landed: DataFrame, fields: Mapping[str, str]) -> DataFrame:
