@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlake.catalog import ready_made_queries
 from pitlake.errors import Refusal
 from pitlake.plans.bronze import bronze_table
+from pitlake.plans.catch_up import catch_up
 from pitlake.plans.gold import refresh_gold
-from pitlake.plans.history import version_difference, withdraw_batch
+from pitlake.plans.history import withdraw_batch
 from pitlake.plans.incremental import backfill, run_batches
+from pitlake.plans.inferred import load_inferred_csv
 from pitlake.plans.refresh import refresh_everything
 from pitlake.racing import KEYED_TABLES, SOURCES, TABLES
 from pitlake.session import build_session
@@ -28,8 +30,6 @@ from pitlake.sources.landing import Landing
 from pitlake.sources.screening import ScreenedFeed
 from pitlake.sources.spec import Feed
 from pitlake.storage.scratch import materialize
-from pitlake.storage.table import Table
-from pitlake.storage.upkeep import compact, unused_folders
 from pitlake.storage.warehouse import LAYERS, Warehouse
 from pitlake.streaming import sinks
 
@@ -39,20 +39,17 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, *(getattr(options, layer) or f"{options.warehouse}/{layer}" for layer in LAYERS))
+    warehouse = Warehouse(spark, *(getattr(options, layer) or f"{options.warehouse}/{layer}" for layer in LAYERS))
+    return warehouse.in_catalog(*options.schemas) if options.schemas else warehouse
 
 
 def _feed(spark: SparkSession, options: Namespace) -> Feed:
     if options.screen:
-        landed = read_landed_files(spark, options.screen, getattr(options, "batch_ids", None))
+        landed = read_landed_files(spark, options.screen, getattr(options, "batch_ids", None), SOURCES)
         return ScreenedFeed(materialize(landed), _warehouse(spark, options))
     return Landing(spark, options.landing) if options.landing else Archive(spark, options.archive)
 
 
-def _table(spark: SparkSession, options: Namespace) -> Table:
-    return _warehouse(spark, options).table(options.layer, options.table)
-
-
 def _regions(spark: SparkSession, options: Namespace) -> DataFrame | None:
     return spark.read.parquet(options.regions) if options.regions else None
 
@@ -79,6 +76,19 @@ def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     return warehouse.row_counts()
 
 
+def _catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take the landed batches that are new, or have gained files, through bronze, silver and gold."""
+    warehouse = _warehouse(spark, options)
+    report = catch_up(Landing(spark, options.landing), warehouse)
+    refresh_gold(warehouse)
+    return report
+
+
+def _load_csv(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load a folder of CSV files that have no declared schema into a bronze table."""
+    return load_inferred_csv(options.folder, _warehouse(spark, options), options.table).read()
+
+
 def _withdraw(spark: SparkSession, options: Namespace) -> DataFrame:
     """Take a bad batch of one source out of all layers, and list the silver rows that came from it."""
     warehouse = _warehouse(spark, options)
@@ -106,28 +116,6 @@ def _tables(spark: SparkSession, options: Namespace) -> DataFrame:
     return _warehouse(spark, options).row_counts()
 
 
-def _diff(spark: SparkSession, options: Namespace) -> DataFrame:
-    """List the rows that a table has gained and lost since an earlier version, by default the one before."""
-    table = _table(spark, options)
-    return version_difference(table, options.since or table.version().number - 1)
-
-
-def _restore(spark: SparkSession, options: Namespace) -> None:
-    """Publish an earlier version of a table again."""
-    _table(spark, options).restore(options.version)
-
-
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Gather the small files that a stream's appends leave in a table."""
-    compact(_table(spark, options))
-
-
-def _unused(spark: SparkSession, options: Namespace) -> None:
-    """Print the data folders that a table's newest versions no longer need. Nothing is deleted."""
-    for folder in unused_folders(_table(spark, options), options.keep_versions):
-        print(folder)
-
-
 def _inventory(spark: SparkSession, options: Namespace) -> DataFrame:
     """List every file below a landing root."""
     return list_files(spark, options.landing)
@@ -151,6 +139,7 @@ def _parser() -> ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="the folder that holds the layers")
     for layer in LAYERS:
         stored.add_argument(f"--{layer}", help=f"another place for the {layer} layer")
+    stored.add_argument("--schemas", nargs=3, metavar=LAYERS, help="also name the tables in these catalog schemas")
     fed = ArgumentParser(add_help=False)
     origin = fed.add_mutually_exclusive_group(required=True)
     origin.add_argument("--landing", help="read CSV and JSON files below this root")
@@ -159,9 +148,6 @@ def _parser() -> ArgumentParser:
     fed.add_argument("--regions", help="Parquet pairs of nationality and region to publish as the lookup")
     one_source = ArgumentParser(add_help=False)
     one_source.add_argument("source", choices=_KEYED)
-    one_table = ArgumentParser(add_help=False, parents=[stored])
-    one_table.add_argument("layer", choices=LAYERS)
-    one_table.add_argument("table")
 
     parser = ArgumentParser("pitlake", description="Build, maintain and query a motor-racing warehouse.")
     subcommands = parser.add_subparsers(dest="subcommand", required=True)
@@ -176,6 +162,10 @@ def _parser() -> ArgumentParser:
     )
     add("run-batch", _run_batch, fed, stored, shown).add_argument("batch_ids", nargs="+")
     add("backfill", _backfill, one_source, fed, stored, shown).add_argument("batch_ids", nargs="+")
+    add("catch-up", _catch_up, stored, shown).add_argument("--landing", required=True)
+    load_csv = add("load-csv", _load_csv, stored, shown)
+    load_csv.add_argument("folder")
+    load_csv.add_argument("table")
     add("withdraw", _withdraw, one_source, stored, shown).add_argument("batch_id")
     stream = add("stream", _stream, one_source, stored)
     stream.add_argument("--landing", required=True)
@@ -184,10 +174,6 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"; else stop when drained')
     add("sql", _sql, stored, shown).add_argument("statement")
     add("tables", _tables, stored, shown)
-    add("diff", _diff, one_table, shown).add_argument("--since", type=int, help="a version number")
-    add("restore", _restore, one_table).add_argument("version", type=int)
-    add("compact", _compact, one_table)
-    add("unused", _unused, one_table).add_argument("--keep-versions", type=int, default=10)
     add("inventory", _inventory, shown).add_argument("landing")
     deliver = add("deliver", _deliver)
     deliver.add_argument("archive")

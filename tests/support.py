@@ -77,9 +77,9 @@ def land(spark: SparkSession, parent: Path, files: dict[str, str]) -> Landing:
     return Landing(spark, str(parent / "landing"))
 
 
-def current_results(data_dir: str) -> list[dict]:
+def current_results(data_dir: str, table: str = "raw_results") -> list[dict]:
     """The raw results that count, chosen in plain Python: per complete key, the newest and then greatest."""
-    rows = read_table(data_dir, "raw_results")
+    rows = read_table(data_dir, table)
     rows.sort(key=lambda row: (row["batch_id"], [(value is not None, value) for value in row.values()]))
     newest = {(row["season"], row["round"], row["constructorId"], row["driverId"]): row for row in rows}
     return [row for key, row in newest.items() if None not in key]

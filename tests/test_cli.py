@@ -52,11 +52,19 @@ def test_a_screened_batch_can_be_inspected_and_undone(spark, run, tmp_path):
     for batch_id in ("b1", "b2"):
         run("run-batch", batch_id, "--screen", root, *place)
     assert_rows(run("sql", "SELECT file_path FROM bronze_drivers_refused_files", *place), [("b1/drivers/b.json",)])
-    assert_rows(run("diff", "gold", "dim_drivers", *place).select("driver_id", "change"), [("c", 1)])
-    assert main(["restore", "gold", "dim_drivers", "1", *place]) == 0
+    assert_rows(run("withdraw", "drivers", "b2", *place).select("driver_id"), [("c",)])
     assert_rows(run("sql", "SELECT driver_id FROM gold_dim_drivers", *place), [("a",)])
 
 
+def test_catching_up_and_loading_undeclared_files(spark, run, tmp_path):
+    root = land(spark, tmp_path, {"b1/drivers.json": '{"driverId":"a"}', "stops/a.csv": "Crew,seconds\nx,2.5"}).root
+    place = ["--warehouse", str(tmp_path / "warehouse"), "--schemas", "cli_bronze", "cli_silver", "cli_gold"]
+    assert_rows(run("catch-up", "--landing", root, *place), [("drivers", "b1", "new", 1, 1)])
+    run("load-csv", f"{root}/stops", "stops", *place)
+    assert_rows(spark.table("cli_gold.dim_drivers").select("driver_id"), [("a",)])
+    assert_rows(spark.table("cli_bronze.stops").select("crew", "seconds"), [("x", 2.5)])
+
+
 def test_a_refusal_is_a_message_and_an_exit_status(spark, small_dir, tmp_path, capsys):
     assert main(["run-batch", "", "--archive", small_dir, "--warehouse", str(tmp_path)]) == 2
     assert "batch id" in capsys.readouterr().err

@@ -10,6 +10,7 @@ import pytest
 from pitlake.errors import BatchIdError, SchemaMismatch
 from pitlake.operators.lineage import AUDIT, LINEAGE
 from pitlake.plans.bronze import load_batches
+from pitlake.plans.catch_up import catch_up
 from pitlake.plans.gold import fact_table, refresh_gold
 from pitlake.plans.history import state_as_of, withdraw_batch
 from pitlake.plans.incremental import (
@@ -126,6 +127,28 @@ def test_a_run_that_fails_in_its_merge_is_finished_by_running_it_again(spark, tm
     assert_rows(warehouse.read("gold", FACT).select("completed_laps"), [(2,)])
 
 
+def test_a_first_merge_that_fails_leaves_no_table(spark, tmp_path, warehouse):
+    bronze = results_archive(spark, tmp_path / "archive", [result("a", "b1", laps=2)]).read(RESULTS.source)
+    failing = bronze.selectExpr("* EXCEPT (status)", "if(laps = 2, raise_error('executor lost'), status) AS status")
+    with pytest.raises(Exception, match="executor lost"):
+        merge_batches(failing, warehouse, RESULTS, "b1")
+    refresh_gold(warehouse)
+    assert not warehouse.table("silver", "results").exists() and not fact_table(warehouse).exists()
+
+
+def test_catching_up_loads_only_batches_with_unlogged_files(spark, tmp_path, warehouse, monkeypatch):
+    def run(files):
+        return catch_up(land(spark, tmp_path, files), warehouse, [DRIVERS]).drop("dataset")
+
+    first = {"b1/drivers/a.json": '{"driverId":"a"}', "b2/drivers.json": '{"driverId":"a"}', "b0/drivers/_SUCCESS": ""}
+    assert_rows(run(first), [("b1", "new", 1, 0), ("b2", "new", 1, 1)])
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr("pitlake.plans.incremental.merge_batches", lambda *_: 1 / 0)
+        run({"b1/drivers/b.json": '{"driverId":"b"}'})
+    # A loaded file is corrupted on purpose, to show that it is not read again.
+    assert_rows(run({"b2/drivers.json": "{"}), [("b1", "reloaded", 2, 1), ("b2", "skipped", 1, 1)])
+
+
 def test_gold_catches_up_with_a_merge_whose_run_never_reached_it(spark, tmp_path, warehouse):
     rows = [result("a", f"b{number}", season=2020 + number) for number in (1, 2, 3)]
     archive = results_archive(spark, tmp_path / "archive", rows)
@@ -143,9 +166,9 @@ def test_readers_see_only_whole_batches_during_a_backfill(spark, small_dir, ware
 
     def check(table, version=None):
         if table is bronze:
-            assert dict(tuples(table.read(version).groupBy("batch_id").count())).items() <= sizes.items()
+            assert dict(tuples(table.read(state=table.version(version)).groupBy("batch_id").count())).items() <= sizes.items()
             return
-        stored = tuples(table.read(version).select("batch_id", *RESULTS.key))
+        stored = tuples(table.read(state=table.version(version)).select("batch_id", *RESULTS.key))
         merged = {row[0] for row in stored}
         all_their_keys = {key for batch_id, key in keys if batch_id in merged and None not in key}
         assert_rows([row[1:] for row in stored], all_their_keys)

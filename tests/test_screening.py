@@ -10,12 +10,14 @@ from datetime import date
 
 import pytest
 
-from pitlake.plans.incremental import screened_batch_run
+from pitlake.errors import Refusal, SchemaMismatch
+from pitlake.plans import inferred
+from pitlake.plans.incremental import load_and_merge, screened_batch_run
 from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, RESULTS, SPRINTS
 from pitlake.sources import drift, inventory, screening
 from pitlake.sources.archive import Archive
 from tests.archives import at, read_table
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, land, tuples
 
 MALFORMED = object()
 INTEGER_BITS = {"season": 32, "grid": 32, "laps": 32, "number": 32, "position": 32, "round": 64}
@@ -33,9 +35,16 @@ def csv_rows(file):
     return [next(csv.reader([line])) for _, line in numbered_lines(file)]
 
 
+class Written(float):
+    """A fraction that remembers how it was written."""
+
+    def __init__(self, text):
+        self.text = text
+
+
 def parse(text):
     try:
-        return json.loads(text, parse_constant=int)
+        return json.loads(text, parse_constant=int, parse_float=Written)
     except ValueError:
         return MALFORMED
 
@@ -57,7 +66,7 @@ def fits(value, bits):
 
 def numbers_fit(record):
     integers = all(record.get(name) is None or fits(record[name], bits) for name, bits in INTEGER_BITS.items())
-    return integers and type(record.get("points")) in (int, float, type(None))
+    return integers and type(record.get("points")) in (int, Written, type(None))
 
 
 def outcome(line):
@@ -68,6 +77,8 @@ def outcome(line):
 
 
 def as_text(value):
+    if isinstance(value, Written):
+        return value.text
     return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"))
 
 
@@ -76,7 +87,7 @@ def typed(record, fields):
     return [convert.get(kind, lambda value: value)(record.get(name)) for name, kind in fields.items()]
 
 
-def test_csv_types_are_inferred_file_by_file(spark, data_dir):
+def narrowest_type(values):
     def is_integer(text, bits):
         return re.fullmatch(r"[+-]?\d+", text) and fits(int(text), bits)
 
@@ -87,16 +98,50 @@ def test_csv_types_are_inferred_file_by_file(spark, data_dir):
         "date": is_day,
         "boolean": lambda text: text.lower() in ("true", "false"),
     }
+    return next((kind for kind, test in kinds.items() if values and all(map(test, values))), "string")
+
+
+def test_csv_types_are_inferred_file_by_file(spark, data_dir):
     expected = []
     for file in landed(data_dir, "circuits", "races"):
         header, *rows = csv_rows(file) or [[]]
         for index, name in enumerate(header):
             values = [row[index] for row in rows if index < len(row) and row[index]]
-            kind = next((kind for kind, test in kinds.items() if values and all(map(test, values))), "string")
-            expected.append((file["file_path"], index + 1, name, kind, len(values)))
+            expected.append((file["file_path"], index + 1, name, narrowest_type(values), len(values)))
     assert_rows(drift.csv_scan_inferred(spark, data_dir), expected)
 
 
+def test_an_inferred_table_has_all_headers_and_types_that_fit_all_files(spark, data_dir):
+    expected = []
+    for dataset in ("circuits", "races"):
+        records, names = {}, set()
+        for file in landed(data_dir, dataset):
+            header, *rows = csv_rows(file) or [[]]
+            header = [name.lower() for name in header]
+            names |= set(header) - {""}
+            records[file["file_path"]] = [dict(reversed(list(zip(header, row)))) for row in rows]
+        for name in names:
+            values = {path: [row[name] for row in rows if row.get(name)] for path, rows in records.items() if rows}
+            kind = narrowest_type([value for own in values.values() for value in own])
+            for path, own in values.items():
+                number = max(map(float, own), default=None) if kind in ("int", "bigint", "double") else None
+                text = max(own, default=None) if kind == "string" else None
+                expected.append((dataset, path, name, kind, len(records[path]), len(own), number, text))
+    assert_rows(inferred.bronze_inferred_load(spark, data_dir), expected)
+
+
+def test_an_inferred_load_aligns_by_name_and_keeps_to_its_schema(spark, tmp_path, warehouse):
+    def load(files):
+        return inferred.load_inferred_csv(land(spark, tmp_path, files).root, warehouse, "stops", at(1)).read()
+
+    stored = load({"a.csv": "Lap,a.`b,source_file\n1,true,x", "deep/_b.csv": "\nday,LAP,lap\n2024-03-01,3000000000,z"})
+    assert stored.columns == ["day", "lap", "a.`b", "source_file", "ingestion_timestamp", "_source_file"]
+    expected = [(None, 1, True, "x", at(1), "a.csv"), (date(2024, 3, 1), 3 * 10**9, None, None, at(1), "deep/_b.csv")]
+    with pytest.raises(SchemaMismatch, match="lap is string"):
+        load({"c.csv": "lap\nlast"})
+    assert_rows(warehouse.read("bronze", "stops"), expected)
+
+
 def test_csv_files_need_the_declared_header(spark, data_dir):
     expected = []
     for file in landed(data_dir, "circuits"):
@@ -215,3 +260,60 @@ def test_no_file_is_placed_outside_the_root(spark, tmp_path):
     with pytest.raises(Exception, match="leads out of the landing root"):
         inventory.place_files(escaping, str(tmp_path / "landing"))
     assert not (tmp_path / "escaped").exists()
+
+
+@pytest.mark.parametrize("source", [DRIVERS.source, SPRINTS.source], ids=lambda source: source.name)
+def test_a_number_in_a_text_field_is_kept_as_written(spark, source):
+    numbers = ["1.10", "1e2", "12345678901234567890.5", "-0", "[1.50,{\"a\":\"2.50\",\"b\":2E-1}]"]
+    record = '{"url":"\\" 1.0,","points": 1.50,"driverId":%s ,"name":{"givenName":%s}}'
+    files = [(number, "b1", record % (number, number)) for number in numbers]
+    records = screening.screen_files(spark.createDataFrame(files, ["file_path", "batch_id", "content"]), source).records
+    other = "name.givenName" if source is DRIVERS.source else "points"
+    expected = [('" 1.0,', number, number if source is DRIVERS.source else 1.5) for number in numbers]
+    assert_rows(records.select("url", "driverId", other), expected)
+
+
+def test_files_are_screened_in_pieces_and_still_refused_whole(spark, tmp_path):
+    lines = "".join(f'{{"driverId":"d{number}"}}\r\n' for number in range(2000))
+    circuits = "\n \n" + ",".join(CIRCUITS.source.fields) + "".join(f"\nc{number},,,1.5,,," for number in range(2000))
+    # One file is cut off and one is Latin-1, on purpose, for the test.
+    files = {"b1/drivers/sound.json": lines, "b1/drivers/cut.json": lines + "{", "b1/circuits/a.csv": circuits}
+    root = land(spark, tmp_path, files).root
+    (tmp_path / "landing/b1/drivers/latin.json").write_bytes((lines + '{"driverId":"citroën"}').encode("latin-1"))
+    pieces = inventory.read_landed_files(spark, root, None, [DRIVERS.source, CIRCUITS.source], piece_characters=1000)
+    assert pieces.selectExpr("max(length(content))").first()[0] < 1100
+    drivers = screening.screen_files(pieces.where("dataset = 'drivers'"), DRIVERS.source)
+    assert_rows(drivers.records.groupBy("file_path").count(), [("b1/drivers/sound.json", 2000)])
+    assert dict(tuples(drivers.refused.drop("batch_id"))) == {
+        "b1/drivers/cut.json": "a line is malformed or mistyped",
+        "b1/drivers/latin.json": "the file is not UTF-8 text",
+    }
+    loaded = screening.screen_files(pieces.where("dataset = 'circuits'"), CIRCUITS.source).records
+    assert_rows(loaded.select("circuitId", "lat"), [(f"c{number}", 1.5) for number in range(2000)])
+
+
+def test_a_wholly_refused_delivery_clears_nothing(spark, tmp_path, warehouse):
+    def feed(text):
+        root = land(spark, tmp_path, {"b1/drivers/a.json": text}).root
+        return screening.ScreenedFeed(inventory.read_landed_files(spark, root), warehouse)
+
+    # The second delivery is cut off on purpose, for the test.
+    for text in ('{"driverId":"a"}', '{"driverId":'):
+        load_and_merge(feed(text), warehouse, DRIVERS, "b1")
+        assert_rows(warehouse.read("bronze", "drivers").select("driverId"), [("a",)])
+    assert warehouse.read("bronze", "drivers_refused_files").count() == 1
+    with pytest.raises(Refusal, match="every file"):
+        feed("{").read(DRIVERS.source)
+
+
+def test_a_deep_tree_is_listed_in_small_batches_by_several_tasks(spark, tmp_path):
+    paths = [f"b1/results/day {day}/hour/{number}.json" for day in range(12) for number in range(5)]
+    listed = inventory.list_files(spark, land(spark, tmp_path, dict.fromkeys(paths, "")).root, entries_per_batch=2)
+    assert_rows(listed.select("file_path"), zip(paths))
+    assert listed.select("_metadata.file_path").distinct().count() >= min(spark.sparkContext.defaultParallelism, 2)
+
+
+def test_a_store_that_cannot_keep_times_is_refused(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(inventory.files, "qualified", lambda _, path: path)
+    with pytest.raises(Refusal, match="modification times"):
+        inventory.place_files(Archive(spark, awkward_dir).landed_files(), "hdfs://store/landing")
