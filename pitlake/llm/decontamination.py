@@ -1,13 +1,14 @@
 """Finding benchmark items, verbatim or paraphrased, inside the documents of a corpus.
 
 The benchmark's passages span a latent semantic space, and every passage of the corpus is folded into it. A passage
-whose cosine with a benchmark passage is high makes a candidate, and the words around it are then compared with the
-whole item: by their longest common subsequence, and by whether they give away the item's answer.
+whose cosine with a benchmark passage is high there, and then also in the full space, makes a candidate. The words
+around it are compared with the whole item: by their longest common subsequence, and by whether they hold its answer.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,9 +25,9 @@ from pitlake.llm.latent import (
     passage_frequencies,
 )
 from pitlake.llm.text import Words, map_texts, whole_text
-from pitlake.storage.scratch import materialize
+from pitlake.storage.scratch import Latest
 
-INDEX_BYTES = 1 << 19
+INDEX_BYTES = 1 << 18
 _SCORES_AT_ONCE = 1 << 19
 _LEAK = pa.struct([("item_id", pa.int64()), ("overlap", pa.float64()), ("has_answer", pa.bool_())])
 _LEAKS = "array<struct<item_id: long, overlap: double, has_answer: boolean>>"
@@ -39,11 +40,13 @@ class Criteria:
     ``overlap`` is the share of the item's words that a stretch of the document has in the same order. It must reach
     ``min_overlap``, or ``min_overlap_with_answer`` if that stretch also has the answer word for word. An item without
     an answer is a completion task, answered by its last ``closing_words``. ``min_cosine`` makes two full passages
-    candidates; an item shorter than a passage can fill only part of one, and needs correspondingly less.
+    candidates; an item shorter than a passage can fill only part of one, and needs correspondingly less. The latent
+    space gets a dimension for every ``passages_per_dimension``, within ``ranks``; fewer would make more candidates.
     """
 
-    rank: int = 128
-    min_cosine: float = 0.36
+    ranks: tuple[int, int] = (64, 512)
+    passages_per_dimension: int = 3
+    min_cosine: float = 0.33
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     closing_words: int = 5
@@ -74,11 +77,11 @@ def find_leaks(
     if not size:
         return found
     idf = inverse_frequencies(passage_frequencies(docs.select(whole_text(text).alias("text"))))
-    indexes = -(-size // index_bytes)
+    indexes, searched = -(-size // index_bytes), Latest()
     for number in range(indexes):
         share = items.where(F.pmod(F.xxhash64("text"), F.lit(indexes)) == number)
         leaks = F.concat(F.col(output), _Index.build(share, idf, criteria).search(text))
-        found = (materialize(found) if number else found).withColumn(output, F.sort_array(leaks))
+        found = (searched.save(found) if number else found).withColumn(output, F.sort_array(leaks))
     return found
 
 
@@ -130,23 +133,27 @@ class _Index:
     space: LatentSpace
     items: list[_Item]
     passages: Passages
+    weights: np.ndarray
+    min_cosines: np.ndarray
     targets: np.ndarray
 
     @classmethod
     def build(cls, items: DataFrame, idf: np.ndarray, criteria: Criteria) -> _Index:
-        space = fit_latent_space(items.select("text"), idf, criteria.rank)
         table = items.distinct().toArrow()
-        words, answers = (Words.normalised(table[name].combine_chunks().cast(pa.string())) for name in ("text", "answer"))
+        texts, answer_texts = (table[name].combine_chunks().cast(pa.string()) for name in ("text", "answer"))
+        words, answers = Words.normalised(texts), Words.normalised(answer_texts)
         by_item = (np.split(each.hashes(), each.bounds[1:-1]) for each in (words, answers))
         entries = [
             _Item.of(item_id, question, answer if len(answer) else question[-criteria.closing_words :])
             for item_id, question, answer in zip(table["item_id"].to_pylist(), *by_item)
         ]
         passages = Passages.cut(words, words.hashes())
-        points = space.project(passages)
+        rank = int(np.clip(len(passages.text) // criteria.passages_per_dimension, *criteria.ranks))
+        space = fit_latent_space(items.select("text"), idf, rank)
+        points, min_cosines = space.project(passages), criteria.min_cosine * np.sqrt(passages.size / PASSAGE_WORDS)
         # A cosine with a passage's low-rank form is measured against the cosine that the passage itself has with it.
-        least = criteria.min_cosine * np.sqrt(passages.size / PASSAGE_WORDS) * (points**2).sum(axis=1)
-        return cls(criteria, space, entries, passages, (points.T / np.maximum(least, 1e-12)).astype(np.float32))
+        targets = points.T / np.maximum(min_cosines * (points**2).sum(axis=1), 1e-12)
+        return cls(criteria, space, entries, passages, passages.tf_idf(idf), min_cosines, targets.astype(np.float32))
 
     def search(self, text: str) -> Column:
         return map_texts(self._search, text, _LEAKS)
@@ -157,7 +164,8 @@ class _Index:
         best = {}
         for text, item, start in self._candidates(Passages.cut(words, hashes)):
             if best.get((text, item)) != (1.0, True):
-                overlap, has_answer = self.items[item].compare(hashes[words.bounds[text] : words.bounds[text + 1]], start)
+                document = hashes[words.bounds[text] : words.bounds[text + 1]]
+                overlap, has_answer = self.items[item].compare(document, start)
                 if overlap >= (self.criteria.min_overlap_with_answer if has_answer else self.criteria.min_overlap):
                     best[text, item] = max(best.get((text, item), ()), (overlap, has_answer))
         leaks = [[] for _ in range(len(texts))]
@@ -165,12 +173,17 @@ class _Index:
             leaks[text].append((self.items[item].item_id, *outcome))
         return pa.array(leaks, pa.list_(_LEAK))
 
-    def _candidates(self, passages: Passages):
+    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, int]]:
         """The text, the item and where in the text the item would begin, for all passages that lie close."""
-        step = max(_SCORES_AT_ONCE // max(self.targets.shape[1], self.criteria.rank), 1)
+        step = max(_SCORES_AT_ONCE // max(*self.targets.shape, 1), 1)
         for first in range(0, len(passages.text), step):
             some = passages[first : first + step]
-            scores = self.space.project(some) @ self.targets
-            own, target = np.divmod(np.flatnonzero(scores >= 1), max(scores.shape[1], 1))
-            starts = some.start[own] - self.passages.start[target]
-            yield from zip(some.text[own].tolist(), self.passages.text[target].tolist(), starts.tolist())
+            pairs = np.flatnonzero(self.space.project(some) @ self.targets >= 1)
+            for few in np.array_split(pairs, len(pairs) * PASSAGE_WORDS**2 // _SCORES_AT_ONCE + 1):
+                own, target = np.divmod(few, self.targets.shape[1])
+                pair, place, other = np.nonzero(some.terms[own][:, :, None] == self.passages.terms[target][:, None, :])
+                products = some[own].tf_idf(self.space.idf)[pair, place] * self.weights[target[pair], other]
+                close = np.bincount(pair, products, len(few)) >= self.min_cosines[target]
+                own, target = own[close], target[close]
+                starts = some.start[own] - self.passages.start[target]
+                yield from zip(some.text[own].tolist(), self.passages.text[target].tolist(), starts.tolist())

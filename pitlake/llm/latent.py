@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -47,7 +48,7 @@ class Passages:
         terms.sort(axis=1)
         return cls(text, start, size, terms)
 
-    def __getitem__(self, rows: slice) -> Passages:
+    def __getitem__(self, rows: slice | np.ndarray) -> Passages:
         return Passages(self.text[rows], self.start[rows], self.size[rows], self.terms[rows])
 
     def term_counts(self) -> np.ndarray:
@@ -114,10 +115,11 @@ def fit_latent_space(
     return replace(space, basis=np.ascontiguousarray(space.basis @ leading, np.float32))
 
 
-def _passages_of(batch: pa.RecordBatch) -> map:
+def _passages_of(batch: pa.RecordBatch) -> Iterator[Passages]:
     texts = batch["text"].cast(pa.string())
-    words = (Words.normalised(texts[chunk]) for chunk in chunks(texts))
-    return map(lambda each: Passages.cut(each, each.hashes()), words)
+    for chunk in chunks(texts):
+        words = Words.normalised(texts[chunk])
+        yield Passages.cut(words, words.hashes())
 
 
 def _count_passages(frequencies: np.ndarray, batch: pa.RecordBatch) -> None:
