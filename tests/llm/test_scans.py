@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import asyncio
+import builtins
+import os
 import random
 import string
+import unittest
 from collections import defaultdict
 
 import numpy as np
@@ -11,6 +15,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pitlake.llm import decontamination, latent, queries, secrets
 from pitlake.llm.text import Words
@@ -66,6 +71,14 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, randomness):
     assert not any(found[f"é {name}."] for name in names)
 
 
+def test_names_from_real_code_are_no_secrets_but_a_key_in_a_path_is(spark, randomness):
+    modules = (F, pa, np, os, asyncio, builtins, unittest.TestCase)
+    names = {name for module in modules for name in dir(module) if len(name) >= randomness.min_length}
+    path = "com/internal/services/notifications/incoming/q7Zx0KpL9vB2mW4tYhR8sNd3/messages"
+    found = secrets.find_secrets(table(spark, [(1, each) for each in [*names, path]]), randomness)
+    assert len(names) > 50 and [text for text, spans in spans_of(found) if spans] == [path]
+
+
 def test_overlapping_finds_share_one_mask(spark, randomness):
     rows = [(1, f'é token="{HEX}" or q7Zx0KpL9vB2mW4tYhR8sNd3!'), (2, "clean"), (3, None), (4, "")]
     masked = table(spark, rows).select("doc_id", secrets.masked_text(randomness, mask="*"))
