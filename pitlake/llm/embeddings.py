@@ -9,7 +9,6 @@ only link counts and a spanning forest. The forests are then united.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,7 +64,7 @@ def embedding_duplicates(
     id_column: str = "vec_id",
     vector: str = "embedding",
 ) -> Duplicates:
-    """Per input row: its id, ``n_links``, the smallest id that links lead to as ``component_id``, and if it is ``kept``.
+    """Per input row: its id, ``n_links``, ``component_id`` (the smallest id that links lead to) and ``kept``.
 
     Two rows link if their cosine is at least ``min_cosine``. Vectors that are null, empty or zero, or that hold a null
     or non-finite number, link with nothing, and vectors of different lengths do not link. Other columns are ignored.
@@ -79,7 +78,8 @@ def embedding_duplicates(
     with intermediates(vectors.sparkSession) as save:
         nodes = rows.where("usable").groupBy("vector").agg(F.count("*").alias("copies"), F.min("id").alias("first"))
         # The numbers are given by the tasks that write, so a retry cannot change any that has been read.
-        nodes, (count,) = save_and_measure(nodes.withColumn("node", F.monotonically_increasing_id()), "count(*)", save=save)
+        nodes = nodes.withColumn("node", F.monotonically_increasing_id())
+        nodes, (count,) = save_and_measure(nodes, "count(*)", save=save)
         shards = max(-(-count // search.shard_rows), search.min_shards)
         graphs = save(_build_graphs(nodes.drop("first"), shards, search))
         found = _search_graphs(graphs, shards, min_cosine, search)
@@ -87,9 +87,8 @@ def embedding_duplicates(
         roots = component_roots(found.select("node", "root")).toDF("node", "root")
         partners = found.groupBy("node").agg(F.sum("partners").alias("partners"))
         linked = nodes.join(partners, "node", "left").join(roots, "node", "left")
-        linked = save(
-            linked.selectExpr("vector", "first", "copies - 1 + coalesce(partners, 0) AS n", "coalesce(root, node) AS root")
-        )
+        n_links = "copies - 1 + coalesce(partners, 0) AS n"
+        linked = save(linked.selectExpr("vector", "first", n_links, "coalesce(root, node) AS root"))
         names = save(linked.groupBy("root").agg(F.min("first").alias("component_id")))
         linked = materialize(linked.join(names.hint("merge"), "root").select("vector", "n", "component_id"))
     members = rows.where("usable").join(linked.hint("merge"), "vector").select("id", "n", "component_id")
@@ -110,13 +109,13 @@ def _build_graphs(nodes: DataFrame, shards: int, search: Search) -> DataFrame:
 def _search_graphs(graphs: DataFrame, shards: int, min_cosine: float, search: Search) -> DataFrame:
     visits = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     pair = F.expr("int(greatest(shard, other) * (greatest(shard, other) + 1L) DIV 2 + least(shard, other))")
-    pairs = visits.withColumn("pair", pair).repartitionById(shards * (shards + 1) // 2, "pair").groupBy("pair", "length")
-    link = partial(_link, min_cosine, search)
-    return pairs.applyInArrow(lambda table: link(table), "node long, partners long, root long, recall double, beam long")
+    pairs = visits.withColumn("pair", pair).repartitionById(shards * (shards + 1) // 2, "pair")
+    returns = "node long, partners long, root long, recall double, beam long"
+    return pairs.groupBy("pair", "length").applyInArrow(lambda table: _link(min_cosine, search, table), returns)
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    return table.sort_by([("lot", "ascending"), ("node", "ascending")])
+    return table.sort_by([(name, "ascending") for name in ("shard", "lot", "node")])
 
 
 def _scaled(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +182,7 @@ class _Links:
 
 def _link(min_cosine: float, search: Search, table: pa.Table) -> pa.Table:
     """Find the links between two shards, each querying the other, or those within one."""
-    table = table.sort_by([("shard", "ascending"), ("lot", "ascending"), ("node", "ascending")])
+    table = _in_order(table)
     shard = table["shard"].to_numpy()
     split = int(np.searchsorted(shard, shard[0], "right"))
     first = _Shard(table[:split], 0, search.degree)

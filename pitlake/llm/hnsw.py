@@ -29,7 +29,7 @@ class Graph:
 
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> Graph:
-        """Insert float32 unit vectors. Each picks ``degree`` neighbours, and may gain as many more in the lowest layer."""
+        """Insert float32 unit vectors. Each picks ``degree`` neighbours; in the lowest layer it may gain as many."""
         sizes = [len(vectors)]
         while sizes[-1] > degree:
             sizes.append(sizes[-1] // degree)
@@ -111,7 +111,7 @@ class Graph:
             links[nodes[some]] = self._select(nodes[some], candidates[some], room)
 
     def _select(self, nodes: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
-        """Prefer candidates that are nearer to the node than to any nearer choice, so links also lead out of clusters."""
+        """Prefer candidates that are nearer to the node than to any earlier choice, so links lead out of clusters."""
         similarities = self._similarities(self.vectors[nodes], candidates)
         order = np.argsort(-similarities, axis=1)
         candidates, similarities = (np.take_along_axis(each, order, axis=1) for each in (candidates, similarities))

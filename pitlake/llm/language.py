@@ -135,7 +135,8 @@ def _count_ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     prefixes = owners(pc.utf8_length(padded).to_numpy()).astype(key_type) << _BUCKET_BITS
     keys, counts = [], []
     for start in range(0, len(characters), _STRIPE_CHARACTERS):
-        stripe, prefix = (each[start : start + _STRIPE_CHARACTERS + _LONGEST_NGRAM - 1] for each in (characters, prefixes))
+        span = slice(start, start + _STRIPE_CHARACTERS + _LONGEST_NGRAM - 1)
+        stripe, prefix = characters[span], prefixes[span]
         hashes, found = np.ones(_STRIPE_CHARACTERS, np.uint32)[: len(stripe)], []
         for offset in range(_LONGEST_NGRAM):
             hashes = (hashes[: len(stripe) - offset] + stripe[offset:][: len(hashes)]) * _HASH_FACTOR

@@ -60,7 +60,7 @@ class Passages:
         return counts
 
     def tf_idf(self, idf: np.ndarray) -> np.ndarray:
-        """The weights of ``terms``, of unit length. The root of a count keeps a repeated word from drowning the rest."""
+        """The weights of ``terms``, of unit length. Counts enter as roots, so that repeats do not drown the rest."""
         weights = np.sqrt(self.term_counts()) * idf.take(self.terms)
         return weights / np.sqrt(np.einsum("pw,pw->p", weights, weights))[:, None]
 

@@ -35,7 +35,7 @@ _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A model's pieces as arrays. ``ranks`` and ``merged`` follow ``pairs``, and end with an entry for all other pairs."""
+    """A model's pieces as arrays. ``ranks`` and ``merged`` follow ``pairs``; a last entry stands for any other pair."""
 
     surfaces: pa.Array
     characters: pd.Index
@@ -114,7 +114,7 @@ class Vocabulary:
         """Decode ids that no text encodes to. Control pieces are silent, and each stray byte becomes U+FFFD."""
         runs = [list(run) for silent, run in groupby(ids, self.is_control.__getitem__) if not silent]
         text = "".join(b"".join(self.surfaces.take(run).to_pylist()).decode(errors="surrogateescape") for run in runs)
-        return _STRAY_BYTE.sub("�", text[1:] if runs and self.opens_word[runs[0][0]] else text)
+        return _STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", text[1:] if runs and self.opens_word[runs[0][0]] else text)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, byte_bounds = text_bytes(words)

@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.llm import decontamination, embeddings, interpolation, language, pieces, secrets, simhash, substrings, toxicity, urls
+from pitlake.llm import (
+    decontamination,
+    embeddings,
+    interpolation,
+    language,
+    pieces,
+    secrets,
+    simhash,
+    substrings,
+    toxicity,
+    urls,
+)
 from pitlake.storage.files import literal_path
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
@@ -44,7 +55,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(entries, ",")
 
     return found.select(
         "doc_id",
@@ -57,8 +69,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and the greatest share of an item that it has."""
-    found = decontamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
-    return found.selectExpr(
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark).selectExpr(
         "doc_id",
         "size(leaks) > 0 AS contaminated",
         "leaks.item_id AS item_ids",
@@ -102,7 +114,14 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a trigram model that did not see the held-out tenth."""
     scored = interpolation.score_documents(read_table(spark, data_dir, "documents"), training=~in_fold(10, 0)).rows
     return scored.selectExpr(
-        "doc_id", "NOT trained_on AS held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"
+        "doc_id",
+        "NOT trained_on AS held_out",
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+        "perplexity",
     )
 
 
@@ -118,10 +137,10 @@ def piece_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, judged at 0.3 and at its language's threshold, without the held-out quarter's labels."""
+    """Each document's toxicity, judged at 0.3 and by its language, from a model without the held-out labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     labels = read_table(spark, data_dir, "labels").where(~in_fold(4, 2))
-    judged = toxicity.judge_toxicity(docs, labels, keep_text=False).select("row.doc_id", "score", "threshold", "rejected")
+    judged = toxicity.judge_toxicity(docs, labels, keep_text=False).withColumn("doc_id", F.col("row.doc_id"))
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
     return judged.select(
         "doc_id", in_fold(4, 2).alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"

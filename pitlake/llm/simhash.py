@@ -51,7 +51,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of ``simhash_groups``: the one with the smallest id.
 
-    Null ids come last, and a hash of the text decides between equal ids. Of rows with the same id and text any one stays.
+    Null ids come last, and a hash of the text decides between equal ids. Of rows equal in both, any one stays.
     """
     identity = F.struct(
         F.isnull(id_column).alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text).alias("digest")

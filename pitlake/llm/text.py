@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from pitlake.llm.arrays import bounds_of, portions, scramble, spread
+from pitlake.llm.arrays import portions, scramble, spread
 
 CHUNK_BYTES = 1 << 19
 

@@ -92,7 +92,7 @@ def train_network(
 
 
 def calibrate_thresholds(scored: DataFrame, default: float = DEFAULT_THRESHOLD, min_toxic: int = 10) -> DataFrame:
-    """From rows of ``lang``, ``score`` and ``toxic``, each language's ``threshold``, in hundredths, with the fewest errors.
+    """Each language's ``threshold``, in hundredths, with the fewest errors on rows of ``lang``, ``score``, ``toxic``.
 
     Among equally good thresholds the nearest to ``default`` wins. Languages with fewer than ``min_toxic`` toxic or
     clean rows get none.

@@ -70,7 +70,7 @@ def path_of(url: Column) -> Column:
 
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The ``name`` and ``verdict`` of the longest rule that fits, or null. Of equally long ones, one that blocks wins."""
+    """The ``name`` and ``verdict`` of the longest rule that fits, or null. In a tie, one that blocks wins."""
     choices = [F.lit(None).cast("struct<name: string, verdict: string>")]
     for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK, rule.host)):
         fits = ((host == rule.host.lower()) | host.endswith(f".{rule.host.lower()}")) & path.startswith(rule.path)
@@ -103,7 +103,8 @@ def train_url_model(
 
     Rows without a URL or a label are ignored.
     """
-    distinct = labelled.select(F.col(url).alias("url"), F.col(label).cast("boolean").alias("blocked")).dropna().distinct()
+    rows = labelled.select(F.col(url).alias("url"), F.col(label).cast("boolean").alias("blocked"))
+    distinct = rows.dropna().distinct()
     with materialized(_parts(distinct, "url", F.col("blocked"))) as examples:
         rate = (F.count_if("blocked") + 1) / (F.count("*") + 2)
         suffixes = materialize(

@@ -15,7 +15,7 @@ SYLLABLES = {
     "ru": ["ст", "но", "то", "на", "ен", "ов", "ни", "ра", "во", "ко", "жи", "щу"],
 }
 # Names that the operators use for their own working and result columns.
-CLASHING = ("id", "score", "row", "bits", "first", "block", "part", "lot", "leaks", "secrets", "toxic", "host", "vector")
+CLASHING = "id score row bits first block part lot leaks secrets toxic host vector".split()
 
 
 def prose(rng: random.Random, words: int, lang: str = "en") -> str:
@@ -37,4 +37,5 @@ def table(spark: SparkSession, rows: list[tuple], schema: str = "doc_id long, te
 def with_odd_rows(rng: random.Random, docs: list[tuple]) -> list[tuple]:
     """Rows of id and text, followed by the odd texts, a repeated row, a repeated id and rows without an id."""
     odd = [(1_000_000 + number, text) for number, text in enumerate(odd_texts(rng))]
-    return [*docs, *odd, docs[0], (docs[1][0], prose(rng, 30)), (None, docs[2][1]), (None, prose(rng, 30)), (None, None)]
+    unnamed = [(None, docs[2][1]), (None, prose(rng, 30)), (None, None)]
+    return [*docs, *odd, docs[0], (docs[1][0], prose(rng, 30)), *unnamed]

@@ -48,7 +48,8 @@ def simhash(text: str | None) -> int:
 
 def close_pairs(prints: list[int], max_distance: int = 3) -> list[tuple[int, int]]:
     bits = np.array([each % 2**64 for each in prints], np.uint64)
-    return [(a, b) for a in range(len(bits)) for b in np.flatnonzero(np.bitwise_count(bits[:a] ^ bits[a]) <= max_distance)]
+    distances = (np.bitwise_count(bits[:a] ^ bits[a]) for a in range(len(bits)))
+    return [(a, b) for a, own in enumerate(distances) for b in np.flatnonzero(own <= max_distance)]
 
 
 def without_repeats(docs: list[tuple], window: int = 13) -> list[tuple]:
@@ -88,9 +89,11 @@ def vector_groups(rows: list[tuple], min_cosine: float = 0.9) -> list[tuple]:
     for members in by_length.values():
         units = np.array([rows[row][1] for row in members], np.float32).astype(float)
         units /= np.linalg.norm(units, axis=1, keepdims=True)
-        pairs += [(a, members[b]) for at, a in enumerate(members) for b in np.flatnonzero(units[:at] @ units[at] >= min_cosine)]
+        for at, row in enumerate(members):
+            pairs += [(row, members[other]) for other in np.flatnonzero(units[:at] @ units[at] >= min_cosine)]
     ids, links = [each for each, _ in rows], np.bincount(np.array(pairs, int).ravel(), minlength=len(rows)).tolist()
-    return [(each, n, first, each is not None and each == first) for each, n, first in zip(ids, links, components(ids, pairs))]
+    firsts = components(ids, pairs)
+    return [(each, n, first, each is not None and each == first) for each, n, first in zip(ids, links, firsts)]
 
 
 def common_subsequence(a: list, b: list) -> int:

@@ -40,7 +40,8 @@ def test_a_sample_keeps_its_bound_whatever_the_partitioning(spark):
 @pytest.fixture(scope="module")
 def language_model(spark):
     rng = random.Random(1)
-    rows = [(number, prose(rng, rng.randint(1, 30), lang := rng.choice(list(SYLLABLES))), lang) for number in range(7000)]
+    langs = rng.choices(list(SYLLABLES), k=7000)
+    rows = [(number, prose(rng, rng.randint(1, 30), lang), lang) for number, lang in enumerate(langs)]
     rows += [(None, text, lang) for text in odd_texts(rng) for lang in ("en", None)] + [rows[0]] * 3000
     return language.train_language_model(table(spark, [*rows, (1, "ξένη γλώσσα", "el")], DOCS), max_training_rows=6000)
 
@@ -81,7 +82,8 @@ def test_the_penalty_makes_the_weights_sparse(spark):
 
 def test_without_labelled_texts_no_language_is_determined(spark):
     model = language.train_language_model(table(spark, [(1, "word", None), (2, "12", "en")], DOCS))
-    assert_rows(language.identify_languages(table(spark, [(1, "word")]), model).select("lang_pred", "score"), [("und", 0.0)])
+    judged = language.identify_languages(table(spark, [(1, "word")]), model)
+    assert_rows(judged.select("lang_pred", "score"), [("und", 0.0)])
 
 
 def test_the_language_query_is_accurate_on_the_held_out_fold(spark, medium_dir):
@@ -99,12 +101,14 @@ def test_insults_are_found_anywhere_in_unlabelled_texts(spark):
         words = prose(rng, rng.randint(5, 80), lang).split()
         words[rng.randrange(len(words))] += f" {rng.choice(INSULTS[lang]).title()}!" * truth[doc_id]
         rows.append((doc_id, " ".join(words), lang))
-    odd = [(-1, text, None) for text in odd_texts(rng)[:8]] + [(None, "grunk", "xx"), (-2, "ha " * 300_000 + "blorp", "en")]
+    odd = [(-1, text, None) for text in odd_texts(rng)[:8]]
+    odd += [(None, "grunk", "xx"), (-2, "ha " * 300_000 + "blorp", "en")]
     labels = [(doc_id, int(truth[doc_id])) for doc_id in range(6000)] + [(None, 1), (6001, None), (99_999, 1)]
     labels = table(spark, labels + labels[:5], "doc_id long, label int").withColumn("toxic", F.col("label"))
     judged = toxicity.judge_toxicity(table(spark, rows + odd + odd, DOCS), labels)
     found = tuples(judged.select("row.doc_id", "row.score", F.col("score").alias("own"), "rejected"))
-    assert len(found) == len(rows) + 2 * len(odd) and all(extra == "extra" and 0 <= own <= 1 for _, extra, own, _ in found)
+    assert len(found) == len(rows) + 2 * len(odd)
+    assert all(extra == "extra" and 0 <= own <= 1 for _, extra, own, _ in found)
     assert np.mean([rejected == truth[doc_id] for doc_id, *_, rejected in found if (doc_id or 0) >= 6000]) > 0.99
     assert {(row[0], row[-1]) for row in found if row[0] not in truth} == {(-1, False), (-2, True), (None, True)}
 
@@ -123,7 +127,7 @@ def test_wide_filters_learn_what_single_words_cannot(spark):
 
 def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
     shapes = {"high": (0.605, 0.9, 20), "low": (0.01, 0.125, 20), "easy": (0.0, 1.0, 20), "rare": (0.6, 0.9, 3)}
-    rows = [(lang, scores[toxic], toxic) for lang, (*scores, count) in shapes.items() for toxic in (False, True) * count]
+    rows = [(lang, scores[toxic], toxic) for lang, (*scores, n) in shapes.items() for toxic in (False, True) * n]
     thresholds = toxicity.calibrate_thresholds(spark.createDataFrame(rows, "lang string, score double, toxic boolean"))
     assert_rows(thresholds, [("high", 0.61), ("low", 0.12), ("easy", 0.3)])
 
@@ -140,9 +144,11 @@ def test_the_toxicity_query_is_accurate_on_the_held_out_fold(spark):
     data_dir = sample_dir("sf0.1")
     found = {row["doc_id"]: row for row in queries.toxicity_scores(spark, data_dir).toArrow().to_pylist()}
     assert len(found) == len(read_table(data_dir, "documents"))
-    assert all((row["held_out"], row["predicted"]) == (is_held_out(each), row["score"] >= 0.3) for each, row in found.items())
+    for doc_id, row in found.items():
+        assert (row["held_out"], row["predicted"]) == (is_held_out(doc_id), row["score"] >= 0.3)
     held_out = [row for row in read_table(data_dir, "labels") if is_held_out(row["doc_id"])]
-    rates = [np.mean([found[row["doc_id"]]["predicted"] for row in held_out if row["toxic"] == label]) for label in (0, 1)]
+    guesses = [(row["toxic"], found[row["doc_id"]]["predicted"]) for row in held_out]
+    rates = [np.mean([guess for toxic, guess in guesses if toxic == label]) for label in (0, 1)]
     assert rates[0] < 0.01 and rates[1] > 0.85
 
 

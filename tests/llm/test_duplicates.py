@@ -82,7 +82,9 @@ def test_any_two_positions_reach_the_cover_together(period):
             assert any({(a + step) % period, (b + step) % period} <= cover for step in range(period))
 
 
-@pytest.mark.parametrize(("window", "period", "block_bytes"), [(13, 7, 1 << 22), (13, 7, 4000), (5, 5, 9000), (1, 1, 9000)])
+@pytest.mark.parametrize(
+    ("window", "period", "block_bytes"), [(13, 7, 1 << 22), (13, 7, 4000), (5, 5, 9000), (1, 1, 9000)]
+)
 def test_repeats_are_removed_at_every_alignment(spark, window, period, block_bytes):
     rng = random.Random(3)
     texts = []
@@ -113,7 +115,8 @@ def test_embedding_groups_equal_comparing_all_vectors(spark):
     vectors = centres.astype(np.float32).tolist()
     vectors += [vector for centre in centres[:40] for vector in around(rng, centre, 2, 0.1)]
     vectors += around(rng, centres[40], 400, 0.3) + [vectors[41]] * 300 + [[2 * value for value in vectors[41]]]
-    vectors += [[np.cos(step / 3), np.sin(step / 3)] for step in range(8)] + [[1.0], [3.0], [-1.0], [3e38] * 3, [1e-44] * 3]
+    vectors += [[np.cos(step / 3), np.sin(step / 3)] for step in range(8)]
+    vectors += [[1.0], [3.0], [-1.0], [3e38] * 3, [1e-44] * 3]
     vectors += [None, None, [], [0.0] * 24, [0.0] * 24, [1.0, None], [1.0, None], [1.0, np.nan], [np.inf, 1.0]]
     rows = [*zip(rng.permutation(len(vectors)).tolist(), vectors), (None, vectors[0]), (None, [1.0] * 5), (None, None)]
     rows += [rows[100], (rows[101][0], vectors[102])]

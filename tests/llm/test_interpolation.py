@@ -49,7 +49,8 @@ class PlainModel:
 def corpus():
     rng = random.Random(1)
     phrases = [prose(rng, rng.randint(1, 5)) for _ in range(300)]
-    texts = [" ".join(rng.choice([rng.choice(phrases), prose(rng, 1), "The THE"]) for _ in range(25)) for _ in range(400)]
+    stock = [*phrases, *prose(rng, 300).split(), *["The THE"] * 300]
+    texts = [" ".join([*rng.choices(stock, k=22), prose(rng, 3)]) for _ in range(400)]
     return list(enumerate(texts))
 
 

@@ -57,7 +57,8 @@ def test_odd_rows_keep_their_columns_and_round_trip(spark, library, vocabulary):
     rng = random.Random(2)
     rows = with_odd_rows(rng, [(number, prose(rng, 40, "de")) for number in range(20)])
     expected = [(*row, "extra", ids := library.encode(row[1] or ""), library.decode(ids)) for row in rows]
-    docs, columns = table(spark, rows).withColumnRenamed("lot", "token_ids"), ("doc_id", "text", "id", "token_ids", "decoded")
+    docs = table(spark, rows).withColumnRenamed("lot", "token_ids")
+    columns = ("doc_id", "text", "id", "token_ids", "decoded")
     assert_rows(pieces.encode_and_decode(docs, vocabulary).select(*columns), expected)
     assert_rows(pieces.decode_ids(pieces.encode_texts(docs, vocabulary), vocabulary).select(*columns), expected)
     assert pieces.encode_and_decode(table(spark, []), vocabulary).isEmpty()

@@ -35,11 +35,12 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
 
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     schema, expected = docs.schema, [row + ("extra",) * len(CLASHING) for row in documents]
+    masked = (707, "é password=<SECRET> end", "en", "web", 23)
     outcomes = [
         lambda rows: [row for row in rows if row[0] not in toxic],
         lambda rows: [row for row in set(rows) if row[0] not in (700, 701, 703, 705)],
         lambda rows: [row for row in rows if row[0] != 706],
-        lambda rows: [(707, "é password=<SECRET> end", *row[2:4], 23, *row[5:]) if row[0] == 707 else row for row in rows],
+        lambda rows: [masked + row[5:] if row[0] == 707 else row for row in rows],
     ]
     for (_, stage), outcome in zip(corpus_pipeline.STAGES, outcomes):
         docs, expected = materialize(stage(spark, docs, data_dir)), outcome(expected)

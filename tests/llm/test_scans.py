@@ -88,7 +88,8 @@ def test_overlapping_finds_share_one_mask(spark, randomness):
 def test_without_samples_only_patterns_find_anything(spark):
     model = secrets.train_randomness_model(secrets.bootstrap_samples(table(spark, [])))
     assert secrets.find_secrets(table(spark, []), model).isEmpty()
-    samples = table(spark, [("q7Zx0", True), (None, False), ("name", None), ("", True)], "token string, is_secret boolean")
+    one_class = [("q7Zx0", True), (None, False), ("name", None), ("", True)]
+    samples = table(spark, one_class, "token string, is_secret boolean")
     text = f"{HEX} q7Zx0KpL9vB2mW4tYhR8sNd3"
     for untrained in (model, secrets.train_randomness_model(samples)):
         assert spans_of(secrets.find_secrets(table(spark, [(1, text)]), untrained)) == [(text, [("hex", 0, 32)])]
@@ -99,7 +100,8 @@ def test_the_secrets_query_counts_and_digests_the_spans(spark, medium_dir):
     for row in read_table(medium_dir, "documents"):
         spans = plain.pattern_spans(row["text"])
         listed, kinds = ",".join(":".join(map(str, span)) for span in spans), [span[0] for span in spans]
-        expected.append((row["doc_id"], *map(kinds.count, ("assign", "access", "hex")), plain.sha256(listed), listed, 0))
+        counts = map(kinds.count, ("assign", "access", "hex"))
+        expected.append((row["doc_id"], *counts, plain.sha256(listed), listed, 0))
     assert_rows(queries.secret_spans(spark, medium_dir), expected)
 
 
@@ -158,7 +160,7 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark, clean):
     rng = random.Random(5)
     question, answer = [f"q{number}" for number in range(20)], "forty two apples"
     loose = " ".join(word if place % 5 < 3 else prose(rng, 1) for place, word in enumerate(question))
-    rows = [(-1, f"{loose}? Forty-two apples."), (-2, f"{loose}? Nobody knows."), (-3, answer), (-4, " ".join(question))]
+    rows = [(-1, f"{loose}? Forty-two apples."), (-2, f"{loose}? Who knows."), (-3, answer), (-4, " ".join(question))]
     benchmark = table(spark, [(None, " ".join(question), answer), (8, prose(rng, 20), None)], f"{ITEMS}, answer string")
     found = decontamination.find_leaks(table(spark, rows + clean), benchmark, answer="answer")
     assert_rows(found.selectExpr("doc_id", "inline(leaks)"), [(-1, None, 0.6, True), (-4, None, 1.0, False)])
@@ -180,6 +182,7 @@ def test_the_leak_query_finds_what_a_plain_search_does_without_a_shuffle(spark,
     held = {doc_id: [item_id for item_id in sorted(items) if items[item_id] in text] for doc_id, text in texts.items()}
     found = queries.benchmark_leaks(spark, medium_dir)
     assert any(held.values())
-    assert_rows(found.select("doc_id", "contaminated", "item_ids"), [(each, bool(ids), ids) for each, ids in held.items()])
+    expected = [(doc_id, bool(item_ids), item_ids) for doc_id, item_ids in held.items()]
+    assert_rows(found.select("doc_id", "contaminated", "item_ids"), expected)
     plan = final_plan(found)
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
