@@ -24,7 +24,7 @@ _RATINGS = "season int, driver_id string, duels bigint, rating_before double, ra
 
 
 def season_duels(entries: DataFrame) -> DataFrame:
-    """Per season and two teammates ``a`` and ``b`` among placed ``entries``: their ``duels``, and the ``score`` of a."""
+    """Per season and two teammates ``a`` and ``b`` of placed ``entries``: their ``duels`` and the ``score`` of a."""
     a, b = (entries.selectExpr(*LINE_UP, f"driver_id AS {side}", f"final_position AS place_{side}") for side in "ab")
     score = F.expr("sum((1 + sign(double(place_b) - place_a)) / 2) AS score")
     return a.join(b, list(LINE_UP)).where("a < b").groupBy("season", "a", "b").agg(F.count("*").alias("duels"), score)
@@ -88,7 +88,8 @@ def _crowd_surprises(rated: DataFrame, levels: DataFrame) -> DataFrame:
         .groupBy(*LINE_UP, "rating")
         .agg(F.expr("sum(drivers / (1 + pow(10, (other - rating) / 400))) - 0.5 AS expected"))
     )
-    return enrich(rated, expected, [*LINE_UP, "rating"]).selectExpr("driver_id", "rating", "score - expected", "size - 1")
+    drivers = enrich(rated, expected, [*LINE_UP, "rating"])
+    return drivers.selectExpr("driver_id", "rating", "score - expected", "size - 1")
 
 
 def _next_ratings(ratings: DataFrame, surprises: DataFrame, season: int, k_factor: float) -> DataFrame:

@@ -102,7 +102,8 @@ def salted(cliques: DataFrame, members_per_salt: int = MEMBERS_PER_SALT) -> Data
 def visits(seats: DataFrame, frontier: DataFrame) -> DataFrame:
     """The ``salted`` memberships of each clique that the ``frontier`` enters, with the smallest ``seed`` that does."""
     entered = seats.join(frontier, "member").groupBy("clique", "salts").agg(F.min("seed").alias("seed"))
-    return seats.join(entered.selectExpr("clique", "seed", "explode(sequence(0L, salts - 1)) AS salt"), ["clique", "salt"])
+    every_salt = entered.selectExpr("clique", "seed", "explode(sequence(0L, salts - 1)) AS salt")
+    return seats.join(every_salt, ["clique", "salt"])
 
 
 def nearest_seeds(cliques: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -52,7 +52,9 @@ def upsert(
 
     def merged(name: str) -> str:
         column = quoted(name)
-        return f"if(_is_stored, stored.{column}, incoming.{column}) AS {column}" if name in keep else f"incoming.{column}"
+        if name in keep:
+            return f"if(_is_stored, stored.{column}, incoming.{column}) AS {column}"
+        return f"incoming.{column}"
 
     staying = stored.join(claims, F.expr(f"{same_key} AND {not_older}"), "anti")
     contested = stored.join(claims, F.expr(same_key), "semi").selectExpr("*", "true AS _is_stored").alias("stored")

@@ -28,7 +28,8 @@ def _traits(ids: DataFrame, drivers: DataFrame) -> DataFrame:
     share such a pattern are at most one edit apart.
     """
     spellings = ids.select("driver_id", _folded("driver_id").alias("text")).where("text != ''")
-    people = drivers.select("driver_id", parse_day(F.col("date_of_birth")).alias("born"), _folded("driver_name").alias("name"))
+    born, name = parse_day(F.col("date_of_birth")), _folded("driver_name")
+    people = drivers.select("driver_id", born.alias("born"), name.alias("name"))
     patterns = (
         people.where("born IS NOT NULL AND name != ''")
         .selectExpr("*", "explode(sequence(0, 2 * length(name))) AS slot")

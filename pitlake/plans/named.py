@@ -19,7 +19,7 @@ _DIMENSION_KEYS = {"race": RACE_KEY, "driver": ("driver_id",), "constructor": ("
 
 
 def dimension_coverage(spark: SparkSession, gold: str = "gold") -> DataFrame:
-    """Per season and session type of the fact in the schema ``gold``: its entries, and how many each dimension knows."""
+    """Per season and session type of the fact in the schema ``gold``: its entries, and those each dimension knows."""
     entries = spark.table(f"{quoted(gold)}.{FACT}")
     for member, key in _DIMENSION_KEYS.items():
         known = spark.table(f"{quoted(gold)}.dim_{member}s").select(*key, F.lit(True).alias(member))

@@ -60,7 +60,8 @@ def load_star(feed: Feed, warehouse: Warehouse, batch_ids: str | list[str]) -> N
         return conform(feed.read(spec.source, batch_ids).select(*spec.source.columns), spec.narrowed(*columns))
 
     sessions = {kind: current(spec, *OUTCOME) for kind, spec in SESSION_TYPES.items()}
-    with materialized(union_tagged(sessions, "session_type").select("session_type", *ENTRY_KEY, *OUTCOME, "batch_id")) as rows:
+    stacked = union_tagged(sessions, "session_type").select("session_type", *ENTRY_KEY, *OUTCOME, "batch_id")
+    with materialized(stacked) as rows:
         with Jobs(warehouse.spark) as jobs:
             for dimension in DIMENSIONS:
                 records = current(dimension.spec, f"{dimension.member}_name")
@@ -87,7 +88,8 @@ def _merge_members(table: Table, member: str, records: DataFrame, sessions: Data
     )
     last_key = table.read().agg(F.max("member_key")).first()[0] if table.exists() else None
     # The keys are given by the tasks that write, so a retry cannot change any that has been read.
-    with materialized(members.withColumn("member_key", F.monotonically_increasing_id() + (last_key or 0) + 1)) as offered:
+    members = members.withColumn("member_key", F.monotonically_increasing_id() + (last_key or 0) + 1)
+    with materialized(members) as offered:
         merge_into(table, offered, ["member_id"], ["record_batch"], keep=["member_key", "first_batch"])
 
 
@@ -114,6 +116,7 @@ def star_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
         by_member = star_fact(warehouse).read().groupBy(F.col(dimension.foreign_key).alias("member_key"))
         totals = by_member.agg(F.count("*").alias("fact_rows"), total_points().alias("fact_points"))
         members = enrich(dimension.table(warehouse).read(), totals, "member_key").fillna(0)
-        return members.select("member_id", "member_key", "first_batch", "is_placeholder", "member_name", *totals.columns[1:])
+        attributes = ("member_id", "member_key", "first_batch", "is_placeholder", "member_name")
+        return members.select(*attributes, "fact_rows", "fact_points")
 
     return union_tagged({dimension.spec.name: described(dimension) for dimension in DIMENSIONS}, "dimension")

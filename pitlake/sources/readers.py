@@ -61,7 +61,7 @@ def _objects_of_lines(lines: DataFrame, fields: Mapping[str, str], carried: Sequ
 
 
 def _objects_of_documents(texts: DataFrame, fields: Mapping[str, str], carried: Sequence[str]) -> DataFrame:
-    """One ``record`` per object of each file. Spark's ``multiLine`` reader would drop all after a file's first value."""
+    """One ``record`` per object of each file. Spark's ``multiLine`` reader drops all after a file's first value."""
     document, text = F.col("document"), F.col("value")
     text = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
     objects = F.when(records.document_fits(document, fields), document["records"]).otherwise(_failure("JSON document"))

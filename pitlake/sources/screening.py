@@ -52,7 +52,8 @@ def screen_files(landed: DataFrame, source: Source) -> Screened:
     """
     reading = _READINGS[source.format](source.fields)
     parsed = landed.select("file_path", "batch_id", F.isnull("content").alias("binary"), reading.parse.alias("parsed"))
-    parsed = parsed.withColumn("reason", F.when(F.col("binary"), "the file is not UTF-8 text").otherwise(reading.reason))
+    reason = F.when(F.col("binary"), "the file is not UTF-8 text").otherwise(reading.reason)
+    parsed = parsed.withColumn("reason", reason)
     # A refused file leaves one row without a record, so that a single parse serves both results.
     outcomes = parsed.withColumn("record", F.explode_outer(F.when(F.isnull("reason"), reading.records)))
     outcomes = outcomes.select("file_path", "batch_id", "reason", F.isnotnull("record").alias("found"), *reading.values)

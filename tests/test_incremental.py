@@ -166,7 +166,8 @@ def test_readers_see_only_whole_batches_during_a_backfill(spark, small_dir, ware
 
     def check(table, version=None):
         if table is bronze:
-            assert dict(tuples(table.read(state=table.version(version)).groupBy("batch_id").count())).items() <= sizes.items()
+            counts = table.read(state=table.version(version)).groupBy("batch_id").count()
+            assert dict(tuples(counts)).items() <= sizes.items()
             return
         stored = tuples(table.read(state=table.version(version)).select("batch_id", *RESULTS.key))
         merged = {row[0] for row in stored}

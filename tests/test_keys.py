@@ -74,7 +74,8 @@ def test_chains_of_lookalikes_become_one_person(spark, tmp_path, warehouse):
     born = "1990-02-28"
     drivers = [driver("m", "Zoë", "Lee", born), driver("n", "zoe L", "ee", born), driver("o", None, "Zoelees", born)]
     drivers += [driver("p", "Zoë", "Lee", "1990-02-27"), driver("q", "Zeo", "Lee", born)]
-    drivers += [driver(each, "Ann", None, "1990-02-30") for each in "rs"] + [driver(each, " ", "", born) for each in "tu"]
+    drivers += [driver(each, "Ann", None, "1990-02-30") for each in "rs"]
+    drivers += [driver(each, " ", "", born) for each in "tu"]
     results = [result(" O", "b1", points=1), result("n", "b2"), result("", "b1"), result(" ", "b1")]
     archive = Archive(spark, write_archive(tmp_path / "in", raw_results=results, raw_drivers=drivers))
     masters, merged = identity.publish_identities(

@@ -165,7 +165,8 @@ def test_components_and_degrees_of_chains_hubs_and_overlapping_crowds(spark):
 def test_contraction_gives_the_same_components_as_one_task(spark):
     rng = random.Random(4)
     links = [(number, number + 1) for number in range(200)] + [(300, 300), (301, None)]
-    links += [(rng.randrange(400, 900), rng.randrange(400, 900)) for _ in range(220)] + [(-1, -n) for n in range(2, 150)]
+    links += [(rng.randrange(400, 900), rng.randrange(400, 900)) for _ in range(220)]
+    links += [(-1, -spoke) for spoke in range(2, 150)]
     neighbours = neighbours_in((link, end) for link in links for end in link if None not in link and link[0] != link[1])
     expected = {frozenset(distances_from(vertex, neighbours)) for vertex in neighbours}
     for links_per_task in (100, 1000):

@@ -149,7 +149,7 @@ def test_stored_rows_that_stay_are_shuffled_only_for_a_large_batch(spark, thresh
     assert shuffles_above(plan, r"FileScan parquet \[[^]]*payload") == [shuffles]
 
 
-def test_a_first_merge_joins_nothing_and_a_later_one_leaves_stored_rows_in_place(spark, small_dir, warehouse, monkeypatch):
+def test_a_first_merge_joins_nothing_and_the_next_moves_no_stored_row(spark, small_dir, warehouse, monkeypatch):
     plans, write = [], Table._write
 
     def recording(table, rows, **options):

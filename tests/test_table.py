@@ -202,7 +202,7 @@ def test_two_warehouses_do_not_share_names(spark, tmp_path, rows):
     assert not spark.catalog.tableExists("gold_numbers")
     first.in_catalog("a_bronze", "a_silver", "a_gold")
     second.in_catalog("b_bronze", "b_silver", "b_gold")
-    assert_rows(spark.sql("SELECT max(n) FROM a_gold.numbers UNION ALL SELECT min(n) FROM b_gold.numbers"), [(0,), (1,)])
+    assert [spark.table(f"{name}_gold.numbers").first().n for name in "ab"] == [0, 1]
 
 
 def test_intermediates_lie_in_the_shared_checkpoint_folder(spark, rows):
