@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.llm.arrays import window_hashes
 from pitlake.llm.latent import (
     PASSAGE_WORDS,
     LatentSpace,
@@ -39,9 +40,11 @@ class Criteria:
 
     ``overlap`` is the share of the item's words that a stretch of the document has in the same order. It must reach
     ``min_overlap``, or ``min_overlap_with_answer`` if that stretch also has the answer word for word. An item without
-    an answer is a completion task, answered by its last ``closing_words``. ``min_cosine`` makes two full passages
-    candidates; an item shorter than a passage can fill only part of one, and needs correspondingly less. The latent
-    space gets a dimension for every ``passages_per_dimension``, within ``ranks``; fewer would make more candidates.
+    an answer is a completion task, answered by its last ``closing_words``. A candidate that quotes ``quoted_words`` of
+    the item in a row counts whatever its overlap.
+
+    ``min_cosine`` makes two full passages candidates; an item shorter than a passage can fill only part of one, and
+    needs correspondingly less. The latent space has a dimension per ``passages_per_dimension``, within ``ranks``.
     """
 
     ranks: tuple[int, int] = (64, 512)
@@ -50,6 +53,7 @@ class Criteria:
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
     closing_words: int = 5
+    quoted_words: int = 13
 
 
 def find_leaks(
@@ -106,7 +110,7 @@ def common_subsequence_length(places: dict[int, int], size: int, words: list[int
 @dataclass(frozen=True)
 class _Item:
     item_id: int | None
-    size: int
+    words: np.ndarray
     places: dict[int, int]
     answer: np.ndarray
 
@@ -115,14 +119,23 @@ class _Item:
         places = defaultdict(int)
         for position, word in enumerate(words.tolist()):
             places[word] |= 1 << position
-        return cls(item_id, len(words), dict(places), answer)
+        return cls(item_id, words, dict(places), answer)
+
+    def check(self, document: np.ndarray, start: int, criteria: Criteria) -> tuple[float, bool] | None:
+        """The overlap and the answer check, if the document holds the item beginning near its word ``start``."""
+        size = len(self.words)
+        slack = PASSAGE_WORDS + size // 4
+        near = document[max(start - slack, 0) : max(start + size + len(self.answer) + slack, 0)]
+        common = common_subsequence_length(self.places, size, near.tolist())
+        has_answer = self.answer.tobytes() in near.tobytes()
+        enough = common / size >= (criteria.min_overlap_with_answer if has_answer else criteria.min_overlap)
+        if enough or common >= criteria.quoted_words and _share_a_run(self.words, near, criteria.quoted_words):
+            return common / size, has_answer
+        return None
+
 
-    def compare(self, words: np.ndarray, start: int) -> tuple[float, bool]:
-        """The overlap and the answer check, if the item begins near word ``start`` of a document."""
-        slack = PASSAGE_WORDS + self.size // 4
-        near = words[max(start - slack, 0) : max(start + self.size + len(self.answer) + slack, 0)]
-        overlap = common_subsequence_length(self.places, self.size, near.tolist()) / self.size
-        return overlap, self.answer.tobytes() in near.tobytes()
+def _share_a_run(a: np.ndarray, b: np.ndarray, size: int) -> bool:
+    return np.isin(*(window_hashes(words, np.arange(len(words) - size + 1), size) for words in (a, b))).any()
 
 
 @dataclass(frozen=True)
@@ -165,9 +178,8 @@ class _Index:
         for text, item, start in self._candidates(Passages.cut(words, hashes)):
             if best.get((text, item)) != (1.0, True):
                 document = hashes[words.bounds[text] : words.bounds[text + 1]]
-                overlap, has_answer = self.items[item].compare(document, start)
-                if overlap >= (self.criteria.min_overlap_with_answer if has_answer else self.criteria.min_overlap):
-                    best[text, item] = max(best.get((text, item), ()), (overlap, has_answer))
+                if outcome := self.items[item].check(document, start, self.criteria):
+                    best[text, item] = max(best.get((text, item), ()), outcome)
         leaks = [[] for _ in range(len(texts))]
         for (text, item), outcome in best.items():
             leaks[text].append((self.items[item].item_id, *outcome))

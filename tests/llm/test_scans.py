@@ -166,6 +166,14 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark, clean):
     assert_rows(found.selectExpr("doc_id", "inline(leaks)"), [(-1, None, 0.6, True), (-4, None, 1.0, False)])
 
 
+def test_an_excerpt_of_a_long_item_counts_but_a_short_phrase_does_not(spark, clean):
+    rng = random.Random(6)
+    item = prose(rng, 200).split()
+    rows = [(-size, f"{prose(rng, 37, 'de')} {' '.join(item[90 : 90 + size])} Ende") for size in (12, 24)]
+    found = decontamination.find_leaks(table(spark, rows + clean), table(spark, [(7, " ".join(item))], ITEMS))
+    assert_rows(found.selectExpr("doc_id", "inline(leaks)"), [(-24, 7, 0.12, False)])
+
+
 @pytest.mark.parametrize("items", [[], [(1, None), (2, "...")], [(1, "never in any of these texts")]])
 def test_nothing_is_dropped_without_a_leak(spark, clean, items):
     docs, benchmark = table(spark, [*clean[:20], (None, None), (None, None)]), table(spark, items, ITEMS)
