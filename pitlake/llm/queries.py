@@ -104,7 +104,7 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict, by the rules or else by trees that learned from the URLs that rules and spam words label."""
+    """Each page's verdict, by the rules or else by trees that learned what rules and spam words block."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     model = urls.train_url_model(urls.weak_labels(pages, URL_RULES))
     return urls.judge_urls(pages, URL_RULES, model).drop("url")

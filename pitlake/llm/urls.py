@@ -84,12 +84,12 @@ def weak_labels(
 ) -> DataFrame:
     """Rows of ``url`` and ``blocked`` for a crawl without hand labels.
 
-    A URL whose host has one of ``spam_words`` is blocked. Any other takes the verdict of its rule, or gets no row.
+    A URL is blocked if its rule says so or its host has one of ``spam_words``. All others are presumed harmless.
     """
     parts = _parts(pages, url)
     spam = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(spam_words)).cast("array<string>"))
     ruled = fitting_rule(F.col("host"), F.col("path"), rules)["verdict"] == BLOCK
-    return parts.select("url", (spam | ruled).alias("blocked")).dropna()
+    return parts.select("url", F.coalesce(spam | ruled, F.lit(False)).alias("blocked"))
 
 
 def train_url_model(
@@ -115,11 +115,11 @@ def train_url_model(
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, min_block_score: float = 0.8, url: str = "url"
+    pages: DataFrame, rules: Sequence[Rule], model: UrlModel, max_score: float = 0.5, url: str = "url"
 ) -> DataFrame:
     """Add ``host``, ``path``, the ``rule`` that fits or null, the model's ``block_score`` and the ``verdict``.
 
-    Without a rule, a URL is blocked if its score reaches ``min_block_score``. A URL that is null or has no ``://`` has
+    Without a rule, a URL is blocked if its score exceeds ``max_score``. A URL that is null or has no ``://`` has
     an empty host and path, and is scored like any other. Every row is judged by itself, repeats too.
     """
     rows = _with_features(_parts(pages, url, F.struct("*").alias("row")), model.suffixes)
@@ -130,7 +130,7 @@ def judge_urls(
         fitting_rule(F.col("host"), F.col("path"), rules).alias("rule"),
         model.forest.probability().alias("block_score"),
     )
-    guess = F.when(F.col("block_score") >= min_block_score, BLOCK).otherwise(ALLOW)
+    guess = F.when(F.col("block_score") > max_score, BLOCK).otherwise(ALLOW)
     added = {name: F.col(name) for name in ("host", "path")} | {
         "rule": F.col("rule.name"),
         "verdict": F.coalesce("rule.verdict", guess),

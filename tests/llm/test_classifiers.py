@@ -205,4 +205,6 @@ def test_the_url_query_matches_its_sql_and_stays_native(spark, medium_dir):
     assert_matches_sql(verdicts.select("page_id", "host", "path", "rule"), statements.URL_RULE_MATCHES, medium_dir)
     ruled = {(rule.host + rule.path, rule.verdict) for rule in queries.URL_RULES}
     assert set(tuples(verdicts.select("rule", "verdict"))) <= ruled | {(None, "allow"), (None, "block")}
+    guesses = dict(tuples(verdicts.where("rule IS NULL").groupBy("verdict").count()))
+    assert 0 < guesses["block"] < guesses["allow"] / 4
     assert not re.search("Python|Pandas|Arrow|RDD|Cartesian", final_plan(verdicts))
