@@ -19,6 +19,7 @@ _UNPARSED = "_unparsed"
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_REWRITTEN_NUMBER = r'\n(?:-?\d++\.|[0\[{"])'
 # Marks a number while it is parsed as a string. U+FDD0 is a noncharacter, which Unicode reserves for internal use.
 _NUMBER_MARK = "﷐number﷐"
 
@@ -56,9 +57,16 @@ def _schema(fields: Mapping[str, str]) -> StructType:
     return StructType.fromDDL(", ".join(f"`{name}` {data_type}" for name, data_type in fields.items()))
 
 
-def _leaves(schema: StructType) -> Iterator[StructField]:
+def _leaves(record: Column, schema: StructType) -> Iterator[tuple[Column, StructField]]:
     for field in schema:
-        yield from _leaves(field.dataType) if isinstance(field.dataType, StructType) else [field]
+        value = record[field.name]
+        yield from _leaves(value, field.dataType) if isinstance(field.dataType, StructType) else [(value, field)]
+
+
+def _may_hold_altered_numbers(record: Column, fields: Mapping[str, str]) -> Column:
+    """Whether any text field of a parsed record starts as Spark writes a fraction, a zero, an array or an object."""
+    texts = (value for value, field in _leaves(record, _schema(fields)) if isinstance(field.dataType, StringType))
+    return F.concat_ws("\n", F.lit(""), *(F.left(text, F.lit(10)) for text in texts)).rlike(_REWRITTEN_NUMBER)
 
 
 def _protect_numbers(text: Column, fields: Mapping[str, str]) -> Column:
@@ -66,7 +74,7 @@ def _protect_numbers(text: Column, fields: Mapping[str, str]) -> Column:
 
     Spark passes a number in a text field through a double, so ``1.10`` would become ``1.1``.
     """
-    leaves = list(_leaves(_schema(fields)))
+    leaves = [field for _, field in _leaves(text, _schema(fields))]
     if not all(isinstance(leaf.dataType, AtomicType) for leaf in leaves):
         return text
     numeric = (leaf.name for leaf in leaves if isinstance(leaf.dataType, NumericType))
@@ -104,8 +112,16 @@ def is_json_object(text: Column) -> Column:
 
 def parse_record(text: Column, fields: Mapping[str, str], dialect: Mapping[str, str] = STRICT_JSON) -> Column:
     """Parse a JSON object with the declared ``fields``, for ``record_fits`` and ``record_values``."""
-    parsed = _parse_object(_protect_numbers(text, fields), _dates_as_text(fields), dialect)
-    return F.when(is_one_json_value(text), parsed)
+    declared = _dates_as_text(fields)
+    exactly = _parse_object(_protect_numbers(text, fields), declared, dialect)
+    # Few records need the slower second reading. The one-element array only gives the first reading a name.
+    readings = F.transform(
+        F.array(_parse_object(text, declared, dialect)),
+        lambda quick: F.when(_may_hold_altered_numbers(quick, fields), exactly).otherwise(quick),
+    )
+    # Nothing can follow an object that the text's only closing brace ends.
+    flat = F.is_valid_utf8(text) & text.endswith("}") & (F.instr(text, "}") == F.length(text))
+    return F.when(flat | is_one_json_value(text), readings[0])
 
 
 def record_fits(parsed: Column, fields: Mapping[str, str]) -> Column:

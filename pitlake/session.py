@@ -18,11 +18,15 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Merges and iterative jobs repeat the same few plans, whose compiled code should stay cached.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Every sort and aggregate of every task starts by clearing one page, which by default has up to 64 MB.
+    "spark.buffer.pageSize": "4m",
     "spark.ui.enabled": "false",
 }
 # Settings that apply unless the cluster or the caller has chosen otherwise.
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Adaptive execution describes its plan to listeners after every stage, by default at great length.
+    "spark.sql.ui.explainMode": "simple",
     # Split a hot join key even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task writes only a few partitions, so it need not sort its rows first.
