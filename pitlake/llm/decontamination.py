@@ -83,7 +83,7 @@ def find_leaks(
     idf = inverse_frequencies(passage_frequencies(docs.select(whole_text(text).alias("text"))))
     indexes, searched = -(-size // index_bytes), Latest()
     for number in range(indexes):
-        share = items.where(F.pmod(F.xxhash64("text"), F.lit(indexes)) == number)
+        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number)
         leaks = F.concat(F.col(output), _Index.build(share, idf, criteria).search(text))
         found = (searched.save(found) if number else found).withColumn(output, F.sort_array(leaks))
     return found

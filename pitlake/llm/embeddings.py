@@ -22,6 +22,8 @@ from pitlake.operators.components import component_roots, unite
 from pitlake.storage.scratch import intermediates, materialize, save_and_measure
 
 _CELLS_AT_ONCE = 1 << 20
+# With more pairs of shards than this, a task takes several, one after the other.
+_MAX_TASKS = 100_000
 # Graphs compare in single precision, so they also report what falls this little short.
 _ROUNDING = 1e-4
 
@@ -109,7 +111,7 @@ def _build_graphs(nodes: DataFrame, shards: int, search: Search) -> DataFrame:
 def _search_graphs(graphs: DataFrame, shards: int, min_cosine: float, search: Search) -> DataFrame:
     visits = graphs.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     pair = F.expr("int(greatest(shard, other) * (greatest(shard, other) + 1L) DIV 2 + least(shard, other))")
-    pairs = visits.withColumn("pair", pair).repartitionById(shards * (shards + 1) // 2, "pair")
+    pairs = visits.withColumn("pair", pair).repartitionById(min(shards * (shards + 1) // 2, _MAX_TASKS), "pair")
     returns = "node long, partners long, root long, recall double, beam long"
     return pairs.groupBy("pair", "length").applyInArrow(lambda table: _link(min_cosine, search, table), returns)
 
