@@ -40,6 +40,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in not_yet_set(spark, _DEFAULT_SETTINGS).items():
         spark.conf.set(key, value)
+    if is_local(spark):
+        # Hadoop starts a process for each file that it creates on a local disk, and checksum files double their number.
+        file_system = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+        file_system.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
     return spark
 
 
