@@ -18,8 +18,6 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Merges and iterative jobs repeat the same few plans, whose compiled code should stay cached.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Every sort and aggregate of every task starts by clearing one page, which by default has up to 64 MB.
-    "spark.buffer.pageSize": "4m",
     "spark.ui.enabled": "false",
 }
 # Settings that apply unless the cluster or the caller has chosen otherwise.
