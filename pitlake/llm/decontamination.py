@@ -8,7 +8,7 @@ around it are compared with the whole item: by their longest common subsequence,
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,7 +26,8 @@ from pitlake.llm.latent import (
     passage_frequencies,
 )
 from pitlake.llm.text import Words, map_texts, whole_text
-from pitlake.storage.scratch import Latest
+from pitlake.operators.columns import quoted
+from pitlake.storage.scratch import Steps, materialize
 
 INDEX_BYTES = 1 << 18
 _SCORES_AT_ONCE = 1 << 19
@@ -71,22 +72,22 @@ def find_leaks(
     make no difference. Null, empty and wordless texts and items match nothing, and a null answer is no answer. Repeated
     items count once, a null ``item_id`` is reported as null, and every document row is judged by itself.
 
-    Texts are never shuffled. Tasks are sent an index of about ``index_bytes`` of benchmark text; a larger benchmark is
-    dealt into several, each of which takes one pass over the corpus.
+    Tasks are sent an index of about ``index_bytes`` of benchmark text, and search the texts where they read them. A
+    larger benchmark is dealt into several indexes, each of which takes one pass over the corpus and stores only what
+    it finds. No text is shuffled unless those findings are too many for Spark to broadcast.
     """
     answers = F.lit("") if answer is None else whole_text(answer)
     items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text"), answers.alias("answer"))
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer") + 8)).first()[0]
-    found = docs.withColumn(output, F.array().cast(_LEAKS))
     if not size:
-        return found
+        return docs.withColumn(output, F.array().cast(_LEAKS))
     idf = inverse_frequencies(passage_frequencies(docs.select(whole_text(text).alias("text"))))
-    indexes, searched = -(-size // index_bytes), Latest()
-    for number in range(indexes):
-        share = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number)
-        leaks = F.concat(F.col(output), _Index.build(share, idf, criteria).search(text))
-        found = (searched.save(found) if number else found).withColumn(output, F.sort_array(leaks))
-    return found
+    indexes = -(-size // index_bytes)
+    share = F.pmod(F.xxhash64(*items.columns), F.lit(indexes))
+    searches = (_Index.build(items.where(share == number), idf, criteria).search(text) for number in range(indexes))
+    if indexes > 1:
+        return _search_in_passes(docs, searches, text, output)
+    return docs.withColumn(output, F.sort_array(F.array_distinct(next(searches))))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: object) -> DataFrame:
@@ -95,6 +96,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: object)
     return find_leaks(docs, benchmark, output=output, **options).where(F.size(output) == 0).drop(output)
 
 
+def _search_in_passes(docs: DataFrame, searches: Iterable[Column], text: str, output: str) -> DataFrame:
+    """Run one search after another, noting each leak under its text's digest, and then give each row its leaks."""
+    digest, findings = F.unhex(F.sha2(whole_text(text), 256)).alias("digest"), Steps(docs.sparkSession)
+    for search in searches:
+        findings.save(docs.select(digest, F.explode(search).alias("leak")).distinct())
+    leaks = materialize(findings.all().groupBy("digest").agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
+    rows = docs.select(digest, F.struct("*").alias("row")).join(leaks, "digest", "left")
+    row = F.col("row").withField(quoted(output), F.coalesce("leaks", F.array().cast(_LEAKS)))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def common_subsequence_length(places: dict[int, int], size: int, words: list[int]) -> int:
     """The longest common subsequence of ``words`` and a sequence of ``size`` words, by Hyyroe's bit-parallel method.
 
