@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitlake.llm import decontamination, pieces, secrets, simhash, toxicity
 from pitlake.llm.queries import load_vocabulary, read_table
-from pitlake.storage.scratch import intermediates, materialize
+from pitlake.storage.scratch import Latest
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +66,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take ``documents`` through all stages. Each result is written to the shared scratch folder and read again."""
-    *earlier, (_, last_stored), (_, last) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with intermediates(spark) as save:
-        for _, stage in earlier:
-            docs = save(stage(spark, docs, sf_dir))
-        docs = materialize(last_stored(spark, docs, sf_dir))
+    """Take ``documents`` through all stages.
+
+    Each result is written to the shared scratch folder, read again, and freed once the next one is written.
+    """
+    *earlier, (_, last) = STAGES
+    docs, kept = read_table(spark, sf_dir, "documents"), Latest()
+    for _, stage in earlier:
+        docs = kept.save(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
