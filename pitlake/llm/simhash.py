@@ -10,13 +10,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.llm.arrays import owners, run_bounds, spread
 from pitlake.llm.text import Words, map_texts
 from pitlake.operators.components import component_roots, unite
-from pitlake.storage.scratch import intermediates, materialize
+from pitlake.operators.dedup import keep_greatest
+from pitlake.storage.scratch import intermediates, materialize, materialized, save_and_measure
 
 TILE_ROWS = 512
 _SEED = 42
@@ -52,15 +53,22 @@ def drop_near_duplicates(
     """Exactly one row, with all its columns, of each group of ``simhash_groups``: the one with the smallest id.
 
     Null ids come last, and a hash of the text decides between equal ids. Of rows equal in both, any one stays.
+
+    The documents are filtered by a stored list of those that go. No text is shuffled while Spark can broadcast that
+    list, except those of rows that stay and are repeated in both id and text.
     """
     identity = F.struct(
         F.isnull(id_column).alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text).alias("digest")
-    )
-    prints = materialize(docs.select(identity.alias("id"), fingerprint(text, shingle_words).alias("bits")))
-    firsts = _first_members(prints, max_distance).where("id = first").select("first")
-    kept = docs.select(identity.alias("first"), F.struct("*").alias("row")).join(firsts, "first", "left_semi")
-    numbered = kept.withColumn("copy", F.row_number().over(Window.partitionBy("first").orderBy("first")))
-    return numbered.where("copy = 1").select("row.*")
+    ).alias("id")
+    with materialized(docs.select(identity, fingerprint(text, shingle_words).alias("bits"))) as prints:
+        firsts = _first_members(prints, max_distance).where("id = first").selectExpr("id", "true AS one_stays")
+        surplus = prints.groupBy("id").count().join(firsts, "id", "left").where("one_stays IS NULL OR count > 1")
+        surplus, (repeated,) = save_and_measure(surplus.drop("count"), "count(one_stays)")
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    kept = rows.join(surplus, "id", "left_anti")
+    if repeated:
+        kept = kept.union(keep_greatest(rows.join(surplus.where("one_stays"), "id", "left_semi"), ["id"], []))
+    return kept.select("row.*")
 
 
 def close_links(
