@@ -140,7 +140,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, judged at 0.3 and by its language, from a model without the held-out labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     labels = read_table(spark, data_dir, "labels").where(~in_fold(4, 2))
-    judged = toxicity.judge_toxicity(docs, labels, keep_text=False).withColumn("doc_id", F.col("row.doc_id"))
+    judged = toxicity.judge_toxicity(docs, labels).withColumn("doc_id", F.col("row.doc_id"))
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
     return judged.select(
         "doc_id", in_fold(4, 2).alias("held_out"), "score", predicted.alias("predicted"), "threshold", "rejected"

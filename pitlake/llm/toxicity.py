@@ -22,6 +22,7 @@ from pitlake.storage.scratch import intermediates, materialize, save_and_measure
 
 DEFAULT_THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
+MAX_BROADCAST_LABELS = 500_000
 
 _WIDTHS = (1, 2, 3)
 _FILTERS_PER_WIDTH = 8
@@ -56,7 +57,8 @@ class Network:
 
     def score(self, text: str = "text") -> Column:
         """The chance that a whole text is toxic. A null text scores as an empty one."""
-        return map_texts(self._score, text, "double")
+        # Were it nullable, a filter on the score would make Spark run the network once more, to test it for null.
+        return F.coalesce(map_texts(self._score, text, "double"), F.lit(0.0))
 
     def _score(self, texts: pa.Array) -> pa.Array:
         filters, biases, weights, bias, embeddings = self.layers()
@@ -113,7 +115,7 @@ def judge_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_training_rows: int = MAX_TRAINING_ROWS,
-    keep_text: bool = True,
+    max_broadcast_labels: int = MAX_BROADCAST_LABELS,
     id_column: str = "doc_id",
     text: str = "text",
     lang: str = "lang",
@@ -126,19 +128,26 @@ def judge_toxicity(
 
     A null text scores as an empty one, and a null or rare language gets ``DEFAULT_THRESHOLD``. Labels with a null id or
     value are ignored, and an id with conflicting labels is toxic. Repeated documents are each judged.
+
+    The corpus is neither copied nor shuffled. Up to ``max_broadcast_labels`` labelled ids are broadcast, so that
+    calibration scores only their texts. With more, it scores all texts and joins the scores, to the same thresholds.
     """
+    language = F.col(lang).cast("string").alias("lang")
     with intermediates(docs.sparkSession) as save:
         known = labels.select(F.col(id_column).alias("id"), (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
-        known = save(known.groupBy("id").agg(F.max("toxic").alias("toxic")))
+        known = known.groupBy("id").agg(F.max("toxic").alias("toxic"))
+        known, (labelled,) = save_and_measure(known, "count(*)", save=save)
         eligible = F.pmod(F.xxhash64("id"), F.lit(5)) != 0
         fitted = eligible & bounded_sample(known.where(eligible), "id", max_training_rows)
-        texts = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
+        texts = docs.select(F.col(id_column).alias("id"), language, F.col(text).alias("text"))
         network = train_network(texts.join(F.broadcast(known.where(fitted)), "id"))
-
-        row = F.struct("*") if keep_text else F.struct("*").dropFields(f"`{text}`")
-        keys = F.col(id_column).alias("id"), F.col(lang).cast("string").alias("lang")
-        scored = materialize(docs.select(*keys, row.alias("row"), network.score(text).alias("score")))
-        thresholds = materialize(calibrate_thresholds(scored.join(known.where(~fitted), "id")))
+        score, others = network.score().alias("score"), known.where(~fitted)
+        if labelled <= max_broadcast_labels:
+            trials = texts.join(F.broadcast(others), "id").select("lang", score, "toxic")
+        else:
+            trials = texts.select("id", "lang", score).join(others, "id")
+        thresholds = materialize(calibrate_thresholds(trials))
+    scored = docs.select(language, F.struct("*").alias("row"), network.score(text).alias("score"))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return scored.join(thresholds, "lang", "left").select(
         "row", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
