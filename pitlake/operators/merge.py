@@ -6,7 +6,7 @@ shuffled, so the shuffle follows the batch and not the table. Beyond that, a row
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -77,21 +77,24 @@ def merge_into(
     keep: Sequence[str] = (),
     claims: DataFrame | None = None,
     tally: Tally | None = None,
+    partitions: Collection[object] | None = None,
 ) -> None:
     """Upsert into a stored table. The first run joins nothing, and the table appears only with its rows.
 
-    If the table is partitioned by a key column, only the partitions that get rows are read and rewritten.
-    A ``tally`` is filled in from the same join that decides the rows.
+    If the table is partitioned by a key column, only the ``partitions`` that get rows are read and rewritten; a caller
+    that knows them saves a job. A ``tally`` is filled in from the same join that decides the rows.
     """
     if table.create_from(incoming):
         if tally:
             tally.inserted = table.read(state=table.version(1)).count()
         return
-    incoming, partitions = fit_to_schema(incoming, table.version().schema), None
-    if table.partition_by in key:
+    incoming = fit_to_schema(incoming, table.version().schema)
+    if table.partition_by not in key:
+        partitions = None
+    elif partitions is None:
         partitions = partition_values(incoming if claims is None else claims, table.partition_by)
-        if not partitions:
-            return
+    if partitions is not None and not partitions:
+        return
     with intermediates(table.spark) as save:
 
         def settle(decided: DataFrame) -> DataFrame:

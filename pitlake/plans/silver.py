@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections import deque
 from collections.abc import Iterable
+from contextlib import ExitStack, closing
 from datetime import datetime
+from itertools import cycle, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.errors import SchemaMismatch
-from pitlake.operators.columns import require_keys
+from pitlake.operators.columns import quoted, require_keys
 from pitlake.operators.conform import Load, TableSpec, conform
 from pitlake.operators.lineage import AUDIT, filter_batches, require_batch_ids, with_audit_timestamps
 from pitlake.operators.merge import Tally, merge_into
-from pitlake.plans.bronze import replay_runs
 from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, ENTRY_KEY, OUTCOME, RACES, RESULTS, SPRINTS
 from pitlake.session import Jobs
 from pitlake.sources.archive import Archive, Run
 from pitlake.sources.spec import Feed
+from pitlake.storage.scratch import Latest, save_and_measure
 from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 
@@ -93,6 +96,40 @@ def merge_batches(
     return table
 
 
+def merge_runs(feed: Feed, warehouse: Warehouse, spec: TableSpec, runs: Iterable[Run], ahead: int = 2) -> Table:
+    """Merge each run's batch in turn, as ``merge_batches`` would. A run without a batch id is refused and passed over.
+
+    Conforming does not depend on the table, so the batches of the next ``ahead`` runs are conformed into scratch space
+    while one is merged. A batch that fails stops the work only at its turn, after all earlier runs are published.
+    """
+    spec, accepted = spec.keyed(), []
+    for run in runs:
+        if run.batch_id:
+            accepted.append(run)
+        else:
+            logger.warning("run %s was refused: it has no batch id", run.run_id)
+    if not accepted:
+        return merge_batches(feed.read(spec.source, []), warehouse, spec, [])
+    table = merged_table(warehouse, spec)
+
+    def stage(run: Run, space: Latest) -> tuple[DataFrame, list | None]:
+        rows = with_audit_timestamps(conform(feed.read(spec.source, [run.batch_id], run.run_at), spec), run.run_at)
+        if table.partition_by is None:
+            return space.save(rows), None
+        rows, (partitions,) = save_and_measure(rows, f"collect_set({quoted(table.partition_by)})", save=space.save)
+        return rows, partitions
+
+    with ExitStack() as scratch, Jobs(warehouse.spark) as jobs:
+        spaces = [scratch.enter_context(closing(Latest())) for _ in range(ahead + 1)]
+        upcoming = (jobs.submit(stage, run, space) for run, space in zip(accepted, cycle(spaces)))
+        staged = deque(islice(upcoming, len(spaces)))
+        while staged:
+            incoming, partitions = staged.popleft().result()
+            merge_into(table, incoming, spec.key, ["batch_id"], ["created_timestamp"], partitions=partitions)
+            staged.extend(islice(upcoming, 1))
+    return table
+
+
 def merge_and_log(feed: Feed, warehouse: Warehouse, spec: TableSpec, runs: Iterable[Run]) -> Table:
     """Merge each run's batch in turn, and return the log table that records what became of its rows.
 
@@ -123,12 +160,8 @@ def _log_run(log: Table, run: Run, batch: DataFrame, tally: Tally, stored_rows:
 
 def merge_requested_runs(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Merge a batch for each of the archive's requested runs into a new table, and read it back."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-
-    def merge(batch_ids: str | list[str], run_at: datetime | None) -> Table:
-        return merge_batches(archive.read(spec.source, None, run_at), warehouse, spec, batch_ids, run_at)
-
-    return replay_runs(archive.runs(), merge).read()
+    archive = Archive(spark, data_dir)
+    return merge_runs(archive, Warehouse.temporary(spark), spec, archive.runs()).read()
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -90,11 +90,16 @@ class Latest:
         """Compute the next state and return a scan of it. Scans of earlier states can no longer be used."""
         folder = files.TemporaryFolder(rows.sparkSession, _scratch_root(rows.sparkSession), "state")
         saved = _write_and_scan(rows, folder.path, None)
-        if self._folder:
-            self._folder.remove()
+        self.close()
         self._folder = folder
         return saved
 
+    def close(self) -> None:
+        """Free the last state too."""
+        if self._folder:
+            self._folder.remove()
+            self._folder = None
+
 
 class Steps:
     """The successive results of an iterative job, all with the same columns."""

@@ -22,10 +22,11 @@ from pitlake.plans.incremental import (
     season_totals,
 )
 from pitlake.plans.refresh import refresh_everything
-from pitlake.plans.silver import merge_batches
+from pitlake.plans.silver import merge_batches, merge_runs
 from pitlake.quality.gates import publish_passing_batches
 from pitlake.racing import CIRCUITS, DRIVERS, FACT, KEYED_TABLES, RESULTS
-from pitlake.sources.archive import Archive
+from pitlake.session import changed_settings
+from pitlake.sources.archive import Archive, Run
 from pitlake.storage.warehouse import Warehouse
 from tests.archives import at, read_table, result, write_archive
 from tests.support import assert_rows, land, tuples
@@ -136,6 +137,32 @@ def test_a_first_merge_that_fails_leaves_no_table(spark, tmp_path, warehouse):
     assert not warehouse.table("silver", "results").exists() and not fact_table(warehouse).exists()
 
 
+def test_runs_are_merged_in_order_and_leave_no_scratch_files(spark, tmp_path, warehouse):
+    rows = [result("a", "b1", laps=1), result("b", "b1", laps=5), result("a", "b2", laps=2)]
+    archive, scratch = results_archive(spark, tmp_path / "archive", rows), tmp_path / "scratch"
+    runs = [Run(day, batch_id, at(day)) for day, batch_id in enumerate(["b1", "", "b2", "no rows", "b1"], start=1)]
+    with changed_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with changed_settings(spark, {"spark.checkpoint.dir": str(scratch)}):
+            table = merge_runs(archive, warehouse, RESULTS, runs, ahead=1)
+    assert_rows(
+        table.read().select("driver_id", "completed_laps", *AUDIT), [("a", 2, at(1), at(3)), ("b", 5, at(1), at(5))]
+    )
+    assert not any(scratch.iterdir())
+
+
+def test_a_batch_that_fails_ahead_of_its_turn_stops_only_the_later_runs(spark, tmp_path, warehouse):
+    class Failing(Archive):
+        def read(self, *arguments):
+            status = "if(laps = 3, raise_error('executor lost'), status) AS status"
+            return super().read(*arguments).selectExpr("* EXCEPT (status)", status)
+
+    days = range(1, 5)
+    folder = write_archive(tmp_path / "archive", raw_results=[result("a", f"b{day}", laps=day) for day in days])
+    with pytest.raises(Exception, match="executor lost"):
+        merge_runs(Failing(spark, folder), warehouse, RESULTS, [Run(day, f"b{day}", at(day)) for day in days])
+    assert_rows(warehouse.read("silver", "results").select("completed_laps"), [(2,)])
+
+
 def test_catching_up_loads_only_batches_with_unlogged_files(spark, tmp_path, warehouse, monkeypatch):
     def run(files):
         return catch_up(land(spark, tmp_path, files), warehouse, [DRIVERS]).drop("dataset")
