@@ -27,6 +27,8 @@ _DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
     # Split a hot join key even where that costs the next stage a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of these tables holds tens of thousands of rows, enough for a task of its own while cores are idle.
+    "spark.sql.files.openCostInBytes": "1m",
     # A task writes only a few partitions, so it need not sort its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }

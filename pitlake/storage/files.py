@@ -8,19 +8,27 @@ import re
 import uuid
 from contextlib import closing, suppress
 from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 # How Spark spells null, and the characters that it percent-encodes, in a partition folder's name.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _ENCODED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
+_SCHEME_AND_AUTHORITY = re.compile(r"(?:[^:/]+:)?(?://[^/]*)?")
+_STORES: WeakKeyDictionary[SparkSession, dict[str, tuple[JavaClass, JavaObject]]] = WeakKeyDictionary()
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    return file_system, file_system.makeQualified(location)
+    """A path's file system and qualified form. Finding a file system copies all settings, so a session does it once."""
+    stores, store = _STORES.setdefault(spark, {}), _SCHEME_AND_AUTHORITY.match(path)[0]
+    if store not in stores:
+        new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        stores[store] = new_path, new_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    new_path, file_system = stores[store]
+    return file_system, file_system.makeQualified(new_path(path))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
