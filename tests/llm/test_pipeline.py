@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pitlake.storage.scratch import materialize
@@ -52,6 +53,23 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
         assert round_trips and n_tokens == len(ids) and bool(ids) == bool(text)
 
 
+def test_extra_columns_of_any_name_and_type_pass_every_stage(spark, tmp_path):
+    rng = random.Random(2)
+    texts = [prose(rng, 60) for _ in range(20)]
+    documents = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    data_dir = write_tables(spark, tmp_path, [*documents, documents[1]], [(1, 0)], [(1, texts[0])])
+    names = "Threshold REJECTED digest count one_stays _place phrase words token a.b row.text back`tick *".split()
+    extras = [F.lit(name).alias(name) for name in names]
+    extras += [F.expr("map('key', doc_id) AS `two words`"), F.expr("struct(source AS text) AS nested")]
+    docs = materialize(spark.read.parquet(f"{data_dir}/documents.parquet").select("*", *extras))
+    columns, expected = docs.columns, sorted(map(tuple, docs.collect()), key=lambda row: row[0])[2:]
+
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, data_dir))
+        assert docs.columns[: len(columns)] == columns
+    assert sorted((row[: len(columns)] for row in docs.collect()), key=lambda row: row[0]) == expected
+
+
 @pytest.mark.parametrize("documents", [[], [(None,) * 5] * 2])
 def test_a_corpus_without_content(spark, tmp_path, documents):
     encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents, [], [(1, "some item")]))
