@@ -1,8 +1,9 @@
 """Finding benchmark items, verbatim or paraphrased, inside the documents of a corpus.
 
 The benchmark's passages span a latent semantic space, and every passage of the corpus is folded into it. A passage
-whose cosine with a benchmark passage is high there, and then also in the full space, makes a candidate. The words
-around it are compared with the whole item: by their longest common subsequence, and by whether they hold its answer.
+whose cosine with a benchmark passage is high there, and then also in the full space, makes a candidate. So does every
+run of words that is quoted from an item, which an exact index finds whatever its cosine. The words around a candidate
+are compared with the whole item: by their longest common subsequence, and by whether they hold its answer.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.llm.arrays import window_hashes
+from pitlake.llm.arrays import bounds_of, owners, portions, run_bounds, spread, window_hashes
 from pitlake.llm.latent import (
     PASSAGE_WORDS,
     LatentSpace,
@@ -31,6 +34,7 @@ from pitlake.storage.scratch import Steps, materialize
 
 INDEX_BYTES = 1 << 18
 _SCORES_AT_ONCE = 1 << 19
+_QUOTES_AT_ONCE = 1 << 16
 _LEAK = pa.struct([("item_id", pa.int64()), ("overlap", pa.float64()), ("has_answer", pa.bool_())])
 _LEAKS = "array<struct<item_id: long, overlap: double, has_answer: boolean>>"
 
@@ -41,11 +45,12 @@ class Criteria:
 
     ``overlap`` is the share of the item's words that a stretch of the document has in the same order. It must reach
     ``min_overlap``, or ``min_overlap_with_answer`` if that stretch also has the answer word for word. An item without
-    an answer is a completion task, answered by its last ``closing_words``. A candidate that quotes ``quoted_words`` of
+    an answer is a completion task, answered by its last ``closing_words``. A document that quotes ``quoted_words`` of
     the item in a row counts whatever its overlap.
 
     ``min_cosine`` makes two full passages candidates; an item shorter than a passage can fill only part of one, and
-    needs correspondingly less. The latent space has a dimension per ``passages_per_dimension``, within ``ranks``.
+    needs correspondingly less. The latent space has a dimension per ``passages_per_dimension``, within ``ranks``. A
+    cosine there is only an estimate, so ``latent_share`` of the needed cosine is enough to have the true one computed.
     """
 
     ranks: tuple[int, int] = (64, 512)
@@ -55,6 +60,7 @@ class Criteria:
     min_overlap_with_answer: float = 0.5
     closing_words: int = 5
     quoted_words: int = 13
+    latent_share: float = 0.5
 
 
 def find_leaks(
@@ -150,13 +156,53 @@ def _share_a_run(a: np.ndarray, b: np.ndarray, size: int) -> bool:
     return np.isin(*(window_hashes(words, np.arange(len(words) - size + 1), size) for words in (a, b))).any()
 
 
+def _runs(hashes: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, the text and the start in that text of every run of ``size`` words."""
+    counts = np.maximum(np.diff(bounds) - size + 1, 0)
+    text, start = owners(counts), spread(0, counts)
+    return window_hashes(hashes, bounds[text] + start, size), text, start
+
+
+@dataclass(frozen=True)
+class _Quotes:
+    """The hashed ``runs`` of ``size`` words in some items. ``bounds`` groups ``item`` and ``start`` by run."""
+
+    size: int
+    runs: pd.Index
+    bounds: np.ndarray
+    item: np.ndarray
+    start: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray, bounds: np.ndarray, size: int) -> _Quotes:
+        """A run is listed once for each item that has it, at its first place there."""
+        runs, item, start = _runs(hashes, bounds, size)
+        order = np.argsort(runs, kind="stable")
+        firsts = order[np.union1d(run_bounds(runs[order]), run_bounds(item[order]))[:-1]]
+        groups = run_bounds(runs[firsts])
+        return cls(size, pd.Index(runs[firsts][groups[:-1]]), groups, item[firsts], start[firsts])
+
+    def candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The text, the item and where in the text the item would begin, for all runs that the two share."""
+        runs, text, start = _runs(hashes, bounds, self.size)
+        run = self.runs.get_indexer(runs)
+        hits = np.flatnonzero(run >= 0)
+        firsts = self.bounds[run[hits]]
+        counts = self.bounds[run[hits] + 1] - firsts
+        for few in portions(bounds_of(counts), _QUOTES_AT_ONCE):
+            own, other = np.repeat(hits[few], counts[few]), spread(firsts[few], counts[few])
+            starts = start[own] - self.start[other]
+            yield from dict.fromkeys(zip(text[own].tolist(), self.item[other].tolist(), starts.tolist()))
+
+
 @dataclass(frozen=True)
 class _Index:
-    """Some benchmark items, and their passages as ``targets`` against which a candidate scores 1 or more."""
+    """Some benchmark items, their ``quotes``, and their passages as ``targets``, where the needed cosine scores 1."""
 
     criteria: Criteria
     space: LatentSpace
     items: list[_Item]
+    quotes: _Quotes
     passages: Passages
     weights: np.ndarray
     min_cosines: np.ndarray
@@ -178,7 +224,8 @@ class _Index:
         points, min_cosines = space.project(passages), criteria.min_cosine * np.sqrt(passages.size / PASSAGE_WORDS)
         # A cosine with a passage's low-rank form is measured against the cosine that the passage itself has with it.
         targets = points.T / np.maximum(min_cosines * (points**2).sum(axis=1), 1e-12)
-        return cls(criteria, space, entries, passages, passages.tf_idf(idf), min_cosines, targets.astype(np.float32))
+        quotes, weights = _Quotes.of(words.hashes(), words.bounds, criteria.quoted_words), passages.tf_idf(idf)
+        return cls(criteria, space, entries, quotes, passages, weights, min_cosines, targets.astype(np.float32))
 
     def search(self, text: str) -> Column:
         return map_texts(self._search, text, _LEAKS)
@@ -187,7 +234,8 @@ class _Index:
         words = Words.normalised(texts)
         hashes = words.hashes()
         best = {}
-        for text, item, start in self._candidates(Passages.cut(words, hashes)):
+        exact, close = self.quotes.candidates(hashes, words.bounds), self._candidates(Passages.cut(words, hashes))
+        for text, item, start in chain(exact, close):
             if best.get((text, item)) != (1.0, True):
                 document = hashes[words.bounds[text] : words.bounds[text + 1]]
                 if outcome := self.items[item].check(document, start, self.criteria):
@@ -202,7 +250,7 @@ class _Index:
         step = max(_SCORES_AT_ONCE // max(*self.targets.shape, 1), 1)
         for first in range(0, len(passages.text), step):
             some = passages[first : first + step]
-            pairs = np.flatnonzero(self.space.project(some) @ self.targets >= 1)
+            pairs = np.flatnonzero(self.space.project(some) @ self.targets >= self.criteria.latent_share)
             for few in np.array_split(pairs, len(pairs) * PASSAGE_WORDS**2 // _SCORES_AT_ONCE + 1):
                 own, target = np.divmod(few, self.targets.shape[1])
                 pair, place, other = np.nonzero(some.terms[own][:, :, None] == self.passages.terms[target][:, None, :])

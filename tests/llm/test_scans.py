@@ -9,6 +9,7 @@ import random
 import string
 import unittest
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -174,6 +175,55 @@ def test_an_excerpt_of_a_long_item_counts_but_a_short_phrase_does_not(spark, cle
     assert_rows(found.selectExpr("doc_id", "inline(leaks)"), [(-24, 7, 0.12, False)])
 
 
+@pytest.mark.parametrize("index_bytes", [decontamination.INDEX_BYTES, 70_000])
+def test_short_excerpts_at_all_offsets_are_found_as_by_brute_force(spark, index_bytes):
+    rng = random.Random(7)
+    items = [prose(rng, 70).split() for _ in range(300)]
+    items += [items[0][:40] + items[1][:40], ["ha"] * 40]
+    texts = [["ha"] * 13, items[2][:7], items[2][7:14], items[3][-13:], items[0][:13] + items[4][-13:]]
+    for number, (size, start, before) in enumerate(product(range(12, 19), range(53), range(16))):
+        excerpt = items[number % 300][start : start + size]
+        texts.append([*prose(rng, 16 + before, "de").split(), *excerpt, *prose(rng, 32, "de").split()])
+
+    def runs(words):
+        return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
+
+    holders = defaultdict(list)
+    for item_id, words in enumerate(items):
+        for run in runs(words):
+            holders[run].append(item_id)
+    expected = {(doc_id, item) for doc_id, words in enumerate(texts) for run in runs(words) for item in holders[run]}
+    docs = table(spark, list(enumerate(map(" ".join, texts))))
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    leaks = decontamination.find_leaks(docs, benchmark, index_bytes=index_bytes)
+    found = tuples(leaks.selectExpr("doc_id", "explode(leaks.item_id)"))
+    assert len(found) == len(expected) > 5000 and set(found) == expected
+
+
+def test_a_truncated_latent_space_keeps_the_paraphrases_that_the_true_cosine_accepts(spark):
+    rng = random.Random(8)
+    items = [prose(rng, 20).split() for _ in range(400)]
+    texts = []
+    for words in items * 3:
+        loose = [word if place % 5 < 2 or place >= 15 else prose(rng, 2, "de") for place, word in enumerate(words)]
+        texts.append(" ".join([prose(rng, rng.randint(16, 32), "de"), *loose, prose(rng, 20, "de")]))
+    docs = table(spark, list(enumerate(texts)))
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEMS)
+    found = tuples(decontamination.find_leaks(docs, benchmark).selectExpr("doc_id", "explode(leaks.item_id)"))
+
+    idf = latent.inverse_frequencies(latent.passage_frequencies(docs.select("text")))
+
+    def cosine(text, item):
+        words = Words.normalised(pa.array([text, " ".join(item)]))
+        passages = latent.Passages.cut(words, words.hashes())
+        weights, equal = passages.tf_idf(idf), passages.terms[:-1, :, None] == passages.terms[-1]
+        return (weights[:-1] * (equal @ weights[-1])).sum(axis=1).max()
+
+    needed = decontamination.Criteria().min_cosine * np.sqrt(20 / latent.PASSAGE_WORDS)
+    close = {(number, number % 400) for number, pair in enumerate(zip(texts, items * 3)) if cosine(*pair) >= needed}
+    assert len(close & set(found)) == len(close) > 500
+
+
 @pytest.mark.parametrize("items", [[], [(1, None), (2, "...")], [(1, "never in any of these texts")]])
 def test_nothing_is_dropped_without_a_leak(spark, clean, items):
     docs, benchmark = table(spark, [*clean[:20], (None, None), (None, None)]), table(spark, items, ITEMS)
