@@ -12,10 +12,10 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.llm.arrays import bounds_of, spread, window_hashes
+from pitlake.llm.arrays import bounds_of, spread
 from pitlake.llm.text import Words, lists, map_texts
 from pitlake.llm.training import bounded_sample, train_in_shards
 from pitlake.storage.scratch import intermediates, materialize, save_and_measure
@@ -71,19 +71,17 @@ class Network:
 def train_network(
     examples: DataFrame, text: str = "text", label: str = "toxic", epochs: int = 5, max_embeddings: int = 1 << 17
 ) -> Network:
-    """Train on a sample of labelled texts. Rows without a label are ignored, and near copies count about once.
+    """Train on a sample of labelled texts. Rows without a label are ignored.
 
+    Texts with the same label and the same words in the same order count once; all others are trained on.
     At most ``max_embeddings`` buckets get an embedding: those that occur in the most examples, and in two at least.
     Without toxic examples all scores are close to zero.
     """
-    hashed = map_texts(_hash_words, text, "buckets array<int>, lot long")
     rows = examples.where(F.col(label).isNotNull()).select(
-        hashed["buckets"].alias("buckets"), hashed["lot"].alias("lot"), (F.col(label).cast("int") > 0).alias("toxic")
+        map_texts(_hash_words, text, "array<int>").alias("buckets"), (F.col(label).cast("int") > 0).alias("toxic")
     )
     with intermediates(examples.sparkSession) as save:
-        copies = Window.partitionBy("lot", "toxic").orderBy(F.xxhash64("buckets"))
-        rows = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-        rows = rows.select("buckets", "toxic", F.xxhash64("lot", "toxic").alias("lot"))
+        rows = rows.distinct().withColumn("lot", F.xxhash64("buckets", "toxic"))
         rows, (total, toxic) = save_and_measure(rows, "count(*)", "count_if(toxic)", save=save)
         occurrences = rows.select(F.explode(F.array_distinct("buckets")).alias("bucket"), "toxic").groupBy("bucket")
         counts = occurrences.agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")).where("texts > 1")
@@ -155,15 +153,9 @@ def judge_toxicity(
 
 
 def _hash_words(texts: pa.Array) -> pa.Array:
-    """Each text's buckets, and the smallest hash of its word triples, which near copies mostly share."""
+    """The buckets of each text's words."""
     words = Words.normalised(texts)
-    hashes, bounds = words.hashes(), bounds_of(words.counts + 3)
-    padded = np.zeros(bounds[-1], np.uint64)
-    padded[spread(bounds[:-1], words.counts)] = hashes
-    windows = np.maximum(words.counts, 1)
-    lots = np.minimum.reduceat(window_hashes(padded, spread(bounds[:-1], windows), 3), bounds_of(windows)[:-1])
-    columns = [lists(hashes.astype(np.int32), words.bounds), pa.array(lots.view(np.int64))]
-    return pa.StructArray.from_arrays(columns, ["buckets", "lot"])
+    return lists(words.hashes().astype(np.int32), words.bounds)
 
 
 def _initial_network(common: pa.Table, toxic_share: float, prior_texts: int = 10) -> Network:

@@ -125,6 +125,22 @@ def test_wide_filters_learn_what_single_words_cannot(spark):
     assert np.mean([(score > 0.5) == label for label, score in tuples(scored)]) > 0.95
 
 
+def test_texts_that_share_a_passage_are_all_trained_on_and_exact_copies_once(spark, monkeypatch):
+    rng = random.Random(8)
+    passage = prose(rng, 20)
+    examples = [(f"{prose(rng, 30)} {passage}", number % 2) for number in range(200)]
+    examples.append((examples[0][0], 1))
+    trained = []
+
+    def train(rows, *rest):
+        trained.extend(toxic for (toxic,) in tuples(rows.select("toxic")))
+        return training.train_in_shards(rows, *rest)
+
+    monkeypatch.setattr(toxicity, "train_in_shards", train)
+    toxicity.train_network(table(spark, examples + examples[:50], "text string, label int"), label="label", epochs=1)
+    assert (len(trained), sum(trained)) == (201, 101)
+
+
 def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
     shapes = {"high": (0.605, 0.9, 20), "low": (0.01, 0.125, 20), "easy": (0.0, 1.0, 20), "rare": (0.6, 0.9, 3)}
     rows = [(lang, scores[toxic], toxic) for lang, (*scores, n) in shapes.items() for toxic in (False, True) * n]
