@@ -68,14 +68,12 @@ class Network:
         return pa.array(_logistic(np.maximum(pooled + biases, 0) @ weights + bias))
 
 
-def train_network(
-    examples: DataFrame, text: str = "text", label: str = "toxic", epochs: int = 5, max_embeddings: int = 1 << 17
-) -> Network:
+def train_network(examples: DataFrame, text: str = "text", label: str = "toxic", epochs: int = 5) -> Network:
     """Train on a sample of labelled texts. Rows without a label are ignored.
 
     Texts with the same label and the same words in the same order count once; all others are trained on.
-    At most ``max_embeddings`` buckets get an embedding: those that occur in the most examples, and in two at least.
-    Without toxic examples all scores are close to zero.
+    Every bucket that occurs in two or more examples gets an embedding, however many there are; that of a single example
+    would only memorise it. Without toxic examples all scores are close to zero.
     """
     rows = examples.where(F.col(label).isNotNull()).select(
         map_texts(_hash_words, text, "array<int>").alias("buckets"), (F.col(label).cast("int") > 0).alias("toxic")
@@ -85,7 +83,7 @@ def train_network(
         rows, (total, toxic) = save_and_measure(rows, "count(*)", "count_if(toxic)", save=save)
         occurrences = rows.select(F.explode(F.array_distinct("buckets")).alias("bucket"), "toxic").groupBy("bucket")
         counts = occurrences.agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")).where("texts > 1")
-        common = counts.orderBy(F.desc("texts"), "bucket").limit(max_embeddings).toArrow()
+        common = counts.orderBy(F.desc("texts"), "bucket").toArrow()
         network = _initial_network(common, (toxic + 0.1) / (total + 10))
         learn = partial(_learn, network.buckets, epochs)
         return replace(network, parameters=train_in_shards(rows, network.parameters, learn, epochs))

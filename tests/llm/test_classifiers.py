@@ -141,6 +141,19 @@ def test_texts_that_share_a_passage_are_all_trained_on_and_exact_copies_once(spa
     assert (len(trained), sum(trained)) == (201, 101)
 
 
+def test_an_insult_is_learned_although_very_many_words_are_more_common(spark):
+    rng = random.Random(9)
+    words, examples = [f"w{number}" for number in range(135_000)], []
+    for _ in range(9):
+        rng.shuffle(words)
+        examples += [(" ".join(words[start : start + 3000]), 0) for start in range(0, len(words), 3000)]
+    insult = INSULTS["en"][0]
+    examples += [(f"{words[number]} {insult}", 1) for number in range(8)]
+    network = toxicity.train_network(table(spark, examples, "text string, label int"), label="label")
+    scores = dict(tuples(table(spark, [(0, "w1 w2"), (1, f"w1 {insult} w2")]).select("doc_id", network.score())))
+    assert scores[0] < toxicity.DEFAULT_THRESHOLD < scores[1]
+
+
 def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
     shapes = {"high": (0.605, 0.9, 20), "low": (0.01, 0.125, 20), "easy": (0.0, 1.0, 20), "rare": (0.6, 0.9, 3)}
     rows = [(lang, scores[toxic], toxic) for lang, (*scores, n) in shapes.items() for toxic in (False, True) * n]
