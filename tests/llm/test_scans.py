@@ -59,6 +59,16 @@ def test_patterns_find_what_plain_regular_expressions_do(spark, clean, randomnes
         assert by_pattern == plain.pattern_spans(text) and (spans == by_pattern or text in PATTERN_CASES)
 
 
+def test_an_assignment_spans_its_keyword_and_its_value(spark, randomness):
+    expected = [
+        ("é😀 Password': 'abcdefgh' secret=short", [("assign", 3, 23)]),
+        (f"token={HEX}", [("assign", 0, 38), ("hex", 6, 38)]),
+        (f"{HEX}api_key=12345678", [("hex", 0, 33), ("assign", 32, 48)]),
+    ]
+    found = spans_of(secrets.find_secrets(table(spark, [(1, text) for text, _ in expected]), randomness))
+    assert_rows([(text, [span for span in spans if span[0] != secrets.RANDOM_KIND]) for text, spans in found], expected)
+
+
 def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, randomness):
     rng = random.Random(3)
     alphabets = [string.ascii_letters + string.digits + extra for extra in ("", "+/", "-_")]
