@@ -14,6 +14,7 @@ from pitlake.functions.text import title_case
 from pitlake.operators.columns import quoted, rename_columns, require_keys
 from pitlake.operators.dedup import keep_greatest
 from pitlake.operators.lineage import LINEAGE
+from pitlake.operators.prefilter import among_repeats
 from pitlake.sources.spec import Source
 
 
@@ -141,7 +142,7 @@ def survivors(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.dedup is Dedup.KEY:
         return keep_greatest(rows, spec.sort_key, [*spec.precedence, *lineage])
     if not lineage:
-        return rows.drop(*spec.drop).distinct()
+        return among_repeats(rows.drop(*spec.drop), spec.sort_key, lambda repeated: repeated.distinct())
     # A large delivered file is stored in several parts, so lineage must not tell equal rows apart.
     compared = [*spec.sort_key, *(name for name in source.columns if name not in (*source.key, *spec.drop))]
     return keep_greatest(rows.drop(*spec.drop), compared, lineage)

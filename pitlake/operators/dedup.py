@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.operators.columns import nested_paths, quoted
+from pitlake.operators.prefilter import among_repeats
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column], count: int, place: str) -> DataFrame:
@@ -23,7 +24,8 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column]
 def keep_greatest(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
     """One whole row per key: the greatest by ``precedence``, nulls lowest and structs field by field.
 
-    Null counts as a key value. Without a precedence, any of a key's rows may stay.
+    Null counts as a key value. Without a precedence, any of a key's rows may stay. Of a large table only the rows
+    whose key may repeat are sorted and shuffled.
     """
-    order = [F.desc(path) for path in nested_paths(rows.schema, precedence)]
-    return top_per_group(rows, key, order or [F.lit(0)], 1, "_place").drop("_place")
+    order = [F.desc(path) for path in nested_paths(rows.schema, precedence)] or [F.lit(0)]
+    return among_repeats(rows, key, lambda rivals: top_per_group(rivals, key, order, 1, "_place").drop("_place"))

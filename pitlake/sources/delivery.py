@@ -16,9 +16,12 @@ from pitlake.sources.landing import Landing
 from pitlake.sources.readers import CSV_DIALECT
 from pitlake.sources.spec import Format, Source
 from pitlake.storage.scratch import scratch_folder
+from pitlake.storage.sizing import is_large, sized_for
 
 RECORDS_PER_DOCUMENT = 5_000
 RECORDS_PER_CSV_FILE = 1_000_000
+RECORDS_PER_COMPRESSED_FILE = 500_000
+_RECORDS_WORTH_A_FILE = 2_000
 
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
@@ -32,8 +35,10 @@ def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
 
 
 def write_json_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """One JSON object per line."""
-    _gathered(rows, folders).write.partitionBy(*folders).json(path)
+    """One JSON object per line. A large delivery is gzipped, in files of bounded size as they cannot be split."""
+    options = {"compression": "gzip", "maxRecordsPerFile": RECORDS_PER_COMPRESSED_FILE} if is_large(rows) else {}
+    with sized_for(rows):
+        _gathered(rows, folders).write.partitionBy(*folders).options(**options).json(path)
 
 
 def write_json_documents(
@@ -46,7 +51,7 @@ def write_json_documents(
     """A scan of Parquet files as one JSON array per file, spread over several lines.
 
     A document is built and read by one task, so a folder with many rows gets as many documents of about
-    ``records_per_document`` rows as it needs.
+    ``records_per_document`` rows as it needs. A large delivery is gzipped, unless its files must start with a mark.
     """
     fields = [quoted(name) for name in rows.columns if name not in folders]
     folder = F.xxhash64(F.lit(0), *folders).alias("folder")
@@ -59,12 +64,22 @@ def write_json_documents(
         .agg(F.concat_ws(",\n  ", F.collect_list(F.to_json("record"))).alias("elements"))
         .select(*folders, F.concat(F.lit(opening), "elements", F.lit("\n]")))
     )
-    documents.write.partitionBy(*folders).option("maxRecordsPerFile", 1).text(path)
+    compression = "gzip" if is_large(rows) and not byte_order_mark else None
+    with sized_for(rows):
+        documents.write.partitionBy(*folders).option("maxRecordsPerFile", 1).text(path, compression)
 
 
 def _gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together in tasks of even size: few files for a small one, many for a hot one."""
-    return rows.hint("rebalance", *folders) if folders else rows
+    return rows.hint("rebalance", *folders) if folders and not _fills_files(rows, folders) else rows
+
+
+def _fills_files(rows: DataFrame, folders: Sequence[str]) -> bool:
+    """Whether the rows are many, and the tasks that read them already hold enough of each folder to write it."""
+    if not is_large(rows):
+        return False
+    pieces = rows.groupBy(F.spark_partition_id(), *folders).count()
+    return (pieces.agg(F.avg("count")).first()[0] or 0) >= _RECORDS_WORTH_A_FILE
 
 
 _WRITERS = {Format.CSV: write_csv, Format.JSON_LINES: write_json_lines, Format.JSON_DOCUMENT: write_json_documents}

@@ -25,6 +25,7 @@ from pitlake.errors import PartitionError, SchemaMismatch
 from pitlake.operators.columns import quoted
 from pitlake.storage import files
 from pitlake.storage.schema import fit_to_schema
+from pitlake.storage.sizing import is_large, sized_for
 
 _WRITE_ID = "write_id"
 _REWRITE_ATTEMPTS = 10
@@ -67,6 +68,7 @@ class Table:
 
     Partitioned writes first gather each partition's rows into tasks of even size, which avoids small files
     and splits a hot partition. ``presorted`` skips that shuffle for rows that arrive grouped by partition.
+    Rows of a large input skip it too, as each of their tasks has enough of them to fill its own files.
     ``on_publish`` is called with the table after each successful write.
     """
 
@@ -141,7 +143,8 @@ class Table:
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """The rows in the tasks that should write them."""
-        return rows if self._presorted or self.partition_by is None else rows.hint("rebalance", self.partition_by)
+        in_place = self._presorted or self.partition_by is None or is_large(rows)
+        return rows if in_place else rows.hint("rebalance", self.partition_by)
 
     def overwrite(self, rows: DataFrame, *, replace_schema: bool = False, marks: Marks | None = None) -> None:
         """Replace all rows. Rows that do not fit the stored schema are refused unless ``replace_schema``."""
@@ -211,10 +214,11 @@ class Table:
             rows = fit_to_schema(rows, stored.schema)
         folder = files.OwnFolder(self.spark, f"{self.path}/data", f"{_WRITE_ID}=")
         self._own_folders[folder.name] = folder
-        if self.partition_by is None:
-            rows.write.parquet(folder.path)
-            return Version(0, rows.schema.toNullable(), None, [folder.name])
-        (self.gathered(rows) if gather else rows).write.partitionBy(self.partition_by).parquet(folder.path)
+        with sized_for(rows):
+            if self.partition_by is None:
+                rows.write.parquet(folder.path)
+                return Version(0, rows.schema.toNullable(), None, [folder.name])
+            (self.gathered(rows) if gather else rows).write.partitionBy(self.partition_by).parquet(folder.path)
         folders = [f"{folder.name}/{name}" for name in files.list_names(self.spark, folder.path)]
         return Version(0, rows.schema.toNullable(), self.partition_by, folders)
 
