@@ -1,7 +1,8 @@
 """The guarded upsert: insert new keys, update known ones unless the update is older, delete nothing.
 
 Stored rows are only ever filtered by the incoming keys. While Spark can broadcast those, no row that stays is
-shuffled, so the shuffle follows the batch and not the table. Beyond that, a row that stays is shuffled once.
+shuffled, so the shuffle follows the batch and not the table. Beyond that, a row that stays is shuffled once. A large
+merge first compares hashes of the keys, and joins only the rows whose key may be on both sides.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.columns import nested_paths, quoted
+from pitlake.operators.prefilter import KeyFilter
 from pitlake.storage.schema import fit_to_schema
 from pitlake.storage.scratch import intermediates, save_and_measure
+from pitlake.storage.sizing import is_large, sized_for
 from pitlake.storage.table import Table
 
 
@@ -104,4 +107,16 @@ def merge_into(
                 tally.inserted, tally.updated, tally.skipped_older = counts
             return table.gathered(decided)
 
-        table.rewrite(lambda stored: upsert(stored, incoming, key, guard, keep, claims, settle), partitions)
+        def merged(stored: DataFrame) -> DataFrame:
+            if not (is_large(stored) or is_large(incoming)):
+                return upsert(stored, incoming, key, guard, keep, claims, settle)
+            with sized_for(stored.union(incoming)):
+                offered = incoming if claims is None else save(incoming)
+                shared = KeyFilter.of(stored.union(offered), key, min_rows=2).saved(save)
+            (untouched, contested), (new, contesting) = shared.split(stored, key), shared.split(offered, key)
+            inserted = new.withColumn("_action", F.lit("inserted"))
+            return untouched.union(
+                upsert(contested, contesting, key, guard, keep, settle=lambda decided: settle(decided.union(inserted)))
+            )
+
+        table.rewrite(merged, partitions)
