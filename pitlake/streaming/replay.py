@@ -15,6 +15,7 @@ from pitlake.sources.landing import Landing
 from pitlake.sources.spec import Source
 from pitlake.storage import files
 from pitlake.storage.scratch import scratch_folder
+from pitlake.storage.sizing import is_large, sized_for
 from pitlake.streaming.sinks import start
 
 
@@ -41,9 +42,12 @@ class Replay:
     def scattered(self, source: Source, columns: Sequence[str] = ("*",)) -> DataFrame:
         """A stream of a source's raw rows in no order: any two, even exact repeats, may arrive apart."""
         rows = self._archive.raw(source).select(*columns)
-        shuffled = rows.withColumn("lot", F.xxhash64(row_origin())).hint("rebalance", "lot")
+        drawn = rows.withColumn("lot", F.xxhash64(row_origin()))
+        # A large source is read by enough tasks as it is.
+        shuffled = drawn if is_large(rows) else drawn.hint("rebalance", "lot")
         staged = shuffled.withColumn("increment", F.pmod("lot", F.lit(self._increments))).drop("lot")
-        staged.write.partitionBy("increment").parquet(self._staged.folder(source))
+        with sized_for(rows):
+            staged.write.partitionBy("increment").parquet(self._staged.folder(source))
         self._watch(source)
         reader = self._spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
         return reader.parquet(files.literal_path(self._watched.folder(source)))
