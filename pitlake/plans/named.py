@@ -8,26 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.functions.outcomes import total_points
-from pitlake.operators.columns import quoted
+from pitlake.operators.columns import quoted, union_tagged
 from pitlake.plans.incremental import run_batches
 from pitlake.racing import FACT, RACE_KEY, SOURCES
 from pitlake.sources.archive import Archive
 from pitlake.storage.scratch import Steps
 from pitlake.storage.warehouse import LAYERS, Warehouse
 
+_SESSION = ("season", "session_type")
 _DIMENSION_KEYS = {"race": RACE_KEY, "driver": ("driver_id",), "constructor": ("constructor_id",)}
 
 
 def dimension_coverage(spark: SparkSession, gold: str = "gold") -> DataFrame:
     """Per season and session type of the fact in the schema ``gold``: its entries, and those each dimension knows."""
-    entries = spark.table(f"{quoted(gold)}.{FACT}")
+    fact, counts = spark.table(f"{quoted(gold)}.{FACT}"), {}
     for member, key in _DIMENSION_KEYS.items():
-        known = spark.table(f"{quoted(gold)}.dim_{member}s").select(*key, F.lit(True).alias(member))
-        entries = entries.join(known, list(key), "left")
-    return entries.groupBy("season", "session_type").agg(
-        F.count("*").alias("entries"),
+        known = spark.table(f"{quoted(gold)}.dim_{member}s").select(*key)
+        # Entries are counted per key first, so the fact itself is never shuffled.
+        used = fact.groupBy(*dict.fromkeys([*_SESSION, *key])).agg(F.count("*").alias("rows"))
+        counts[member] = used.join(known, list(key)).selectExpr(*_SESSION, "rows", "NULL AS points")
+    stacked = union_tagged({"fact": fact.selectExpr(*_SESSION, "1L AS rows", "points"), **counts}, "part")
+    return stacked.groupBy(*_SESSION).agg(
+        F.expr("sum(if(part = 'fact', rows, 0)) AS entries"),
         total_points().alias("total_points"),
-        *(F.count(member).alias(f"with_{member}") for member in _DIMENSION_KEYS),
+        *(F.expr(f"sum(if(part = '{member}', rows, 0)) AS with_{member}") for member in _DIMENSION_KEYS),
     )
 
 
