@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.storage.sizing import is_large
+
 
 def enrich(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Add the columns of ``parents``. Unmatched rows get nulls, or disappear if ``how`` is ``inner``.
@@ -20,6 +22,24 @@ def enrich(rows: DataFrame, parents: DataFrame, on: str | Sequence[str], how: st
     return rows.join(parents.withColumns({name: F.greatest(name, name) for name in key}), key, how)
 
 
+def enrich_all(rows: DataFrame, parents: Mapping[str, DataFrame], combined: bool | None = None) -> DataFrame:
+    """Add the columns of several ``parents``, each listed under its key column. Unmatched rows get nulls.
+
+    If ``combined``, as large rows are by default, the parents are first joined to the combinations of keys that
+    occur, so that the rows are shuffled once and not once per parent.
+    """
+    combined = is_large(rows) if combined is None else combined
+    found = rows.select(*parents).distinct() if combined else rows
+    for key, parent in parents.items():
+        found = enrich(found, parent, key)
+    added = [name for name in found.columns if name not in rows.columns]
+    if combined:
+        # Structs match even where one of their fields is null.
+        keys = F.struct(*parents).alias("_keys")
+        found = enrich(rows.select("*", keys).drop(*parents), found.select("*", keys), "_keys")
+    return found.select(*rows.columns, *added)
+
+
 def probably_repeated(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key occurs more than once, and in the rare case of equal hashes a few more.
 

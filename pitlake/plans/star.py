@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitlake.functions.outcomes import total_points
 from pitlake.operators.columns import union_by_name, union_tagged
 from pitlake.operators.conform import TableSpec, conform
-from pitlake.operators.joins import enrich
+from pitlake.operators.joins import enrich, enrich_all
 from pitlake.operators.lineage import require_batch_ids
 from pitlake.operators.merge import merge_into
 from pitlake.racing import CONSTRUCTORS, DRIVERS, ENTRY_KEY, OUTCOME, RACE_KEY, SESSION_TYPES
@@ -22,6 +22,7 @@ from pitlake.session import Jobs
 from pitlake.sources.archive import Archive
 from pitlake.sources.spec import Feed
 from pitlake.storage.scratch import materialized
+from pitlake.storage.sizing import is_large, sized_for
 from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 
@@ -61,16 +62,17 @@ def load_star(feed: Feed, warehouse: Warehouse, batch_ids: str | list[str]) -> N
 
     sessions = {kind: current(spec, *OUTCOME) for kind, spec in SESSION_TYPES.items()}
     stacked = union_tagged(sessions, "session_type").select("session_type", *ENTRY_KEY, *OUTCOME, "batch_id")
-    with materialized(stacked) as rows:
+    with sized_for(stacked), materialized(stacked) as rows:
         with Jobs(warehouse.spark) as jobs:
             for dimension in DIMENSIONS:
                 records = current(dimension.spec, f"{dimension.member}_name")
                 jobs.submit(_merge_members, dimension.table(warehouse), dimension.member, records, rows)
+        members = {}
         for dimension in DIMENSIONS:
             natural_key = f"{dimension.member}_id"
             keys = dimension.table(warehouse).read().select("member_id", "member_key")
-            rows = rows.join(keys.toDF(natural_key, dimension.foreign_key), natural_key, "left").drop(natural_key)
-        with materialized(rows) as keyed:
+            members[natural_key] = keys.toDF(natural_key, dimension.foreign_key)
+        with materialized(enrich_all(rows, members, is_large(stacked)).drop(*members)) as keyed:
             merge_into(star_fact(warehouse), keyed, _FACT_KEY, ["batch_id"])
     if broken := unresolved_keys(warehouse).first():
         raise RuntimeError(f"key {broken.member_key} of the fact finds {broken.members} {broken.dimension}")
