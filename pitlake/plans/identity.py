@@ -10,9 +10,11 @@ from pitlake.operators.components import component_roots
 from pitlake.operators.conform import conform
 from pitlake.operators.dedup import keep_greatest
 from pitlake.operators.joins import enrich
+from pitlake.operators.prefilter import KeyFilter
 from pitlake.racing import DRIVERS, RESULTS
 from pitlake.sources.archive import Archive
 from pitlake.storage.scratch import intermediates, materialize, materialized
+from pitlake.storage.sizing import is_large, sized_for
 from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 
@@ -57,6 +59,15 @@ def master_ids(drivers: DataFrame, used_ids: DataFrame) -> DataFrame:
     return enrich(people, masters, "root").select("driver_id", "master_id")
 
 
+def _with_master_ids(results: DataFrame, masters: DataFrame) -> DataFrame:
+    """Add ``master_id`` from a map of all their ids. Of many results, only those whose id may change are joined."""
+    if not is_large(results):
+        return results.join(masters, "driver_id")
+    own, others = KeyFilter.of(masters.where("master_id != driver_id"), ["driver_id"]).split(results, ["driver_id"])
+    own = own.where("driver_id IS NOT NULL").withColumn("master_id", F.col("driver_id"))
+    return others.join(masters, "driver_id").unionByName(own)
+
+
 def publish_identities(drivers: DataFrame, results: DataFrame, warehouse: Warehouse) -> tuple[Table, Table]:
     """Store the map of ids to master ids, and the current ``results`` under them with their ``original_driver_id``.
 
@@ -65,7 +76,7 @@ def publish_identities(drivers: DataFrame, results: DataFrame, warehouse: Wareho
     masters, merged = warehouse.table("gold", "driver_masters"), warehouse.table("gold", "results_by_master", "season")
     masters.overwrite(master_ids(drivers, results))
     renames = {"driver_id": "original_driver_id", "master_id": "driver_id"}
-    renamed = results.join(masters.read(), "driver_id").withColumnsRenamed(renames)
+    renamed = _with_master_ids(results, masters.read()).withColumnsRenamed(renames)
     key = [RESULTS.silver_name(name) for name in RESULTS.sort_key]
     precedence = ["batch_id", *(name for name in renamed.columns if name not in (*key, "batch_id"))]
     merged.overwrite(keep_greatest(renamed, key, precedence))
@@ -76,7 +87,8 @@ def driver_identity_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve every driver id to its person, and count the results of the id and of the person."""
     archive = Archive(spark, data_dir)
     drivers = archive.current(DRIVERS, "driver_name", "date_of_birth")
-    with materialized(conform(archive.raw(RESULTS.source), RESULTS.keyed())) as results:
+    current = conform(archive.raw(RESULTS.source), RESULTS.keyed())
+    with sized_for(current), materialized(current) as results:
         masters, merged = publish_identities(drivers, results, Warehouse.temporary(spark))
         own = materialize(results.groupBy("driver_id").agg(F.count("*").alias("own_entries")))
     shared = merged.read().groupBy(F.col("driver_id").alias("master_id")).agg(F.count("*").alias("person_entries"))
