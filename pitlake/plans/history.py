@@ -13,6 +13,7 @@ from pitlake.operators.dedup import keep_greatest
 from pitlake.operators.joins import enrich
 from pitlake.operators.lineage import filter_batches, require_batch_ids, run_clock
 from pitlake.operators.merge import partition_values
+from pitlake.operators.prefilter import possible_matches
 from pitlake.operators.versions import changes, validity_history
 from pitlake.plans.bronze import bronze_table, load_snapshot
 from pitlake.plans.silver import merged_table, rebuild_silver
@@ -62,7 +63,8 @@ def batch_difference(bronze: DataFrame, spec: TableSpec, batch_id: str) -> DataF
 
 
 def _with_keys_of(bronze: DataFrame, conformed: DataFrame, spec: TableSpec) -> DataFrame:
-    return enrich(bronze, conformed.select(*spec.key).toDF(*spec.source.key), spec.source.key, "semi")
+    keys = conformed.select(*spec.key).toDF(*spec.source.key)
+    return enrich(possible_matches(bronze, keys, spec.source.key), keys, spec.source.key, "semi")
 
 
 def restored_rows(bronze: DataFrame, affected: DataFrame, spec: TableSpec) -> DataFrame:
@@ -112,7 +114,8 @@ def rollback_bad_batch(spark: SparkSession, data_dir: str, batch_id: str = "2025
     withdrawn = withdraw_batch(warehouse, spec, batch_id).selectExpr(
         *ENTRY_KEY, "final_position AS withdrawn_position", "points AS withdrawn_points"
     )
-    return withdrawn.join(warehouse.read("silver", spec.name), list(ENTRY_KEY), "left").selectExpr(
+    repaired = possible_matches(warehouse.read("silver", spec.name), withdrawn, ENTRY_KEY)
+    return withdrawn.join(repaired, list(ENTRY_KEY), "left").selectExpr(
         *ENTRY_KEY,
         "if(batch_id IS NULL, 'deleted', 'restored') AS action",
         "withdrawn_position",
