@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pitlake.functions.outcomes import has_points, is_podium, is_win
 from pitlake.operators.columns import union_tagged
 from pitlake.operators.conform import TableSpec, conform, current_rows
-from pitlake.operators.joins import enrich
+from pitlake.operators.joins import enrich, enrich_all
 from pitlake.operators.lineage import AUDIT, LINEAGE
 from pitlake.plans.regions import default_regions
 from pitlake.racing import CIRCUITS, CONSTRUCTORS, DRIVERS, FACT, LOOKUP, OUTCOME, RACE_KEY, RACES, SESSION_TYPES
@@ -69,7 +69,7 @@ def widen_sessions(sessions: DataFrame, races: DataFrame, drivers: DataFrame, co
     teams = constructors.selectExpr("constructor_id", "constructor_name", "nationality_region AS constructor_region")
     people = drivers.selectExpr("driver_id", "driver_name", "nationality_region AS driver_region")
     # The race adds the most bytes, so it comes last.
-    wide = enrich(enrich(sessions, teams, "constructor_id"), people, "driver_id")
+    wide = enrich_all(sessions, {"constructor_id": teams, "driver_id": people})
     wide = enrich(wide, races.select(*RACE_KEY, *race_columns), RACE_KEY)
     return wide.select(*sessions.columns, *race_columns, *people.columns[1:], *teams.columns[1:])
 
