@@ -18,6 +18,7 @@ from pitlake.racing import DRIVERS, RESULTS, SPRINTS
 from pitlake.session import Jobs
 from pitlake.sources.archive import Archive
 from pitlake.storage.scratch import materialize
+from pitlake.storage.sizing import sized_for
 from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 
@@ -87,7 +88,8 @@ def publish_passing_batches(
 
     Returns the table of check results. A held batch that comes again and passes leaves the quarantine.
     """
-    checks = materialize(check_result_batches(results, drivers, max_null_key_percent))
+    with sized_for(results):
+        checks = materialize(check_result_batches(results, drivers, max_null_key_percent))
     verdicts = dict(checks.select("batch_id", "published").collect())
     passed = [batch_id for batch_id, published in verdicts.items() if published]
     held = [batch_id for batch_id, published in verdicts.items() if not published]
