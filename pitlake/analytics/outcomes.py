@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlake.analytics.sessions import current_sessions, race_order
 from pitlake.functions.outcomes import has_points, is_podium, is_win, total_points
+from pitlake.operators.sequences import with_crowding
 from pitlake.plans.gold import region_lookup, with_region
 from pitlake.racing import DRIVERS, ENTRY_KEY, RACE_KEY, RESULTS, SPRINTS
 from pitlake.sources.archive import Archive
 from pitlake.storage.scratch import materialize
+from pitlake.storage.sizing import is_large, sized_for, task_count
 
 
 def conversion_by_grid(sessions: DataFrame) -> DataFrame:
@@ -75,21 +77,49 @@ def with_recent_form(entries: DataFrame, measure: Callable[[], Column] = total_p
     """Add, for the driver and for the constructor, the number of earlier races and the form in the last ``races``.
 
     Form is the mean of ``measure``, an aggregate over one's rows in a race. Nothing of the entry's own race or of a
-    later one goes into it, so it is safe as a feature for prediction. ``entries`` is read three times, so it should
-    be a stored table.
+    later one goes into it, so it is safe as a feature for prediction. ``entries`` is read several times, so it should
+    be a stored table. Its keys must be complete.
     """
-    result, added = entries, []
+    result, added, large = entries, [], is_large(entries)
     for entity in ("driver", "constructor"):
-        identity, prior, form = f"{entity}_id", f"{entity}_prior_races", f"{entity}_form"
-        per_race = entries.groupBy(identity, *RACE_KEY).agg(measure().alias("measure"))
-        history = race_order([identity]).trailing(per_race, "measure", races, "recent", prior)
-        total = " + ".join(f"coalesce(get(recent, {index}), 0D)" for index in range(races))
-        history = history.selectExpr(identity, *RACE_KEY, prior, f"try_divide({total}, size(recent)) AS {form}")
-        result = result.join(history, [identity, *RACE_KEY], "left")
-        added += [prior, form]
+        if large:
+            with sized_for(entries):
+                marked = with_crowding(materialize(result) if added else result, [f"{entity}_id"])
+            crowded, ordinary = (marked.where(side).drop("_crowded") for side in ("_crowded", "NOT _crowded"))
+            result = _form_in_place(ordinary, entity, measure(), races)
+            result = result.unionByName(_form_by_blocks(crowded, crowded, entity, measure(), races))
+        else:
+            result = _form_by_blocks(result, entries, entity, measure(), races)
+        added += [f"{entity}_prior_races", f"{entity}_form"]
     return result.select(*entries.columns, *added)
 
 
+def _form_by_blocks(rows: DataFrame, entries: DataFrame, entity: str, measure: Column, races: int) -> DataFrame:
+    """Join the form that ``entries`` give to ``rows``. No task gets all of one driver's or constructor's entries."""
+    identity, prior, form = f"{entity}_id", f"{entity}_prior_races", f"{entity}_form"
+    per_race = entries.groupBy(identity, *RACE_KEY).agg(measure.alias("measure"))
+    history = race_order([identity]).trailing(per_race, "measure", races, "recent", prior)
+    total = " + ".join(f"coalesce(get(recent, {index}), 0D)" for index in range(races))
+    history = history.selectExpr(identity, *RACE_KEY, prior, f"try_divide({total}, size(recent)) AS {form}")
+    return rows.join(history, [identity, *RACE_KEY], "left")
+
+
+def _form_in_place(entries: DataFrame, entity: str, measure: Column, races: int) -> DataFrame:
+    """The same form in one shuffle, for those whose entries fit a task. Each race carries its own entries along."""
+    identity = f"{entity}_id"
+    career = Window.partitionBy(identity).orderBy(*RACE_KEY)
+    before = (F.row_number().over(career) - 1).cast("bigint")
+    total = sum(F.coalesce(F.lag("measure", back + 1).over(career), F.lit(0.0)) for back in range(races))
+    others = [name for name in entries.columns if name not in (identity, *RACE_KEY)]
+    return (
+        entries.repartition(task_count(entries), identity)
+        .groupBy(identity, *RACE_KEY)
+        .agg(measure.alias("measure"), F.collect_list(F.struct(*others)).alias("entries"))
+        .withColumns({"prior": before, "form": F.try_divide(total, F.least(before, F.lit(races)))})
+        .selectExpr(identity, *RACE_KEY, "inline(entries)", f"prior AS {entity}_prior_races", f"form AS {entity}_form")
+    )
+
+
 def grid_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every starting place, in races and in sprints."""
     return conversion_by_grid(current_sessions(Archive(spark, data_dir), "grid_position", "points", "final_position"))

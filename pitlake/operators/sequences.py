@@ -15,6 +15,16 @@ from pyspark.sql import functions as F
 
 from pitlake.storage.scratch import materialize
 
+ROWS_PER_WINDOW = 200_000
+
+
+def with_crowding(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``_crowded``: whether the row's group is too large for a plain window. Such groups are few by their size."""
+    sizes = rows.groupBy(F.xxhash64(F.lit(0), *group).alias("_group")).count()
+    crowds = sizes.where(F.col("count") > ROWS_PER_WINDOW).select("_group")
+    marked = rows.join(F.broadcast(crowds), F.xxhash64(F.lit(0), *group) == F.col("_group"), "left")
+    return marked.withColumn("_crowded", F.isnotnull("_group")).drop("_group")
+
 
 @dataclass(frozen=True)
 class Ordering:
