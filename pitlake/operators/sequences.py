@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitlake.storage.scratch import materialize
+from pitlake.storage.sizing import is_large, sized_for
 
 ROWS_PER_WINDOW = 200_000
 
@@ -58,20 +59,22 @@ class Ordering:
         earliest, latest = (F.max, F.min) if self.descending else (F.min, F.max)
         totals = [F.sum("length").alias("length"), earliest("opening").alias("opening")]
         totals += [latest("closing").alias("closing"), *(F.sum(name).alias(name) for name in summed)]
-        marked = self._blocked(rows).withColumn("_starts", ~boxed.eqNullSafe(F.lag(boxed).over(within)))
-        pieces = materialize(
-            marked.withColumn("run", F.count_if("_starts").over(_up_to(within, 0)))
-            .withColumns({"length": F.lit(1), "opening": position, "closing": position})
-            .groupBy(*self._block_key, "run", value)
-            .agg(*totals)
-        )
+        blocked = self._blocked_where_crowded(rows) if is_large(rows) else self._blocked(rows)
+        marked = blocked.withColumn("_starts", ~boxed.eqNullSafe(F.lag(boxed).over(within)))
+        with sized_for(rows):
+            pieces = materialize(
+                marked.withColumn("run", F.count_if("_starts").over(_up_to(within, 0)))
+                .withColumns({"length": F.lit(1), "opening": position, "closing": position})
+                .groupBy(*self._block_key, "run", value)
+                .agg(*totals)
+            )
         summaries = pieces.groupBy(*self._block_key).agg(
             F.min_by(boxed, "run").alias("_first"), F.max_by(boxed, "run").alias("_last"), F.max("run").alias("_runs")
         )
         continued = F.col("_first").eqNullSafe(F.lag("_last").over(across)).cast("bigint")
         summaries = summaries.withColumn("_new_runs", F.col("_runs") - continued)
         offset = F.sum("_new_runs").over(_up_to(across, 0)) - F.col("_runs")
-        numbered = self._carry(pieces, summaries, {"_offset": offset}, {"run": F.col("run") + F.col("_offset")})
+        numbered = self._carry(pieces, summaries, {"_offset": offset}, {"run": F.expr("run + coalesce(_offset, 0)")})
         return numbered.groupBy(*self.group, "run", value).agg(*totals)
 
     def trailing(self, rows: DataFrame, value: str, length: int, recent: str, earlier: str) -> DataFrame:
@@ -120,6 +123,11 @@ class Ordering:
     def _blocked(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(dict(zip(self._block_columns, map(F.expr, self.block))))
 
+    def _blocked_where_crowded(self, rows: DataFrame) -> DataFrame:
+        """A group that fits a task is one block, named null, and so has one summary however sparse its order is."""
+        blocks = (F.when(F.col("_crowded"), F.expr(block)) for block in self.block)
+        return with_crowding(rows, self.group).withColumns(dict(zip(self._block_columns, blocks))).drop("_crowded")
+
     def _sorted(self, names: Sequence[str]) -> list[Column | str]:
         return [F.desc(name) if self.descending else name for name in names]
 
