@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pitlake.operators.components import component_roots
 from pitlake.operators.joins import enrich
 from pitlake.operators.pairs import tiled_join
+from pitlake.operators.prefilter import possible_matches
 from pitlake.storage.scratch import Latest, Steps, materialize, save_and_measure
+from pitlake.storage.sizing import sized_for
 
 SMALL_CLIQUE = 16
 MEMBERS_PER_SALT = 1024
@@ -28,21 +30,28 @@ def memberships(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame
     Groups of one or two are told apart by their members alone, so a pair that meets many times is one clique.
     ``head`` is each clique's smallest member.
     """
-    members = rows.select(F.struct(*group).alias("group"), F.col(member).alias("member"))
+    membership = (F.struct(*group).alias("group"), F.col(member).alias("member"))
+    members = rows.select(*membership)
+    extent = (F.count("*").alias("size"), F.min("member").alias("head"), F.max("member").alias("tail"))
+    shape = ("size", "head", "tail", F.when(F.col("size") > 2, F.col("group")).alias("group"))
+    with sized_for(rows):
+        # Repeats still count here, so only the members of what seems to be more than a pair are listed and recounted.
+        rough = members.groupBy("group").agg(*extent).withColumn("size", F.expr("if(head = tail, 1, size)"))
+        rough = materialize(rough.select(*shape).distinct())
+        crowds = rough.where("size > 2").select("group.*")
+        listed = possible_matches(rows, crowds, group).join(crowds, list(group), "semi")
+        members = materialize(listed.select(*membership).distinct())
     # The numbers are given by the tasks that write, so a retry cannot change any that has been read.
     cliques = materialize(
-        rows.select(*group, member)
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count("*").alias("size"), F.min(member).alias("head"), F.max(member).alias("tail"))
-        .select("size", "head", "tail", F.when(F.col("size") > 2, F.struct(*group)).alias("group"))
+        rough.where("size <= 2")
+        .union(members.groupBy("group").agg(*extent).select(*shape))
         .distinct()
         .withColumn("clique", F.monotonically_increasing_id())
     )
     small = cliques.where("size <= 2").withColumn("member", F.explode(F.array_distinct(F.array("head", "tail"))))
     large = members.join(cliques.where("size > 2"), "group")
     columns = ("clique", "member", "size", "head")
-    return materialize(small.select(*columns).union(large.select(*columns).distinct()))
+    return materialize(small.select(*columns).union(large.select(*columns)))
 
 
 def crowd_classes(cliques: DataFrame, small_clique: int = SMALL_CLIQUE) -> tuple[DataFrame, DataFrame]:
@@ -101,9 +110,10 @@ def salted(cliques: DataFrame, members_per_salt: int = MEMBERS_PER_SALT) -> Data
 
 def visits(seats: DataFrame, frontier: DataFrame) -> DataFrame:
     """The ``salted`` memberships of each clique that the ``frontier`` enters, with the smallest ``seed`` that does."""
-    entered = seats.join(frontier, "member").groupBy("clique", "salts").agg(F.min("seed").alias("seed"))
+    taken = possible_matches(seats, frontier, ["member"]).join(frontier, "member")
+    entered = taken.groupBy("clique", "salts").agg(F.min("seed").alias("seed"))
     every_salt = entered.selectExpr("clique", "seed", "explode(sequence(0L, salts - 1)) AS salt")
-    return seats.join(every_salt, ["clique", "salt"])
+    return possible_matches(seats, taken, ["clique"]).join(every_salt, ["clique", "salt"])
 
 
 def nearest_seeds(cliques: DataFrame, seeds: DataFrame) -> DataFrame:
