@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.operators.columns import quoted
+from pitlake.operators.prefilter import among_repeats
 
 
 def changes(versions: DataFrame, key: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -23,7 +24,7 @@ def changes(versions: DataFrame, key: Sequence[str], tracked: Sequence[str]) ->
     differing = [F.when(F.expr(f"NOT {quoted(name)} <=> previous.{quoted(name)}"), name) for name in tracked]
     values = F.struct(*map(quoted, tracked))
     return (
-        versions.withColumn("previous", F.lag(values).over(by_batch))
+        among_repeats(versions, key, lambda rows: rows.withColumn("previous", F.lag(values).over(by_batch)))
         .where(~values.eqNullSafe(F.col("previous")))
         .withColumn("changed_columns", F.when(F.isnotnull("previous"), F.array_compact(F.array(*differing))))
     )
