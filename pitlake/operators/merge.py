@@ -2,7 +2,8 @@
 
 Stored rows are only ever filtered by the incoming keys. While Spark can broadcast those, no row that stays is
 shuffled, so the shuffle follows the batch and not the table. Beyond that, a row that stays is shuffled once. A large
-merge first compares hashes of the keys, and joins only the rows whose key may be on both sides.
+merge first compares hashes of the keys, and joins only the rows whose key may be on both sides. Where those rows are
+wide, it joins their keys and guards first, so that a batch that is loaded again is not shuffled whole.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.operators.columns import nested_paths, quoted
@@ -47,10 +48,7 @@ def upsert(
     ``claims`` may give the incoming keys and guards more cheaply than ``incoming`` does, along with any smaller guards
     of those keys. ``settle`` is applied to the incoming rows once their ``_action`` is decided.
     """
-    paths = nested_paths(incoming.schema, guard)
-    incoming_rank, stored_rank = (", ".join(f"{side}.{path}" for path in paths) for side in ("incoming", "stored"))
-    not_older = f"struct({incoming_rank}) >= struct({stored_rank})" if guard else "true"
-    same_key = " AND ".join(f"incoming.{name} = stored.{name}" for name in map(quoted, key))
+    same_key, not_older = _conditions(incoming, key, guard)
     stored, claims = stored.alias("stored"), (incoming if claims is None else claims).alias("incoming")
 
     def merged(name: str) -> str:
@@ -67,6 +65,46 @@ def upsert(
     return staying.union(decided.where("_action != 'skipped_older'").drop("_action"))
 
 
+def _conditions(incoming: DataFrame, key: Sequence[str], guard: Sequence[str]) -> tuple[str, str]:
+    """In SQL, whether an ``incoming`` and a ``stored`` row have the same key, and whether the first may replace it."""
+    paths = nested_paths(incoming.schema, guard)
+    incoming_rank, stored_rank = (", ".join(f"{side}.{path}" for path in paths) for side in ("incoming", "stored"))
+    not_older = f"struct({incoming_rank}) >= struct({stored_rank})" if guard else "true"
+    same_key = " AND ".join(f"incoming.{name} = stored.{name}" for name in map(quoted, key))
+    return same_key, not_older
+
+
+def _split_plain_updates(
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    guard: Sequence[str],
+    keep: Sequence[str],
+    save: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The finished rows of plain updates, and the stored and incoming rows that must still be joined.
+
+    An update is plain if it replaces one stored row that has the most common ``keep`` values, as it then needs nothing
+    from that row. An exact join of keys and guards lists all other keys, so a key outside their filter is surely plain.
+    """
+    same_key, not_older = _conditions(incoming, key, guard)
+    kept = F.struct(F.lit(0), *map(quoted, keep))
+    by_frequency = stored.groupBy(kept.alias("_usual")).count().orderBy(F.desc("count"))
+    usual = F.broadcast(save(by_frequency.limit(1).select("_usual")))
+    held = stored.crossJoin(usual).withColumn("_is_usual", kept == F.col("_usual"))
+    held = held.withColumn("_copies", F.count("*").over(Window.partitionBy(*map(quoted, key))))
+    others = (
+        incoming.alias("incoming")
+        .join(held.alias("stored"), F.expr(same_key), "full")
+        .where(f"({same_key} AND {not_older} AND _is_usual AND _copies = 1) IS NOT TRUE")
+        .selectExpr(*(f"coalesce(incoming.{name}, stored.{name}) AS {name}" for name in map(quoted, key)))
+    )
+    undecided = KeyFilter.of(others, key).saved(save)
+    (_, contested), (plain, contesting) = undecided.split(stored, key), undecided.split(incoming, key)
+    values = (f"_usual.{quoted(name)}" if name in keep else quoted(name) for name in stored.columns)
+    return plain.crossJoin(usual).selectExpr(*values), contested, contesting
+
+
 def partition_values(rows: DataFrame, column: str) -> list:
     """The distinct values of a partition column: as many as there are folders, not rows."""
     return [row[0] for row in rows.select(quoted(column)).distinct().collect()]
@@ -113,10 +151,13 @@ def merge_into(
             with sized_for(stored.union(incoming)):
                 offered = incoming if claims is None else save(incoming)
                 shared = KeyFilter.of(stored.union(offered), key, min_rows=2).saved(save)
-            (untouched, contested), (new, contesting) = shared.split(stored, key), shared.split(offered, key)
-            inserted = new.withColumn("_action", F.lit("inserted"))
+                (untouched, contested), (new, contesting) = shared.split(stored, key), shared.split(offered, key)
+                unjoined = new.withColumn("_action", F.lit("inserted"))
+                if 2 * len({*key, *guard, *keep}) <= len(stored.columns):
+                    updated, contested, contesting = _split_plain_updates(contested, contesting, key, guard, keep, save)
+                    unjoined = unjoined.union(updated.withColumn("_action", F.lit("updated")))
             return untouched.union(
-                upsert(contested, contesting, key, guard, keep, settle=lambda decided: settle(decided.union(inserted)))
+                upsert(contested, contesting, key, guard, keep, settle=lambda decided: settle(decided.union(unjoined)))
             )
 
         table.rewrite(merged, partitions)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.columns import quoted
@@ -22,6 +22,7 @@ RECORDS_PER_DOCUMENT = 5_000
 RECORDS_PER_CSV_FILE = 1_000_000
 RECORDS_PER_COMPRESSED_FILE = 500_000
 _RECORDS_WORTH_A_FILE = 2_000
+_LEAST_DOCUMENT_FILL = 0.25
 
 
 def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
@@ -53,14 +54,10 @@ def write_json_documents(
     A document is built and read by one task, so a folder with many rows gets as many documents of about
     ``records_per_document`` rows as it needs. A large delivery is gzipped, unless its files must start with a mark.
     """
-    fields = [quoted(name) for name in rows.columns if name not in folders]
-    folder = F.xxhash64(F.lit(0), *folders).alias("folder")
-    sizes = rows.groupBy(folder).agg(F.ceil(F.count("*") / records_per_document).alias("documents"))
-    records = rows.select(*folders, folder, F.struct(*fields).alias("record"), F.xxhash64(row_origin()).alias("lot"))
     opening = "\N{BYTE ORDER MARK}" * byte_order_mark + "[\n  "
     documents = (
-        enrich(records, sizes, "folder")
-        .groupBy(*folders, F.pmod("lot", "documents"))
+        _assigned_to_documents(rows, folders, records_per_document)
+        .groupBy(*folders, "document")
         .agg(F.concat_ws(",\n  ", F.collect_list(F.to_json("record"))).alias("elements"))
         .select(*folders, F.concat(F.lit(opening), "elements", F.lit("\n]")))
     )
@@ -69,6 +66,22 @@ def write_json_documents(
         documents.write.partitionBy(*folders).option("maxRecordsPerFile", 1).text(path, compression)
 
 
+def _assigned_to_documents(rows: DataFrame, folders: Sequence[str], size: int) -> DataFrame:
+    """Each row as a ``record``, with its folders and the number of its ``document`` there.
+
+    Neighbours in a large input stay together, so that they compress well in every later step, unless folders are so
+    mixed that this would give small documents. Otherwise a folder's rows are dealt out by lot.
+    """
+    record = F.struct(*(quoted(name) for name in rows.columns if name not in folders)).alias("record")
+    stretch = F.xxhash64(row_origin()["file_path"], F.floor(row_origin()["row_index"] / size))
+    if is_large(rows) and _rows_per_piece(rows, folders, stretch) >= size * _LEAST_DOCUMENT_FILL:
+        return rows.select(*folders, record, stretch.alias("document"))
+    folder = F.xxhash64(F.lit(0), *folders).alias("folder")
+    sizes = rows.groupBy(folder).agg(F.ceil(F.count("*") / size).alias("documents"))
+    records = rows.select(*folders, folder, record, F.xxhash64(row_origin()).alias("lot"))
+    return enrich(records, sizes, "folder").select(*folders, "record", F.pmod("lot", "documents").alias("document"))
+
+
 def _gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together in tasks of even size: few files for a small one, many for a hot one."""
     return rows.hint("rebalance", *folders) if folders and not _fills_files(rows, folders) else rows
@@ -76,10 +89,12 @@ def _gathered(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
 
 def _fills_files(rows: DataFrame, folders: Sequence[str]) -> bool:
     """Whether the rows are many, and the tasks that read them already hold enough of each folder to write it."""
-    if not is_large(rows):
-        return False
-    pieces = rows.groupBy(F.spark_partition_id(), *folders).count()
-    return (pieces.agg(F.avg("count")).first()[0] or 0) >= _RECORDS_WORTH_A_FILE
+    return is_large(rows) and _rows_per_piece(rows, folders, F.spark_partition_id()) >= _RECORDS_WORTH_A_FILE
+
+
+def _rows_per_piece(rows: DataFrame, folders: Sequence[str], piece: Column) -> float:
+    """How many rows share a folder and a ``piece``, on average."""
+    return rows.groupBy(piece, *folders).count().agg(F.avg("count")).first()[0] or 0
 
 
 _WRITERS = {Format.CSV: write_csv, Format.JSON_LINES: write_json_lines, Format.JSON_DOCUMENT: write_json_documents}
