@@ -59,9 +59,8 @@ def upsert(
 
     staying = stored.join(claims, F.expr(f"{same_key} AND {not_older}"), "anti")
     contested = stored.join(claims, F.expr(same_key), "semi").selectExpr("*", "true AS _is_stored").alias("stored")
-    action = f"CASE WHEN _is_stored IS NULL THEN 'inserted' WHEN {not_older} THEN 'updated' ELSE 'skipped_older' END"
     matched = incoming.alias("incoming").join(contested, F.expr(same_key), "left")
-    decided = settle(matched.selectExpr(*map(merged, stored.columns), f"{action} AS _action"))
+    decided = settle(matched.selectExpr(*map(merged, stored.columns), f"{_action(not_older)} AS _action"))
     return staying.union(decided.where("_action != 'skipped_older'").drop("_action"))
 
 
@@ -74,6 +73,26 @@ def _conditions(incoming: DataFrame, key: Sequence[str], guard: Sequence[str]) -
     return same_key, not_older
 
 
+def _action(not_older: str) -> str:
+    return f"CASE WHEN _is_stored IS NULL THEN 'inserted' WHEN {not_older} THEN 'updated' ELSE 'skipped_older' END"
+
+
+def _decide_in_one_join(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], guard: Sequence[str], keep: Sequence[str]
+) -> DataFrame:
+    """The rows of ``upsert``, each with its ``_action``, for sides that share most keys. Each is shuffled once."""
+    same_key, not_older = _conditions(incoming, key, guard)
+    offered = incoming.withColumn("_is_incoming", F.lit(True)).alias("incoming")
+    pairs = offered.join(stored.withColumn("_is_stored", F.lit(True)).alias("stored"), F.expr(same_key), "full")
+
+    def merged(name: str) -> str:
+        column, taking = quoted(name), "'inserted'" if name in keep else "'inserted', 'updated'"
+        return f"if(_action IN ({taking}), incoming.{column}, stored.{column}) AS {column}"
+
+    decided = pairs.withColumn("_action", F.expr(f"if(_is_incoming, {_action(not_older)}, 'untouched')"))
+    return decided.selectExpr(*map(merged, stored.columns), "_action")
+
+
 def _split_plain_updates(
     stored: DataFrame,
     incoming: DataFrame,
@@ -156,8 +175,7 @@ def merge_into(
                 if 2 * len({*key, *guard, *keep}) <= len(stored.columns):
                     updated, contested, contesting = _split_plain_updates(contested, contesting, key, guard, keep, save)
                     unjoined = unjoined.union(updated.withColumn("_action", F.lit("updated")))
-            return untouched.union(
-                upsert(contested, contesting, key, guard, keep, settle=lambda decided: settle(decided.union(unjoined)))
-            )
+            joined = _decide_in_one_join(contested, contesting, key, guard, keep)
+            return untouched.union(settle(joined.union(unjoined)).drop("_action"))
 
         table.rewrite(merged, partitions)

@@ -22,6 +22,8 @@ _INPUT_BYTES_PER_TASK = 2 << 20
 _MAX_TASKS = 10_000
 _INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "256k"}
+# One task reads a whole row group, however small the splits are.
+_FILE_LAYOUT = {"parquet.block.size": str(4 << 20)}
 _UNKNOWN_SIZE = 2**63 - 1
 
 
@@ -70,7 +72,7 @@ def sized_for(rows: DataFrame) -> Iterator[None]:
         return
     spark = rows.sparkSession
     with _CHANGING:
-        settings = not_yet_set(spark, _SMALL_SPLITS) | {_INITIAL_TASKS: str(task_count(rows))}
+        settings = not_yet_set(spark, _SMALL_SPLITS | _FILE_LAYOUT) | {_INITIAL_TASKS: str(task_count(rows))}
         jobs = _LARGE_JOBS.setdefault(spark, _LargeJobs())
         jobs.settings.enter_context(changed_settings(spark, settings))
         jobs.running += 1

@@ -20,6 +20,7 @@ from pitlake.racing import CONSTRUCTORS, ENTRY_KEY, OUTCOME, RESULTS
 from pitlake.sources.archive import Archive
 from pitlake.sources.literal import empty_table
 from pitlake.storage.scratch import materialize, materialized
+from pitlake.storage.sizing import sized_for
 from pitlake.storage.table import Table
 from pitlake.storage.warehouse import Warehouse
 from pitlake.streaming.replay import Replay
@@ -37,7 +38,7 @@ def merge_increment(rows: DataFrame, table: Table, spec: TableSpec) -> None:
     spec = spec.keyed()
     raw = {f"raw_{name}": F.col(quoted(name)) for name in spec.precedence if name in spec.altered}
     guard = [f"raw_{name}" if name in spec.altered else spec.silver_name(name) for name in spec.precedence]
-    with materialized(standardize(survivors(rows, spec).withColumns(raw), spec)) as incoming:
+    with sized_for(rows), materialized(standardize(survivors(rows, spec).withColumns(raw), spec)) as incoming:
         merge_into(table, incoming, spec.key, guard)
     table.free_superseded()
 
