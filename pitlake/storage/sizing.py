@@ -21,7 +21,9 @@ _LARGE_INPUT_BYTES = 32 << 20
 _INPUT_BYTES_PER_TASK = 2 << 20
 _MAX_TASKS = 10_000
 _INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "256k"}
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_MAX_SPLIT_MB = 8
+_SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 # One task reads a whole row group, however small the splits are.
 _FILE_LAYOUT = {"parquet.block.size": str(4 << 20)}
 _UNKNOWN_SIZE = 2**63 - 1
@@ -65,6 +67,7 @@ _CHANGING = threading.Lock()
 def sized_for(rows: DataFrame) -> Iterator[None]:
     """Within the block, large ``rows`` get more tasks rather than larger ones, so that their sorts fit in memory.
 
+    A partitioned write sorts each split, so the session's own split size holds only if it is small enough.
     Threads may overlap. The session is as it was once the last of them has left its block.
     """
     if not is_large(rows):
@@ -73,6 +76,8 @@ def sized_for(rows: DataFrame) -> Iterator[None]:
     spark = rows.sparkSession
     with _CHANGING:
         settings = not_yet_set(spark, _SMALL_SPLITS | _FILE_LAYOUT) | {_INITIAL_TASKS: str(task_count(rows))}
+        if spark._jconf.filesMaxPartitionBytes() > _MAX_SPLIT_MB << 20:
+            settings[_SPLIT_SIZE] = f"{_MAX_SPLIT_MB}m"
         jobs = _LARGE_JOBS.setdefault(spark, _LargeJobs())
         jobs.settings.enter_context(changed_settings(spark, settings))
         jobs.running += 1
