@@ -24,8 +24,12 @@ _INITIAL_TASKS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _MAX_SPLIT_MB = 8
 _SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
-# One task reads a whole row group, however small the splits are.
-_FILE_LAYOUT = {"parquet.block.size": str(4 << 20)}
+_FILE_LAYOUT = {
+    # One task reads a whole row group, however small the splits are.
+    "parquet.block.size": str(4 << 20),
+    # A row is written once per layer and again by merges, so denser files soon repay their cost.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 _UNKNOWN_SIZE = 2**63 - 1
 
 

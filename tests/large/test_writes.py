@@ -1,9 +1,11 @@
-"""Large tables are written by tasks of bounded size."""
+"""Large tables are written by tasks of bounded size, into dense files."""
 
 from __future__ import annotations
 
 import pytest
 
+from pitlake.plans.incremental import run_batches
+from pitlake.racing import RESULTS
 from pitlake.session import changed_settings
 
 
@@ -16,3 +18,13 @@ def test_a_partitioned_write_sorts_small_splits_in_any_session(large, warehouse,
         table.overwrite(large.read.parquet(str(tmp_path / "rows")))
         assert large.conf.get("spark.sql.files.maxPartitionBytes") == split
     assert len(table.read().inputFiles()) >= least_tasks and table.read().count() == 1_500_000
+
+
+@pytest.mark.parametrize(("chosen", "suffix"), [({}, "zstd"), ({"spark.sql.parquet.compression.codec": "gzip"}, "gz")])
+def test_a_batch_run_compresses_every_layer_unless_the_session_chose_a_codec(large, archive, warehouse, chosen, suffix):
+    with changed_settings(large, chosen):
+        run_batches(archive, warehouse, "b1", [RESULTS.keyed()])
+    stored = [warehouse.read(layer, name) for layer, name in warehouse.names()]
+    sessions = [rows for rows in stored if "points" in rows.columns]
+    assert [rows.count() for rows in sessions] == [501, 500, 500]
+    assert all(path.endswith(f".{suffix}.parquet") for rows in sessions for path in rows.inputFiles())
