@@ -36,7 +36,9 @@ class KeyFilter:
         """A filter of the keys that at least ``min_rows`` rows have. Only the keys' hashes are shuffled."""
         size = min(max(1 << (input_bytes(rows) // _INPUT_BYTES_PER_BLOCK).bit_length(), _MIN_BLOCKS), _MAX_BLOCKS)
         hashes = rows.groupBy(_hash(key).alias("hash")).count().where(F.col("count") >= min_rows)
-        placed = hashes.withColumns(_place(F.col("hash"), size))
+        place = _place(F.col("hash"), size)
+        # A task has few hashes of any one block, so the hashes make a smaller shuffle than its partial blocks would.
+        placed = hashes.select("hash").repartition(place["_block"]).withColumns(place)
         return cls(placed.groupBy("_block").agg(*(F.expr(f"bit_or({b}) AS {word}") for word, b in _BITS.items())), size)
 
     def saved(self, save: Callable[[DataFrame], DataFrame]) -> KeyFilter:
