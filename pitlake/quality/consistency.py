@@ -12,6 +12,8 @@ from pitlake.operators.conform import Dedup, TableSpec, current_rows, survivors
 from pitlake.plans.gold import region_lookup
 from pitlake.racing import CONSTRUCTORS, DRIVERS, RACE_KEY, RACES, RESULTS, SESSION_TYPES
 from pitlake.sources.archive import Archive
+from pitlake.storage.scratch import materialize
+from pitlake.storage.sizing import is_large, sized_for
 
 
 def reconcile_sessions(bronze: DataFrame, spec: TableSpec) -> DataFrame:
@@ -81,10 +83,15 @@ def nationalities_without_region(drivers: DataFrame, constructors: DataFrame, lo
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the rows and points of races and sprints from bronze to the fact."""
+    """Reconcile the rows and points of races and sprints from bronze to the fact.
+
+    The totals of a large archive are computed at once, in tasks that are small enough not to spill.
+    """
     archive = Archive(spark, data_dir)
     sessions = {kind: reconcile_sessions(archive.raw(spec.source), spec) for kind, spec in SESSION_TYPES.items()}
-    return union_tagged(sessions, "session_type")
+    totals = union_tagged(sessions, "session_type")
+    with sized_for(totals):
+        return materialize(totals) if is_large(totals) else totals
 
 
 def race_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,34 @@
 
 from __future__ import annotations
 
-from pitlake.quality.consistency import reconcile_sessions
+from pitlake.quality.consistency import layer_reconciliation, reconcile_sessions
 from pitlake.racing import RESULTS
+from pitlake.session import changed_settings
 from tests.large.support import shuffled
 from tests.support import assert_rows
 
+UNCOALESCED = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b",
+}
+
 
 def test_only_repeated_results_are_shuffled(large, archive):
     totals = reconcile_sessions(archive.raw(RESULTS.source), RESULTS)
     assert shuffled(totals, "driverId") <= 8
     assert_rows(totals, [(2024, 504, 507.0, 502, 504.0, 501, 503.0, 1.0)])
+
+
+def test_a_large_reconciliation_gets_tasks_in_proportion_to_its_input(large, archive, monkeypatch):
+    monkeypatch.setattr("pitlake.storage.sizing.task_count", lambda rows: 37)
+    context, tracker = large.sparkContext, large.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "reconciliation")
+    try:
+        with changed_settings(large, UNCOALESCED):
+            totals = layer_reconciliation(large, archive.root).select("session_type", "fact_rows", "current_rows")
+            assert_rows(totals, [("RACE", 502, 501), ("SPRINT", 501, 501)])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("reconciliation"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert 37 in {stage.numTasks for stage in stages if stage}
