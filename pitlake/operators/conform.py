@@ -142,7 +142,9 @@ def survivors(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     if spec.dedup is Dedup.KEY:
         return keep_greatest(rows, spec.sort_key, [*spec.precedence, *lineage])
     if not lineage:
-        return among_repeats(rows.drop(*spec.drop), spec.sort_key, lambda repeated: repeated.distinct())
+        # Equal rows share their delivery as well as their key, so a key that is only sent again need not be compared.
+        delivered_key = [*spec.sort_key, *(name for name in source.bookkeeping if name in rows.columns)]
+        return among_repeats(rows.drop(*spec.drop), delivered_key, lambda repeated: repeated.distinct())
     # A large delivered file is stored in several parts, so lineage must not tell equal rows apart.
     compared = [*spec.sort_key, *(name for name in source.columns if name not in (*source.key, *spec.drop))]
     return keep_greatest(rows.drop(*spec.drop), compared, lineage)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitlake.operators.conform import conform
 from pitlake.operators.dedup import keep_greatest
@@ -49,3 +50,9 @@ def test_overlapping_jobs_leave_the_session_as_it_was(large):
         first.__exit__(None, None, None)
         assert large.conf.getAll != before
     assert large.conf.getAll == before
+
+
+def test_results_that_are_sent_again_in_another_file_are_not_shuffled(large, archive):
+    raw = archive.raw(RESULTS.source)
+    conformed = conform(raw.union(raw.withColumn("file_name", F.concat(F.lit("again_"), "file_name"))), RESULTS)
+    assert shuffled(conformed, "status") <= 4 and conformed.count() == 2 * 502
